@@ -1,0 +1,87 @@
+"""The list of Parquet folders that make up a table.
+
+Plain Parquet cannot replace files atomically. So data folders are written once under new names,
+and a small numbered JSON file then says which of them count. A stop before that file appears
+leaves the table as it was; nothing has to be rolled back.
+"""
+
+import json
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+
+from pyspark.sql import types as T
+
+from tidegauge.tables.files import Folder
+from tidegauge.tables.spec import TableSpec
+
+
+class Piece(NamedTuple):
+    """The rows that one write put into one partition."""
+
+    folder: str
+    day: str
+    shard: int
+    size: int
+    schema: int
+
+    @property
+    def partition(self) -> str:
+        """The value of the partition column: the day and the shard."""
+        return f"{self.day}_{self.shard}"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """One version of a table.
+
+    Attributes:
+        schemas: Every schema that the table has had, the current one last.
+        loads: Per writer, the number of its last load, by which replays are recognised.
+    """
+
+    version: int
+    name: str
+    spec: TableSpec
+    schemas: tuple[T.StructType, ...]
+    pieces: tuple[Piece, ...] = ()
+    loads: dict[str, int] = field(default_factory=dict)
+
+    def publish(self, folder: Folder) -> None:
+        """Make this the table's current version; fails if another writer took the number."""
+        stored = {
+            "name": self.name,
+            "spec": asdict(self.spec),
+            "schemas": [schema.jsonValue() for schema in self.schemas],
+            "pieces": self.pieces,
+            "loads": self.loads,
+        }
+        folder.publish_text(manifest_file(self.version), json.dumps(stored))
+
+    @classmethod
+    def read(cls, folder: Folder, version: int) -> "Manifest":
+        """Load one version."""
+        stored = json.loads(folder.read_text(manifest_file(version)))
+        return cls(
+            version,
+            stored["name"],
+            TableSpec.from_json(stored["spec"]),
+            tuple(T.StructType.fromJson(schema) for schema in stored["schemas"]),
+            tuple(Piece(*piece) for piece in stored["pieces"]),
+            stored["loads"],
+        )
+
+
+def manifest_file(version: int) -> str:
+    """Where a version is stored within the table's folder."""
+    return f"versions/{version:010d}.json"
+
+
+def latest_version(folder: Folder, known: int = -1) -> int:
+    """The highest version, or -1. Versions have no gaps, so probing beats listing them all."""
+    stride = 1
+    while stride:
+        if folder.exists(manifest_file(known + stride)):
+            known, stride = known + stride, stride * 2
+        else:
+            stride //= 2
+    return known
