@@ -1 +1,115 @@
-PROXY_REQUESTS = ""
+"""The results of the web plans in DuckDB SQL."""
+
+_LOG_TIME = r"""CASE WHEN regexp_full_match(line.time, '\d\d/[A-Z][a-z]{2}/\d{4}(:\d\d){3} [+-]\d{4}')
+    THEN try_strptime(line.time, '%d/%b/%Y:%H:%M:%S %z') END"""
+
+
+def _lines(topic: str, pattern: str, groups: str) -> str:
+    """A topic's records that match a pattern and have a real time, with the groups in ``line``."""
+    return f"""(
+    SELECT *, {_LOG_TIME} AS logged_at
+    FROM (SELECT *, regexp_extract(raw_line, '^{pattern}$', {groups.split()}) AS line
+        FROM topic_records WHERE topic = '{topic}')
+    WHERE logged_at IS NOT NULL)"""
+
+
+_COMBINED = (
+    r'(\S+) \S+ \S+ \[([^\]]+)\] "(\S+)\s+(\S+)\s+(\S+)" (\d{3}) (\d+) "([^"]*)" "([^"]*)".*',
+    "client time method uri protocol status size referer agent",
+)
+_SITE = (
+    r'(.*?) - - \[(.*?)\] "(.*?) (.*?) (.*?)" (.*?) (.*?) "-" "(.*?)"',
+    "ip time method path protocol status size agent",
+)
+_COMMON = (
+    r'(.*?) - (.*?) \[(.*?)\] "(.*?) (.*?) HTTP/(.*?)" (.*?) (.*?)',
+    "ip account time method path version status size",
+)
+_NUMBERS_AT_MOST = r"""regexp_full_match(line.status || ' ' || line.size, '\d+ \d+')
+    AND greatest(try_cast(line.status AS DOUBLE), try_cast(line.size AS DOUBLE)) <="""
+
+STREAM_ACCESS_LOGS = f"""
+SELECT record_id, logged_at AS access_time, line.client, line.method, line.uri, line.protocol,
+    line.status::INTEGER AS status, line.size::DOUBLE AS size, line.agent
+FROM {_lines("site_access", *_COMBINED)}
+"""
+
+STREAM_TOPIC_LOGS = f"""
+SELECT record_id, logged_at AS event_time, date_trunc('millisecond', received_at) AS received_at,
+    line.ip, line.method, line.path, line.protocol, line.agent AS user_agent,
+    try_cast(line.status AS BIGINT) AS status, try_cast(line.size AS BIGINT) AS size
+FROM {_lines("site_access", *_SITE)} WHERE {_NUMBERS_AT_MOST} 4294967295
+"""
+
+FAN_OUT_COMMON_LOGS = f"""
+SELECT 'raw' AS sink, record_id, received_at AS ts, shipper, raw_line AS message
+FROM topic_records WHERE topic = 'common_access'
+UNION ALL BY NAME
+SELECT 'parsed' AS sink, record_id, logged_at AS ts, line.ip AS ip_address,
+    line.account AS user_name, line.method AS http_method, line.path AS request_path,
+    line.version AS http_version, try_cast(line.status AS INTEGER) AS status_code,
+    try_cast(line.size AS INTEGER) AS response_size
+FROM {_lines("common_access", *_COMMON)} WHERE {_NUMBERS_AT_MOST} 2147483647
+"""
+
+PROXY_REQUESTS = rf"""
+SELECT logged_at AS access_time, line.client,
+    regexp_extract(line.agent, ' \((.*?); ', 1) AS ua_platform, line.referer, line.method,
+    nullif(regexp_extract(line.uri, '/[a-zA-Z]+'), '') AS endpoint,
+    CASE WHEN endpoint IS NOT NULL THEN regexp_extract(line.uri, '/[a-zA-Z]+/?(.*)', 1) END
+        AS trace_id,
+    line.protocol, line.status::INTEGER AS status, line.size::DOUBLE AS size, line.agent
+FROM {_lines("proxy_access", *_COMBINED)} WHERE line.agent LIKE '% (%; %'
+"""
+
+_SERVER_LINES = r"""(
+    SELECT record_id, shipper, date_trunc('millisecond', logged_at) AT TIME ZONE 'UTC' AS ts,
+        line ->> 'trace_id' AS trace_id, try_cast(line ->> 'payload_size' AS DOUBLE) AS payload_size,
+        try_cast(line ->> 'delay' AS DOUBLE) AS delay
+    FROM (SELECT *, try_cast(raw_line AS JSON) AS line,
+            try_cast(regexp_extract(line ->> 'timestamp',
+                '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{6})?$') AS TIMESTAMP) AS logged_at
+        FROM topic_records WHERE topic = 'app_server')
+    WHERE logged_at IS NOT NULL
+        AND list_has_all(['VARCHAR', 'NULL'], json_type(line, ['$.trace_id']))
+        AND list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'],
+            json_type(line, ['$.delay', '$.payload_size']))
+)"""
+
+LOAD_SERVER_LOGS = f"SELECT * EXCLUDE (shipper) FROM {_SERVER_LINES}"
+
+WEB_RECENT_REQUESTS = f"{PROXY_REQUESTS} ORDER BY 1 DESC, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11 LIMIT 50"
+
+WEB_PLATFORM_SHARE = f"""
+SELECT ua_platform, count(*) AS requests, 100 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM ({PROXY_REQUESTS}) GROUP BY 1
+"""
+
+WEB_SLOW_TRACES = f"""
+SELECT trace_id, max(delay) AS delay FROM {_SERVER_LINES}
+WHERE trace_id IS NOT NULL AND delay IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
+"""
+
+SLOW_REQUEST_DETAILS = rf"""
+SELECT trace_id, delay, payload_size, access_time, client, ua_platform, method, status, size
+FROM ({PROXY_REQUESTS}) JOIN {_SERVER_LINES} USING (trace_id)
+WHERE list_contains(regexp_extract_all(trace_id, '[\p{{L}}\p{{Nd}}]+'), 'amber')
+ORDER BY 2 DESC, 1, 3, 4, 5, 6, 7, 8, 9 LIMIT 10
+"""
+
+OBSERVATIONS_TO_HISTOGRAM = f"""
+WITH observed AS (
+    SELECT shipper, date_trunc('minute', ts) + INTERVAL 1 MINUTE AS step, delay
+    FROM {_SERVER_LINES} WHERE delay IS NOT NULL
+),
+added AS (
+    SELECT shipper, step, 'query_latency_bucket' AS metric, le, (delay <= le)::DOUBLE AS amount
+    FROM (SELECT *, unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1, 2.5, 5, 7.5,
+        10, 'inf'::DOUBLE]) AS le FROM observed)
+    UNION ALL SELECT shipper, step, 'query_latency_count', NULL, 1 FROM observed
+    UNION ALL SELECT shipper, step, 'query_latency_sum', NULL, delay FROM observed
+)
+SELECT shipper, step, metric, le,
+    sum(sum(amount)) OVER (PARTITION BY shipper, metric, le ORDER BY step) AS val
+FROM added GROUP BY shipper, step, metric, le
+"""

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_MEMORY = "8g"
+
 
 def build_session(
     name: str = "tidegauge", local_cores: int | None = None, settings: dict[str, str] | None = None
@@ -22,6 +24,6 @@ def build_session(
     """
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]")
-        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        sizing = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": LOCAL_MEMORY}
+        builder = builder.master(f"local[{local_cores}]").config(map=sizing)
     return builder.config(map=settings or {}).getOrCreate()
