@@ -140,14 +140,14 @@ def _sample_line(line: Scanner) -> tuple:
         while not line.skip("}"):
             name = line.until("=")
             line.expect('="')
-            labels[name] = line.until('"', {'\\"': '"', "\\\\": "\\", "\\n": "\n"})
+            labels[name] = line.until('"\\', {'\\"': '"', "\\\\": "\\", "\\n": "\n"})
             line.expect('"')
             if not line.rest.startswith("}"):
                 line.expect(",")
     line.expect(" ")
-    number, *time = line.rest.split()
+    number, *time = [word for word in line.rest.split(" ") if word]
     is_number = DECIMAL.fullmatch(number) or number in ("NaN", "+Inf", "-Inf")
-    names = [metric.replace(":", "_"), *labels]
-    if not is_number or len(time) > 1 or not all(name.isidentifier() for name in names):
+    has_names = all(n.isascii() and n.isidentifier() for n in [metric.replace(":", "_"), *labels])
+    if not is_number or not has_names or len(time) > 1 or line.rest.endswith(" "):
         raise ValueError("no sample")
     return metric, labels, float(number), *map(_bigint, time)

@@ -20,6 +20,7 @@ ACCESS_LOG = TableSpec(time="access_time")
 
 # Senders choose the index names. More than this means that one is using ids as names.
 MAX_INDEXES = 10_000
+INDEXES = "indexes"
 
 
 def stream_access_logs(
@@ -146,15 +147,10 @@ def load_bulk_requests(
     found = staged.all().select("index_name").distinct().take(MAX_INDEXES + 1)
     if len(found) > MAX_INDEXES:
         raise ValueError(f"the requests name more than {MAX_INDEXES} indexes")
-    warehouse = index_tables(spark, destination)
+    warehouse = Warehouse(spark, destination).section(INDEXES)
 
     def append(index: str) -> None:
         rows = staged.group(index).drop("index_name")
         warehouse.create(index, spec.table_spec, rows.schema).write(rows, Load.named(load_id))
 
     write_in_parallel(spark, append, [row["index_name"] for row in found])
-
-
-def index_tables(spark: SparkSession, destination: str) -> Warehouse:
-    """The tables that ``load_bulk_requests`` writes."""
-    return Warehouse(spark, f"{destination}/indexes")

@@ -50,7 +50,7 @@ def load_server_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_bulk_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bulk index requests into a table per index, and show the rows of them all."""
     loaded = run_batch(web_logs.load_bulk_requests, spark, PUSH_BODIES, data_dir)
-    indexes = web_logs.index_tables(spark, loaded.path).tables()
+    indexes = loaded.section(web_logs.INDEXES).tables()
     rows = [index.read().withColumn("index_name", F.lit(index.name)) for index in indexes]
     return merge_inputs(spark.createDataFrame([], _INDEXED_REQUEST).limit(0), *rows)
 

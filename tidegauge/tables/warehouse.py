@@ -24,9 +24,9 @@ class Warehouse:
         """Open a table, declaring it first if it is absent."""
         return Table.create(self.spark, self._folder.child(folder_name(name)), name, spec, schema)
 
-    def has(self, name: str) -> bool:
-        """Whether a table of this name has been declared."""
-        return Table.exists(self.spark, self._folder.child(folder_name(name)))
+    def section(self, name: str) -> "Warehouse":
+        """A subfolder for tables that the data names, so that they cannot collide with others."""
+        return Warehouse(self.spark, self._folder.child(name))
 
     def table(self, name: str) -> Table:
         """Open an existing table."""
