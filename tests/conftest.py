@@ -10,7 +10,7 @@ from tidegauge.session import build_session
 
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.01", help="the folder in TEST_DATA_DIR to run plans on")
+    parser.addoption("--scale", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
 
 
 @pytest.fixture(scope="session")

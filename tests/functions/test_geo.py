@@ -33,7 +33,8 @@ def test_geohash_equals_repeated_halving(spark, precision):
 
 
 def test_a_known_geohash(spark):
-    assert values_of(positions(spark, [(57.64911, 10.40744)]), geo.geohash("lat", "lon")) == ["u4pruyd"]
+    jutland = positions(spark, [(57.64911, 10.40744)])
+    assert values_of(jutland, geo.geohash("lat", "lon")) == ["u4pruyd"]
 
 
 def test_positions_off_the_globe_have_no_cell(spark):

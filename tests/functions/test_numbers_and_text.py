@@ -52,7 +52,7 @@ def test_capture_groups_cope_with_any_character(spark):
 
 def test_a_term_needs_a_boundary_on_both_sides(spark):
     expected = {"a cat!": True, "cat-1": True, "concat cat_": True, "😀cat": True, "concat": False}
-    expected |= {"Cat": False, "écat": False, "cat٣": False, "𝒜cat": False, "cat𝒜": False, None: None}
+    expected |= dict.fromkeys(["Cat", "écat", "cat٣", "𝒜cat", "cat𝒜"], False) | {None: None}
     texts = column_frame(spark, "string", list(expected))
     assert values_of(texts, text.has_term("x", "cat")) == list(expected.values())
 

@@ -10,7 +10,8 @@ from tidegauge.functions.times import EPOCH, utc
 
 
 def test_buckets_count_from_their_origin_and_floor_before_the_epoch(spark):
-    moments = column_frame(spark, "timestamp", [at(29.9), at(30), EPOCH - timedelta(seconds=1), None])
+    values = [at(29.9), at(30), EPOCH - timedelta(seconds=1), None]
+    moments = column_frame(spark, "timestamp", values)
     before_epoch = EPOCH - timedelta(seconds=30)
     assert values_of(moments, times.time_bucket("x", "30s")) == [at(), at(30), before_epoch, None]
     assert values_of(moments, times.time_bucket("x", "1m", origin=at(30)))[:2] == [at(-30), at(30)]
@@ -48,7 +49,10 @@ def test_epoch_numbers_floor_and_overflow_to_null(spark):
                 "2025-03-09 12:00:01\n": None,
             },
         ),
-        ("%Y-%m-%dT%H:%M:%S%.3fZ", {"2025-03-09T12:00:00.500Z": at(0.5), "2025-03-09T12:00:00Z": at()}),
+        (
+            "%Y-%m-%dT%H:%M:%S%.3fZ",
+            {"2025-03-09T12:00:00.500Z": at(0.5), "2025-03-09T12:00:00Z": at()},
+        ),
         ("%Y-%m-%dT%H:%M:%S%.f%:z", {"2025-03-09T13:00:00.5+01:00": at(0.5), "": None}),
     ],
 )

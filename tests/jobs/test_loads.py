@@ -1,4 +1,4 @@
-"""Batch jobs across repeated runs and changing schemas, on records that are made up for the tests."""
+"""Batch jobs across repeated runs and changing schemas, on records made up for the tests."""
 
 import json
 
@@ -50,8 +50,8 @@ def test_json_columns_take_the_narrowest_type_that_loses_nothing(site):
     assert_same_rows(
         site.read("json_logs").drop("record_id", "ts"),
         [
-            {"n": 1, "x": 1.0, "mixed": "1.5", "deep": '{"z":[1,2],"a":"é"}'},
-            {"n": 9007199254740993, "x": 100.0, "mixed": "true", "deep": "2025-03-09"},
+            {"n": 1, "x": 1.0, "mixed": "1.5", "deep": '{"z":[1,2],"a":"é"}', "gone": None},
+            {"n": 2**53 + 1, "x": 100.0, "mixed": "true", "deep": "2025-03-09", "gone": None},
         ],
     )
 
@@ -81,7 +81,8 @@ def test_a_span_attribute_that_changes_type_loses_no_value(site):
 
 def test_an_interrupted_migration_of_text_slices_resumes(site):
     site.source.mkdir()
-    (site.source / "slice.00").write_text("# dump\nair,id=1 t=1,h=5i 10\nair,id=1 t=2 10\ntank v=1 10\n")
+    first = ["# dump", "air,id=1 t=1,h=5i 10", "air,id=1 t=2 10", "tank v=1 10"]
+    (site.source / "slice.00").write_text("\n".join(first))
     (site.source / "slice.01").write_text("air,id=1 h=6i 10\nair,id=1 t=3 11\nbroken\n")
     with stop_before_commit("tank"), pytest.raises(OSError):
         site.load(points.migrate_export, text_slices=True, load_id="dump")

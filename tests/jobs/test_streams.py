@@ -107,7 +107,8 @@ def test_game_events_take_the_latest_request_even_if_it_lands_first(site):
 
 def test_service_and_operation_lists_stay_distinct_across_batches(site):
     for number, service in enumerate("aab"):
-        site.land(PUSH_BODIES, pushed("otlp_traces", [trace_export(service, model_call(at()))], number))
+        export = trace_export(service, model_call(at()))
+        site.land(PUSH_BODIES, pushed("otlp_traces", [export], number))
     site.stream(traces.stream_otlp_traces, pace=Pace(max_files=2))
     assert site.read("spans").count() == 3
     assert sorted(values_of(site.read("spans_services"), "service_name")) == ["a", "b"]

@@ -58,6 +58,13 @@ def test_running_sums_carry_across_blocks_and_skip_nulls(spark):
     assert values_of(summed.orderBy("ts"), "total") == [None, None, 3, 3, 7, 8, 8, 8, 8, 10]
 
 
+def test_blocks_are_equal_and_in_order_however_the_ids_are_spread(spark):
+    ids = spark.range(4000).selectExpr("if(id < 3000, id, id * id * id * id) AS id")
+    blocks = values_of(ids, totals.equal_blocks(ids, "id", 10))
+    assert blocks == sorted(blocks)
+    assert max(map(blocks.count, set(blocks))) <= 600
+
+
 def test_top_pairs_equal_the_top_of_the_full_join(spark):
     draw = random.Random(5)
 
@@ -65,7 +72,8 @@ def test_top_pairs_equal_the_top_of_the_full_join(spark):
         def value():
             return draw.choice([None, *range(4)])
 
-        rows = [{"k": draw.choice([None, 0, 0, 0, 1, 2]), first: value(), second: value()} for _ in range(90)]
+        keys = draw.choices([None, 0, 0, 0, 1, 2], k=90)
+        rows = [{"k": key, first: value(), second: value()} for key in keys]
         return frame(spark, f"k int, {first} int, {second} int", rows)
 
     left, right = side("a", "c"), side("b", "d")

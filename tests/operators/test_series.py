@@ -72,7 +72,8 @@ def test_the_last_write_wins_whatever_its_value_or_label_order(spark):
     first = samples(spark, [(0, 1.0), (1, 1.0), (2, 1.0)], [("a", "1"), ("b", "2")])
     again = samples(spark, [(0, 2.0), (1, None), (2, math.nan)], [("b", "2"), ("a", "1")])
     writes = first.union(again.withColumn("sample_id", again.sample_id + 10))
-    assert_same_rows(series.current_samples(writes).select("ts", "val"), [{"ts": START, "val": 2.0}])
+    current = series.current_samples(writes)
+    assert_same_rows(current.select("ts", "val"), [{"ts": START, "val": 2.0}])
 
 
 @pytest.mark.parametrize(

@@ -41,12 +41,12 @@ def walk_upwards(links):
 @pytest.mark.parametrize("small_trace_rows", [0, 20, 1024], ids=["joins", "both", "arrays"])
 def test_span_depths_equal_walking_upwards(spark, small_trace_rows):
     links = awkward_links()
-    rows = [dict(zip(("trace_id", "span_id", "parent_span_id"), link, strict=True)) for link in links]
+    rows = [{"trace_id": t, "span_id": s, "parent_span_id": parent} for t, s, parent in links]
     depths = span_depths(frame(spark, SPANS, rows), small_trace_rows)
     assert_same_rows(depths, list(walk_upwards(links)))
 
 
-@pytest.mark.parametrize("ids_per_block", [1, 16, 2**20])
-def test_hits_equal_replaying_the_strokes_for_any_block_size(spark, ids_per_block):
+@pytest.mark.parametrize("blocks", [1, 16, 1000])
+def test_hits_equal_replaying_the_strokes_for_any_block_size(spark, blocks):
     strokes = random_strokes(600)
-    assert_same_rows(key_hits(frame(spark, KEY_EVENTS, strokes), ids_per_block), plain_hits(strokes))
+    assert_same_rows(key_hits(frame(spark, KEY_EVENTS, strokes), blocks), plain_hits(strokes))

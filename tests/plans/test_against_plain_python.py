@@ -119,7 +119,9 @@ def test_ingest_loki_push(spark, data_dir, bodies):
 def test_ingest_json_logs(spark, data_dir, sql):
     def kind(value):
         too_large = type(value) is int and not -(2**63) <= value < 2**63
-        return "string" if type(value) in (list, dict) else KINDS[float if too_large else type(value)]
+        if type(value) in (list, dict):
+            return "string"
+        return "double" if too_large else KINDS[type(value)]
 
     def as_text(value):
         compact = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
@@ -136,7 +138,8 @@ def test_ingest_json_logs(spark, data_dir, sql):
         column = {"column_name": name, "column_type": widest({kind(v) for _, v, _ in found})}
         convert = {"double": float, "string": as_text}.get(column["column_type"], lambda v: v)
         expected += [
-            {"record_id": r["record_id"], "ts": r["received_at"], **column, **value_columns(convert(v))}
+            {"record_id": r["record_id"], "ts": r["received_at"], **column}
+            | value_columns(convert(v))
             for _, v, r in found
         ]
     assert_same_rows(logs.ingest_json_logs(spark, data_dir), expected)

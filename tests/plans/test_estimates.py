@@ -9,7 +9,7 @@ from tests.support import compare
 from tests.support.compare import assert_same_rows, paired_with_groups, rows_of
 from tidegauge.plans import edge, edge_sql, flights, flights_sql, rollups, rollups_sql, web
 
-ENDPOINT_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
+QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
 @pytest.mark.parametrize(
@@ -66,12 +66,12 @@ def test_slowest_routes_leave_out_no_slower_one(spark, data_dir, sql, plan, stat
             1e6,
             0.05,
         ),
-        (rollups.flow_server_latency, rollups_sql.DURATIONS_BY_ENDPOINT, ENDPOINT_QUANTILES, 1e6, 0),
-        (rollups.flow_scope_latency, rollups_sql.NEWEST_DURATIONS_IN_SCOPE, {"p90_nano": 0.9}, 1, 0),
+        (rollups.flow_server_latency, rollups_sql.DURATIONS_BY_ENDPOINT, QUANTILES, 1e6, 0),
+        (rollups.flow_scope_latency, rollups_sql.NEWEST_SCOPE_DURATIONS, {"p90_nano": 0.9}, 1, 0),
         (
             rollups.downsample_latency_sketches,
             rollups_sql.HOURLY_DURATIONS_BY_ENDPOINT,
-            ENDPOINT_QUANTILES,
+            QUANTILES,
             1e6,
             0,
         ),

@@ -26,7 +26,8 @@ def combined(uri="/query/a-b", size="512", agent="Client/1 (Plan 9; arm)", time=
 
 
 def decode_lines(spark, lines, **settings):
-    return line_protocol.decode_points(frame(spark, PROTOCOL_LINES, protocol_lines("", lines)), **settings)
+    records = frame(spark, PROTOCOL_LINES, protocol_lines("", lines))
+    return line_protocol.decode_points(records, **settings)
 
 
 def test_proxy_lines_give_platform_endpoint_and_trace_id(spark):
@@ -62,7 +63,8 @@ def test_routes_replace_identifiers(spark):
 
 def test_content_length_is_truncated_or_zero(spark):
     expected = {"12.9": 12, " 42 ": 42, "1e3": 1000, str(2**63 - 1): 2**63 - 1, str(2**63): 0}
-    expected |= dict.fromkeys([None, "", "-1", "abc", "Infinity", "0x10", "1e-999999999", "1e99"], 0)
+    unusable = [None, "", "-1", "abc", "Infinity", "0x10", "1e-999999999", "1e99"]
+    expected |= dict.fromkeys(unusable, 0)
     headers = column_frame(spark, "string", list(expected))
     assert values_of(headers, edge.content_bytes(F.col("x"))) == list(expected.values())
 
@@ -83,7 +85,9 @@ def test_encoded_lines_decode_to_the_same_values(spark):
     ]
 
 
-@pytest.mark.parametrize(("precision", "nanos"), [("ns", 1), ("us", 10**3), ("ms", 10**6), ("s", 10**9)])
+@pytest.mark.parametrize(
+    ("precision", "nanos"), [("ns", 1), ("us", 10**3), ("ms", 10**6), ("s", 10**9)]
+)
 def test_line_times_follow_the_precision(spark, precision, nanos):
     decoded = decode_lines(spark, ["m f=1 -7", "m f=1", f"m f=1 {2**63}"], precision=precision)
     assert values_of(accepted(decoded), "ts_ns") == [-7 * nanos, to_nanos(at(2))]
@@ -130,7 +134,7 @@ def test_a_bad_state_rejects_only_itself(spark):
     polls = [{"poll_id": i, "received_at": at(), "body": body} for i, body in enumerate(bodies)]
     decoded = flights.decode_states(frame(spark, FLIGHT_POLLS, polls))
     kept = accepted(decoded).select("icao24", "time_position", "longitude", "latitude")
-    assert_same_rows(kept, [{"icao24": "abc", "time_position": 9, "longitude": None, "latitude": 50.0}])
+    assert kept.collect() == [("abc", 9, None, 50.0)]
     assert values_of(rejected(decoded), "source_id") == ["0"] * 4 + ["1", "2"]
 
 
@@ -144,7 +148,8 @@ def test_only_the_chosen_vehicle_fields_are_exported(spark):
 
 
 def test_broker_messages_become_topic_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = """key binary, value binary, topic string, partition int, offset bigint,
+        timestamp timestamp"""
     messages = [
         {"value": combined().encode(), "topic": "t", "partition": p, "offset": o, "timestamp": at()}
         for p, o in ((0, 5), (1, 5), (0, 6))

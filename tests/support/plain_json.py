@@ -9,7 +9,7 @@ from datetime import datetime
 from tests.support.plain_text import from_nanos, pair_text, to_nanos
 
 GAME_TAGS = ("event_type", "platform", "game_version", "player_id", "session_id", "level_id")
-SPAN_KINDS = {1: "INTERNAL", 2: "SERVER", 3: "CLIENT", 4: "PRODUCER", 5: "CONSUMER"}
+KINDS = {1: "INTERNAL", 2: "SERVER", 3: "CLIENT", 4: "PRODUCER", 5: "CONSUMER"}
 
 
 def parse(text: str | None):
@@ -102,7 +102,7 @@ def spans(bodies: list[dict]) -> list[dict]:
                 "ts_ns": start,
                 "duration_nano": None if end is None else end - start,
                 "span_name": member(span, "name", str),
-                "span_kind": "SPAN_KIND_" + SPAN_KINDS.get(member(span, "kind", int), "UNSPECIFIED"),
+                "span_kind": "SPAN_KIND_" + KINDS.get(member(span, "kind", int), "UNSPECIFIED"),
                 "span_status_code": "STATUS_CODE_" + {1: "OK", 2: "ERROR"}.get(code, "UNSET"),
                 "gen_ai_system": member(own, "gen_ai.system", str),
                 "request_model": member(own, "gen_ai.request.model", str),
@@ -156,7 +156,7 @@ def otlp_samples(bodies: list[dict]) -> list[dict]:
                 labels = {key.replace(".", "_"): value for key, value in attributes(point).items()}
                 shared = {"request_id": body["request_id"], "label_text": _attribute_text(labels)}
                 rows += [
-                    {**shared, "metric": name + end, "le": le, "ts": from_nanos(time), "val": 1.0 * val}
+                    dict(shared, metric=name + end, le=le, ts=from_nanos(time), val=float(val))
                     for end, le, val in _readings(kind, point)
                     if val is not None
                 ]
@@ -172,7 +172,7 @@ def _readings(kind: str, point: dict) -> list[tuple]:
     bounds = [number(bounds, i) for i in range(len(bounds))] + [math.inf]
     if len(counts) != len(bounds) or None in counts + bounds:
         return []
-    buckets = [("_bucket", le, n) for le, n in zip(bounds, itertools.accumulate(counts), strict=True)]
+    buckets = zip(itertools.repeat("_bucket"), bounds, itertools.accumulate(counts))
     return [*buckets, ("_count", None, int64(point, "count")), ("_sum", None, number(point, "sum"))]
 
 
@@ -181,7 +181,8 @@ def remote_samples(bodies: list[dict]) -> list[dict]:
     rows = []
     for body in sorted(bodies, key=lambda body: body["request_id"]):
         for series in items(parse(body["body"]), "timeseries"):
-            pairs = [(member(p, "name", str), member(p, "value", str)) for p in items(series, "labels")]
+            listed = items(series, "labels")
+            pairs = [(member(pair, "name", str), member(pair, "value", str)) for pair in listed]
             labels = {name: value for name, value in pairs if name is not None and value}
             shared = {"metric": labels.pop("__name__", None), "label_text": pair_text(labels)}
             for sample in items(series, "samples"):
@@ -202,7 +203,7 @@ def loki_lines(bodies: list[dict], fixed_labels: dict) -> list[dict]:
             for entry in items(stream, "values"):
                 time, line = member(entry, 0, str) or "", member(entry, 1, str)
                 if re.fullmatch("[0-9]+", time) and int(time) < 2**63 and line is not None:
-                    rows.append({**shared, "ts_ns": int(time), "ts": from_nanos(int(time)), "line": line})
+                    rows.append(dict(shared, ts_ns=int(time), ts=from_nanos(int(time)), line=line))
     return rows
 
 
@@ -262,8 +263,8 @@ def indexed_requests(bodies: list[dict]) -> list[dict]:
 
 def game_events(bodies: list[dict]) -> list[dict]:
     """Every event of the valid batches, in the order in which they were written."""
-    defaults = dict.fromkeys(GAME_TAGS) | {"level_id": "", "reason": "", "score": 0, "gold_delta": 0}
-    defaults |= {"duration_ms": 0.0, "amount_usd": 0.0}
+    defaults = dict.fromkeys(GAME_TAGS) | {"level_id": "", "reason": ""}
+    defaults |= {"score": 0, "gold_delta": 0, "duration_ms": 0.0, "amount_usd": 0.0}
     allowed = {type(None): (str,), str: (str,), int: (int,), float: (int, float)}
 
     def decode(event, body: dict) -> dict:
@@ -280,7 +281,8 @@ def game_events(bodies: list[dict]) -> list[dict]:
     for body in sorted(bodies, key=lambda body: body["request_id"]):
         posted = parse(body["body"])
         try:
-            rows += [decode(event, body) for event in (posted if type(posted) is list else [posted])]
+            events = posted if type(posted) is list else [posted]
+            rows += [decode(event, body) for event in events]
         except (AttributeError, OverflowError, TypeError):
             continue
     return rows

@@ -49,8 +49,10 @@ class Scanner:
 
     def until(self, stops: str, escapes: dict[str, str] | None = None) -> str:
         taken = ""
-        while self.rest and self.rest[0] not in stops:
+        while self.rest:
             escaped = (escapes or {}).get(self.rest[:2])
+            if not escaped and self.rest[0] in stops:
+                break
             taken, self.rest = taken + (escaped or self.rest[0]), self.rest[2 if escaped else 1 :]
         return taken
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.faults import stop_before_commit
-from tests.support.rows import at, frame
+from tests.support.rows import at, column_frame, frame
 from tidegauge.jobs.upkeep import enforce_retention
 from tidegauge.tables import Load, Mode, Table, TableSpec, Warehouse
 
@@ -18,7 +18,8 @@ KEYED = TableSpec(tags=("host",), mode=Mode.LAST_ROW, order=("seq",), shards=2)
 
 @pytest.fixture
 def create(spark, tmp_path):
-    return lambda spec: Warehouse(spark, tmp_path).create("t", spec, frame(spark, SCHEMA, []).schema)
+    schema = frame(spark, SCHEMA, []).schema
+    return lambda spec: Warehouse(spark, tmp_path).create("t", spec, schema)
 
 
 @pytest.fixture
@@ -117,7 +118,7 @@ def test_files_are_sorted_by_tags_and_have_time_statistics(spark, create, batch)
 def test_absurd_times_are_stored_too(spark, create):
     table = create(APPEND)
     micros = [-(2**62), -(10**16), 0, 2**62]
-    table.write(spark.createDataFrame(zip(micros), "m long").selectExpr("timestamp_micros(m) AS ts"))
+    table.write(column_frame(spark, "bigint", micros).selectExpr("timestamp_micros(x) AS ts"))
     assert sorted(values_of(table.read().selectExpr("unix_micros(ts) AS m"), "m")) == micros
 
 
@@ -139,7 +140,7 @@ def test_retention_removes_expired_rows_from_storage(create, batch):
     assert sum(values_of(enforce_retention(table, now=at(days=1)), "expired_rows")) == 0
 
 
-def test_retention_hands_over_the_files_of_earlier_runs_instead_of_deleting_them(spark, create, batch):
+def test_retention_lists_files_of_earlier_runs_instead_of_deleting_them(spark, create, batch):
     earlier_run = create(APPEND)
     earlier_run.write(batch(("h", at(days=-3)), ("h", at())))
     table = Table(spark, earlier_run.path)

@@ -10,13 +10,15 @@ from tidegauge.tables import Warehouse
 
 def test_a_query_takes_options_and_writes_its_result(spark, data_dir, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["--output", output, "query", "flight_hex_cells", "--data-dir", data_dir, "--resolution", "2"])
+    query = ["query", "flight_hex_cells", "--data-dir", data_dir, "--resolution", "2"]
+    cli.main(["--output", output, *query])
     assert {cell >> 56 for cell in values_of(spark.read.parquet(output), "cell") if cell} == {2}
 
 
 def test_a_streaming_job_runs_until_it_has_caught_up(spark, data_dir, tmp_path):
     places = ["--source", SPANS.location(data_dir), "--destination", str(tmp_path / "tables")]
-    flow = ["--checkpoint", str(tmp_path / "state"), "--rollup", "token_usage", "--max-disorder", "none"]
+    places += ["--checkpoint", str(tmp_path / "state")]
+    flow = ["--rollup", "token_usage", "--max-disorder", "none"]
     cli.main(["job", "start_span_flow", *places, *flow])
     assert Warehouse(spark, tmp_path / "tables").read("token_usage").count() > 0
 
@@ -32,7 +34,8 @@ def test_a_log_spec_is_read_from_a_file(spark, data_dir, tmp_path):
 def test_upkeep_starts_from_the_location_of_a_table(spark, data_dir, tmp_path, capsys):
     places = ["--source", EDGE_REQUESTS.location(data_dir), "--destination", str(tmp_path)]
     cli.main(["job", "load_edge_events", *places])
-    cli.main(["job", "enforce_retention", "--table", f"{tmp_path}/edge_events", "--now", "2030-01-01"])
+    table = f"{tmp_path}/edge_events"
+    cli.main(["job", "enforce_retention", "--table", table, "--now", "2030-01-01"])
     assert "expired_rows" in capsys.readouterr().out
     assert Warehouse(spark, tmp_path).read("edge_events").count() == 0
 

@@ -1,3 +1,3 @@
-"""Telemetry analytics on Spark: decode logs, metrics and traces, store them, roll them up, report."""
+"""Telemetry on Spark: decode logs, metrics and traces, store them, roll them up and report."""
 
 __version__ = "0.1.0"

@@ -13,7 +13,16 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.jobs import events, metrics, points, rollups, structured_logs, traces, upkeep, web_logs
+from tidegauge.jobs import (
+    events,
+    metrics,
+    points,
+    rollups,
+    structured_logs,
+    traces,
+    upkeep,
+    web_logs,
+)
 from tidegauge.operators.relabel import DropRule, RenameRule
 from tidegauge.plans import catalog
 from tidegauge.reports.rollups import STANDARD_ROLLUPS
@@ -63,7 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
         ("job", "read a source and write tables", JOB_MODULES),
         ("query", "run a ready-made query over a data folder", catalog.MODULES),
     ):
-        commands = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
+        group = kinds.add_parser(kind, help=summary)
+        commands = group.add_subparsers(required=True, metavar="NAME")
         for function in commands_in(modules):
             purpose = inspect.getdoc(function)
             command = commands.add_parser(

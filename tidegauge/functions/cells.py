@@ -12,12 +12,16 @@ from pyspark.sql import types as T
 
 BIGINT, DOUBLE, BOOLEAN, STRING, JSON = "bigint", "double", "boolean", "string", "json"
 
+# The kind of a JSON null. A column of it waits for a value that shows its real kind.
+NULL = "null"
+
 SPARK_TYPES = {
     BIGINT: T.LongType(),
     DOUBLE: T.DoubleType(),
     BOOLEAN: T.BooleanType(),
     STRING: T.StringType(),
     JSON: T.StringType(),
+    NULL: T.StringType(),
 }
 
 
@@ -38,7 +42,7 @@ def number_of(item: Column) -> Column:
 
 def common_kind(kinds: Iterable[str]) -> str:
     """The narrowest kind that holds values of all these kinds."""
-    distinct = set(kinds)
+    distinct = set(kinds) - {NULL} or {NULL}
     if len(distinct) == 1:
         return distinct.pop()
     return DOUBLE if distinct == {BIGINT, DOUBLE} else STRING

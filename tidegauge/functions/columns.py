@@ -1,6 +1,7 @@
 """Small building blocks shared by the other column functions."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """A constant array, handed to the JVM in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -51,12 +51,13 @@ def as_boolean(value: Column) -> Column:
 
 def as_integer(value: Column) -> Column:
     """A JSON number without point or exponent that fits a bigint, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).cast("long"))
 
 
 def as_number(value: Column) -> Column:
     """Any JSON number as a double, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    # Only a number's JSON text reads as one, and this is several times faster than a variant cast.
+    return F.when(~F.is_variant_null(value), F.to_json(value).try_cast("double"))
 
 
 def as_int64(value: Column) -> Column:

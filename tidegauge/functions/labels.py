@@ -28,7 +28,7 @@ def label_pairs(labels: Mapping[str, str | Column]) -> Column:
 
 
 def to_label_set(pairs: Column) -> Column:
-    """Sort entries into a label set. Null names and values go; of a repeated name the last stays."""
+    """Sort entries into a label set. Nulls go, and of a repeated name only the last stays."""
     complete = F.filter(pairs, lambda p: p["label_name"].isNotNull() & p["label_value"].isNotNull())
     return F.sort_array(last_per_key(complete, "label_name"))
 

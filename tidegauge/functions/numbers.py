@@ -22,7 +22,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 
 def parse_decimal(text: Column) -> Column:
-    """The double that a decimal number spells; null for anything else, such as ``1d`` or ``NaN``."""
+    """The double that a decimal number spells; null for anything else, like ``1d`` or ``NaN``."""
     number = text.try_cast("double")
     return F.when(text.rlike(rf"\A{DECIMAL_NUMBER}\z") & is_finite(number), number)
 

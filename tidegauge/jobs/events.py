@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.operators import chords
@@ -95,7 +96,7 @@ def stream_key_hits(
     """
     strokes = KEY_EVENTS.stream(spark, source, pace)
     warehouse = Warehouse(spark, destination)
-    hits = warehouse.create(table, KEY_HIT_TABLE, chords.key_hits(strokes).schema)
+    hits = warehouse.create(table, KEY_HIT_TABLE, T.StructType.fromDDL(chords.HIT_COLUMNS))
     modifiers = warehouse.create(f"{table}_modifiers", MODIFIER_TABLE, strokes.schema)
 
     def handle(batch: DataFrame, load: Load | None) -> None:

@@ -42,7 +42,7 @@ def start_span_flow(
 
 
 def store_rollup(rows: DataFrame, destination: str, rollup: Rollup) -> Table:
-    """Compute a rollup from stored rows, however late they came, replacing the windows they cover."""
+    """Compute a rollup from stored rows, however late they came, and replace their windows."""
     results = rollup.aggregate(rows)
     table = sink_table(rollup, results, destination)
     store_results(table, results)

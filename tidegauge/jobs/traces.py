@@ -1,11 +1,12 @@
 """Jobs that store spans, and the tables that are derived from them on the way in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.functions.times import utc_day
 from tidegauge.operators import wide
+from tidegauge.operators.rollups import Rollup
 from tidegauge.reports import rollups, traces
 from tidegauge.scratch import StagedGroups
 from tidegauge.sources import otlp
@@ -13,7 +14,7 @@ from tidegauge.sources.landed import PUSH_BODIES, SPANS, Source
 from tidegauge.sources.rejects import accepted
 from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables, unchanged
 from tidegauge.streaming.flows import merge_into_sink
-from tidegauge.streaming.runner import CATCH_UP, Pace
+from tidegauge.streaming.runner import CATCH_UP, BatchHandler, Pace
 from tidegauge.tables import Load, Mode, TableSpec, Warehouse
 from tidegauge.tables.evolving import write_wide
 
@@ -37,8 +38,8 @@ def stream_otlp_traces(
     spans = otlp.decode_spans(PUSH_BODIES.stream(spark, source, pace, route="otlp_traces"))
     routes = [
         Route(table, SPAN_TABLE),
-        Route(f"{table}_services", SERVICE_LIST, lambda rows: traces.services(accepted(rows))),
-        Route(f"{table}_operations", OPERATION_LIST, lambda rows: traces.operations(accepted(rows))),
+        Route(f"{table}_services", SERVICE_LIST, lambda b: traces.services(accepted(b))),
+        Route(f"{table}_operations", OPERATION_LIST, lambda b: traces.operations(accepted(b))),
         quarantine(table),
     ]
     return stream_to_tables(spans, destination, checkpoint, routes, pace)
@@ -59,7 +60,7 @@ def stream_model_telemetry(
     """
     spans = otlp.decode_spans(PUSH_BODIES.stream(spark, source, pace, route="otlp_traces"))
 
-    def feeding(rollup):
+    def feeding(rollup: Rollup) -> BatchHandler:
         merge = merge_into_sink(rollup, accepted(spans), destination)
         return lambda batch, load: merge(accepted(batch), load)
 
@@ -82,11 +83,11 @@ def append_evolving_spans(
     stored = Warehouse(spark, destination).create(table, SPAN_TABLE, fixed)
 
     by_day = spans.withColumn("day", utc_day("received_at").cast("string"))
-    staged = StagedGroups(by_day, "day", "spans-by-day")
-    keys_by_day = wide.discover_keys_by(staged.all(), F.col("day"), maps)
-    for day in sorted(keys_by_day):
-        load = Load(f"arrivals of {day}")
-        write_wide(stored, staged.group(day), keys_by_day[day], load, note={"first_day": day})
+    with StagedGroups(by_day, "day", "spans-by-day") as staged:
+        keys_by_day = wide.discover_keys_by(staged.all(), F.col("day"), maps)
+        for day in sorted(keys_by_day):
+            load = Load(f"arrivals of {day}")
+            write_wide(stored, staged.group(day), keys_by_day[day], load, note={"first_day": day})
 
 
 def build_trace_lists(spark: SparkSession, source: Source, destination: str) -> None:

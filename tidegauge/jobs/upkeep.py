@@ -1,12 +1,12 @@
 """Jobs that look after stored tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
 from tidegauge.functions.times import Duration, Instant, utc_day
 from tidegauge.scratch import materialize
-from tidegauge.tables import Table
+from tidegauge.tables import Table, Warehouse
 
 
 def enforce_retention(table: Table, now: Instant, ttl: Duration | None = None) -> DataFrame:
@@ -31,6 +31,21 @@ def enforce_retention(table: Table, now: Instant, ttl: Duration | None = None) -
     )
 
 
+def read_table(
+    table: Table,
+    start: Instant | None = None,
+    end: Instant | None = None,
+    first_tag: str | None = None,
+) -> DataFrame:
+    """The rows of a stored table, optionally of a time range or of one metric."""
+    return table.read(start, end, first_tag)
+
+
+def describe_destination(spark: SparkSession, destination: str) -> DataFrame:
+    """Every column of the tables in a destination, with its type and role."""
+    return Warehouse(spark, destination).describe()
+
+
 def compact_table(table: Table) -> None:
     """Merge the small pieces that many writes leave, and settle pending upserts."""
     table.compact()

@@ -141,16 +141,15 @@ def load_bulk_requests(
     The tables lie in ``<destination>/indexes``, where no sender can name another job's table.
     """
     pairs = decode_bulk(PUSH_BODIES.read(spark, source, route="bulk"), spec)
-    with persisted(pairs):
-        staged = StagedGroups(accepted(pairs), "index_name", "bulk-documents")
-        load_tables(pairs, destination, [quarantine("bulk")], load_id)
-    found = staged.all().select("index_name").distinct().take(MAX_INDEXES + 1)
-    if len(found) > MAX_INDEXES:
-        raise ValueError(f"the requests name more than {MAX_INDEXES} indexes")
     warehouse = Warehouse(spark, destination).section(INDEXES)
+    with persisted(pairs), StagedGroups(accepted(pairs), "index_name", "documents") as staged:
+        found = staged.all().select("index_name").distinct().take(MAX_INDEXES + 1)
+        if len(found) > MAX_INDEXES:
+            raise ValueError(f"the requests name more than {MAX_INDEXES} indexes")
 
-    def append(index: str) -> None:
-        rows = staged.group(index).drop("index_name")
-        warehouse.create(index, spec.table_spec, rows.schema).write(rows, Load.named(load_id))
+        def append(index: str) -> None:
+            rows = staged.group(index).drop("index_name")
+            warehouse.create(index, spec.table_spec, rows.schema).write(rows, Load.named(load_id))
 
-    write_in_parallel(spark, append, [row["index_name"] for row in found])
+        write_in_parallel(spark, append, [row["index_name"] for row in found])
+        load_tables(pairs, destination, [quarantine("bulk")], load_id)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.numbers import floor_div
-from tidegauge.operators.totals import with_last_known
+from tidegauge.operators.totals import equal_blocks, with_last_known
 
 # The names of the modifier keys, in the order in which a hit lists them.
 MODIFIERS = (
@@ -24,8 +23,7 @@ MODIFIERS = (
 )
 UNKNOWN_KEY = "None"
 
-# Stroke ids are unique, so a block has at most this many strokes however busy its device is.
-STROKE_IDS_PER_BLOCK = 2**20
+HIT_COLUMNS = "stroke_id bigint, device string, ts timestamp, hits string"
 
 
 def modifier_strokes(strokes: DataFrame) -> DataFrame:
@@ -38,15 +36,18 @@ def key_presses(strokes: DataFrame) -> DataFrame:
     return strokes.where(F.col("pressed") & ~F.col("key_name").isin(*MODIFIERS).eqNullSafe(True))
 
 
-def key_hits(strokes: DataFrame, ids_per_block: int = STROKE_IDS_PER_BLOCK) -> DataFrame:
+def key_hits(strokes: DataFrame, blocks: int | None = None) -> DataFrame:
     """One row per key press, with ``hits`` like ``Key.cmd+Key.shift+'s'``.
 
     A modifier is held on a device from its press to its next release, in ``stroke_id`` order.
+    The strokes are cut into ``blocks`` of equal size, by default a few per core of the cluster, so
+    a busy device is shared by many tasks.
     """
     key, pressed = F.col("key_name"), F.col("pressed")
     changes = {f"held_{i}": F.when(key == name, pressed) for i, name in enumerate(MODIFIERS)}
     relevant = strokes.where(pressed | key.isin(*MODIFIERS))
-    block = floor_div(F.col("stroke_id"), ids_per_block)
+    count = blocks or 4 * strokes.sparkSession.sparkContext.defaultParallelism
+    block = equal_blocks(strokes, "stroke_id", count)
     tracked = with_last_known(relevant, ["device"], "stroke_id", block, changes)
     held = [F.when(F.col(state), name) for state, name in zip(changes, MODIFIERS, strict=True)]
     hits = F.concat_ws("+", *held, F.coalesce(key, F.lit(UNKNOWN_KEY)))

@@ -22,17 +22,18 @@ def upper_bound() -> Column:
 def with_bound_label(samples: DataFrame) -> DataFrame:
     """Move a numeric column ``le`` into the label set, which makes each bucket a series."""
     le = F.col("le")
-    bound = label_pairs({"le": F.when(le == INFINITY, "+Inf").when(le.isNotNull(), plain_decimal(le))})
-    return samples.withColumn("label_set", to_label_set(F.concat("label_set", bound))).drop("le")
+    bound = F.when(le == INFINITY, "+Inf").when(le.isNotNull(), plain_decimal(le))
+    labels = F.concat("label_set", label_pairs({"le": bound}))
+    return samples.withColumn("label_set", to_label_set(labels)).drop("le")
 
 
-def sum_buckets(stepped: DataFrame, labels: Mapping[str, str]) -> DataFrame:
-    """Add up bucket series per step, numeric bound ``le`` and the labels to keep.
+def sum_buckets(stepped: DataFrame, labels: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Add up bucket series per step, numeric bound ``le``, and the labels and columns to keep.
 
     ``labels`` maps result columns to label names. Series without a numeric bound are left out.
     """
     groups = [label_or_empty(name).alias(title) for title, name in labels.items()]
-    grouped = stepped.groupBy(*groups, "step", upper_bound().alias("le"))
+    grouped = stepped.groupBy(*by, *groups, "step", upper_bound().alias("le"))
     return grouped.agg(F.sum("val").alias("val")).where(F.col("le").isNotNull())
 
 

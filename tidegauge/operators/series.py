@@ -22,6 +22,9 @@ SERIES = ("metric", "label_set")
 # A stretch is this many windows long. Its last window's samples go to the next stretch as well.
 _WINDOWS_PER_STRETCH = 12
 
+# One series' samples in one stretch. Their hash leads, so that sorting seldom compares labels.
+_SHARE = ("share", *SERIES, "stretch")
+
 
 def last_writes(writes: DataFrame, order: str = "sample_id") -> DataFrame:
     """The write in force for each series and time, in whatever order its labels were sent."""
@@ -120,7 +123,8 @@ def _window_summaries(samples: DataFrame, window: Duration, step: Duration) -> D
     at = F.unix_micros("ts")
     reached = F.sequence(floor_div(at, stretch), floor_div(at + (length - 1), stretch))
     spread = samples.select(*SERIES, at.alias("at"), "val", F.explode(reached).alias("stretch"))
-    panes = _pane_summaries(spread.repartition(*SERIES, "stretch"), pane)
+    shares = spread.withColumn("share", F.xxhash64(*SERIES, "stretch")).repartition("share")
+    panes = _pane_summaries(shares, pane)
 
     pane_end, stretch_start = F.col("pane_end"), F.col("stretch") * stretch
     first_step = F.greatest(_ceil_to(pane_end, stride), stretch_start)
@@ -130,7 +134,7 @@ def _window_summaries(samples: DataFrame, window: Duration, step: Duration) -> D
     lost_on_entry = F.when(entry_is_inside, F.col("lost_on_entry")).otherwise(0.0)
     return (
         panes.withColumn("step", F.explode(steps))
-        .groupBy(*SERIES, "stretch", "step")
+        .groupBy(*_SHARE, "step")
         .agg(
             F.sum("n").alias("n"),
             F.min("first_at").alias("first_at"),
@@ -146,14 +150,14 @@ def _window_summaries(samples: DataFrame, window: Duration, step: Duration) -> D
 def _pane_summaries(spread: DataFrame, pane: int) -> DataFrame:
     """Fold samples into panes. ``lost`` is the count that a counter dropped at its resets."""
     at, val, before_at, before_val = map(F.col, ("at", "val", "before_at", "before_val"))
-    in_order = Window.partitionBy(*SERIES, "stretch").orderBy(at)
+    in_order = Window.partitionBy(*_SHARE).orderBy(at)
     linked = spread.withColumns(
         {"before_at": F.lag(at).over(in_order), "before_val": F.lag(val).over(in_order)}
     )
     lost = F.when(val < before_val, before_val).otherwise(0.0)
     growth = F.when(val < before_val, val).otherwise(val - before_val)
     pane_end = _ceil_to(at, pane)
-    return linked.groupBy(*SERIES, "stretch", pane_end.alias("pane_end")).agg(
+    return linked.groupBy(*_SHARE, pane_end.alias("pane_end")).agg(
         F.count("*").alias("n"),
         F.min(at).alias("first_at"),
         F.max(at).alias("last_at"),

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.columns import ColumnOrName
+from tidegauge.functions.columns import ColumnOrName, array_literal
 from tidegauge.functions.numbers import percent
 from tidegauge.functions.times import EPOCH, Duration, Instant, time_bucket
 from tidegauge.operators.latest import last_non_null
@@ -68,6 +68,23 @@ def with_subtotal(groups: DataFrame, value: str, by: str, name: str) -> DataFram
     return groups.join(subtotals, F.col(by).eqNullSafe(F.col("_group"))).drop("_group")
 
 
+def equal_blocks(rows: DataFrame, order: str, count: int) -> Column:
+    """Number about ``count`` ranges of a unique bigint column that hold equally many rows.
+
+    The bounds are estimated from the data, so it does not matter how dense or clumped the ids are.
+    """
+    fractions = array_literal([part / count for part in range(1, count + 1)], "double")
+    [estimated] = rows.select(F.percentile_approx(order, fractions, 4 * count)).first()
+    bounds = array_literal(estimated or [], "bigint")
+    strides = array_literal([2**power for power in reversed(range(count.bit_length()))], "int")
+
+    def search(block: Column, stride: Column) -> Column:
+        is_beyond = F.get(bounds, block + stride - 1) < F.col(order)
+        return F.when(is_beyond, block + stride).otherwise(block)
+
+    return F.aggregate(strides, F.lit(0), search)
+
+
 def with_running_sums(
     rows: DataFrame, by: Sequence[str], order: str, block: Column, values: Mapping[str, Column]
 ) -> DataFrame:

@@ -24,6 +24,11 @@ def tracked_flights(
     return flights.tracked_flights(departures, _states(spark, data_dir), start, airport)
 
 
+def flight_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aircraft that have states, for a map's picker."""
+    return flights.aircraft(_states(spark, data_dir))
+
+
 def flight_track(spark: SparkSession, data_dir: str, icao24: str = "") -> DataFrame:
     """Each aircraft's newest 500 positions with speed, altitude and geohash."""
     return flights.track(_states(spark, data_dir), icao24)

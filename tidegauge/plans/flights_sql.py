@@ -17,10 +17,16 @@ WHERE json_array_length(state) >= 17 AND json_type(state, '$[0]') = 'VARCHAR'
         json_type(state, ['$[3]', '$[5]', '$[6]', '$[7]', '$[9]', '$[13]']))
 """
 
+FLIGHT_AIRCRAFT = f"""
+SELECT icao24, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS states
+FROM ({INGEST_STATE_VECTORS}) GROUP BY 1
+"""
+
 _RANKED_STATES = f"""
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY icao24 ORDER BY ts DESC, time_position DESC,
-        longitude DESC, latitude DESC, velocity DESC, baro_altitude DESC, geo_altitude DESC) AS place
+        longitude DESC, latitude DESC, velocity DESC, baro_altitude DESC, geo_altitude DESC)
+        AS place
     FROM ({INGEST_STATE_VECTORS})
 )"""
 

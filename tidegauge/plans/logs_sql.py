@@ -19,7 +19,8 @@ FROM log_records WHERE channel = 'container' AND contains(body, 'ERROR') GROUP B
 
 
 def _attribute(key: str) -> str:
-    return f"""CASE json_type(details, '$."{key}"') WHEN 'VARCHAR' THEN details ->> '$."{key}"' END"""
+    path = f'$."{key}"'
+    return f"CASE json_type(details, '{path}') WHEN 'VARCHAR' THEN details ->> '{path}' END"
 
 
 LOG_VIEWER = f"""

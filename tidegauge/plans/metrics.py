@@ -1,15 +1,19 @@
 """Metrics: storing samples from every route, and the panels over counters, gauges and buckets."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.functions.labels import Matcher, label
 from tidegauge.jobs import metrics as jobs
 from tidegauge.operators import series
+from tidegauge.operators.histograms import with_bound_label
 from tidegauge.operators.series import SERIES, with_label_text
 from tidegauge.operators.totals import stack
 from tidegauge.plans.runs import run_batch, run_stream
 from tidegauge.reports import metrics
 from tidegauge.sources.landed import METRIC_SAMPLES, PUSH_BODIES, TOPIC_RECORDS, VEHICLE_SNAPSHOTS
+from tidegauge.sources.otlp import decode_metrics
+from tidegauge.sources.rejects import accepted
 
 
 def ingest_otlp_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +72,20 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label_text(metrics.select_series(writes, "node_cpu_seconds_total", *days, matchers))
 
 
+def metric_recent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 15 samples of every metric."""
+    return with_label_text(metrics.newest_samples(METRIC_SAMPLES.load(spark, data_dir)))
+
+
+def otlp_histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From OTLP exports straight to the median and 95th percentile of each histogram in them."""
+    bodies = PUSH_BODIES.load(spark, data_dir, route="otlp_metrics")
+    samples = with_bound_label(accepted(decode_metrics(bodies)))
+    # A later request replaces an earlier one; within one, the higher count is the later reading.
+    writes = samples.withColumn("sample_id", F.struct("request_id", "val"))
+    return metrics.all_histogram_quantiles(writes)
+
+
 def metric_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metric with its label names and values, for pickers and cardinality checks."""
     return series.label_values(METRIC_SAMPLES.load(spark, data_dir))

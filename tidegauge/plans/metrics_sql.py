@@ -47,6 +47,11 @@ WHERE metric = 'node_cpu_seconds_total' AND labels['job'] = 'node'
     AND ts BETWEEN TIMESTAMPTZ '2025-03-09 00:00:00+00' AND TIMESTAMPTZ '2025-03-10 23:55:00+00'
 """
 
+METRIC_RECENT_SAMPLES = f"""{_WRITES}
+SELECT metric, label_text, ts, val FROM in_force
+QUALIFY row_number() OVER (PARTITION BY metric ORDER BY ts DESC, sample_id DESC) <= 15
+"""
+
 METRIC_LABEL_VALUES = """
 WITH distinct_series AS (SELECT DISTINCT metric, list_sort(label_set) AS pairs FROM metric_samples)
 SELECT metric, pair.label_name, pair.label_value, count(*) AS series_count
@@ -114,7 +119,8 @@ def _quantiles(metric: str, seconds: int, label: str, columns: tuple[str, str, s
     member, median, high = columns
     quantiles = [
         f"""arg_min_null(CASE WHEN isinf(le) THEN lower_le ELSE coalesce(lower_le, 0)
-            + (le - coalesce(lower_le, 0)) * ({q} * total - lower_peak) / (peak - lower_peak) END, le)
+            + (le - coalesce(lower_le, 0)) * ({q} * total - lower_peak) / (peak - lower_peak)
+            END, le)
             FILTER (total > 0 AND peak >= {q} * total * (1 - 1e-9)) AS {name}"""
         for name, q in ((median, 0.5), (high, 0.95))
     ]
@@ -179,7 +185,8 @@ COUNTER_ACTIVITY = f"""{_WRITES},
 covered AS (
     SELECT metric, val,
         CASE WHEN metric = 'http_server_response_count_total'
-            THEN coalesce('status_code=' || labels['status_code'], '') ELSE label_text END AS label_text,
+            THEN coalesce('status_code=' || labels['status_code'], '')
+            ELSE label_text END AS label_text,
         unnest([time_bucket(INTERVAL 30 SECOND, ts),
             time_bucket(INTERVAL 30 SECOND, ts) - INTERVAL 30 SECOND]) AS slot
     FROM samples

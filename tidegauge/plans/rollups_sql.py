@@ -54,7 +54,7 @@ FROM spans WHERE span_kind = 'SPAN_KIND_SERVER' AND received_at <= ts + INTERVAL
 GROUP BY 1, 2
 """
 
-NEWEST_DURATIONS_IN_SCOPE = f"""
+NEWEST_SCOPE_DURATIONS = f"""
 SELECT span_name, {_HALF_MINUTE}, {_DURATIONS} FROM spans
 WHERE scope_name = 'opentelemetry.instrumentation.django' AND received_at <= ts + INTERVAL 30 MINUTE
 GROUP BY 1, 2 ORDER BY 2 DESC, 1 LIMIT 100

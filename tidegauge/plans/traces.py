@@ -53,13 +53,20 @@ def top_operations(spark: SparkSession, data_dir: str, trace_id: str = "") -> Da
     return traces.top_operations(SPANS.load(spark, data_dir), trace_id)
 
 
-def list_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_spans(spark: SparkSession, data_dir: str, trace_id: str = "") -> DataFrame:
     """The 30 slowest and the 20 newest spans."""
-    spans = SPANS.load(spark, data_dir)
+    spans = SPANS.load(spark, data_dir, trace_id=trace_id)
     listings = {"slowest": traces.slowest_spans(spans), "newest": traces.newest_spans(spans)}
     return stack("listing", listings)
 
 
+def trace_search(
+    spark: SparkSession, data_dir: str, service: str = "", operation: str = "", min_ms: int = 100
+) -> DataFrame:
+    """The newest 20 traces with a slow span, optionally of one service and operation."""
+    return traces.search(SPANS.load(spark, data_dir), service, operation, min_ms)
+
+
 def trace_waterfall(
     spark: SparkSession,
     data_dir: str,

@@ -55,6 +55,23 @@ SELECT 'newest', (row_number() OVER (ORDER BY ts DESC, {_LISTED}, duration_nano)
 FROM spans QUALIFY place <= 20
 """
 
+TRACE_SEARCH = f"""
+WITH found AS (
+    SELECT *, row_number() OVER (PARTITION BY trace_id ORDER BY coalesce(parent_span_id, '') <> '',
+        ts, span_id, service_name NULLS FIRST, span_name NULLS FIRST) AS place
+    FROM spans WHERE trace_id IN (
+        SELECT trace_id FROM spans WHERE duration_nano >= 100000000
+        GROUP BY 1 ORDER BY max(ts) DESC, 1 LIMIT 20)
+)
+SELECT trace_id, max(service_name) FILTER (place = 1) AS service_name,
+    max(span_name) FILTER (place = 1) AS span_name, min(ts) AS started,
+    (max(epoch_us(ts) + coalesce(duration_nano, 0) // 1000) - epoch_us(min(ts))) / 1000
+        AS duration_ms,
+    count(*) AS spans, count(*) FILTER ({_FAILED}) AS errors,
+    count(DISTINCT service_name) AS services
+FROM found GROUP BY 1
+"""
+
 TRACE_WATERFALL = f"""
 SELECT trace_id, span_id, coalesce(parent_span_id, '') AS parent_span_id, service_name, span_name,
     epoch_us(ts) // 1000 AS start_ms, duration_nano // 1000000 AS duration_ms,

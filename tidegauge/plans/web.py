@@ -5,6 +5,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import named
 from tidegauge.jobs import web_logs
 from tidegauge.operators.histograms import histogram_counters
 from tidegauge.operators.totals import merge_inputs, stack
@@ -67,9 +68,9 @@ def run_log_parse_spec(
     topics = [topic] if topic else _ACCESS_TOPICS
     decoded = spec.decode(TOPIC_RECORDS.load(spark, data_dir).where(F.col("topic").isin(*topics)))
     is_good = F.col("reject").isNull()
-    typed = [F.when(is_good, decoded[f"`{output.name}`"]).alias(output.name) for output in spec.outputs]
-    why = [F.col("reject.reason").alias("reject_reason"), F.col("reject.payload").alias("reject_line")]
-    return decoded.select("record_id", *typed, *why)
+    typed = [F.when(is_good, named(output.name)).alias(output.name) for output in spec.outputs]
+    reason = F.col("reject.reason").alias("reject_reason")
+    return decoded.select("record_id", *typed, reason, F.col("reject.payload").alias("reject_line"))
 
 
 def web_recent_requests(spark: SparkSession, data_dir: str) -> DataFrame:

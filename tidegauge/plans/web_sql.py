@@ -1,6 +1,7 @@
 """The results of the web plans in DuckDB SQL."""
 
-_LOG_TIME = r"""CASE WHEN regexp_full_match(line.time, '\d\d/[A-Z][a-z]{2}/\d{4}(:\d\d){3} [+-]\d{4}')
+_LOG_TIME = r"""
+    CASE WHEN regexp_full_match(line.time, '\d\d/[A-Z][a-z]{2}/\d{4}(:\d\d){3} [+-]\d{4}')
     THEN try_strptime(line.time, '%d/%b/%Y:%H:%M:%S %z') END"""
 
 
@@ -64,7 +65,8 @@ FROM {_lines("proxy_access", *_COMBINED)} WHERE line.agent LIKE '% (%; %'
 
 _SERVER_LINES = r"""(
     SELECT record_id, shipper, date_trunc('millisecond', logged_at) AT TIME ZONE 'UTC' AS ts,
-        line ->> 'trace_id' AS trace_id, try_cast(line ->> 'payload_size' AS DOUBLE) AS payload_size,
+        line ->> 'trace_id' AS trace_id,
+        try_cast(line ->> 'payload_size' AS DOUBLE) AS payload_size,
         try_cast(line ->> 'delay' AS DOUBLE) AS delay
     FROM (SELECT *, try_cast(raw_line AS JSON) AS line,
             try_cast(regexp_extract(line ->> 'timestamp',

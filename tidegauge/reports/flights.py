@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import with_computed
 from tidegauge.functions.geo import geohash, hex_cell
 from tidegauge.functions.times import SECOND, Duration, Instant, earlier, epoch_micros
 from tidegauge.operators.filters import in_time_range, where_given
@@ -16,6 +17,13 @@ from tidegauge.sources.flights import READINGS
 _RECENCY = ("ts", *READINGS)
 
 
+def aircraft(states: DataFrame) -> DataFrame:
+    """The aircraft that can be picked for a map, with when they were seen and how often."""
+    return states.groupBy("icao24").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("states")
+    )
+
+
 def track(states: DataFrame, icao24: str = "", n: int = 500) -> DataFrame:
     """The newest positions of one aircraft, or of each, with speed, altitude and geohash."""
     wanted = where_given(states, icao24=icao24)
@@ -40,7 +48,7 @@ def latest(states: DataFrame) -> DataFrame:
 
 def with_hex_cells(states: DataFrame, resolution: int = 7) -> DataFrame:
     """Add the hexagonal map ``cell`` of each position."""
-    return states.withColumn("cell", hex_cell("latitude", "longitude", resolution))
+    return with_computed(states, "cell", hex_cell("latitude", "longitude", resolution))
 
 
 def same_cell_points(
@@ -52,8 +60,9 @@ def same_cell_points(
     """
     located = with_hex_cells(states, resolution).where(F.col("cell").isNotNull())
     if point is None:
-        last_cells = located.groupBy("icao24").agg(F.max_by("cell", F.struct(*_RECENCY)).alias("cell"))
-        nearby = located.join(last_cells, ["icao24", "cell"], "left_semi")
+        last_cell = F.max_by("cell", F.struct(*_RECENCY)).alias("last_cell")
+        with_last = located.join(located.groupBy("icao24").agg(last_cell), "icao24")
+        nearby = with_last.where(F.col("cell") == F.col("last_cell"))
     else:
         nearby = located.where(F.col("cell") == hex_cell(*map(F.lit, point), resolution))
     return nearby.select("icao24", "ts", "cell", *READINGS).drop("time_position")

@@ -36,7 +36,7 @@ def viewer(logs: DataFrame, search: str = "", n: int = 500) -> DataFrame:
         "ts",
         "body",
         F.col("severity_text").alias("level"),
-        *[as_string(F.col("details")[key]).alias(name) for name, key in CONTAINER_ATTRIBUTES.items()],
+        *[as_string(F.col("details")[k]).alias(name) for name, k in CONTAINER_ATTRIBUTES.items()],
     )
     return top(lines, n, ["-ts", *lines.columns[1:]])
 

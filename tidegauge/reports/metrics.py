@@ -10,7 +10,7 @@ from tidegauge.functions.times import SECOND, Duration, Instant, micros
 from tidegauge.operators import histograms, series
 from tidegauge.operators.filters import in_time_range, match_series
 from tidegauge.operators.ranges import Fill, range_aggregate
-from tidegauge.operators.ranking import top
+from tidegauge.operators.ranking import top, top_per_group
 from tidegauge.operators.series import SERIES
 from tidegauge.tables import Table
 
@@ -68,6 +68,23 @@ def counter_rates(writes: DataFrame, window: Duration = "5m", step: Duration = "
     return series.rate(series.current_samples(counters), window, step)
 
 
+def newest_samples(writes: DataFrame, n: int = 15) -> DataFrame:
+    """Each metric's newest samples: the first thing to look at when checking that it arrives."""
+    newest = top_per_group(series.last_writes(writes), ["metric"], n, ["-ts", "-sample_id"])
+    return newest.select(*SERIES, "ts", "val")
+
+
+def all_histogram_quantiles(
+    writes: DataFrame, window: Duration = "5m", step: Duration = "1m"
+) -> DataFrame:
+    """Median and 95th percentile of every histogram, over all its series together."""
+    bucket_writes = writes.where(F.col("metric").endswith("_bucket"))
+    rates = series.rate(series.current_samples(bucket_writes), window, step)
+    named = rates.withColumn("histogram", F.regexp_replace("metric", r"_bucket\z", ""))
+    buckets = histograms.sum_buckets(named, {}, by=["histogram"])
+    return histograms.histogram_quantiles(buckets, ["histogram"], {"p50": 0.5, "p95": 0.95})
+
+
 def web_server_status(writes: DataFrame, instances: str = ".*", step: Duration = "1m") -> DataFrame:
     """The up flag, connection gauges and instant rates of the web servers that match a pattern."""
     wanted = [Matcher("instance", "=~", instances)] if instances != ".*" else []
@@ -92,7 +109,8 @@ def model_token_quantiles(writes: DataFrame, step: Duration = "1m") -> DataFrame
 
 def model_latency_heatmap(writes: DataFrame, step: Duration = "1m") -> DataFrame:
     """Model calls per second in each latency bucket."""
-    heatmap = histograms.histogram_heatmap(_bucket_rates(writes, MODEL_CALL_SECONDS, {}, "5m", step))
+    buckets = _bucket_rates(writes, MODEL_CALL_SECONDS, {}, "5m", step)
+    heatmap = histograms.histogram_heatmap(buckets)
     return heatmap.withColumnsRenamed({"val": "cumulative_rate", "in_bucket": "bucket_rate"})
 
 
@@ -111,7 +129,9 @@ def game_client_gauges(writes: DataFrame, step: Duration = "1m") -> DataFrame:
     )
 
 
-def counter_activity(writes: DataFrame, length: Duration = "1m", align: Duration = "30s") -> DataFrame:
+def counter_activity(
+    writes: DataFrame, length: Duration = "1m", align: Duration = "30s"
+) -> DataFrame:
     """Maximum minus minimum of a service's counters over sliding ranges, with gaps as nulls.
 
     Request and task counts are given per second, and responses per status code. This is a quick

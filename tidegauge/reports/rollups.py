@@ -117,8 +117,9 @@ def with_latency_quantiles(
     rollup: DataFrame, quantiles: Mapping[str, float], unit_nanos: int = NANOS_PER_MS
 ) -> DataFrame:
     """Add a column per quantile of a rollup's latency sketch, in milliseconds by default."""
-    values = {name: LATENCY_SKETCH.quantile(SKETCH, q) / unit_nanos for name, q in quantiles.items()}
-    return rollup.withColumns(values)
+    return rollup.withColumns(
+        {name: LATENCY_SKETCH.quantile(SKETCH, q) / unit_nanos for name, q in quantiles.items()}
+    )
 
 
 def _model_rollup(name: str, keys: Mapping[str, str], measures: Mapping[str, Measure]) -> Rollup:

@@ -50,8 +50,8 @@ def migration_summary(loaded: DataFrame, stored: Sequence[DataFrame]) -> DataFra
         "filled": F.lit(0),
         "ts_ns": F.lit(None).cast("long"),
     }
-    per_measurement = merge_inputs(loaded.withColumns(nothing_stored), *stored).groupBy("measurement")
-    return per_measurement.agg(
+    rows = merge_inputs(loaded.withColumns(nothing_stored), *stored)
+    return rows.groupBy("measurement").agg(
         F.sum("lines").alias("lines_loaded"),
         F.count_distinct("series").alias("series_count"),
         F.count("ts_ns").alias("row_count"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.numbers import floor_div
+from tidegauge.functions.text import non_empty
 from tidegauge.functions.times import Instant, to_epoch
 from tidegauge.operators.filters import in_time_range, where_given
 from tidegauge.operators.ranking import numbered_top, top
@@ -15,8 +16,6 @@ ERROR_STATUSES = ("STATUS_CODE_ERROR", "Error")
 
 OPERATION = ("service_name", "span_name", "span_kind")
 
-_LISTED = ("trace_id", "span_id", "ts", "span_name", "service_name", "span_kind", "span_status_code")
-
 
 def is_error(status: str = "span_status_code") -> Column:
     """Whether a status column says that the span failed; null if it is null."""
@@ -64,6 +63,34 @@ def newest_spans(spans: DataFrame, n: int = 20) -> DataFrame:
     return _listing(spans, n, "-ts")
 
 
+def search(
+    spans: DataFrame, service: str = "", operation: str = "", min_ms: int = 0, n: int = 20
+) -> DataFrame:
+    """Find the newest traces that have a matching span, and sum up each of them as a whole.
+
+    A trace goes by the name of its first root span, or of its first span if it has no root.
+    """
+    matching = where_given(spans, service_name=service, span_name=operation)
+    if min_ms:
+        matching = matching.where(F.col("duration_nano") >= min_ms * NANOS_PER_MS)
+    matched = matching.groupBy("trace_id").agg(F.max("ts").alias("matched_at"))
+    found = top(matched, n, ["-matched_at", "trace_id"])
+
+    has_parent = non_empty(F.col("parent_span_id")).isNotNull()
+    title = F.min(F.struct(has_parent, "ts", "span_id", "service_name", "span_name"))
+    end = F.unix_micros("ts") + floor_div(F.coalesce("duration_nano", F.lit(0)), 1000)
+    whole_traces = spans.join(found, "trace_id", "left_semi").groupBy("trace_id")
+    return whole_traces.agg(
+        title["service_name"].alias("service_name"),
+        title["span_name"].alias("span_name"),
+        F.min("ts").alias("started"),
+        ((F.max(end) - F.unix_micros(F.min("ts"))) / 1000).alias("duration_ms"),
+        F.count("*").alias("spans"),
+        F.count_if(is_error()).alias("errors"),
+        F.count_distinct("service_name").alias("services"),
+    )
+
+
 def waterfall(
     spans: DataFrame, trace_id: str = "", start: Instant | None = None, end: Instant | None = None
 ) -> DataFrame:
@@ -112,5 +139,6 @@ def sketch_buckets(sketches: DataFrame) -> DataFrame:
 
 def _listing(spans: DataFrame, n: int, first_by: str) -> DataFrame:
     duration_ms = (F.col("duration_nano") / NANOS_PER_MS).alias("duration_ms")
-    rows = spans.select(*_LISTED, duration_ms, "duration_nano")
-    return numbered_top(rows, n, [first_by, *_LISTED, "duration_ms"]).drop("duration_nano")
+    operation = ["span_name", "service_name", "span_kind", "span_status_code"]
+    rows = spans.select("trace_id", "span_id", "ts", *operation, duration_ms, "duration_nano")
+    return numbered_top(rows, n, [first_by, *rows.columns]).drop("duration_nano")

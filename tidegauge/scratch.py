@@ -6,12 +6,17 @@ import re
 import tempfile
 import uuid
 from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.tables.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_GROUP = "staged_group"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the cluster's shared checkpoint folder."""
@@ -29,23 +34,31 @@ class StagedGroups:
     """Rows written once to scratch storage, in a folder per value of a text column.
 
     A job that writes a table per group can then read each group alone, instead of scanning the
-    whole input for every table. A hot group is written and read by many tasks.
+    whole input for every table. A hot group is written and read by many tasks. The copy is removed
+    at the end of the ``with`` block.
     """
 
     def __init__(self, rows: DataFrame, column: str, purpose: str) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
-        self._path = scratch_folder(self._spark, purpose)
-        labelled = rows.withColumn("staged_group", F.sha1(column)).hint("rebalance", "staged_group")
-        labelled.write.partitionBy("staged_group").parquet(self._path)
+        self._copy = Folder(self._spark, _shared_folder(self._spark)).new_subfolder(f"{purpose}-")
+        labelled = rows.withColumn(_GROUP, F.sha1(column)).hint("rebalance", _GROUP)
+        labelled.write.partitionBy(_GROUP).parquet(self._copy.path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._copy.delete()
 
     def group(self, value: str) -> DataFrame:
         """The rows with one of the values that occur."""
-        folder = f"staged_group={hashlib.sha1(value.encode()).hexdigest()}"
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/{folder}")
+        folder = f"{_GROUP}={hashlib.sha1(value.encode()).hexdigest()}"
+        return self._spark.read.schema(self._schema).parquet(f"{self._copy.path}/{folder}")
 
     def all(self) -> DataFrame:
         """The rows of all groups."""
-        return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(self._copy.path, recursiveFileLookup=True)
 
 
 def _shared_folder(spark: SparkSession) -> str:

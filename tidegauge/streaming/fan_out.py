@@ -1,6 +1,7 @@
 """Write one decoded input to several tables, as a batch or as a stream."""
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ def load_tables(
     rows: DataFrame, destination: str, routes: Sequence[Route], load_id: str | None = None
 ) -> None:
     """Write a batch along all routes. Tables that have seen ``load_id`` are left as they are."""
-    _fan_out(rows, destination, routes, ())(rows, Load.named(load_id))
+    _fan_out(rows, destination, routes)(rows, Load.named(load_id))
 
 
 def stream_to_tables(
@@ -47,18 +48,24 @@ def stream_to_tables(
     routes: Sequence[Route],
     pace: Pace,
     also: Sequence[BatchHandler] = (),
+    cache: bool = True,
 ) -> StreamingQuery:
     """Write a stream along all routes, and hand each batch to the handlers in ``also`` too.
 
     Every table records the batches it has taken. After a stop between two tables, the replayed
-    batch goes only to those that lack it.
+    batch goes only to those that lack it. Turn ``cache`` off if the rows need no decoding, so
+    that reading them again is cheaper than keeping them.
     """
-    handler = _fan_out(rows, destination, routes, also)
+    handler = _fan_out(rows, destination, routes, also, cache)
     return start_batches(rows, f"ingest:{routes[0].table}", checkpoint, handler, pace)
 
 
 def _fan_out(
-    rows: DataFrame, destination: str, routes: Sequence[Route], also: Sequence[BatchHandler]
+    rows: DataFrame,
+    destination: str,
+    routes: Sequence[Route],
+    also: Sequence[BatchHandler] = (),
+    cache: bool = True,
 ) -> BatchHandler:
     warehouse = Warehouse(rows.sparkSession, destination)
 
@@ -70,7 +77,7 @@ def _fan_out(
 
     def handle(batch: DataFrame, load: Load | None) -> None:
         # The first write fills the cache, so the input is decoded once for all of them.
-        with persisted(batch):
+        with persisted(batch) if cache else nullcontext():
             first(batch, load)
             write_in_parallel(batch.sparkSession, lambda write: write(batch, load), others)
 

@@ -9,6 +9,7 @@ watermark then releases each window once no row can reach it any more.
 windows. That holds no state between batches and is right for any order of input.
 """
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,9 @@ def start_flow(
         if sink.has_load(load):
             # The sink has this batch, but the state store has to go through it again.
             changed.write.format("noop").save(mode="append")
-        else:
+            return
+        # Merging looks at the rows twice, and the stateful aggregation should run only once.
+        with nullcontext() if sink.is_empty() else persisted(changed):
             store_results(sink, changed.withMetadata(WINDOW, {}), load)
 
     return start_batches(results, name, checkpoint, store, pace, output_mode="update")
@@ -83,7 +86,7 @@ def sink_table(
 ) -> Table:
     """The keyed table for a rollup's results, created if absent."""
     spec = TableSpec(time=WINDOW, tags=tuple(rollup.keys), mode=Mode.LAST_ROW)
-    schema = _stamped(results.withMetadata(WINDOW, {})).schema
+    schema = _stamped(results).schema
     return Warehouse(results.sparkSession, destination).create(name or rollup.name, spec, schema)
 
 

@@ -69,7 +69,8 @@ class OwnFolder:
     def __init__(self, parent: Folder, name: str) -> None:
         self._parent = parent
         self.name = name
+        self.path = parent.child(name)
 
-    def delete(self, entry: str) -> None:
-        """Remove an entry that this run wrote here."""
+    def delete(self, entry: str = "") -> None:
+        """Remove the folder, or one entry that this run wrote into it."""
         self._parent._files.delete(self._parent._at(f"{self.name}/{entry}"), True)

@@ -54,15 +54,19 @@ class TableSpec:
         return cls(**{**stored, **typed, "mode": Mode(stored["mode"])})
 
     def with_roles(self, schema: T.StructType) -> T.StructType:
-        """The schema as it is stored: nullable, with each column's role in its metadata."""
+        """The schema as it is stored: nullable, with each column's role and kind as metadata.
+
+        Columns that stand for a key in the data come with both.
+        """
         declared = {self.time, self.nanos, *self.tags, *self.order} - {None}
         if missing := declared - set(schema.names):
             raise ValueError(f"declared columns are not in the schema: {sorted(missing)}")
         roles = {**dict.fromkeys(self.tags, TAG), self.time: TIMESTAMP}
         stored = T.StructType()
         for field in schema.toNullable():
-            role = roles.get(field.name) or field.metadata.get("role", FIELD)
-            stored.add(field.name, field.dataType, metadata={**field.metadata, "role": role})
+            own = {"role": roles.get(field.name, FIELD), "kind": field.dataType.simpleString()}
+            metadata = field.metadata if "key" in field.metadata else own
+            stored.add(field.name, field.dataType, metadata=metadata)
         return stored
 
 

@@ -4,7 +4,7 @@ import functools
 import time
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
@@ -19,7 +19,7 @@ from tidegauge.functions.times import Duration, Instant, earlier, instant, utc,
 from tidegauge.operators.filters import in_time_range
 from tidegauge.operators.latest import last_non_null_per_key, last_row_per_key
 from tidegauge.tables.files import Folder, OwnFolder
-from tidegauge.tables.manifest import Manifest, Piece, latest_version
+from tidegauge.tables.manifest import Manifest, Piece, latest_version, manifest_file
 from tidegauge.tables.spec import Mode, TableSpec, tag_columns
 
 # An upsert merges into the stored pieces below this size. Larger ones are left for readers to
@@ -50,7 +50,10 @@ class Load(NamedTuple):
 
 
 class Table:
-    """A handle on one stored table. A table has one writer at a time and any number of readers."""
+    """A handle on one stored table.
+
+    One job at a time should load a table. Readers, compaction and retention may run beside it.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, merge_below_bytes: int = MERGE_BELOW_BYTES
@@ -84,6 +87,11 @@ class Table:
         """Where the table lies."""
         return self._folder.path
 
+    @property
+    def declaration_path(self) -> str:
+        """The JSON file that holds the current declaration."""
+        return self._folder.child(manifest_file(self._manifest.version))
+
     @property
     def name(self) -> str:
         """The name that the table was declared under."""
@@ -108,7 +116,7 @@ class Table:
     def read(
         self, start: Instant | None = None, end: Instant | None = None, first_tag: str | None = None
     ) -> DataFrame:
-        """The current rows, optionally from ``start`` to ``end`` or with one value of the first tag.
+        """The current rows, optionally of a time range or with one value of the first tag.
 
         Only partitions that can hold such rows are opened.
         """
@@ -148,7 +156,7 @@ class Table:
             self._upsert(rows, load, unique_keys)
 
     def evolve(self, schema: T.StructType) -> None:
-        """Add columns or widen their types. No file is rewritten; older rows are cast on reading."""
+        """Add columns or widen their types. No file is rewritten; old rows are cast on reading."""
         manifest = self._refresh()
         if dropped := set(self.schema.names) - set(schema.names):
             raise ValueError(f"table {self.name} cannot lose the columns {sorted(dropped)}")
@@ -198,15 +206,18 @@ class Table:
     def _upsert(self, rows: DataFrame, load: Load | None, unique_keys: bool) -> None:
         if self._stamps_writes:
             rows = rows.withColumn(_WRITTEN_IN, F.lit(self._manifest.version + 1).cast("long"))
-        small = [piece for piece in self._manifest.pieces if piece.size < self.merge_below_bytes]
-        if not small:
-            self._commit(self._write_pieces(rows if unique_keys else self._resolve(rows)), (), load)
-            return
-        with persisted(rows):
+        stored = [piece for piece in self._manifest.pieces if piece.size < self.merge_below_bytes]
+        if stored:
             touched = {row[0] for row in rows.select(self._partition()).distinct().collect()}
-            stored = [piece for piece in small if piece.partition in touched]
-            merged = self._resolve(rows.unionByName(self._scan(stored)))
-            self._commit(self._write_pieces(merged) if touched else [], stored, load)
+            if not touched:
+                self._commit([], [], load)
+                return
+            stored = [piece for piece in stored if piece.partition in touched]
+        if stored:
+            rows = self._resolve(rows.unionByName(self._scan(stored)))
+        elif not unique_keys:
+            rows = self._resolve(rows)
+        self._commit(self._write_pieces(rows), stored, load)
 
     @property
     def _stamps_writes(self) -> bool:
@@ -258,11 +269,8 @@ class Table:
         """Write rows into a new folder. Rebalancing splits hot partitions and joins small ones."""
         own = self._folder.new_subfolder("data/")
         self._own_folders[own.name] = own
-        clustered = (
-            rows.select("*", self._partition())
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *map(named, self.key))
-        )
+        partitioned = rows.select("*", self._partition()).hint("rebalance", _PARTITION)
+        clustered = _clustered(partitioned, [_PARTITION, *self.key])
         with prunable_timestamps(rows.sparkSession):
             clustered.write.partitionBy(_PARTITION).parquet(self._folder.child(own.name))
         pieces, schema = [], len(self._manifest.schemas) - 1
@@ -273,9 +281,12 @@ class Table:
         return pieces
 
     def _commit(
-        self, added: Sequence[Piece], replaced: Iterable[Piece], load: Load | None = None
+        self, added: Sequence[Piece], replaced: Sequence[Piece], load: Load | None = None
     ) -> None:
-        gone, manifest = set(replaced), self._manifest
+        """Swap pieces in the newest version, unless another writer has replaced some of them."""
+        gone, manifest = set(replaced), self._refresh()
+        if not gone.issubset(manifest.pieces) or self.has_load(load):
+            raise RuntimeError(f"another writer changed the same rows of {self.name}; run again")
         pieces = (*(piece for piece in manifest.pieces if piece not in gone), *added)
         loads = {**manifest.loads, load.writer: load.number} if load else manifest.loads
         self._publish(replace(manifest, pieces=pieces, loads=loads))
@@ -284,7 +295,7 @@ class Table:
         self.sweep(READER_GRACE_SECONDS)
 
     def _publish(self, changed: Manifest) -> None:
-        manifest = replace(changed, version=self._manifest.version + 1)
+        manifest = replace(changed, version=changed.version + 1)
         manifest.publish(self._folder)
         self._manifest = manifest
 
@@ -319,6 +330,14 @@ def prunable_timestamps(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_TIMESTAMP_ENCODING, previous)
 
 
+def _clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sort each task's rows. Label sets only have to lie together, so their hash stands in."""
+    lists = [name for name in key if isinstance(rows.schema[name].dataType, T.ArrayType)]
+    hashes = {f"hash of {name}": F.xxhash64(named(name)) for name in lists}
+    order = [named(f"hash of {name}" if name in lists else name) for name in key]
+    return rows.withColumns(hashes).sortWithinPartitions(*order).drop(*hashes)
+
+
 def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Order and cast columns as in ``schema``; those that the rows lack are null."""
     types = {field.name: field.dataType for field in rows.schema.toNullable()}

@@ -11,6 +11,11 @@ from tidegauge.tables.files import Folder
 from tidegauge.tables.spec import TIMESTAMP, TableSpec
 from tidegauge.tables.table import Table
 
+# The parts of a table's manifest that describe its columns.
+_DECLARATION = """name string, spec struct<nanos: string>,
+    schemas array<struct<fields: array<struct<
+        name: string, metadata: struct<title: string, role: string, kind: string>>>>>"""
+
 
 class Warehouse:
     """Finds, declares and describes the tables under one location."""
@@ -47,20 +52,20 @@ class Warehouse:
         A column appears under the name that it has in the data. The nanosecond refinement of a
         time index is part of that index and is not listed.
         """
-        columns = [
-            (
-                table.name,
-                field.metadata.get("title", field.name),
-                field.metadata["role"],
-                field.metadata.get("kind", field.dataType.simpleString()),
-            )
-            for table in self.tables()
-            for field in table.schema
-            if field.name != table.spec.nanos
-        ]
-        listing = "table_name string, column_name string, role string, data_type string"
-        described = self.spark.createDataFrame(columns, listing)
-        return described.withColumn("nullable", F.col("role") != TIMESTAMP)
+        declarations = [table.declaration_path for table in self.tables()]
+        tables = self.spark.read.schema(_DECLARATION).json(declarations)
+        columns = tables.select(
+            F.col("name").alias("table_name"),
+            "spec.nanos",
+            F.inline(F.element_at("schemas", -1)["fields"]),
+        )
+        return columns.where(~F.col("name").eqNullSafe(F.col("nanos"))).select(
+            "table_name",
+            F.coalesce("metadata.title", "name").alias("column_name"),
+            "metadata.role",
+            F.col("metadata.kind").alias("data_type"),
+            (F.col("metadata.role") != TIMESTAMP).alias("nullable"),
+        )
 
 
 def folder_name(table: str) -> str:
