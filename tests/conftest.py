@@ -8,9 +8,11 @@ import pytest
 
 from tidegauge.session import build_session
 
+SCALE = "sf0.01"
+
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.01", help="the folder of TEST_DATA_DIR to test on")
+    parser.addoption("--scale", default=SCALE, help="the folder of TEST_DATA_DIR to test on")
 
 
 @pytest.fixture(scope="session")
@@ -25,12 +27,13 @@ def spark(tmp_path_factory):
     }
     session = build_session("tidegauge-tests", local_cores=os.cpu_count(), settings=settings)
     session.sparkContext.setLogLevel("OFF")
+    session.sparkContext.setSystemProperty("derby.stream.error.file", str(work / "derby.log"))
     return session
 
 
 @pytest.fixture(scope="session")
 def data_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale"))
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("scale", SCALE))
 
 
 @pytest.fixture(scope="session")

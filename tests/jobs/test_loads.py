@@ -56,6 +56,20 @@ def test_json_columns_take_the_narrowest_type_that_loses_nothing(site):
     )
 
 
+def test_a_foreign_table_is_queried_through_its_declared_schema(spark, site):
+    lines = ['{"method": "GET", "bytes": 5}', '{"method": 7}', '{"method": "GET"}', "[]"]
+    site.land(TOPIC_RECORDS, topic("json_access", lines))
+    database = {"url": "jdbc:derby:memory:test;create=true", "table": "requests"}
+    for _ in ("first attempt", "retry"):
+        structured_logs.copy_json_logs_to_database(spark, str(site.source), **database)
+    counts = structured_logs.count_foreign_requests(spark, **database).orderBy("method")
+    assert counts.drop("minute").collect() == [(None, 1, 1, 3), ("GET", 2, 2, 3)]
+    # This database cannot compare its long text columns, so Spark has to filter.
+    database["options"] = {"pushDownPredicate": "false"}
+    newest = structured_logs.newest_foreign_requests(spark, **database, method="GET")
+    assert newest.select("record_id", "bytes").collect() == [(3, None), (1, 5)]
+
+
 def test_a_span_attribute_that_changes_type_loses_no_value(site):
     def land_day(day, **values):
         attributes = [{"key": key, "value": value} for key, value in values.items()]

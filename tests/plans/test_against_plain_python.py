@@ -3,13 +3,16 @@
 import json
 from collections import defaultdict
 
+import duckdb
 import pytest
 
 from tests.support import plain_json, plain_text
 from tests.support.compare import assert_same_rows
 from tests.support.plain_json import last_per_key, member
 from tests.support.plain_text import KINDS, from_nanos, pair_text, value_columns, widest
-from tidegauge.plans import game, logs, metrics, model_calls, points, traces, web
+from tests.support.rows import arrow_table
+from tidegauge.plans import game, logs, metrics, metrics_sql, model_calls, points, traces, web
+from tidegauge.sources.landed import METRIC_SAMPLES
 
 
 @pytest.fixture
@@ -160,6 +163,22 @@ def test_ingest_otlp_metrics(spark, data_dir, bodies):
     assert_same_rows(metrics.ingest_otlp_metrics(spark, data_dir), expected)
 
 
+def test_otlp_histogram_quantiles(spark, data_dir, bodies):
+    def labels(sample):
+        return [("le", str(sample["le"]).replace("inf", "+Inf")), ("rest", sample["label_text"])]
+
+    samples = plain_json.otlp_samples(bodies("otlp_metrics"))
+    writes = [
+        {**row, "sample_id": number, "label_set": labels(row)}
+        for number, row in enumerate(sorted(samples, key=lambda r: (r["request_id"], r["val"])))
+    ]
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    connection.register("metric_samples", arrow_table(METRIC_SAMPLES, writes))
+    expected = connection.sql(metrics_sql.ALL_HISTOGRAM_QUANTILES).to_arrow_table().to_pylist()
+    assert_same_rows(metrics.otlp_histogram_quantiles(spark, data_dir), expected)
+
+
 def test_ingest_scrapes(spark, data_dir, bodies):
     expected = plain_text.scraped_samples(bodies("scrape"))
     assert_same_rows(metrics.ingest_scrapes(spark, data_dir), expected)

@@ -22,7 +22,7 @@ def at(seconds: float = 0, **later: float) -> datetime:
 
 def frame(spark: SparkSession, schema: Dataset | str, rows: list[dict]) -> DataFrame:
     """A DataFrame of the given rows."""
-    return spark.createDataFrame(_arrow(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def column_frame(spark: SparkSession, data_type: str, values: list) -> DataFrame:
@@ -33,7 +33,7 @@ def column_frame(spark: SparkSession, data_type: str, values: list) -> DataFrame
 def land(folder: Path, dataset: Dataset, rows: list[dict]) -> str:
     """Add a Parquet file of rows to a folder, as a collector would."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(dataset, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(dataset, rows), folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -62,6 +62,7 @@ def protocol_lines(feed: str, lines: list[str], first_id: int = 1) -> list[dict]
     ]
 
 
-def _arrow(schema: Dataset | str, rows: list[dict]) -> pa.Table:
+def arrow_table(schema: Dataset | str, rows: list[dict]) -> pa.Table:
+    """An Arrow table of the given rows."""
     declared = T.StructType.fromDDL(schema if isinstance(schema, str) else schema.schema)
     return pa.Table.from_pylist(rows, to_arrow_schema(declared))

@@ -96,6 +96,23 @@ def test_a_stop_in_the_middle_of_a_merge_changes_nothing(spark, create, batch):
     assert values_of(table.read(), "a") == [2.0]
 
 
+def test_compaction_beside_a_writer_loses_none_of_its_rows(spark, create, batch, monkeypatch):
+    writer = create(APPEND)
+    writer.write(batch(("h", at(), 1)))
+    writer.write(batch(("h", at(), 2)))
+    upkeep = Table(spark, writer.path)
+    commit = upkeep._commit
+
+    def overtaken(*change):
+        writer.write(batch(("h", at(), 3)))
+        commit(*change)
+
+    monkeypatch.setattr(upkeep, "_commit", overtaken)
+    upkeep.compact()
+    assert sorted(values_of(writer.read(), "seq")) == [1, 2, 3]
+    assert len(writer.read().inputFiles()) == 2
+
+
 def test_reading_one_value_of_the_first_tag_skips_other_shards(create, batch):
     table = create(KEYED)
     table.write(batch(*[(f"höst {i}", at(), i) for i in range(20)]))

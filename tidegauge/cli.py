@@ -13,6 +13,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegauge.functions.labels import Matcher
 from tidegauge.jobs import (
     events,
     metrics,
@@ -40,6 +41,7 @@ STRUCTURED_OPTIONS: dict[str, tuple[str, Callable[[str], object]]] = {
     "pace": ('{"every":"1m"}', lambda text: Pace(**json.loads(text))),
     "drop": ('{"labels":[..],"pattern":..}', lambda text: DropRule(**json.loads(text))),
     "rename": ('{"pattern":..,"replacement":..}', lambda text: RenameRule(**json.loads(text))),
+    "matchers": ('[["job","=","node"],..]', lambda text: [Matcher(*m) for m in json.loads(text)]),
     "max_disorder": ("DURATION|none", lambda text: None if text == "none" else text),
     **dict.fromkeys(("also_echo", "fields", "point", "promote"), ("JSON_LIST", json.loads)),
     **dict.fromkeys(("field_types", "fixed_labels", "insert", "options"), ("JSON_MAP", json.loads)),

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.operators import chords
+from tidegauge.session import persisted
 from tidegauge.sources import flights, game
 from tidegauge.sources.edge import edge_events
 from tidegauge.sources.landed import EDGE_REQUESTS, FLIGHT_POLLS, KEY_EVENTS, PUSH_BODIES, Source
@@ -14,7 +15,6 @@ from tidegauge.sources.rejects import REJECT
 from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables, unchanged
 from tidegauge.streaming.runner import CATCH_UP, ONE_BATCH, Pace, start_batches
 from tidegauge.tables import Load, Mode, TableSpec, Warehouse
-from tidegauge.tables.table import persisted
 
 EDGE_TABLE = TableSpec(tags=("colo", "country", "http_method"), ttl="30d")
 GAME_TABLE = TableSpec(tags=game.EVENT_TAGS, mode=Mode.LAST_ROW, order=("request_id", "position"))

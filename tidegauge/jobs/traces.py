@@ -83,7 +83,7 @@ def append_evolving_spans(
     stored = Warehouse(spark, destination).create(table, SPAN_TABLE, fixed)
 
     by_day = spans.withColumn("day", utc_day("received_at").cast("string"))
-    with StagedGroups(by_day, "day", "spans-by-day") as staged:
+    with StagedGroups(by_day, "day", salt_by="span_id") as staged:
         keys_by_day = wide.discover_keys_by(staged.all(), F.col("day"), maps)
         for day in sorted(keys_by_day):
             load = Load(f"arrivals of {day}")

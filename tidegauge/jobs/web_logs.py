@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.scratch import StagedGroups
+from tidegauge.session import persisted
 from tidegauge.sources import access_logs, text_files
 from tidegauge.sources.landed import PUSH_BODIES, TOPIC_RECORDS, Source
 from tidegauge.sources.log_shippers import decode_bulk
@@ -14,7 +15,6 @@ from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_t
 from tidegauge.streaming.runner import CATCH_UP, Pace
 from tidegauge.tables import Load, TableSpec, Warehouse
 from tidegauge.tables.parallel import write_in_parallel
-from tidegauge.tables.table import persisted
 
 ACCESS_LOG = TableSpec(time="access_time")
 
@@ -142,7 +142,7 @@ def load_bulk_requests(
     """
     pairs = decode_bulk(PUSH_BODIES.read(spark, source, route="bulk"), spec)
     warehouse = Warehouse(spark, destination).section(INDEXES)
-    with persisted(pairs), StagedGroups(accepted(pairs), "index_name", "documents") as staged:
+    with persisted(pairs), StagedGroups(accepted(pairs), "index_name", "request_id") as staged:
         found = staged.all().select("index_name").distinct().take(MAX_INDEXES + 1)
         if len(found) > MAX_INDEXES:
             raise ValueError(f"the requests name more than {MAX_INDEXES} indexes")

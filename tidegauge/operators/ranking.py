@@ -24,12 +24,6 @@ def top(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     return rows.orderBy(*sort_keys(order)).limit(n)
 
 
-def numbered_top(rows: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows with their ``place``, counted from 1. The window sees only those."""
-    place = F.row_number().over(Window.orderBy(*sort_keys(order)))
-    return top(rows, n, order).select(place.alias("place"), "*")
-
-
 def top_per_group(rows: DataFrame, by: Sequence[str], n: int, order: Sequence[str]) -> DataFrame:
     """The first ``n`` rows of each group with their ``place``, counted from 1.
 

@@ -12,7 +12,10 @@ from tidegauge.functions.columns import with_computed
 from tidegauge.functions.text import non_empty
 from tidegauge.scratch import materialize
 
-MAX_ROWS_OF_SMALL_TRACE = 1024
+# Up to about here, searching an array for each parent costs less per span than the joins do.
+MAX_ROWS_OF_SMALL_TRACE = 4096
+
+MAX_BROADCAST_TRACE_IDS = 1_000_000
 
 
 def span_depths(spans: DataFrame, small_trace_rows: int = MAX_ROWS_OF_SMALL_TRACE) -> DataFrame:
@@ -24,12 +27,15 @@ def span_depths(spans: DataFrame, small_trace_rows: int = MAX_ROWS_OF_SMALL_TRAC
     rows = spans.select("trace_id", "span_id", non_empty(F.col("parent_span_id")).alias("parent"))
     large = rows.groupBy("trace_id").count().where(F.col("count") > small_trace_rows)
     large = materialize(large.select("trace_id"), "large-traces")
+    large_count = large.count()
+    if large_count <= MAX_BROADCAST_TRACE_IDS:
+        large = F.broadcast(large)
     small_rows = rows.join(large, "trace_id", "left_anti").repartition("trace_id")
     resolved = _resolve_within_rows(_parent_links(small_rows))
-    if large.isEmpty():
+    if large_count == 0:
         return resolved
-    large_rows = rows.join(large, "trace_id", "left_semi")
-    return resolved.unionByName(_resolve_by_joins(_parent_links(large_rows)))
+    large_links = _parent_links(rows).join(large, "trace_id", "left_semi")
+    return resolved.unionByName(_resolve_by_joins(large_links))
 
 
 def _parent_links(rows: DataFrame) -> DataFrame:
@@ -71,43 +77,47 @@ def _resolve_within_rows(links: DataFrame) -> DataFrame:
 
 
 def _resolve_by_joins(links: DataFrame) -> DataFrame:
-    """Resolve traces of any size. ``orphaned`` is null while a span's top is still unknown."""
-    present = links.select("trace_id", F.col("span_id").alias("parent"), F.lit(True).alias("found"))
-    is_top = F.col("found").isNull()
-    state, unresolved = _save_pass(
-        links.join(present, ["trace_id", "parent"], "left").select(
-            "trace_id",
-            "span_id",
-            F.when(is_top, F.col("span_id")).otherwise(F.col("parent")).alias("up"),
-            F.when(is_top, 0).otherwise(1).cast("long").alias("depth"),
-            F.when(is_top, F.col("parent").isNotNull()).alias("orphaned"),
-        )
-    )
-    # Depths have no gaps, so once a pass resolves nothing, only cycles are left.
+    """Resolve traces of any size.
+
+    Each span holds the highest ancestor found so far, and that one's ``parent`` as the place to go
+    on from. ``orphaned`` stays null until the search has ended.
+    """
+    start = {
+        "top_span_id": F.col("span_id"),
+        "depth": F.lit(0).cast("long"),
+        "orphaned": F.when(F.col("parent").isNull(), False),
+    }
+    state, unresolved = _save_pass(links.withColumns(start))
+    # The shallowest open span ends in every pass. So once none ends, only cycles are left.
     before = None
     while unresolved not in (0, before):
         before = unresolved
         state, unresolved = _save_pass(_double_pointers(state))
-    known = F.col("orphaned").isNotNull()
+    has_ended = F.col("orphaned").isNotNull()
     return state.select(
         "trace_id",
         "span_id",
-        F.when(known, F.col("depth")).cast("int").alias("depth"),
-        F.when(known, F.col("up")).alias("top_span_id"),
+        F.when(has_ended, F.col("depth")).cast("int").alias("depth"),
+        F.when(has_ended, F.col("top_span_id")).alias("top_span_id"),
         "orphaned",
     )
 
 
 def _double_pointers(state: DataFrame) -> DataFrame:
-    """One pass. Many spans may point at one ancestor; adaptive execution splits such a join."""
+    """One pass. Both sides come fresh from files, so adaptive execution can split a hot parent."""
     own, above = state.where(F.col("orphaned").isNull()).alias("own"), state.alias("above")
-    same_trace = F.col("own.trace_id") == F.col("above.trace_id")
-    advanced = own.join(above, same_trace & (F.col("own.up") == F.col("above.span_id"))).select(
+    is_next = [
+        F.col("own.trace_id") == F.col("above.trace_id"),
+        F.col("own.parent") == F.col("above.span_id"),
+    ]
+    is_missing = F.col("above.span_id").isNull()
+    advanced = own.join(above, is_next, "left").select(
         "own.trace_id",
         "own.span_id",
-        "above.up",
-        (F.col("own.depth") + F.col("above.depth")).alias("depth"),
-        "above.orphaned",
+        "above.parent",
+        F.coalesce("above.top_span_id", "own.top_span_id").alias("top_span_id"),
+        (F.col("own.depth") + F.coalesce(F.col("above.depth") + 1, F.lit(0))).alias("depth"),
+        F.when(is_missing, True).otherwise(F.col("above.orphaned")).alias("orphaned"),
     )
     return advanced.unionByName(state.where(F.col("orphaned").isNotNull()))
 

@@ -1,9 +1,12 @@
 """Metrics: storing samples from every route, and the panels over counters, gauges and buckets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.labels import Matcher, label
+from tidegauge.functions.times import Instant
 from tidegauge.jobs import metrics as jobs
 from tidegauge.operators import series
 from tidegauge.operators.histograms import with_bound_label
@@ -15,6 +18,13 @@ from tidegauge.sources.landed import METRIC_SAMPLES, PUSH_BODIES, TOPIC_RECORDS,
 from tidegauge.sources.otlp import decode_metrics
 from tidegauge.sources.rejects import accepted
 
+# The time that nodes' processors are not idle, where a node is in production or not labelled.
+BUSY_PRODUCTION_NODES = (
+    Matcher("job", "=", "node"),
+    Matcher("mode", "!=", "idle"),
+    Matcher("env", "=~", "(prod)?"),
+)
+
 
 def ingest_otlp_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store OTLP gauges, sums and histograms as samples under normalised names."""
@@ -60,16 +70,17 @@ def vehicle_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read("vehicle_samples").select("metric", vehicle, "ts", "val")
 
 
-def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two days of the busy CPU time of the nodes that are in production or not labelled."""
-    matchers = [
-        Matcher("job", "=", "node"),
-        Matcher("mode", "!=", "idle"),
-        Matcher("env", "=~", "(prod)?"),
-    ]
-    days = ("2025-03-09 00:00:00", "2025-03-10 23:55:00")
+def select_series(
+    spark: SparkSession,
+    data_dir: str,
+    metric: str = "node_cpu_seconds_total",
+    start: Instant = "2025-03-09 00:00:00",
+    end: Instant = "2025-03-10 23:55:00",
+    matchers: Sequence[Matcher] = BUSY_PRODUCTION_NODES,
+) -> DataFrame:
+    """One metric's samples in a time range, for the series that meet all label matchers."""
     writes = METRIC_SAMPLES.load(spark, data_dir)
-    return with_label_text(metrics.select_series(writes, "node_cpu_seconds_total", *days, matchers))
+    return with_label_text(metrics.select_series(writes, metric, start, end, matchers))
 
 
 def metric_recent_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,19 +103,18 @@ rates AS (
 )"""
 
 
-def _buckets(metric: str, seconds: int, label: str) -> str:
-    """``buckets``: summed rates per step, numeric bound and ``member`` of a label."""
-    return rf"""{_rates(f"metric = '{metric}'", seconds)},
+def _buckets(metrics: str, seconds: int, member: str) -> str:
+    """``buckets``: summed rates per step, numeric bound and ``member``, given as an expression."""
+    return rf"""{_rates(f"metric GLOB '{metrics}'", seconds)},
 buckets AS (
-    SELECT coalesce(labels['{label}'], '') AS member, step, labels['le']::DOUBLE AS le,
-        sum(rate) AS rate
+    SELECT coalesce({member}, '') AS member, step, labels['le']::DOUBLE AS le, sum(rate) AS rate
     FROM rates WHERE regexp_full_match(labels['le'], '\+Inf|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
     GROUP BY 1, 2, 3
 )"""
 
 
-def _quantiles(metric: str, seconds: int, label: str, columns: tuple[str, str, str]) -> str:
-    """The median and the 95th percentile of a histogram, per step and value of a label."""
+def _quantiles(metrics: str, seconds: int, group: str, columns: tuple[str, str, str]) -> str:
+    """The median and the 95th percentile of histograms, per step and group."""
     member, median, high = columns
     quantiles = [
         f"""arg_min_null(CASE WHEN isinf(le) THEN lower_le ELSE coalesce(lower_le, 0)
@@ -124,7 +123,7 @@ def _quantiles(metric: str, seconds: int, label: str, columns: tuple[str, str, s
             FILTER (total > 0 AND peak >= {q} * total * (1 - 1e-9)) AS {name}"""
         for name, q in ((median, 0.5), (high, 0.95))
     ]
-    return f"""{_buckets(metric, seconds, label)},
+    return f"""{_buckets(metrics, seconds, group)},
 raised AS (SELECT *, max(rate) OVER (PARTITION BY member, step ORDER BY le) AS peak FROM buckets),
 linked AS (
     SELECT *, lag(le) OVER w AS lower_le, lag(peak, 1, 0) OVER w AS lower_peak,
@@ -144,14 +143,19 @@ FROM rates GROUP BY 1, 2
 """
 
 LLM_TOKEN_QUANTILES = _quantiles(
-    "gen_ai_client_token_usage_bucket", 300, "gen_ai_token_type", ("token_type", "p50", "p95")
+    "gen_ai_client_token_usage_bucket",
+    300,
+    "labels['gen_ai_token_type']",
+    ("token_type", "p50", "p95"),
 )
 
 GAME_FRAME_TIME_QUANTILES = _quantiles(
-    "game_frame_time_bucket", 120, "platform", ("platform", "p50_ms", "p95_ms")
+    "game_frame_time_bucket", 120, "labels['platform']", ("platform", "p50_ms", "p95_ms")
 )
 
-LLM_LATENCY_HEATMAP = f"""{_buckets("gen_ai_client_operation_duration_seconds_bucket", 300, "")},
+ALL_HISTOGRAM_QUANTILES = _quantiles("*_bucket", 300, "metric[:-8]", ("histogram", "p50", "p95"))
+
+LLM_LATENCY_HEATMAP = f"""{_buckets("gen_ai_client_operation_duration_seconds_bucket", 300, "''")},
 own AS (SELECT *, rate - lag(rate, 1, 0) OVER (PARTITION BY step ORDER BY le) AS gain FROM buckets)
 SELECT step, le, rate AS cumulative_rate, if(gain < 1e-9, 0, gain) AS bucket_rate FROM own
 """

@@ -55,9 +55,7 @@ def top_operations(spark: SparkSession, data_dir: str, trace_id: str = "") -> Da
 
 def list_spans(spark: SparkSession, data_dir: str, trace_id: str = "") -> DataFrame:
     """The 30 slowest and the 20 newest spans."""
-    spans = SPANS.load(spark, data_dir, trace_id=trace_id)
-    listings = {"slowest": traces.slowest_spans(spans), "newest": traces.newest_spans(spans)}
-    return stack("listing", listings)
+    return traces.span_listings(SPANS.load(spark, data_dir, trace_id=trace_id))
 
 
 def trace_search(

@@ -1,7 +1,6 @@
 """Use of language models, from the spans of their calls and from rollups of those."""
 
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ _PICODOLLARS_PER_DOLLAR = 10**12
 class Prices:
     """US dollars per million input and output tokens."""
 
-    input: Decimal = Decimal("0.15")
-    output: Decimal = Decimal("0.60")
+    input: float = 0.15
+    output: float = 0.60
 
     def picodollars(self, input_tokens: Column, output_tokens: Column) -> Column:
         """The cost as a whole number, so that rounding it is exact; null if a count is null."""

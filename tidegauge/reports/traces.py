@@ -7,8 +7,8 @@ from tidegauge.functions.numbers import floor_div
 from tidegauge.functions.text import non_empty
 from tidegauge.functions.times import Instant, to_epoch
 from tidegauge.operators.filters import in_time_range, where_given
-from tidegauge.operators.ranking import numbered_top, top
-from tidegauge.operators.totals import count_over_time
+from tidegauge.operators.ranking import top, top_per_group
+from tidegauge.operators.totals import count_over_time, stack
 from tidegauge.reports.rollups import NANOS_PER_MS, SKETCH, duration_sketch
 
 # The ways in which services spell the status of a failed span.
@@ -53,14 +53,22 @@ def top_operations(spans: DataFrame, trace_id: str = "", n: int = 30) -> DataFra
     return top(stats, n, ["-spans", *operation])
 
 
-def slowest_spans(spans: DataFrame, n: int = 30) -> DataFrame:
-    """The longest spans, numbered."""
-    return _listing(spans, n, "-duration_nano")
+def span_listings(spans: DataFrame, slowest: int = 30, newest: int = 20) -> DataFrame:
+    """The longest spans and the spans that started last, each with its ``place`` in its listing."""
+    operation = ["span_name", "service_name", "span_kind", "span_status_code"]
+    shown = ["trace_id", "span_id", "ts", *operation, "duration_ms"]
+    timed = spans.withColumn("duration_ms", F.col("duration_nano") / NANOS_PER_MS)
+    order = ["-measure", *shown]
 
+    def first(n: int, measure: Column) -> DataFrame:
+        return top(timed.select(*shown, measure.alias("measure")), n, order)
 
-def newest_spans(spans: DataFrame, n: int = 20) -> DataFrame:
-    """The spans that started last, numbered."""
-    return _listing(spans, n, "-ts")
+    listings = {
+        "slowest": first(slowest, F.col("duration_nano")),
+        "newest": first(newest, F.unix_micros("ts")),
+    }
+    placed = top_per_group(stack("listing", listings), ["listing"], max(slowest, newest), order)
+    return placed.select("listing", "place", *shown)
 
 
 def search(
@@ -79,7 +87,7 @@ def search(
     has_parent = non_empty(F.col("parent_span_id")).isNotNull()
     title = F.min(F.struct(has_parent, "ts", "span_id", "service_name", "span_name"))
     end = F.unix_micros("ts") + floor_div(F.coalesce("duration_nano", F.lit(0)), 1000)
-    whole_traces = spans.join(found, "trace_id", "left_semi").groupBy("trace_id")
+    whole_traces = spans.join(F.broadcast(found), "trace_id", "left_semi").groupBy("trace_id")
     return whole_traces.agg(
         title["service_name"].alias("service_name"),
         title["span_name"].alias("span_name"),
@@ -135,10 +143,3 @@ def sketch_buckets(sketches: DataFrame) -> DataFrame:
     bins = sketches.select(*keys, f"{SKETCH}.level", F.inline(f"{SKETCH}.bins"))
     bucket = F.when(F.col("sign") != 0, F.col("bucket")).alias("bucket")
     return bins.select(*keys, bucket, "level", "n")
-
-
-def _listing(spans: DataFrame, n: int, first_by: str) -> DataFrame:
-    duration_ms = (F.col("duration_nano") / NANOS_PER_MS).alias("duration_ms")
-    operation = ["span_name", "service_name", "span_kind", "span_status_code"]
-    rows = spans.select("trace_id", "span_id", "ts", *operation, duration_ms, "duration_nano")
-    return numbered_top(rows, n, [first_by, *rows.columns]).drop("duration_nano")

@@ -15,7 +15,8 @@ from tidegauge.tables.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_GROUP = "staged_group"
+_GROUP, _SALT = "staged_group", "staged_salt"
+_SALTS = 16
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -34,15 +35,16 @@ class StagedGroups:
     """Rows written once to scratch storage, in a folder per value of a text column.
 
     A job that writes a table per group can then read each group alone, instead of scanning the
-    whole input for every table. A hot group is written and read by many tasks. The copy is removed
-    at the end of the ``with`` block.
+    whole input for every table. A hot group is spread over tasks by the column ``salt_by``. The
+    copy is removed at the end of the ``with`` block.
     """
 
-    def __init__(self, rows: DataFrame, column: str, purpose: str) -> None:
+    def __init__(self, rows: DataFrame, column: str, salt_by: str) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
-        self._copy = Folder(self._spark, _shared_folder(self._spark)).new_subfolder(f"{purpose}-")
-        labelled = rows.withColumn(_GROUP, F.sha1(column)).hint("rebalance", _GROUP)
-        labelled.write.partitionBy(_GROUP).parquet(self._copy.path)
+        self._copy = Folder(self._spark, _shared_folder(self._spark)).new_subfolder(f"by-{column}-")
+        places = {_GROUP: F.sha1(column), _SALT: F.pmod(F.hash(salt_by), F.lit(_SALTS))}
+        balanced = rows.withColumns(places).hint("rebalance", *places).drop(_SALT)
+        balanced.write.partitionBy(_GROUP).parquet(self._copy.path)
 
     def __enter__(self) -> Self:
         return self

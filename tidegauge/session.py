@@ -1,6 +1,12 @@
-"""The Spark session that the command line and the tests run in."""
+"""Building a Spark session, and borrowing one: scoped settings and scoped caching.
 
-from pyspark.sql import SparkSession
+The library gives the same results in any session; the settings here only make it faster.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -8,11 +14,27 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a join's hot key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Micro-batches and dashboards repeat their plans, so keep the compiled code and share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each column operation slows down building large decoders.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-LOCAL_MEMORY = "8g"
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
+CLUSTER_SETTINGS = {
+    # A flow's open windows may outgrow the heap; RocksDB keeps them on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -24,6 +46,31 @@ def build_session(
     """
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if local_cores:
-        sizing = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.memory": LOCAL_MEMORY}
-        builder = builder.master(f"local[{local_cores}]").config(map=sizing)
+        builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=settings or {}).getOrCreate()
+
+
+@contextmanager
+def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of a session for the length of a block, and put them back."""
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows cached while several actions use them. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

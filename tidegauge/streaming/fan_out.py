@@ -7,11 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegauge.session import persisted
 from tidegauge.sources.rejects import accepted, rejected
 from tidegauge.streaming.runner import BatchHandler, Pace, start_batches
 from tidegauge.tables import Load, TableSpec, Warehouse
 from tidegauge.tables.parallel import write_in_parallel
-from tidegauge.tables.table import persisted
 
 QUARANTINE = TableSpec(time="received_at", tags=("reason",))
 

@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.functions.times import EPOCH, Duration, micros
 from tidegauge.operators.rollups import ARRIVAL, WINDOW, Rollup
+from tidegauge.session import persisted
 from tidegauge.streaming.runner import BatchHandler, Pace, start_batches
 from tidegauge.tables import Load, Mode, Table, TableSpec, Warehouse
-from tidegauge.tables.table import persisted
 
 _NAME_PREFIX = "flow:"
 

@@ -7,7 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from tidegauge.tables.table import prunable_timestamps
+from tidegauge.session import scoped_settings
+from tidegauge.tables.table import WRITE_SETTINGS
 
 CONCURRENT_WRITES = 8
 
@@ -19,6 +20,7 @@ def write_in_parallel(
     spark: SparkSession, write: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Call ``write`` for every item. Its jobs stay in the caller's job group, and end with it."""
-    with prunable_timestamps(spark), ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+    # Settings are applied around all writes, so that none puts them back under another's feet.
+    with scoped_settings(spark, WRITE_SETTINGS), ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
         writes = [pool.submit(inheritable_thread_target(spark)(write), item) for item in items]
         return [finished.result() for finished in writes]

@@ -44,6 +44,8 @@ class TableSpec:
     shards: int = 1
 
     def __post_init__(self) -> None:
+        if self.time is None and not self.tags:
+            raise ValueError("a table needs a time index or tags")
         if self.shards > 1 and not self.tags:
             raise ValueError("a table is sharded by its first tag, so it needs one")
 

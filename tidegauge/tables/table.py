@@ -4,8 +4,7 @@ import functools
 import time
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
@@ -18,6 +17,7 @@ from tidegauge.functions.columns import named
 from tidegauge.functions.times import Duration, Instant, earlier, instant, utc, utc_day
 from tidegauge.operators.filters import in_time_range
 from tidegauge.operators.latest import last_non_null_per_key, last_row_per_key
+from tidegauge.session import scoped_settings
 from tidegauge.tables.files import Folder, OwnFolder
 from tidegauge.tables.manifest import Manifest, Piece, latest_version, manifest_file
 from tidegauge.tables.spec import Mode, TableSpec, tag_columns
@@ -29,12 +29,19 @@ MERGE_BELOW_BYTES = 256 * 2**20
 # How long a replaced piece stays for queries that were planned before it was replaced.
 READER_GRACE_SECONDS = 6 * 3600
 
+WRITE_SETTINGS = {
+    # Spark's default encoding of timestamps has no min/max statistics to skip data by.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Rebalancing needs adaptive execution, which a stateful stream turns off for its session.
+    "spark.sql.adaptive.enabled": "true",
+}
+
 _PARTITION = "day_shard"
+_SALT = "write_salt"
 _WRITTEN_IN = "written_in_version"
 _TIMELESS = "all"
-_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 
-RESERVED_COLUMNS = (_PARTITION, _WRITTEN_IN)
+RESERVED_COLUMNS = (_PARTITION, _SALT, _WRITTEN_IN)
 
 
 class Load(NamedTuple):
@@ -171,7 +178,8 @@ class Table:
             pieces = [piece for piece in pieces if piece.size < self.merge_below_bytes]
         _, fragments = _split_by_overlap(pieces)
         if fragments:
-            self._commit(self._write_pieces(self._resolve(self._scan(fragments))), fragments)
+            rows = self._resolve(self._scan(fragments))
+            self._commit(self._write_pieces(rows, salts=1), fragments)
 
     def expire(self, now: Instant, ttl: Duration | None = None) -> None:
         """Drop rows older than the time to live. Only the day of the cutoff is rewritten."""
@@ -265,14 +273,20 @@ class Table:
             shard = F.crc32(tag.cast("binary")) % self.spec.shards
         return F.concat_ws("_", day, shard.cast("string")).alias(_PARTITION)
 
-    def _write_pieces(self, rows: DataFrame) -> list[Piece]:
-        """Write rows into a new folder. Rebalancing splits hot partitions and joins small ones."""
+    def _write_pieces(self, rows: DataFrame, salts: int = 4) -> list[Piece]:
+        """Write rows into a new folder.
+
+        A few salts spread a hot day without scattering the quiet ones over many files. Rebalancing
+        then splits what is still too large for a task, and joins what is small.
+        """
         own = self._folder.new_subfolder("data/")
         self._own_folders[own.name] = own
-        partitioned = rows.select("*", self._partition()).hint("rebalance", _PARTITION)
-        clustered = _clustered(partitioned, [_PARTITION, *self.key])
-        with prunable_timestamps(rows.sparkSession):
-            clustered.write.partitionBy(_PARTITION).parquet(self._folder.child(own.name))
+        salt = F.pmod(F.hash(named(self.key[-1])), F.lit(salts))
+        placed = rows.select("*", self._partition(), salt.alias(_SALT))
+        balanced = placed.hint("rebalance", _PARTITION, _SALT).drop(_SALT)
+        clustered = _clustered(balanced, [_PARTITION, *self.key])
+        with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
+            clustered.write.partitionBy(_PARTITION).parquet(own.path)
         pieces, schema = [], len(self._manifest.schemas) - 1
         for entry in self._folder.list(own.name):
             day, shard = entry.removeprefix(f"{_PARTITION}=").split("_")
@@ -309,27 +323,6 @@ class Table:
         return self._folder.child(f"{piece.folder}/{_subfolder(piece)}")
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached while several actions use them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def prunable_timestamps(spark: SparkSession) -> Iterator[None]:
-    """Write timestamps with min/max statistics, which Spark's default INT96 encoding lacks."""
-    previous = spark.conf.get(_TIMESTAMP_ENCODING)
-    spark.conf.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(_TIMESTAMP_ENCODING, previous)
-
-
 def _clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Sort each task's rows. Label sets only have to lie together, so their hash stands in."""
     lists = [name for name in key if isinstance(rows.schema[name].dataType, T.ArrayType)]
