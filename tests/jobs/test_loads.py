@@ -57,7 +57,7 @@ def test_json_columns_take_the_narrowest_type_that_loses_nothing(site):
 
 
 def test_a_foreign_table_is_queried_through_its_declared_schema(spark, site):
-    lines = ['{"method": "GET", "bytes": 5}', '{"method": 7}', '{"method": "GET"}', "[]"]
+    lines = ['{"method": "GET", "bytes": 5}', '{"method": [7]}', '{"method": "GET"}', "[]"]
     site.land(TOPIC_RECORDS, topic("json_access", lines))
     database = {"url": "jdbc:derby:memory:test;create=true", "table": "requests"}
     for _ in ("first attempt", "retry"):

@@ -9,13 +9,12 @@ SELECT ts, coalesce(colo, 'DEV') AS colo, coalesce(country, 'XX') AS country, ht
             WHEN regexp_full_match(piece, '(?i)[0-9a-f]{16,}') THEN ':hex'
             ELSE piece END), '/'), ''), '/') AS path_group,
     http_status, latency_ms,
-    CASE WHEN regexp_full_match(trim(content_length), '\+?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-        THEN coalesce(
-            try_cast(trunc(try_cast(trim(content_length) AS DECIMAL(38, 12))) AS BIGINT), 0)
+    CASE WHEN regexp_full_match(header, '\+?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        THEN coalesce(try_cast(trunc(try_cast(header AS DECIMAL(38, 12))) AS BIGINT), 0)
         ELSE 0 END AS bytes_out,
     coalesce(ray_id, '') AS cf_ray, left(coalesce(user_agent, ''), 128) AS ua,
     left(url_path || url_query, 256) AS full_path
-FROM edge_requests
+FROM (SELECT *, trim(content_length, ' ' || chr(9)) AS header FROM edge_requests)
 """
 
 _EVENTS = f"WITH shaped AS ({INGEST_EDGE_EVENTS})"
