@@ -1,6 +1,7 @@
 """Physical plans must have the shape that lets them scale."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,17 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_dir, tmp_path_factory):
+    """The datasets as folders of files, which is how large ones are laid out."""
+    root = tmp_path_factory.mktemp("folders")
+    for dataset in Path(data_dir).glob("*.parquet"):
+        (root / dataset.name).mkdir()
+        for file in dataset.glob("*.parquet") if dataset.is_dir() else [dataset]:
+            (root / dataset.name / file.name).symlink_to(file)
+    return str(root)
+
+
 @pytest.fixture(autouse=True)
 def as_if_the_data_were_large(spark):
     settings = {

@@ -15,6 +15,13 @@ def test_a_query_takes_options_and_writes_its_result(spark, data_dir, tmp_path):
     assert {cell >> 56 for cell in values_of(spark.read.parquet(output), "cell") if cell} == {2}
 
 
+@pytest.mark.parametrize("query", ["span_volume", "flow_operation_throughput"])
+def test_any_query_can_be_narrowed_to_a_range_of_time(spark, data_dir, tmp_path, query):
+    output, day = str(tmp_path / "result"), ["--since", "2025-03-09", "--until", "2025-03-09 23:59"]
+    cli.main(["--output", output, "query", query, "--data-dir", data_dir, *day])
+    assert {window.day for window in values_of(spark.read.parquet(output), "time_window")} == {9}
+
+
 def test_a_streaming_job_runs_until_it_has_caught_up(spark, data_dir, tmp_path):
     places = ["--source", SPANS.location(data_dir), "--destination", str(tmp_path / "tables")]
     places += ["--checkpoint", str(tmp_path / "state")]

@@ -26,8 +26,9 @@ from tidegauge.jobs import (
 )
 from tidegauge.operators.relabel import DropRule, RenameRule
 from tidegauge.plans import catalog
-from tidegauge.reports.rollups import STANDARD_ROLLUPS
+from tidegauge.reports.rollups import SPAN_ROLLUPS
 from tidegauge.session import build_session
+from tidegauge.sources.landed import During
 from tidegauge.sources.log_spec_yaml import log_spec_from_yaml
 from tidegauge.streaming.runner import Pace, finish
 from tidegauge.tables import Table
@@ -37,7 +38,7 @@ JOB_MODULES = (events, metrics, points, rollups, structured_logs, traces, upkeep
 # Parameters that are not plain text or numbers: how each is written, and how it is read.
 STRUCTURED_OPTIONS: dict[str, tuple[str, Callable[[str], object]]] = {
     "spec": ("YAML_FILE", lambda path: log_spec_from_yaml(Path(path).read_text())),
-    "rollup": ("|".join(STANDARD_ROLLUPS), lambda name: STANDARD_ROLLUPS[name]()),
+    "rollup": ("|".join(SPAN_ROLLUPS), lambda name: SPAN_ROLLUPS[name]()),
     "pace": ('{"every":"1m"}', lambda text: Pace(**json.loads(text))),
     "drop": ('{"labels":[..],"pattern":..}', lambda text: DropRule(**json.loads(text))),
     "rename": ('{"pattern":..,"replacement":..}', lambda text: RenameRule(**json.loads(text))),
@@ -82,6 +83,9 @@ def build_parser() -> argparse.ArgumentParser:
                 function.__name__, help=purpose.splitlines()[0], description=purpose
             )
             _add_options(command, function)
+            if kind == "query":
+                command.add_argument("--since", help="read only data from this UTC time on")
+                command.add_argument("--until", help="read only data up to this UTC time")
     return parser
 
 
@@ -123,6 +127,8 @@ def _call(function: Callable, spark: SparkSession, options: dict) -> object:
         name: STRUCTURED_OPTIONS[name][1](text) if name in STRUCTURED_OPTIONS else text
         for name, text in options.items()
     }
+    if "data_dir" in values:
+        values["data_dir"] = During(values["data_dir"], values.pop("since"), values.pop("until"))
     first = _parameters(function)[0]
     subject = Table(spark, values.pop(first.name)) if first.annotation is Table else spark
     return function(subject, **values)

@@ -2,5 +2,7 @@
 
 A plan wires a dataset to a report or a job with that domain's usual settings. A plan that runs a
 job writes its tables under the shared scratch folder and returns what it reads back from them.
+To cover only a range of time, pass ``sources.landed.During(data_dir, start, end)`` as the folder.
+
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL for the tests.
 """

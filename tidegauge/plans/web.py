@@ -90,8 +90,12 @@ def web_slow_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slow_request_details(spark: SparkSession, data_dir: str, term: str = "amber") -> DataFrame:
     """The ten slowest requests whose trace id holds a term, as proxy and application saw them."""
-    requests, server_lines = _proxy_requests(spark, data_dir), _server_lines(spark, data_dir)
-    return web.slow_request_details(requests, server_lines, term)
+    # Only lines that spell the term, or could hide it in a JSON escape, are worth decoding.
+    line, topic = F.col("raw_line"), F.col("topic")
+    records = TOPIC_RECORDS.load(spark, data_dir).where(line.contains(term) | line.contains("\\"))
+    requests = access_logs.decode_proxy(records.where(topic == "proxy_access"))
+    server_lines = access_logs.decode_server(records.where(topic == "app_server"))
+    return web.slow_request_details(accepted(requests), accepted(server_lines), term)
 
 
 def observations_to_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,8 +97,7 @@ def scope_latency(scope: str = "opentelemetry.instrumentation.django") -> Rollup
     )
 
 
-STANDARD_ROLLUPS = {
-    "access_stats": access_stats,
+SPAN_ROLLUPS = {
     "token_usage": token_usage,
     "model_status": model_status,
     "model_latency": model_latency,

@@ -1,38 +1,64 @@
 """The datasets that collectors land as Parquet, with their declared schemas."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge.functions.labels import LABEL_SET
-from tidegauge.operators.filters import where_given
+from tidegauge.functions.times import Instant
+from tidegauge.operators.filters import in_time_range, where_given
 from tidegauge.streaming.runner import Pace
 from tidegauge.tables.files import Folder
 
-Source = str | DataFrame
+
+@dataclass(frozen=True)
+class During:
+    """A data folder or a dataset's location, of which only a range of time is wanted.
+
+    It can stand wherever that location can. Records that are not decoded yet count by arrival.
+    """
+
+    location: str
+    start: Instant | None = None
+    end: Instant | None = None
+
+    def __str__(self) -> str:
+        return self.location
+
+
+Source = str | During | DataFrame
 """The location of a Parquet file or folder, or rows that are already being read."""
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A kind of landed data. Declaring its schema spares every job a pass over the footers."""
+    """A kind of landed data. Declaring its schema spares every job a pass over the footers.
+
+    Attributes:
+        time: The column that a range of time applies to, if any.
+        spread_by: For text that is costly to decode, its id. A folder of files is decoded where it
+            is read; a lone file would occupy a single core, so its records are dealt out first.
+    """
 
     name: str
     schema: str
+    time: str | None = "ts"
+    spread_by: str | None = None
 
-    def location(self, data_dir: str) -> str:
+    def location(self, data_dir: str | During) -> str | During:
         """Where the dataset lies in a data folder."""
-        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
+        path = f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
+        return replace(data_dir, location=path) if isinstance(data_dir, During) else path
 
-    def load(self, spark: SparkSession, data_dir: str, **equal: str | None) -> DataFrame:
+    def load(self, spark: SparkSession, data_dir: str | During, **equal: str | None) -> DataFrame:
         """Read the dataset from a data folder; see ``read``."""
         return self.read(spark, self.location(data_dir), **equal)
 
     def read(self, spark: SparkSession, source: Source, **equal: str | None) -> DataFrame:
         """Read all rows, or those with the given column values, such as ``topic="app_server"``."""
         if not isinstance(source, DataFrame):
-            source = spark.read.schema(self.schema).parquet(str(source))
+            source = self._prepared(spark.read.schema(self.schema).parquet(str(source)), source)
         return where_given(source, **equal)
 
     def stream(
@@ -41,9 +67,17 @@ class Dataset:
         """Like ``read``, but as a stream that starts at the oldest file and follows new ones."""
         if not isinstance(source, DataFrame):
             reader = spark.readStream.schema(self.schema).options(**pace.source_options())
-            source = reader.parquet(streamable(spark, source))
+            source = self._prepared(reader.parquet(streamable(spark, str(source))), source)
         return where_given(source, **equal)
 
+    def _prepared(self, rows: DataFrame, source: str | During) -> DataFrame:
+        spark = rows.sparkSession
+        if isinstance(source, During) and self.time:
+            rows = in_time_range(rows, source.start, source.end, self.time)
+        if self.spread_by and Folder(spark, str(source)).is_file():
+            rows = rows.repartition(spark.sparkContext.defaultParallelism, self.spread_by)
+        return rows
+
 
 def streamable(spark: SparkSession, path: str) -> str:
     """File streams watch a folder or a glob, so a single file is given as a glob for itself."""
@@ -59,14 +93,21 @@ METRIC_SAMPLES = Dataset(
 TOPIC_RECORDS = Dataset(
     "topic_records",
     "record_id bigint, topic string, shipper string, received_at timestamp, raw_line string",
+    time="received_at",
+    spread_by="record_id",
 )
 PROTOCOL_LINES = Dataset(
-    "protocol_lines", "line_id bigint, feed string, received_at timestamp, raw_line string"
+    "protocol_lines",
+    "line_id bigint, feed string, received_at timestamp, raw_line string",
+    time="received_at",
+    spread_by="line_id",
 )
 PUSH_BODIES = Dataset(
     "push_bodies",
     """request_id bigint, route string, sender string, scrape_job string, received_at timestamp,
     body string""",
+    time="received_at",
+    spread_by="request_id",
 )
 SPANS = Dataset(
     "spans",
@@ -93,11 +134,17 @@ GAME_EVENTS = Dataset(
     session_id string, level_id string, duration_ms double, score bigint, gold_delta bigint,
     amount_usd double, reason string, ts timestamp""",
 )
-FLIGHT_POLLS = Dataset("flight_polls", "poll_id bigint, received_at timestamp, body string")
+FLIGHT_POLLS = Dataset(
+    "flight_polls",
+    "poll_id bigint, received_at timestamp, body string",
+    time="received_at",
+    spread_by="poll_id",
+)
 FLIGHT_DEPARTURES = Dataset(
     "flight_departures",
     """icao24 string, callsign string, departure_airport string, arrival_airport string,
     first_seen bigint, last_seen bigint""",
+    time=None,
 )
 KEY_EVENTS = Dataset(
     "key_events", "stroke_id bigint, device string, ts timestamp, key_name string, pressed boolean"
