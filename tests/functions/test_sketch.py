@@ -41,10 +41,11 @@ def test_merging_any_split_gives_the_sketch_of_the_whole(spark):
     assert merged == values_of(values, LATENCY_SKETCH.of("x"))
 
 
-def test_counts_stay_exact_over_the_whole_range_of_doubles(spark):
+@pytest.mark.parametrize("error", [0.01, 0.003])
+def test_counts_stay_exact_over_the_whole_range_of_doubles(spark, error):
     values = spark.range(-35_000, 35_000).select(F.exp(F.col("id") / 50).alias("x"))
     both_signs = values.union(values.select(-F.col("x")))
-    sketch = both_signs.agg(LATENCY_SKETCH.of("x").alias("s"))
+    sketch = both_signs.agg(QuantileSketch(relative_error=error).of("x").alias("s"))
     assert values_of(sketch, LATENCY_SKETCH.count("s")) == [140_000]
 
 

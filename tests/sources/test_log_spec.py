@@ -62,6 +62,14 @@ def test_a_spec_runs_its_steps_in_order_and_names_the_stage_that_fails(spark):
     assert (spec.table_spec.time, spec.table_spec.tags) == ("ts", ("team", "task"))
 
 
+def test_a_spec_can_take_its_fields_from_json_members(spark):
+    lines = ['{"at": 5, "job": "ops/sync#2", "size": 1, "note": "(-3", "team": "ignored"}', "[]"]
+    without_json_step = re.sub(r"  - json: .*\n", "", JOB_LOG)
+    implicit = decode(spark, log_spec_from_yaml(without_json_step).over_json(), lines)
+    assert_same_rows(implicit, decode(spark, log_spec_from_yaml(JOB_LOG), lines))
+    assert accepted(implicit).select("team", "code").collect() == [("ops", 3)]
+
+
 def test_each_slot_takes_the_shortest_text_that_lets_the_line_match(spark):
     draw = random.Random(2)
     lines = ["".join(draw.choices('a "[.', k=draw.randrange(14))) + '"' for _ in range(3000)]

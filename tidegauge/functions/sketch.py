@@ -33,8 +33,9 @@ class QuantileSketch:
     relative_error: float = 0.01
 
     def __post_init__(self) -> None:
-        if self.max_buckets < 4 or not 0.001 <= self.relative_error < 1:
-            raise ValueError("a sketch needs at least 4 buckets and an error from 0.001 to below 1")
+        # A smaller error would allow more buckets than the counting aggregate has room for.
+        if self.max_buckets < 4 or not 0.003 <= self.relative_error < 1:
+            raise ValueError("a sketch needs at least 4 buckets and an error from 0.003 to below 1")
 
     @property
     def _log_growth(self) -> float:
@@ -56,7 +57,7 @@ class QuantileSketch:
         reach = self._bucket_reach
         bucket = F.ceil(F.ln(F.abs(value)) / self._log_growth)
         code = F.when(value == 0, 0).when(is_finite(value), F.signum(value) * (bucket + reach))
-        room = F.lit(4 * reach if reach < 250_000 else 1_000_000)
+        room = F.lit(4 * reach)
         counts = F.call_function("approx_top_k", code.cast("int"), room, room)
 
         def decode(count: Column) -> Column:

@@ -69,6 +69,11 @@ def epoch_micros(moment: Instant) -> int:
     return (utc(moment) - EPOCH) // timedelta(microseconds=1)
 
 
+def from_epoch_micros(count: int) -> datetime:
+    """The moment so many microseconds after the epoch, within the years 1 to 9999."""
+    return EPOCH + timedelta(microseconds=count)
+
+
 def earlier(moment: Instant, age: Duration) -> datetime:
     """The moment less a duration, or less whole calendar months written like ``3months``."""
     start = utc(moment)

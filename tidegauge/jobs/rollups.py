@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.functions.times import Duration
+from tidegauge.functions.times import Duration, Instant, epoch_micros, from_epoch_micros, micros
 from tidegauge.operators.rollups import Rollup
 from tidegauge.reports import rollups
 from tidegauge.sources.access_logs import decode_proxy
@@ -50,10 +50,18 @@ def store_rollup(rows: DataFrame, destination: str, rollup: Rollup) -> Table:
 
 
 def downsample_rollup(
-    spark: SparkSession, destination: str, rollup: Rollup, every: str = "1h"
+    spark: SparkSession,
+    destination: str,
+    rollup: Rollup,
+    every: str = "1h",
+    since: Instant | None = None,
 ) -> Table:
-    """Merge a stored rollup into the table ``<name>_<every>``, without reading any raw row."""
-    results = rollup.downsample(Warehouse(spark, destination).read(rollup.name), every)
+    """Merge a stored rollup into the table ``<name>_<every>``, without reading any raw row.
+
+    A scheduled run passes ``since`` to redo only the window of that moment and the later ones.
+    """
+    start = since and from_epoch_micros(epoch_micros(since) // micros(every) * micros(every))
+    results = rollup.downsample(Warehouse(spark, destination).table(rollup.name).read(start), every)
     table = sink_table(rollup, results, destination, f"{rollup.name}_{every}")
     store_results(table, results)
     return table

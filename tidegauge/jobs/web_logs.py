@@ -77,9 +77,14 @@ def load_parsed_logs(
     spec: LogSpec,
     topic: str | None = None,
     table: str = "parsed_logs",
+    json_lines: bool = False,
     load_id: str | None = None,
 ) -> None:
-    """Run a log spec over one topic or all, giving a typed table and its rejects."""
+    """Run a log spec over one topic or all, giving a typed table and its rejects.
+
+    The spec finds a line in the field ``message``, or with ``json_lines`` its members as fields.
+    """
+    spec = spec.over_json() if json_lines else spec
     rows = spec.decode(TOPIC_RECORDS.read(spark, source, topic=topic))
     load_tables(rows, destination, [Route(table, spec.table_spec), quarantine(table)], load_id)
 
@@ -92,9 +97,11 @@ def stream_parsed_logs(
     spec: LogSpec = access_logs.SITE_LOG,
     topic: str = "site_access",
     table: str = "site_logs",
+    json_lines: bool = False,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Consume a log topic through a log spec, giving a typed table and its rejects."""
+    spec = spec.over_json() if json_lines else spec
     rows = spec.decode(TOPIC_RECORDS.stream(spark, source, pace, topic=topic))
     routes = [Route(table, spec.table_spec), quarantine(table)]
     return stream_to_tables(rows, destination, checkpoint, routes, pace)

@@ -23,7 +23,7 @@ from tidegauge.tables.spec import FIELD, TAG, TIMESTAMP, TableSpec
 
 FAILURE = "failure"
 
-# Integer types: the Spark type that stores each, and its least and greatest value.
+# Integer types: the Spark type that stores each, and the least and greatest value that it takes.
 INTEGER_TYPES = {
     "int8": ("int", -(2**7), 2**7 - 1),
     "int16": ("int", -(2**15), 2**15 - 1),
@@ -33,7 +33,7 @@ INTEGER_TYPES = {
     "uint16": ("int", 0, 2**16 - 1),
     "uint31": ("int", 0, 2**31 - 1),
     "uint32": ("long", 0, 2**32 - 1),
-    "uint63": ("long", 0, 2**63 - 1),
+    "uint64": ("long", 0, 2**63 - 1),
 }
 OTHER_TYPES = ("string", "float64", "boolean", "timestamp")
 
@@ -191,6 +191,12 @@ class LogSpec:
         time = next(output.name for output in self.outputs if output.role == TIMESTAMP)
         return TableSpec(time, tuple(output.name for output in self.outputs if output.role == TAG))
 
+    def over_json(self) -> "LogSpec":
+        """The same spec for lines that are JSON objects, whose members are then its fields."""
+        wanted = [step.field for step in self.steps] + [o.source or o.name for o in self.outputs]
+        members = [name for name in dict.fromkeys(wanted) if name != "received_at"]
+        return LogSpec([JsonMembers("message", members), *self.steps], self.outputs)
+
     def parse(self, rows: DataFrame) -> DataFrame:
         """Add a struct ``parsed`` of the outputs, and the row's ``failure`` if it has one.
 

@@ -10,13 +10,12 @@ windows. That holds no state between batches and is right for any order of input
 """
 
 from contextlib import nullcontext
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.functions.times import EPOCH, Duration, micros
+from tidegauge.functions.times import Duration, from_epoch_micros, micros
 from tidegauge.operators.rollups import ARRIVAL, WINDOW, Rollup
 from tidegauge.session import persisted
 from tidegauge.streaming.runner import BatchHandler, Pace, start_batches
@@ -107,8 +106,14 @@ def _stamped(results: DataFrame) -> DataFrame:
 
 
 def _stored_rows_for(sink: Table, results: DataFrame) -> DataFrame:
-    """The sink's rows for the keys and windows in ``results``, read from their days only."""
+    """The sink's rows for the keys and windows in ``results``, read from their days only.
+
+    A window at a time that Python cannot express makes this read all days instead of failing.
+    """
     extent = results.select(F.unix_micros(F.min(WINDOW)), F.unix_micros(F.max(WINDOW))).first()
-    start, end = (EPOCH + timedelta(microseconds=bound or 0) for bound in extent)
+    try:
+        stored = sink.read(*[from_epoch_micros(bound or 0) for bound in extent])
+    except OverflowError:
+        stored = sink.read()
     same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"added.{key}")) for key in sink.key]
-    return sink.read(start, end).alias("stored").join(results.alias("added"), same_key, "left_semi")
+    return stored.alias("stored").join(results.alias("added"), same_key, "left_semi")
