@@ -22,7 +22,10 @@ def start_access_flow(
     topic: str = "proxy_access",
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Keep request counts and sizes per status and minute current as proxy log lines arrive."""
+    """Keep request counts and sizes per status and minute current as proxy log lines arrive.
+
+    Like every flow, it appears in ``streaming.flows.running_flows`` under its rollup's name.
+    """
     requests = accepted(decode_proxy(TOPIC_RECORDS.stream(spark, source, pace, topic=topic)))
     return start_flow(rollups.access_stats(), requests, destination, checkpoint, pace)
 
@@ -36,7 +39,11 @@ def start_span_flow(
     max_disorder: Duration | None = "1h",
     pace: Pace = ONE_BATCH,
 ) -> StreamingQuery:
-    """Keep a rollup of spans current as they arrive; see ``start_flow`` for ``max_disorder``."""
+    """Keep a rollup of spans current as they arrive.
+
+    A window's state is released once it has expired, allowing for batches whose arrival times
+    are out of order by up to ``max_disorder``. With None there is no state and no such bound.
+    """
     spans = SPANS.stream(spark, source, pace)
     return start_flow(rollup, spans, destination, checkpoint, pace, max_disorder)
 
