@@ -2,6 +2,7 @@
 
 import functools
 import hashlib
+import itertools
 import re
 import tempfile
 import uuid
@@ -11,10 +12,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.session import scoped_settings
 from tidegauge.tables.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, nothing reads the shuffles that made them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _GROUP, _SALT = "staged_group", "staged_salt"
 _SALTS = 16
 
@@ -26,9 +31,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to scratch storage and read them back, which cuts their lineage."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Workspace:
+    """The intermediate tables of one computation, removed at the end of its ``with`` block.
+
+    A result that outlives the block must be stored by ``materialize`` instead.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._folder = Folder(spark, _shared_folder(spark)).new_subfolder(f"{purpose}-")
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.delete()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows and read them back. Spark then knows their size when it plans a join."""
+        return _written(rows, f"{self._folder.path}/{next(self._numbers)}")
 
 
 class StagedGroups:
@@ -63,6 +87,12 @@ class StagedGroups:
         return reader.parquet(self._copy.path, recursiveFileLookup=True)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
