@@ -126,7 +126,9 @@ def mix_targets(sizes: dict, weights: dict, budget: float, max_repeats: float) -
     while True:
         others = {name: weight for name, weight in weights.items() if name not in full}
         left = budget * sum(sizes.values()) - sum(full.values())
-        shares = {name: left * weight / (sum(others.values()) or 1) for name, weight in others.items()}
+        shares = {
+            name: left * weight / (sum(others.values()) or 1) for name, weight in others.items()
+        }
         above = [name for name, share in shares.items() if share > max_repeats * sizes[name]]
         if not above:
             return full | shares

@@ -11,7 +11,8 @@ def test_chains_stars_and_loops_resolve_across_partitions(spark):
     star = [(500, leaf) for leaf in range(300, 400)]
     links = [*zip(chain, chain[1:], strict=False), *star, *star, (700, 700), (801, 800)]
     roots = brute_force.smallest_reachable({node for link in links for node in link}, links)
+    given = spark.createDataFrame([*links, (None, 3)], LINKS)
     apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with scoped_settings(spark, apart), Workspace(spark, "test") as work:
-        found = connected_components(spark.createDataFrame([*links, (None, 3)], LINKS), work).collect()
+        found = connected_components(given, work).collect()
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)

@@ -47,7 +47,9 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, max_benchma
 
 def test_spans_point_into_the_original_text(spark):
     documents = made_up.documents(spark, ["🙂é: WHO wrote   it? ü (Ann\nLee).", "clean", None])
-    items = spark.createDataFrame([("q1", "Who wrote it", "ann lee")], "name string, q string, a string")
+    items = spark.createDataFrame(
+        [("q1", "Who wrote it", "ann lee")], "name string, q string, a string"
+    )
     found = find_contamination(documents, items, item_id="name", item_texts=["q", "a"])
     assert values_of(found, "item_ids") == [["q1"], [], []]
     cleaned = values_of(found, without_spans(F.col("text"), F.col("spans")))

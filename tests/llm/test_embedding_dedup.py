@@ -23,7 +23,9 @@ def table(spark, rows):
 def test_the_traversal_lists_all_cells_in_order_of_distance():
     vectors = directions(200, 9)
     index = MultiIndex.fit(vectors, 6)
-    centres = np.array([np.concatenate([a, b]) for a in index.codebooks[0] for b in index.codebooks[1]])
+    centres = np.array(
+        [np.concatenate([a, b]) for a in index.codebooks[0] for b in index.codebooks[1]]
+    )
     distances = ((vectors[:, None] - centres) ** 2).sum(axis=2)
     assert (index.nearest_cells(vectors, 36) == distances.argsort(axis=1)).all()
     assert (index.nearest_cells(vectors, 3) == distances.argsort(axis=1)[:, :3]).all()
@@ -55,9 +57,12 @@ def test_pairs_just_above_the_threshold_are_recalled(spark):
 
 
 def test_repeated_rows_link_and_rows_without_a_key_do_not(spark):
-    rows = [(4, [1e200, 1e200], 0), (4, [1e200, 1e200], 0), (None, [1.0, 1.0], 0), (9, [1.0, 1.0], 0)]
+    rows = [
+        (4, [1e200, 1e200], 0), (4, [1e200, 1e200], 0), (None, [1.0, 1.0], 0), (9, [1.0, 1.0], 0)
+    ]
     found = find_similar_vectors(table(spark, rows)).collect()
-    assert sorted(found, key=str) == [(4, 2, 4, True)] * 2 + [(9, 2, 4, False), (None, 0, None, True)]
+    expected = [(4, 2, 4, True), (4, 2, 4, True), (9, 2, 4, False), (None, 0, None, True)]
+    assert sorted(found, key=str) == expected
 
 
 def test_an_empty_table_stays_empty(spark):

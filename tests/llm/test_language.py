@@ -48,7 +48,9 @@ def plain_scores(text: str) -> dict[str, float]:
                     logs = [math.log(table[x] / table.total() or missing) for x in seen]
                     totals[name] += sum(logs) / len(seen) / len(text.split())
                 break
-    return {name: 1 / sum(math.exp(x - own) for x in totals.values()) for name, own in totals.items()}
+    return {
+        name: 1 / sum(math.exp(x - own) for x in totals.values()) for name, own in totals.items()
+    }
 
 
 def test_scores_follow_the_backoff(spark, model):
@@ -61,7 +63,9 @@ def test_scores_follow_the_backoff(spark, model):
 
 
 def test_odd_long_and_repeated_texts(spark, model):
-    mostly_last = made_up.prose(9000, 7, ALPHABETS["aa"]) + made_up.prose(60_000, 8, ALPHABETS["bb"])
+    mostly_last = made_up.prose(9000, 7, ALPHABETS["aa"]) + made_up.prose(
+        60_000, 8, ALPHABETS["bb"]
+    )
     texts = [*made_up.ODD_TEXTS, "12 € ½ ́", "«АБВ»—ГД!", "«АБВ»—ГД!", mostly_last]
     found = identify_languages(made_up.documents(spark, texts, [None] * len(texts)), model)
     languages, scores = values_of(found, "language"), values_of(found, "language_score")
@@ -79,7 +83,8 @@ def test_a_tie_goes_to_the_first_language_by_name(spark):
 def test_empty_tables(spark, model):
     assert identify_languages(made_up.documents(spark, []), model).collect() == []
     blank = train_language_model(labelled(spark, []))
-    assert values_of(identify_languages(made_up.documents(spark, ["x"]), blank), "language") == ["und"]
+    found = identify_languages(made_up.documents(spark, ["x"]), blank)
+    assert values_of(found, "language") == ["und"]
 
 
 def test_the_query_is_right_on_held_out_documents(spark, data_dir, sql):

@@ -27,7 +27,9 @@ def every_matching_block(text, templates, share: str) -> list[tuple]:
 def test_the_filters_lose_no_block(spark, share):
     draw, vocabulary = random.Random(3), made_up.words(40, 1)
     odds = [1 / rank for rank in range(1, 41)]
-    templates = [(f"t{n}", " ".join(draw.choices(vocabulary, odds, k=n))) for n in (1, 4, 7, 10, 30)]
+    templates = [
+        (f"t{n}", " ".join(draw.choices(vocabulary, odds, k=n))) for n in (1, 4, 7, 10, 30)
+    ]
     texts = [" ".join(draw.choices(vocabulary, odds, k=n)) for n in (*range(0, 120, 3), 9000)]
     texts += made_up.ODD_TEXTS
     found = scan_licenses(made_up.documents(spark, texts), templates, (), float(share))

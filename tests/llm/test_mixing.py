@@ -46,9 +46,8 @@ def test_targets_and_draws_match_a_plain_sort(spark):
         (key, name, None if name == "blank" else int(draw.paretovariate(1.3) * 9) - 9)
         for key, name in enumerate(names)
     ]
-    mixed = mixing.mix_sources(
-        sized(spark, rows), mixing.weights_by_name(weights), F.col("n"), 1.2, 2.5, lambda x: x, seed=3
-    )
+    documents, weigh = sized(spark, rows), mixing.weights_by_name(weights)
+    mixed = mixing.mix_sources(documents, weigh, F.col("n"), 1.2, 2.5, lambda size: size, seed=3)
     groups = by_source(rows_of(mixed.withColumn("chance", uniform(F.lit(3), "doc_id"))))
     sizes = {name: sum(row["n"] or 0 for row in group) for name, group in groups.items()}
     for name, target in brute_force.mix_targets(sizes, weights, 1.2, 2.5).items():

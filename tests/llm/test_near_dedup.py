@@ -36,7 +36,9 @@ def test_odd_sketches_estimate_high_similarities_closely():
     sketcher, errors = Sketcher.for_similarity(0.8, width=1, miss=1e-6), []
     for seed in range(100):
         words = [f"{seed}-{number}" for number in range(200)]
-        sketches = sketcher.sketch(Texts.of(pa.array([" ".join(words[:190]), " ".join(words[10:])])))
+        sketches = sketcher.sketch(
+            Texts.of(pa.array([" ".join(words[:190]), " ".join(words[10:])]))
+        )
         parities = arrays.flat(sketches.field("parities")).reshape(2, -1)
         errors.append(sketcher.estimate(differing_bits(*parities)) - 0.9)
     assert abs(np.mean(errors)) < 0.01

@@ -53,4 +53,5 @@ def test_a_run_takes_odd_and_empty_tables(spark, tmp_path, size):
 
 def test_without_labels_every_document_with_a_letter_stays(spark):
     docs = spark.createDataFrame([(1, "word", None, "s"), (2, "42", None, "s")], SCHEMA)
-    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert [row.doc_id for row in kept.collect()] == [1]

@@ -61,6 +61,7 @@ def test_the_query_places_every_document(spark, data_dir, corpus):
     assert_gapless(list(rows.values()))
     for key, row in rows.items():
         data = (corpus[key] or "").encode()
-        assert (row["size"], row["text_crc32"], row["law"]) == (len(data) + 1, zlib.crc32(data), "key")
+        assert (row["size"], row["text_crc32"]) == (len(data) + 1, zlib.crc32(data))
+        assert row["law"] == "key"
         assert row["shard"] == brute_force.jump_hash(row["hash"], 8)
         assert row["grown_shard"] == brute_force.jump_hash(row["hash"], 9)

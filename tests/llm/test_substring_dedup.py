@@ -19,7 +19,8 @@ def repetitive_texts() -> dict:
     """Made up: shared passages in changing surroundings, periodic text, and edge lengths."""
     draw, passage = random.Random(4), made_up.prose(40, 1, "abcdé")
     quoting = [
-        made_up.prose(draw.randint(0, 20), seed) + passage[draw.randint(0, 90) : draw.randint(100, 220)]
+        made_up.prose(draw.randint(0, 20), seed)
+        + passage[draw.randint(0, 90) : draw.randint(100, 220)]
         for seed in range(60)
     ]
     binary = ["".join(draw.choices("ab", [30, 1], k=300)) for _ in range(10)]

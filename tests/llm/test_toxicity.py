@@ -40,7 +40,8 @@ def model(spark):
 
 
 def test_the_kernel_counts_gapped_subsequences():
-    kernel, strings = SubsequenceKernel(), ["cat", "cart", "ththth", "a", "éa", "abcdefghijkl"]
+    kernel = SubsequenceKernel(decay=0.8, max_gap=3, degree=3)
+    strings = ["cat", "cart", "ththth", "a", "éa", "abcdefghijkl"]
 
     def vector(text: str) -> Counter:
         data, weights = f"^{text}$".encode(), Counter()
@@ -67,14 +68,18 @@ def test_the_machine_reaches_its_optimum():
 
 
 def test_sentences_undo_disguises():
-    sentences = Sentences.of(Texts.of(pa.array(["Go! W.o.r.d, ÉH. w o r d\nv1.2", None, "ab " * 40])))
+    sentences = Sentences.of(
+        Texts.of(pa.array(["Go! W.o.r.d, ÉH. w o r d\nv1.2", None, "ab " * 40]))
+    )
     spelled = sentences.spelled(np.arange(sentences.offsets[-1])).to_pylist()
     assert spelled == [[b"go"], [b"word", "éh".encode()], [b"word"], [b"v12"], [b"ab"], [b"ab"]]
     assert sentences.offsets.tolist() == [0, 4, 4, 6]
 
 
 def test_gapped_and_stuffed_insults_are_caught_and_clean_text_is_not(spark, model):
-    disguised = [*INSULTS, "SNORKxWUMP", "snorrkwump", "bl4artish", "q.u.o.z.z.l.e", "b l a r t i s h"]
+    disguised = [
+        *INSULTS, "SNORKxWUMP", "snorrkwump", "bl4artish", "q.u.o.z.z.l.e", "b l a r t i s h"
+    ]
     toxic = [sentence(500 + seed, word) for seed, word in enumerate(disguised)]
     clean = [sentence(seed) for seed in range(600, 800)]
     scores = values_of(score_toxicity(made_up.documents(spark, toxic + clean), model), "toxicity")
@@ -93,7 +98,8 @@ def test_odd_long_and_repeated_texts(spark, model):
 @pytest.mark.parametrize("rows", [[], [(INSULTS[0], 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, rows):
     blank = train_toxicity_model(labelled(spark, rows))
-    assert max(values_of(score_toxicity(made_up.documents(spark, INSULTS), blank), "toxicity")) < 0.5
+    found = score_toxicity(made_up.documents(spark, INSULTS), blank)
+    assert max(values_of(found, "toxicity")) < 0.5
 
 
 def test_the_query_is_right_on_held_out_documents(spark, data_dir, sql, corpus):

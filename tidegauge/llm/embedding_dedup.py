@@ -123,7 +123,8 @@ def _vectors(embeddings: DataFrame, key: str, vector: str, within: str | None) -
     values, node = named(vector), named(key).cast("long")
     label = F.lit(0) if within is None else named(within)
     is_finite = F.forall(values, lambda x: F.abs(x.cast("double")) < math.inf)
-    is_usable = is_finite & F.exists(values, lambda x: x != 0) & label.isNotNull() & node.isNotNull()
+    has_direction = is_finite & F.exists(values, lambda x: x != 0)
+    is_usable = has_direction & label.isNotNull() & node.isNotNull()
     hashes = [F.xxhash64(F.lit(half), label, values).alias(half) for half in ("high", "low")]
     return embeddings.select(
         node.alias("node"),
@@ -206,7 +207,8 @@ def _compare_tile(tile: pa.Table, cosine: float) -> pa.Table:
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])
     roots = nodes[arrays.joined_labels(np.arange(len(points)), left, right)]
-    return pa.table({"point": points, "node": nodes, "root": roots, "links": links}).filter(links > 0)
+    findings = pa.table({"point": points, "node": nodes, "root": roots, "links": links})
+    return findings.filter(links > 0)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int | None = None) -> np.ndarray:

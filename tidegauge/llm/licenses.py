@@ -140,7 +140,8 @@ class _TemplateIndex:
         """The pairs of block and template that pass the prefix, length and positional filters."""
         bounds = arrays.run_offsets(blocks)
         owners = arrays.owners_of(bounds)
-        block_sizes, block_rests = np.diff(bounds)[owners], bounds[owners + 1] - np.arange(len(blocks))
+        block_sizes = np.diff(bounds)[owners]
+        block_rests = bounds[owners + 1] - np.arange(len(blocks))
         in_prefix = (block_rests >= self.needed.min()) & (tokens < len(self.prefix_offsets) - 1)
         probes = np.flatnonzero(in_prefix)
         which, postings = arrays.entries_of(self.prefix_offsets, tokens[probes])
@@ -180,7 +181,8 @@ class _Scanner:
         for notice, phrase in enumerate(self.phrases):
             starts = places[tokens[places] == phrase[0]]
             starts = starts[starts + len(phrase) <= words.offsets[words.text_of(starts) + 1]]
-            starts = starts[(tokens[starts[:, None] + np.arange(len(phrase))] == phrase).all(axis=1)]
+            following = tokens[starts[:, None] + np.arange(len(phrase))]
+            starts = starts[(following == phrase).all(axis=1)]
             yield np.stack(np.broadcast_arrays(notice, starts, starts + len(phrase), 1, 1), axis=1)
 
     def _notices(self, words: Words, found: list[np.ndarray]) -> pa.ListArray:

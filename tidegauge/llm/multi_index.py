@@ -77,7 +77,7 @@ class MultiIndex:
 def farthest_partners(
     queries: np.ndarray, sample: np.ndarray, cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """By brute force, pair each query with the least similar other vector that reaches ``cosine``."""
+    """By brute force, pair each query with the farthest other vector that reaches ``cosine``."""
     partners = np.full(len(queries), -1)
     for first in range(0, len(queries), _BLOCK_ROWS):
         cosines = queries[first : first + _BLOCK_ROWS] @ sample.T

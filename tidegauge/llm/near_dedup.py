@@ -75,7 +75,8 @@ def find_near_duplicates(
 
         families = connected_components(_candidate_links(originals, judge, block_size, work), work)
         members = work.store(_members(families).join(originals.select("node", "parities"), "node"))
-        confirmed = _confirmed_links(work.store(texts.join(members, "node")), judge, block_size, work)
+        members = work.store(texts.join(members, "node"))
+        confirmed = _confirmed_links(members, judge, block_size, work)
 
         roots = connected_components(copies.unionByName(confirmed), work)
         result = sketches.join(roots, "node", "left").select(
@@ -224,6 +225,7 @@ class _Judge:
         """For each row of one tile, the first row that it is connected with."""
         _, firsts, known = np.unique(roots, return_index=True, return_inverse=True)
         labels, overlaps = firsts[known], _Overlaps(sets)
+        numerator, denominator = self.similarity.as_integer_ratio()
         for row in range(probes):
             start = row + 1 if probes == len(sets) else probes
             others = start + np.flatnonzero(labels[start:] != labels[row])
@@ -231,7 +233,7 @@ class _Judge:
             if not len(others):
                 continue
             shared, united = overlaps.between(row, others)
-            linked = others[shared * self.similarity.denominator >= united * self.similarity.numerator]
+            linked = others[shared * denominator >= united * numerator]
             if len(linked):
                 labels = arrays.joined_labels(labels, np.full_like(linked, row), linked)
         return labels

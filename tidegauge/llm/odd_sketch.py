@@ -84,11 +84,12 @@ class Sketcher:
         banded = samples[:, : self.bands * self.band_samples].reshape(len(sets), self.bands, -1)
         flipped = (samples % self.bits).astype(np.int64) + np.arange(len(sets))[:, None] * self.bits
         is_odd = np.bincount(flipped.ravel(), minlength=len(sets) * self.bits) & 1
+        parities = np.packbits(is_odd).view(np.int64).reshape(len(sets), -1)
         return arrays.as_structs(
             n_shingles=np.array([len(shingles) for shingles in sets]),
             fingerprint=pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets]),
             bands=arrays.rows_as_lists(banded.sum(axis=2).view(np.int64)),
-            parities=arrays.rows_as_lists(np.packbits(is_odd).view(np.int64).reshape(len(sets), -1)),
+            parities=arrays.rows_as_lists(parities),
         )
 
     def _min_hashes(self, sets: list[np.ndarray]) -> np.ndarray:

@@ -49,10 +49,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to the 50-byte strings of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_substrings(read_table(spark, data_dir, "documents"), min_bytes=50)
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
     return cleaned.select(
         "doc_id",
         "n_bytes",
-        array_sum(F.transform("spans", lambda span: span["end"] - span["start"])).alias("n_removed"),
+        array_sum(lengths).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -59,13 +59,20 @@ class Sentences:
 
         codes, vocabulary = words.spellings.encoded()
         members = arrays.distinct(np.repeat(np.arange(len(firsts)), lengths) << 32 | codes)
-        by_sentence, by_text = arrays.run_offsets(members >> 32), np.searchsorted(firsts, words.offsets)
+        by_sentence = arrays.run_offsets(members >> 32)
+        by_text = np.searchsorted(firsts, words.offsets)
         return cls(vocabulary, members & 0xFFFFFFFF, by_sentence, by_text)
 
     def sums(self, word_values: np.ndarray) -> np.ndarray:
         """The sum of the values, or rows of values, of each sentence's words."""
         return np.add.reduceat(word_values[self.words], self.word_offsets[:-1])
 
+    def highest(self, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``count`` sentences of each text, by falling value: their texts, and themselves."""
+        owners = arrays.owners_of(self.offsets)
+        is_high = np.arange(len(owners)) - self.offsets[owners] < count
+        return owners[is_high], np.lexsort((-values, owners))[is_high]
+
     def peaks(self, word_values: np.ndarray) -> np.ndarray:
         """The word with the highest value in each sentence."""
         order = np.lexsort((-word_values[self.words], arrays.owners_of(self.word_offsets)))

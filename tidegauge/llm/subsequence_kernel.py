@@ -17,6 +17,7 @@ from tidegauge.llm.texts import Texts
 _TRIPLE_BITS, _GAP_BITS = 24, 4
 _BATCH_BYTES = 1 << 13
 _NEWTON_STEPS = 50
+_SMALLEST_STEP = 1e-6
 
 
 @dataclass(frozen=True)
@@ -26,9 +27,9 @@ class SubsequenceKernel:
     The normalised kernel is raised to ``degree``, so that chance likeness counts for little.
     """
 
-    decay: float = 0.8
-    max_gap: int = 3
-    degree: int = 3
+    decay: float
+    max_gap: int
+    degree: int
 
     def triples(self, strings: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each string as a sparse vector of length 1: owners, triples and weights.
@@ -112,17 +113,20 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.nd
     signed = np.column_stack([features, np.ones(len(signs), features.dtype)])
     signed *= signs[:, None]
 
+    def shortfalls(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signed @ weights.astype(signed.dtype), 0).astype(np.float64)
+
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * (np.maximum(1 - signed @ weights, 0) ** 2).sum()
+        return weights @ weights / 2 + cost * (shortfalls(weights) ** 2).sum()
 
     weights = np.zeros(signed.shape[1])
     for _ in range(_NEWTON_STEPS):
-        inside = signed[signed @ weights < 1]
+        inside, current = signed[shortfalls(weights) > 0], objective(weights)
         curvature = np.eye(len(weights)) / (2 * cost) + inside.T @ inside
-        step = np.linalg.solve(curvature, inside.sum(axis=0)) - weights
-        while np.abs(step).max() > 1e-6 and objective(weights + step) >= objective(weights):
+        step = np.linalg.solve(curvature, inside.sum(axis=0, dtype=np.float64)) - weights
+        while np.abs(step).max() > _SMALLEST_STEP and objective(weights + step) >= current:
             step /= 2
-        if np.abs(step).max() <= 1e-6:
+        if np.abs(step).max() <= _SMALLEST_STEP:
             break
         weights += step
     return weights[:-1], float(weights[-1])

@@ -2,7 +2,8 @@
 
 The kernel of two sentences is the sum of the subsequence kernel over their pairs of words. With
 words as Nyström landmarks, a sentence's margin is thus a sum of one number per word, and a batch
-computes that once for each distinct word. A text is as toxic as its worst sentence.
+computes that once for each distinct word. A text is judged by its two worst sentences, on a scale
+that is fitted to the labelled texts, since a long text has many chances of one false alarm.
 
 Labels may be those of sentences or of whole documents. Every sentence of a clean text is clean;
 which sentences make a toxic text so is found by turns with the machine, as in Andrews et al.,
@@ -11,12 +12,12 @@ sentences from the labelled texts, and only those are fitted.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
@@ -31,37 +32,51 @@ from tidegauge.scratch import Workspace, materialize
 WordScores = Callable[[Texts], np.ndarray]
 
 TEXTS_PER_CLASS = 2000
+WORD_KERNEL = SubsequenceKernel(decay=0.7, max_gap=2, degree=2)
 
 _BATCH_BYTES = 8 << 20
-_SENTENCES_PER_TEXT = 2
+_TOXIC_SENTENCES, _CLEAN_SENTENCES, _EVIDENCE_SENTENCES = 4, 2, 2
 _MAX_EXAMPLE_BYTES = 1024
 _STEM_BYTES = (4, 5, 6, 7, 8, 32)
 _STEMS = 5000
 
-# A sentence on the edge of the margin gets a score of 0.95 or 0.05.
+# From this margin on, a sentence of a toxic text is taken to be toxic in the next turn.
+_SURE_MARGIN = 0.5
+
+# With odds raised to this power, a sentence's sum ranks like its most suspect word.
+_ODDS_POWER = 8
+
+# A text on the edge of the margin gets a score of 0.95 or 0.05.
 _STEEPNESS = 3.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus the ``word_scores`` of its words. It can be pickled."""
+    """A sentence's margin is ``bias`` plus the ``word_scores`` of its words.
+
+    A text's is ``text_bias`` plus ``text_weight`` times its evidence. A model can be pickled.
+    """
 
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
+    text_weight: float = 0.0
+    text_bias: float = -1.0
 
     def word_scores(self, words: Texts) -> np.ndarray:
         """What each word adds to the margin of a sentence."""
         return self.landmarks.expansion(words, self.coefficients)
 
     def predict(self, texts: Texts) -> pa.StructArray:
-        """Each text's score, and how many of its sentences are toxic."""
+        """Each text's score, the evidence behind that, and how many of its sentences are toxic."""
         sentences = Sentences.of(texts)
-        margins = self.bias + sentences.sums(self.word_scores(sentences.vocabulary))
-        worst, worded = np.full(len(texts), -np.inf), np.flatnonzero(np.diff(sentences.offsets))
-        worst[worded] = np.maximum.reduceat(margins, sentences.offsets[worded])
-        toxic = np.diff(arrays.offsets_of(margins >= 0)[sentences.offsets])
-        return arrays.as_structs(score=(1 + np.tanh(_STEEPNESS / 2 * worst)) / 2, sentences=toxic)
+        sums = sentences.sums(self.word_scores(sentences.vocabulary))
+        owners, worst = sentences.highest(sums, _EVIDENCE_SENTENCES)
+        evidence = np.bincount(owners, np.maximum(sums[worst], 0), len(texts)).astype(float)
+        margins = self.text_bias + self.text_weight * evidence
+        score = (1 + np.tanh(_STEEPNESS / 2 * margins)) / 2 * (np.diff(sentences.offsets) > 0)
+        toxic = np.diff(arrays.offsets_of(sums + self.bias >= 0)[sentences.offsets])
+        return arrays.as_structs(score=score, evidence=evidence, sentences=toxic)
 
 
 def labelled_sample(
@@ -88,24 +103,26 @@ def train_toxicity_model(
     label: str = "toxic",
     texts_per_class: int = TEXTS_PER_CLASS,
     landmarks: int = 320,
-    cost: float = 2.0,
+    cost: float = 0.5,
     turns: int = 3,
-    kernel: SubsequenceKernel = SubsequenceKernel(),
+    kernel: SubsequenceKernel = WORD_KERNEL,
 ) -> ToxicityModel:
     """Learn from about ``texts_per_class`` toxic and as many clean texts; 0 or false is clean.
 
-    In each of the ``turns`` two sentences of a text, of at most 1 KB, reach the machine, which
-    bounds what is collected. Toxic sentences are also shown with a character inserted in each
-    word. Rows with a null are ignored and repeated texts count once. Unless both classes have a
-    sentence, the model finds nothing toxic.
+    In each of the ``turns`` up to four sentences of a text, of at most 1 KB, reach the machine,
+    which bounds what is collected. Toxic sentences are also shown with a character inserted in
+    each word. Rows with a null are ignored and repeated texts count once. Unless both classes
+    have a sentence, the model finds nothing toxic.
     """
     examples = labelled.select(
         named(label).cast("boolean").alias("label"), F.make_valid_utf8(named(text)).alias("text")
     )
-    model = ToxicityModel(Landmarks.of(Texts.of(pa.array([], pa.binary())), kernel), np.empty(0), -1)
+    no_landmarks = Landmarks.of(Texts.of(pa.array([], pa.binary())), kernel)
+    model = ToxicityModel(no_landmarks, np.empty(0), bias=-1.0)
     with Workspace(labelled.sparkSession, "toxicity-model") as work:
         sample = work.store(sample_per_label(examples, "text", texts_per_class, work))
-        word_scores, toxic_from, clean = _stem_scores(sample), np.inf, set()
+        word_scores, clean = _stem_scores(sample), set()
+        toxic_from = F.col("worst") / 2**_ODDS_POWER
         for _ in range(turns):
             toxic, hard = _telling_sentences(sample, word_scores, toxic_from)
             clean |= hard
@@ -113,8 +130,8 @@ def train_toxicity_model(
                 break
             chosen = _choose_landmarks(sorted(toxic), sorted(clean), word_scores, landmarks)
             model = _fit(sorted(toxic), sorted(clean), Landmarks.of(chosen, kernel), cost)
-            word_scores, toxic_from = model.word_scores, -model.bias
-    return model
+            word_scores, toxic_from = model.word_scores, F.lit(_SURE_MARGIN - model.bias)
+        return _scaled_to_texts(model, sample) if len(model.coefficients) else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -124,11 +141,23 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     and repeated rows each get their result. Other columns pass through, unless they are named like
     an added one. An empty table stays empty.
     """
-    predict = text_function(model.predict, "score double, sentences long", _BATCH_BYTES)
-    rows = wrapped(documents, found=predict(F.make_valid_utf8(named(text))))
+    rows = wrapped(documents, found=_prediction(model, F.make_valid_utf8(named(text))))
     return unwrapped(rows, toxicity=F.col("found.score"), toxic_sentences=F.col("found.sentences"))
 
 
+def _prediction(model: ToxicityModel, text: Column) -> Column:
+    result = "score double, evidence double, sentences long"
+    return text_function(model.predict, result, _BATCH_BYTES)(text)
+
+
+def _scaled_to_texts(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    evidence = _prediction(model, F.col("text"))["evidence"].alias("evidence")
+    seen = sample.select("label", evidence).toArrow().sort_by("evidence")
+    signs = np.where(seen["label"].to_numpy(), 1, -1)
+    (weight,), bias = fit_svm(seen["evidence"].to_numpy()[:, None], signs, cost=1.0)
+    return replace(model, text_weight=float(weight), text_bias=bias)
+
+
 def _stem_scores(sample: DataFrame) -> WordScores:
     """A first guess: a word is suspect if many toxic texts, and few clean, have its beginning."""
 
@@ -147,37 +176,39 @@ def _stem_scores(sample: DataFrame) -> WordScores:
         .agg((F.count_if("label") / (1 + F.count_if(~F.col("label")))).alias("odds"))
     )
     top = counts.orderBy(F.desc("odds"), "stem").limit(_STEMS).toArrow()
-    # Raised to a high power, a sentence's sum ranks like its most suspect word.
-    stems, odds = Texts.of(top["stem"]).to_arrow(), np.append(np.asarray(top["odds"]), 0) ** 8
+    stems, odds = Texts.of(top["stem"]).to_arrow(), np.append(np.asarray(top["odds"]), 0)
 
     def scores(words: Texts) -> np.ndarray:
         ended = words.framed(b"", b" ").to_arrow()
         found = [arrays.positions_in(stems, pc.binary_slice(ended, 0, n)) for n in _STEM_BYTES]
-        return odds[found].max(axis=0)
+        return odds[found].max(axis=0) ** _ODDS_POWER
 
     return scores
 
 
 def _telling_sentences(
-    sample: DataFrame, word_scores: WordScores, toxic_from: float
+    sample: DataFrame, word_scores: WordScores, toxic_from: Column
 ) -> tuple[set[tuple], set[tuple]]:
     """The worst sentences of the toxic texts and of the clean ones, as sorted tuples of words.
 
-    After its very worst, a sentence of a toxic text counts if its sum reaches ``toxic_from``.
+    The sum of a toxic text's sentence must exceed ``toxic_from``, which may use its ``worst``.
     """
 
     def worst(texts: Texts) -> pa.ListArray:
         sentences = Sentences.of(texts)
         sums = sentences.sums(word_scores(sentences.vocabulary))
-        owners = arrays.owners_of(sentences.offsets)
-        order = np.lexsort((-sums, owners))
-        chosen = order[np.arange(len(order)) - sentences.offsets[owners] < _SENTENCES_PER_TEXT]
+        owners, chosen = sentences.highest(sums, _TOXIC_SENTENCES)
         found = arrays.as_structs(sum=sums[chosen], words=sentences.spelled(chosen))
-        return arrays.as_lists(arrays.offsets_by_owner(owners[chosen], len(texts)), found)
+        return arrays.as_lists(arrays.offsets_by_owner(owners, len(texts)), found)
 
     found = text_function(worst, "array<struct<sum: double, words: array<binary>>>", _BATCH_BYTES)
-    rows = sample.select("label", F.posexplode(found(F.col("text"))).alias("place", "sentence"))
-    counts = ~F.col("label") | (F.col("place") == 0) | (F.col("sentence.sum") >= toxic_from)
+    rows = sample.select("label", found(F.col("text")).alias("found")).select(
+        "label",
+        F.array_max("found.sum").alias("worst"),
+        F.posexplode("found").alias("place", "sentence"),
+    )
+    is_toxic = F.col("sentence.sum") > toxic_from
+    counts = F.when(F.col("label"), is_toxic).otherwise(F.col("place") < _CLEAN_SENTENCES)
     size = F.aggregate("sentence.words", F.lit(0), lambda total, word: total + F.length(word))
     picked = rows.where(counts & (size <= _MAX_EXAMPLE_BYTES)).select("label", "sentence.words")
     by_label = {True: set(), False: set()}
@@ -201,7 +232,7 @@ def _fit(toxic: list, clean: list, landmarks: Landmarks, cost: float) -> Toxicit
     random = np.random.default_rng(0)
     examples = [*toxic, *[[_disguised(word, random) for word in words] for words in toxic], *clean]
     whitening = landmarks.whitening()
-    features = np.empty((len(examples), whitening.shape[1]))
+    features = np.empty((len(examples), whitening.shape[1]), np.float32)
     for first in range(0, len(examples), 256):
         sentences = _sentences(examples[first : first + 256])
         similarities = sentences.sums(landmarks.similarities(sentences.vocabulary))

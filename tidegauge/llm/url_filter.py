@@ -94,8 +94,10 @@ def judge_urls(
     entries = materialize(entries.distinct(), "block-list").dropna()
     bloom = BlockedBloomFilter.build(entries, F.xxhash64(canonical), max_bytes=max_filter_bytes)
 
-    rows = with_computed(wrapped(pages, url=named(url)), "canonical_url", canonical_url(F.col("url")))
-    probed = bloom.probe(with_computed(rows, "key", F.xxhash64(canonical)), F.col("key"), "possible")
+    rows = wrapped(pages, url=named(url))
+    rows = with_computed(rows, "canonical_url", canonical_url(F.col("url")))
+    rows = with_computed(rows, "key", F.xxhash64(canonical))
+    probed = bloom.probe(rows, F.col("key"), "possible")
     cleared = probed.where(~F.col("possible"))
     exact = entries.withColumn("listed", F.lit(True)).hint("shuffle_hash")
     looked_up = probed.where("possible").join(exact, "canonical_url", "left")
