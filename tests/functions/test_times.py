@@ -54,6 +54,11 @@ def test_epoch_numbers_floor_and_overflow_to_null(spark):
             {"2025-03-09T12:00:00.500Z": at(0.5), "2025-03-09T12:00:00Z": at()},
         ),
         ("%Y-%m-%dT%H:%M:%S%.f%:z", {"2025-03-09T13:00:00.5+01:00": at(0.5), "": None}),
+        ("%F %T", {"2025-03-09 12:00:01": at(1), "2025-03-9 12:00:01": None}),
+        ("%b %e %R %Y", {"Mar  9 12:00 2025": at(), "Mar 10 12:00 2025": at(days=1)}),
+        ("%e %B %y, %I:%M %p", {"9 March 25, 01:00 PM": at(hours=1), "9 March 25, 13:00 PM": None}),
+        ("%D %R 5%%", {"03/09/25 12:00 5%": at()}),
+        ("%Y-%j %T", {"2025-068 12:00:00": at()}),
     ],
 )
 def test_times_are_parsed_strictly(spark, time_format, expected):

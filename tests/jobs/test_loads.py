@@ -1,17 +1,19 @@
 """Batch jobs across repeated runs and changing schemas, on records made up for the tests."""
 
 import json
+from itertools import permutations
 
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.faults import stop_before_commit
+from tests.support.faults import stop_after_commit, stop_before_commit
 from tests.support.rows import at, protocol_lines, pushed, topic
 from tidegauge.jobs import metrics, points, structured_logs, traces, web_logs
-from tidegauge.operators.wide import to_cells
+from tidegauge.operators import wide
 from tidegauge.reports import storage
 from tidegauge.reports.metrics import select_series
 from tidegauge.sources.landed import PROTOCOL_LINES, PUSH_BODIES, TOPIC_RECORDS
+from tidegauge.tables.measurements import MeasurementTables
 
 
 def test_a_retry_with_the_same_load_id_adds_nothing(site):
@@ -31,11 +33,11 @@ def test_loading_remote_writes_again_changes_nothing(site):
 
 
 def test_json_keys_become_columns_whatever_they_are_called(site):
-    names = ["ts", "TS", "a.b", "a`b", "", "day_shard", "record_id", "x y,;{}()=", "members", "星"]
+    names = ["ts", "TS", "a.b", "a`b", "", "stored_day", "record_id", "x,;{} ()=", "members", "星"]
     lines = [json.dumps({name: number for number, name in enumerate(names)}), "{}"]
     site.land(TOPIC_RECORDS, topic("json_access", lines))
     site.load(structured_logs.load_json_logs)
-    cells = to_cells(site.read("json_logs"), structured_logs.JSON_MEMBERS, keep=[])
+    cells = wide.to_cells(site.read("json_logs"), structured_logs.JSON_MEMBERS, keep=[])
     assert values_of(cells.orderBy("long_value"), "column_name") == names
     assert site.read("json_logs").count() == 2
 
@@ -70,13 +72,48 @@ def test_a_foreign_table_is_queried_through_its_declared_schema(spark, site):
     assert newest.select("record_id", "bytes").collect() == [(3, None), (1, 5)]
 
 
+def span_export(request_id, day, values):
+    attributes = [{"key": key, "value": value} for key, value in values.items()]
+    span = {
+        "traceId": "t", "spanId": "s", "startTimeUnixNano": request_id, "attributes": attributes
+    }
+    export = json.dumps({"resourceSpans": [{"scopeSpans": [{"spans": [span]}]}]})
+    return pushed("otlp_traces", [export], request_id)[0] | {"received_at": at(days=day)}
+
+
+def test_every_order_of_types_keeps_each_values_own_text(site):
+    values = [{"intValue": 2**53 + 1}, {"doubleValue": 0.5}, {"stringValue": "late"}]
+    orders = {f"order{number}": order for number, order in enumerate(permutations(values))}
+    for day in range(3):
+        site.land(PUSH_BODIES, [span_export(day, day, {k: x[day] for k, x in orders.items()})])
+        site.load(traces.append_evolving_spans)
+    spans = rows_of(site.read("wide_spans").orderBy("ts_ns"))
+    for key, order in orders.items():
+        texts = [str(value) for typed in order for value in typed.values()]
+        assert [span[f"span_attributes.{key}"] for span in spans] == texts
+
+
+def test_a_later_run_takes_new_spans_of_a_loaded_day_and_a_replay_adds_nothing(site):
+    site.land(PUSH_BODIES, [span_export(5, 0, {})])
+    site.load(traces.append_evolving_spans)
+    site.land(PUSH_BODIES, [span_export(2, 0, {"late": {"intValue": 1}}), span_export(9, 1, {})])
+    with stop_after_commit("wide_spans"), pytest.raises(OSError):
+        site.load(traces.append_evolving_spans)
+    for _ in ("restart", "replay"):
+        site.load(traces.append_evolving_spans)
+    assert sorted(values_of(site.read("wide_spans"), "request_id")) == [2, 5, 9]
+
+
+def test_a_year_of_days_with_many_attributes_is_one_row_per_key(spark):
+    cells = "map(concat('key', id % 300), named_struct('kind', 'bigint', 'text', '1')) AS cells"
+    rows = spark.range(365 * 300).selectExpr("id div 300 AS day", cells)
+    found = wide.first_sightings(rows, [wide.CellMap("cells")], rows["day"])
+    assert list(found.values()) == [0] * 300
+
+
 def test_a_span_attribute_that_changes_type_loses_no_value(site):
     def land_day(day, **values):
-        attributes = [{"key": key, "value": value} for key, value in values.items()]
-        span = {"traceId": "t", "spanId": "s", "startTimeUnixNano": day, "attributes": attributes}
-        export = json.dumps({"resourceSpans": [{"scopeSpans": [{"spans": [span]}]}]})
-        [body] = pushed("otlp_traces", [export], first_id=day)
-        site.land(PUSH_BODIES, [{**body, "received_at": at(days=day)}])
+        site.land(PUSH_BODIES, [span_export(day, day, values)])
 
     land_day(0)
     land_day(1, code={"intValue": 2**53 + 1})
@@ -98,14 +135,14 @@ def test_an_interrupted_migration_of_text_slices_resumes(site):
     first = ["# dump", "air,id=1 t=1,h=5i 10", "air,id=1 t=2 10", "tank v=1 10"]
     (site.source / "slice.00").write_text("\n".join(first))
     (site.source / "slice.01").write_text("air,id=1 h=6i 10\nair,id=1 t=3 11\nbroken\n")
-    with stop_before_commit("tank"), pytest.raises(OSError):
+    with stop_before_commit("measurement_values"), pytest.raises(OSError):
         site.load(points.migrate_export, text_slices=True, load_id="dump")
     summary = site.load(points.migrate_export, text_slices=True, load_id="dump")
     assert sorted(map(tuple, summary.collect())) == [
         ("air", 4, 1, 2, 3, 10, 11),
         ("tank", 1, 1, 1, 1, 10, 10),
     ]
-    air = site.tables.section(points.MEASUREMENTS).read("air").orderBy("ts_ns")
+    air = MeasurementTables(site.tables).read("air").orderBy("ts_ns")
     assert air.select("id", "t", "h").collect() == [("1", 2.0, 6), ("1", 3.0, None)]
     assert values_of(site.read("export_rejects"), "payload") == ["broken"]
 
@@ -115,7 +152,7 @@ def test_a_later_dump_merges_into_the_existing_tables(spark, site):
     site.load(points.migrate_export)
     later = protocol_lines("export", ["air,id=1 t=1.5 10", "air,id=1,t=tag id=7i 10"])
     points.migrate_export(spark, spark.createDataFrame(later), site.tables.path)
-    air = site.tables.section(points.MEASUREMENTS).read("air").drop("ts", "ts_ns")
+    air = MeasurementTables(site.tables).read("air").drop("ts", "ts_ns")
     assert_same_rows(
         air,
         [
@@ -130,9 +167,35 @@ def test_declaring_tables_again_leaves_existing_ones_alone(site):
     site.load(points.declare_measurement_tables)
     site.land(PROTOCOL_LINES, protocol_lines("agent", ["cpu other=t"], first_id=2))
     site.load(points.declare_measurement_tables)
-    described = rows_of(site.tables.section(points.MEASUREMENTS).describe())
+    described = rows_of(MeasurementTables(site.tables).describe())
     assert sorted(tuple(row.values()) for row in described) == [
         ("cpu", "ts", "FIELD", "bigint", True),
         ("cpu", "ts", "TAG", "string", True),
         ("cpu", "ts", "TIMESTAMP", "timestamp", False),
     ]
+
+
+def jobs_started(spark, work) -> int:
+    def newest() -> int:
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(), default=-1)
+
+    before = newest()
+    work()
+    return newest() - before
+
+
+def test_the_number_of_jobs_does_not_follow_the_number_of_measurements(site):
+    site.land(
+        PROTOCOL_LINES, protocol_lines("export", [f"m{n},t{n}=a f{n}={n}i 5" for n in range(60)])
+    )
+    assert jobs_started(site.spark, lambda: site.load(points.migrate_export).collect()) < 30
+    table = points.read_measurement(site.spark, site.tables.path, "m7")
+    assert rows_of(table.drop("ts")) == [{"ts_ns": 5, "t7": "a", "f7": 7}]
+
+
+def test_the_number_of_jobs_does_not_follow_the_number_of_indexes(site):
+    document = {"message": 'a - - [09/Mar/2025:12:00:00 +0000] "GET / HTTP/1.1" 200 1 "-" "C"'}
+    bodies = [f'{{"index": {{"_index": "i{n}"}}}}\n{json.dumps(document)}' for n in range(60)]
+    site.land(PUSH_BODIES, pushed("bulk", bodies, first_id=0))
+    assert jobs_started(site.spark, lambda: site.load(web_logs.load_bulk_requests)) < 10
+    assert values_of(site.tables.table("indexes").read(first_tag="i7"), "request_id") == [7]

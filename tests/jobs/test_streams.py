@@ -90,6 +90,27 @@ def test_held_modifiers_survive_batches_and_a_stop(site):
     assert_same_rows(site.read("key_hits"), plain_hits(strokes))
 
 
+def test_a_backlog_of_interleaved_files_is_worked_off_in_ranges_of_ids(site):
+    strokes = random_strokes(150)
+    site.land(KEY_EVENTS, strokes[1::2])
+    site.land(KEY_EVENTS, strokes[0::2])
+    with stop_after_commit("key_hits_modifiers"), pytest.raises(StreamingQueryException):
+        site.stream(events.stream_key_hits, strokes_per_commit=50)
+    assert 0 < site.read("key_hits").count() < len(plain_hits(strokes))
+    site.stream(events.stream_key_hits, strokes_per_commit=50)
+    assert_same_rows(site.read("key_hits"), plain_hits(strokes))
+
+
+def test_strokes_that_land_after_later_ones_fail_the_job_before_it_writes(site):
+    strokes = random_strokes(150)
+    site.land(KEY_EVENTS, strokes[0::2])
+    site.stream(events.stream_key_hits)
+    site.land(KEY_EVENTS, strokes[1::2])
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        site.stream(events.stream_key_hits)
+    assert_same_rows(site.read("key_hits"), plain_hits(strokes[0::2]))
+
+
 def test_game_events_take_the_latest_request_even_if_it_lands_first(site):
     def posted(*scores):
         return json.dumps([{"player_id": "p", "timestamp_ms": 5, "score": s} for s in scores])

@@ -1,7 +1,12 @@
 """Plans that decode nested formats must equal a plain-Python reading of the same datasets."""
 
 import json
+import math
+import re
 from collections import defaultdict
+from datetime import timedelta
+from fractions import Fraction
+from itertools import pairwise
 
 import duckdb
 import pytest
@@ -9,15 +14,17 @@ import pytest
 from tests.support import plain_json, plain_text
 from tests.support.compare import assert_same_rows
 from tests.support.plain_json import last_per_key, member
-from tests.support.plain_text import KINDS, from_nanos, pair_text, value_columns, widest
+from tests.support.plain_text import KINDS, from_nanos, pair_text, to_nanos, value_columns, widest
 from tests.support.rows import arrow_table
+from tidegauge.functions.times import utc
 from tidegauge.plans import game, logs, metrics, metrics_sql, model_calls, points, traces, web
+from tidegauge.plans.runs import PANEL_END, PANEL_START
 from tidegauge.sources.landed import METRIC_SAMPLES
 
 
 @pytest.fixture
 def bodies(sql):
-    return lambda route: sql(f"FROM push_bodies WHERE route = '{route}'")
+    return lambda route: sql(f"FROM push_bodies WHERE route = '{route}' ORDER BY request_id")
 
 
 @pytest.fixture
@@ -114,6 +121,32 @@ def test_collect_service_logs(spark, data_dir, bodies):
     assert_same_rows(result, expected)
 
 
+def test_collected_log_panels(spark, data_dir, bodies):
+    from_containers = plain_json.container_lines(bodies("fluent"))
+    lines = [
+        line | {"level": line.get("severity_text")}
+        for line in from_containers + plain_json.otlp_logs(bodies("otlp_logs"))
+        if utc(PANEL_START) <= line["ts"] <= utc(PANEL_END)
+        if re.search("(?s)e.*t.", line["body"] or "")
+    ]
+    shown = ("body", "level", "container_name", "container_id", "source", "fluent_tag")
+
+    def chart(panel, counted, seconds):
+        windows = grouped(counted, lambda line: to_nanos(line["ts"]) // 10**9 // seconds * seconds)
+        return [{"panel": panel, "ts": from_nanos(at * 10**9), "n": len(x)} for at, x in windows]
+
+    def newest_first(line):
+        return -to_nanos(line["ts"]), *[(line.get(name) is None, line.get(name)) for name in shown]
+
+    rows = [
+        *chart("logs", lines, 30),
+        *chart("errors", [line for line in lines if "ERROR" in line["body"]], 60),
+        *[line | {"panel": "viewer"} for line in sorted(lines, key=newest_first)[:500]],
+    ]
+    expected = [{name: row.get(name) for name in ("panel", "ts", "n", *shown)} for row in rows]
+    assert_same_rows(logs.collected_log_panels(spark, data_dir), expected)
+
+
 def test_ingest_loki_push(spark, data_dir, bodies):
     expected = plain_json.loki_lines(bodies("loki"), {"job": "telemetry", "from": "alloy"})
     assert_same_rows(logs.ingest_loki_push(spark, data_dir), expected)
@@ -163,20 +196,31 @@ def test_ingest_otlp_metrics(spark, data_dir, bodies):
     assert_same_rows(metrics.ingest_otlp_metrics(spark, data_dir), expected)
 
 
-def test_otlp_histogram_quantiles(spark, data_dir, bodies):
+def over_samples(statement, writes):
+    """The result of SQL over the landed sample table, were these its writes in this order."""
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    numbered = [{**write, "sample_id": number} for number, write in enumerate(writes)]
+    connection.register("metric_samples", arrow_table(METRIC_SAMPLES, numbered))
+    return connection.sql(statement).to_arrow_table().to_pylist()
+
+
+@pytest.mark.parametrize(
+    ("plan", "exports"),
+    [
+        (metrics.otlp_histogram_quantiles, "FROM push_bodies WHERE route = 'otlp_metrics'"),
+        (metrics.exported_histogram_quantiles, "FROM metric_exports exports(request_id)"),
+    ],
+    ids=["pushed", "exported"],
+)
+def test_histogram_quantiles_of_exports(spark, data_dir, sql, plan, exports):
     def labels(sample):
         return [("le", str(sample["le"]).replace("inf", "+Inf")), ("rest", sample["label_text"])]
 
-    samples = plain_json.otlp_samples(bodies("otlp_metrics"))
-    writes = [
-        {**row, "sample_id": number, "label_set": labels(row)}
-        for number, row in enumerate(sorted(samples, key=lambda r: (r["request_id"], r["val"])))
-    ]
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    connection.register("metric_samples", arrow_table(METRIC_SAMPLES, writes))
-    expected = connection.sql(metrics_sql.ALL_HISTOGRAM_QUANTILES).to_arrow_table().to_pylist()
-    assert_same_rows(metrics.otlp_histogram_quantiles(spark, data_dir), expected)
+    samples = plain_json.otlp_samples(sql(f"{exports} ORDER BY 1"))
+    writes = [{**row, "label_set": labels(row)} for row in samples]
+    expected = over_samples(metrics_sql.ALL_HISTOGRAM_QUANTILES, writes)
+    assert_same_rows(plan(spark, data_dir), expected)
 
 
 def test_ingest_scrapes(spark, data_dir, bodies):
@@ -190,9 +234,9 @@ def test_ingest_remote_write(spark, data_dir, bodies):
     assert_same_rows(metrics.ingest_remote_write(spark, data_dir), expected)
 
 
-def test_stream_topic_metrics(spark, data_dir, sql):
+def topic_writes(sql):
     records = sql("FROM topic_records WHERE topic = 'monitor_metrics' ORDER BY record_id")
-    writes = [
+    return [
         {
             "metric": f"{point['measurement']}_{name}",
             "label_text": pair_text(point["tags"]),
@@ -202,10 +246,55 @@ def test_stream_topic_metrics(spark, data_dir, sql):
         for point in plain_text.points(records)
         for name, value in numeric_fields(point)
     ]
-    expected = last_per_key(writes, "metric", "label_text", "ts")
+
+
+def test_stream_topic_metrics(spark, data_dir, sql):
+    expected = last_per_key(topic_writes(sql), "metric", "label_text", "ts")
     assert_same_rows(metrics.stream_topic_metrics(spark, data_dir), expected)
 
 
+def rates_of(window, step):
+    """The extrapolated and the instant rate of at least two samples in five minutes."""
+    times = [Fraction(to_nanos(sample["ts"]) - to_nanos(step), 10**9) for sample in window]
+    values = [sample["val"] for sample in window]
+    growths = [after - before if after >= before else after for before, after in pairwise(values)]
+    delta, span = sum(growths), times[-1] - times[0]
+    mean = span / len(growths)
+    head, tail = (
+        mean / 2 if 10 * gap >= 11 * mean else gap for gap in (times[0] + 300, -times[-1])
+    )
+    if delta > 0 and values[0] >= 0:
+        head = min(head, span * values[0] / delta)
+    return delta * (span + head + tail) / span / 300, growths[-1] / (times[-1] - times[-2])
+
+
+def test_stored_metric_panels(spark, data_dir, sql, bodies):
+    sources = {
+        "scrape": plain_text.scraped_samples(bodies("scrape")),
+        "remote_write": plain_json.remote_samples(bodies("remote_write")),
+        "otlp": plain_json.otlp_samples(bodies("otlp_metrics")),
+        "topic": topic_writes(sql),
+        "vehicle": sql(
+            "SELECT *, coalesce('vehicle_id=' || vehicle_id, '') AS label_text "
+            f"FROM ({metrics_sql.VEHICLE_GAUGES})"
+        ),
+    }
+    writes = [{"le": None, **row, "source": name} for name, rows in sources.items() for row in rows]
+    identity, minute = ("source", "metric", "label_text", "le"), timedelta(minutes=1)
+    start, end, windows = utc(PANEL_START), utc(PANEL_END), defaultdict(list)
+    for sample in sorted(last_per_key(writes, *identity, "ts"), key=lambda row: row["ts"]):
+        first_step = sample["ts"] + (start - sample["ts"]) % minute
+        for step in (first_step + n * minute for n in range(5)):
+            if start <= step <= end and math.isfinite(sample["val"]):
+                windows[*(sample[name] for name in identity), step].append(sample)
+    result, expected = metrics.stored_metric_panels(spark, data_dir), []
+    for key, window in windows.items():
+        has_rate = len(window) > 1 and key[1].endswith(("_total", "_count", "_sum", "_bucket"))
+        rates = rates_of(window, key[-1]) if has_rate else (None, None)
+        expected.append(dict(zip(result.columns, (*key, window[-1]["val"], *rates), strict=True)))
+    assert_same_rows(result, expected)
+
+
 def test_ingest_line_protocol(spark, data_dir, decoded_points):
     type_names = {int: "integer", float: "float", bool: "boolean", str: "string"}
     expected = [

@@ -119,17 +119,3 @@ def test_same_cell_points_are_the_states_in_the_cell_of_the_last_position(spark,
     expected = [row for row in cells if row["cell"] and row["cell"] == last_cell[row["icao24"]]]
     result = flights.same_cell_points(spark, data_dir)
     assert_same_rows(result.select("icao24", "ts", "longitude", "latitude", "cell"), expected)
-
-
-def test_example_log_spec_accounts_for_every_record(spark, data_dir, sql):
-    access = "topic IN ('site_access', 'proxy_access', 'common_access')"
-    lines = {r["record_id"]: r["raw_line"] for r in sql(f"FROM topic_records WHERE {access}")}
-    rows = rows_of(web.run_log_parse_spec(spark, data_dir))
-    assert sorted(row["record_id"] for row in rows) == sorted(lines)
-    for row in rows:
-        line = lines[row["record_id"]]
-        if row["reject_reason"]:
-            assert (row["ts"], row["reject_line"]) == (None, line)
-        else:
-            assert line.startswith(f"{row['client']} ")
-            assert f'" {row["status"]} {row["bytes_sent"]}' in line

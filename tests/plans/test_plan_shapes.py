@@ -1,11 +1,14 @@
 """Physical plans must have the shape that lets them scale."""
 
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from tidegauge.functions.times import utc
 from tidegauge.plans import edge, flights, game, logs, metrics, model_calls, traces, web
+from tidegauge.sources.landed import During
 
 
 def physical_plan(frame) -> str:
@@ -41,7 +44,8 @@ def as_if_the_data_were_large(spark):
     [
         (metrics.counter_rates, 2),
         (metrics.llm_token_quantiles, 4),
-        (metrics.gauge_levels, 3),
+        (metrics.gauge_levels, 4),
+        (metrics.web_server_status, 2),
         (edge.edge_requests_over_time, 1),
         (edge.edge_recent_errors, 0),
         (game.game_level_funnel, 2),
@@ -77,6 +81,13 @@ def test_filters_reach_the_scan(spark, data_dir, plan, filters):
     assert all(wanted in pushed for wanted in filters)
 
 
+def test_a_range_of_steps_reaches_the_scan_widened_by_the_window(spark, data_dir):
+    rates = metrics.counter_rates(spark, During(data_dir, "2025-03-10 23:45", "2025-03-10 23:55"))
+    [pushed] = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", physical_plan(rates))
+    start, end = map(utc, re.findall(r"ThanOrEqual\(ts,([^)]*)\)", pushed))
+    assert abs(end - start) == timedelta(minutes=15)
+
+
 def test_a_report_on_shaped_events_reads_only_the_columns_it_shows(spark, data_dir):
     text = physical_plan(edge.edge_colos(spark, data_dir))
     assert "ReadSchema: struct<colo:string,country:string>" in text

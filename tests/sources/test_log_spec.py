@@ -7,6 +7,8 @@ import pytest
 
 from tests.support.compare import assert_same_rows, values_of
 from tests.support.rows import at, frame, topic
+from tidegauge.plans import web_sql
+from tidegauge.sources import access_logs
 from tidegauge.sources.landed import TOPIC_RECORDS
 from tidegauge.sources.log_spec import Dissect, LogSpec, Output
 from tidegauge.sources.log_spec_yaml import log_spec_from_yaml
@@ -70,6 +72,81 @@ def test_a_spec_can_take_its_fields_from_json_members(spark):
     assert accepted(implicit).select("team", "code").collect() == [("ops", 3)]
 
 
+def test_single_precision_numbers_must_fit(spark):
+    decoded = decode(spark, LogSpec([], [ARRIVAL, Output("message", "float32")]), ["0.5", "1e39"])
+    assert accepted(decoded).select("message").dtypes == [("message", "float")]
+    assert values_of(accepted(decoded), "message") == [0.5]
+    assert values_of(rejected(decoded), "reason") == ["type: message is no float32"]
+
+
+REQUEST = '10.1.1.1 - - [09/Mar/2025:05:00:07 -0700] "GET /query/a-b HTTP/1.1" 200 512'
+AGENT = "Client/1 (Plan 9; arm)"
+VISIT = f'{REQUEST} "-" "{AGENT}"'
+SHARED = {"ts": at(7), "ip_address": "10.1.1.1", "http_method": "GET"}
+NUMBERS = {"status_code": 200, "response_size": 512}
+
+
+@pytest.mark.parametrize(
+    ("spec", "line", "row", "reasons"),
+    [
+        (
+            access_logs.SITE_LOG,
+            VISIT,
+            {"event_time": at(7), "received_at": at(1), "ip": "10.1.1.1", "method": "GET"}
+            | {"path": "/query/a-b", "protocol": "HTTP/1.1", "user_agent": AGENT}
+            | {"status": 200, "size": 512},
+            ["message does not match", "time is no real time", "size is no uint32"],
+        ),
+        (
+            access_logs.INDEXED_LOG,
+            VISIT,
+            SHARED | NUMBERS | {"request_line": "/query/a-b HTTP/1.1", "user_agent": AGENT},
+            ["message does not match", "time is no real time", "response_size is no uint31"],
+        ),
+        (
+            access_logs.COMMON_LOG,
+            REQUEST,
+            SHARED | NUMBERS | dict(user_name="-", request_path="/query/a-b", http_version="1.1"),
+            ["message does not match", "time is no real time", "response_size is no uint31"],
+        ),
+        (
+            access_logs.PROXY_LOG,
+            VISIT,
+            {"access_time": at(7), "host": "host", "client": "10.1.1.1", "ua_platform": "Plan 9"}
+            | {"referer": "-", "method": "GET", "endpoint": "/query", "trace_id": "a-b"}
+            | {"protocol": "HTTP/1.1", "status": 200, "size": 512.0, "agent": AGENT},
+            ["message does not match", "message_time is no real time", "message does not match"],
+        ),
+        (
+            access_logs.SERVER_LOG,
+            '{"timestamp": "2025-03-09 12:00:07.250999", "trace_id": "a-b", "payload_size": 512}',
+            {"ts": at(7.25), "trace_id": "a-b", "payload_size": 512.0, "delay": None},
+            [
+                "message is no JSON object",
+                "timestamp is no real time",
+                "a member of message has the wrong type",
+            ],
+        ),
+    ],
+    ids=["site", "indexed", "common", "proxy", "server"],
+)
+def test_the_standard_specs_give_exact_rows_and_rejects(spark, spec, line, row, reasons):
+    damaged = [line[:30], line.replace("09", "39", 1), line.replace("512", '"x"')]
+    decoded = decode(spark, spec, [line, *damaged])
+    assert_same_rows(accepted(decoded), [{"record_id": 1, **row}])
+    assert [x.partition(": ")[2] for x in values_of(rejected(decoded), "reason")] == reasons
+    assert values_of(rejected(decoded), "payload") == damaged
+
+
+def test_the_proxy_and_server_specs_read_the_topics_as_their_sql_does(spark, data_dir, sql):
+    proxy, server = (
+        TOPIC_RECORDS.load(spark, data_dir, topic=x) for x in ("proxy_access", "app_server")
+    )
+    requests = accepted(access_logs.PROXY_LOG.decode(proxy)).drop("record_id", "host")
+    assert_same_rows(requests, sql(web_sql.PROXY_REQUESTS))
+    assert_same_rows(accepted(access_logs.SERVER_LOG.decode(server)), sql(web_sql.LOAD_SERVER_LOGS))
+
+
 def test_each_slot_takes_the_shortest_text_that_lets_the_line_match(spark):
     draw = random.Random(2)
     lines = ["".join(draw.choices('a "[.', k=draw.randrange(14))) + '"' for _ in range(3000)]

@@ -4,12 +4,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.faults import stop_before_commit
 from tests.support.rows import at, column_frame, frame
 from tidegauge.jobs.upkeep import enforce_retention
 from tidegauge.tables import Load, Mode, Table, TableSpec, Warehouse
+from tidegauge.tables.commits import Commit
+from tidegauge.tables.files import Folder
 
 SCHEMA = "host string, ts timestamp, seq bigint, a double, b string"
 APPEND = TableSpec(tags=("host",), ttl="1d")
@@ -33,6 +36,12 @@ def stored_rows(table):
     return sum(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet"))
 
 
+def spoil(table, partition):
+    """Corrupt a partition's files on purpose, so that a read fails if it opens them."""
+    for path in Path(table.path).glob(f"**/{partition}/**/*.parquet"):
+        path.write_bytes(b"spoiled")
+
+
 def test_an_existing_declaration_stays(create, batch):
     create(APPEND).write(batch(("h", at())))
     again = create(KEYED)
@@ -48,9 +57,8 @@ def test_appends_keep_equal_rows_but_take_a_load_only_once(create, batch):
     assert table.read().count() == 6
 
 
-@pytest.mark.parametrize("merge_below_bytes", [0, 2**20], ids=["on reading", "on writing"])
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])
-def test_upserts_end_the_same_in_any_order(create, batch, order, merge_below_bytes):
+def test_upserts_end_the_same_in_any_order(create, batch, order):
     winners = [(None, at(), 5, None), ("h", at(), 4, 4.0), ("h", at(days=1), 3, 3.0)]
     batches = [
         batch((None, at(), 1, 1.0), (None, at(), 2, 2.0), winners[2]),
@@ -58,7 +66,6 @@ def test_upserts_end_the_same_in_any_order(create, batch, order, merge_below_byt
         batch(winners[0]),
     ]
     table = create(KEYED)
-    table.merge_below_bytes = merge_below_bytes
     for number in order:
         table.write(batches[number])
     assert_same_rows(table.read(), batch(*winners))
@@ -68,13 +75,39 @@ def test_upserts_end_the_same_in_any_order(create, batch, order, merge_below_byt
     assert stored_rows(table) == 3
 
 
-def test_an_upsert_leaves_other_days_files_alone(create, batch):
-    table = create(KEYED)
+def test_an_upsert_computes_and_stores_its_batch_once_and_rewrites_nothing(spark, create, batch):
+    table, computed = create(KEYED), spark.sparkContext.accumulator(0)
     table.write(batch(("h", at(), 1), ("h", at(days=1), 2)))
-    first_day = table.read(end=at()).inputFiles()
-    table.write(batch(("h", at(days=1), 3)))
-    assert table.read(end=at()).inputFiles() == first_day
-    assert len(first_day) == 1
+    earlier_files = set(table.read().inputFiles())
+
+    def counted(batches):
+        for rows in batches:
+            computed.add(rows.num_rows)
+            yield rows
+
+    table.write(batch(("h", at(days=1), 3)).mapInArrow(counted, SCHEMA))
+    assert earlier_files < set(table.read().inputFiles())
+    assert (computed.value, stored_rows(table)) == (1, 3)
+
+
+def test_a_commit_does_not_grow_with_the_history(spark, create, batch):
+    table = create(APPEND)
+    table.write(batch(("h", at(), 1)), Load("w", 1))
+    for number in range(2, 200):
+        empty = Commit(f"{number:010d}.000000.x", "", "", Load("w", number).digest)
+        empty.publish(Folder(spark, table.path))
+    table.write(batch(("h", at(), 200)), Load("w", 200))
+    first, *_, last = sorted(Path(table.path, "commits").glob("0*"))
+    assert (len(last.name), last.stat().st_size) == (len(first.name), 0)
+    assert sorted(values_of(table.read(), "seq")) == [1, 200]
+
+
+def test_a_lookup_of_keys_opens_only_their_days(create, batch):
+    table = create(KEYED)
+    table.write(batch(*[(host, at(days=day), day) for day in range(3) for host in ("h", None)]))
+    spoil(table, "stored_day=2025-03-10")
+    found = table.read_keys(batch((None, at()), ("h", at(days=2)), ("new", at())))
+    assert sorted(values_of(found, "seq")) == [0, 2]
 
 
 def test_fields_can_be_merged_one_by_one(create, batch):
@@ -101,24 +134,39 @@ def test_compaction_beside_a_writer_loses_none_of_its_rows(spark, create, batch,
     writer.write(batch(("h", at(), 1)))
     writer.write(batch(("h", at(), 2)))
     upkeep = Table(spark, writer.path)
-    commit = upkeep._commit
+    store = upkeep._store
 
-    def overtaken(*change):
+    def overtaken(*rewrite):
         writer.write(batch(("h", at(), 3)))
-        commit(*change)
+        return store(*rewrite)
 
-    monkeypatch.setattr(upkeep, "_commit", overtaken)
+    monkeypatch.setattr(upkeep, "_store", overtaken)
     upkeep.compact()
     assert sorted(values_of(writer.read(), "seq")) == [1, 2, 3]
     assert len(writer.read().inputFiles()) == 2
 
 
-def test_reading_one_value_of_the_first_tag_skips_other_shards(create, batch):
-    table = create(KEYED)
-    table.write(batch(*[(f"höst {i}", at(), i) for i in range(20)]))
-    one = table.read(first_tag="höst 7")
-    assert (values_of(one, "seq"), len(one.inputFiles())) == ([7], 1)
-    assert len(table.read().inputFiles()) == 2
+def test_compacting_one_day_leaves_the_others_and_later_loads_still_win(create, batch):
+    table = create(TableSpec(tags=("host",), mode=Mode.LAST_ROW))
+    for seq in (1, 2):
+        table.write(batch(("h", at(), seq), ("g", at(), seq), ("h", at(days=1), seq)))
+    table.compact(at(), at())
+    table.write(batch(("g", at(), 3)))
+    table.sweep()
+    assert_same_rows(table.read(), batch(("h", at(), 2), ("g", at(), 3), ("h", at(days=1), 2)))
+    assert stored_rows(table) == 5
+
+
+@pytest.mark.parametrize("spec", [KEYED, TableSpec(tags=("host",), family=True)])
+def test_reading_one_value_of_the_first_tag_opens_no_other_part(spark, create, batch, spec):
+    table, hosts = create(spec), [*(f"höst {i}" for i in range(9)), "../Höst 7", "x" * 300, None]
+    table.write(batch(*[(host, at(), i) for i, host in enumerate(hosts)]))
+    [own] = values_of(spark.range(1), spec.part_of(F.lit("höst 7")))
+    parts = {path.name for path in Path(table.path).rglob("stored_part=*")}
+    assert len(parts) == (len(hosts) if spec.family else 2)
+    for other in parts - {f"stored_part={own}"}:
+        spoil(table, other)
+    assert values_of(table.read(first_tag="höst 7"), "seq") == [7]
 
 
 def test_files_are_sorted_by_tags_and_have_time_statistics(spark, create, batch):
@@ -154,7 +202,9 @@ def test_retention_removes_expired_rows_from_storage(create, batch):
         (date(2025, 3, 14), 1, 0, at(days=5)),
     ]
     assert stored_rows(table) == 3
+    entries = set(Path(table.path).rglob("*"))
     assert sum(values_of(enforce_retention(table, now=at(days=1)), "expired_rows")) == 0
+    assert set(Path(table.path).rglob("*")) == entries
 
 
 def test_retention_lists_files_of_earlier_runs_instead_of_deleting_them(spark, create, batch):

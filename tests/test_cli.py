@@ -1,3 +1,4 @@
+from datetime import UTC, datetime, timedelta
 from importlib import resources
 
 import pytest
@@ -22,11 +23,16 @@ def test_any_query_can_be_narrowed_to_a_range_of_time(spark, data_dir, tmp_path,
     assert {window.day for window in values_of(spark.read.parquet(output), "time_window")} == {9}
 
 
+def test_a_query_reports_as_of_the_clock_unless_given_a_time():
+    command = ["query", "game_activity", "--data-dir", "anywhere"]
+    assert datetime.now(UTC) - cli.build_parser().parse_args(command).now < timedelta(minutes=1)
+    assert cli.build_parser().parse_args([*command, "--now", "2025-03-11"]).now == "2025-03-11"
+
+
 def test_a_streaming_job_runs_until_it_has_caught_up(spark, data_dir, tmp_path):
     places = ["--source", SPANS.location(data_dir), "--destination", str(tmp_path / "tables")]
     places += ["--checkpoint", str(tmp_path / "state")]
-    flow = ["--rollup", "token_usage", "--max-disorder", "none"]
-    cli.main(["job", "start_span_flow", *places, *flow])
+    cli.main(["job", "start_span_flow", *places, "--rollup", "token_usage"])
     assert Warehouse(spark, tmp_path / "tables").read("token_usage").count() > 0
 
 
@@ -47,7 +53,10 @@ def test_upkeep_starts_from_the_location_of_a_table(spark, data_dir, tmp_path, c
     assert Warehouse(spark, tmp_path).read("edge_events").count() == 0
 
 
-@pytest.mark.parametrize("command", [["job"], ["query"], ["job", "relabel_and_forward"]])
+@pytest.mark.parametrize(
+    "command",
+    [["job"], ["query"], ["job", "relabel_and_forward"], ["query", "collected_log_panels"]],
+)
 def test_help_is_available(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([*command, "--help"])

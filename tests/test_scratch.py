@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.compare import values_of
-from tidegauge.scratch import StagedGroups, materialize, scratch_folder
+from tidegauge.scratch import StagedGroups, Workspace, materialize, scratch_folder
 
 
 def test_working_data_goes_to_the_folder_that_the_session_names(spark):
@@ -26,3 +26,9 @@ def test_staged_groups_are_read_apart_and_leave_nothing_behind(spark):
         assert sorted(values_of(staged.group("../é"), "id")) == [0, 1, 2]
         assert (staged.group("").count(), staged.all().count()) == (2, 5)
     assert set(shared.iterdir()) == before
+
+
+def test_a_workspace_leaves_nothing_behind(spark):
+    with Workspace(spark, "steps") as work:
+        assert work.store(work.store(spark.range(3)).where("id > 0")).count() == 2
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("steps-*"))

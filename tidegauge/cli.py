@@ -8,6 +8,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import ModuleType
 
@@ -17,6 +18,7 @@ from tidegauge.functions.labels import Matcher
 from tidegauge.jobs import (
     events,
     metrics,
+    panels,
     points,
     rollups,
     structured_logs,
@@ -26,6 +28,7 @@ from tidegauge.jobs import (
 )
 from tidegauge.operators.relabel import DropRule, RenameRule
 from tidegauge.plans import catalog
+from tidegauge.reports.model_calls import Prices
 from tidegauge.reports.rollups import STANDARD_ROLLUPS
 from tidegauge.session import build_session
 from tidegauge.sources.landed import During
@@ -33,7 +36,7 @@ from tidegauge.sources.log_spec_yaml import log_spec_from_yaml
 from tidegauge.streaming.runner import Pace, finish
 from tidegauge.tables import Table
 
-JOB_MODULES = (events, metrics, points, rollups, structured_logs, traces, upkeep, web_logs)
+JOB_MODULES = (events, metrics, panels, points, rollups, structured_logs, traces, upkeep, web_logs)
 
 # Parameters that are not plain text or numbers: how each is written, and how it is read.
 STRUCTURED_OPTIONS: dict[str, tuple[str, Callable[[str], object]]] = {
@@ -43,11 +46,15 @@ STRUCTURED_OPTIONS: dict[str, tuple[str, Callable[[str], object]]] = {
     "drop": ('{"labels":[..],"pattern":..}', lambda text: DropRule(**json.loads(text))),
     "rename": ('{"pattern":..,"replacement":..}', lambda text: RenameRule(**json.loads(text))),
     "matchers": ('[["job","=","node"],..]', lambda text: [Matcher(*m) for m in json.loads(text)]),
-    "max_disorder": ("DURATION|none", lambda text: None if text == "none" else text),
+    "prices": ('{"input":..,"output":..}', lambda text: Prices(**json.loads(text))),
+    "tables": ('{"source":"table",..}', json.loads),
     **dict.fromkeys(("also_echo", "fields", "point", "promote"), ("JSON_LIST", json.loads)),
     **dict.fromkeys(("field_types", "fixed_labels", "insert", "options"), ("JSON_MAP", json.loads)),
 }
 
+# Times that a query needs but is not given lie this long before the clock's time.
+CLOCK_DEFAULTS = {"now": timedelta(0), "start": timedelta(hours=1), "end": timedelta(0)}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the command, and show or store its result."""
@@ -117,8 +124,11 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             settings["type"] = int
         elif parameter.name in STRUCTURED_OPTIONS:
             settings["help"] = STRUCTURED_OPTIONS[parameter.name][0]
-        if isinstance(parameter.default, str | int) and parameter.default:
-            settings["help"] = f"default: {parameter.default}"
+        if parameter.name in CLOCK_DEFAULTS and isinstance(parameter.default, str):
+            settings["default"] = datetime.now(UTC) - CLOCK_DEFAULTS[parameter.name]
+            settings["help"] = f"a UTC time; default: {CLOCK_DEFAULTS[parameter.name]} ago"
+        elif isinstance(parameter.default, str | int) and parameter.default:
+            settings["help"] = f"default: {parameter.default}".replace("%", "%%")
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 

@@ -46,3 +46,13 @@ def common_kind(kinds: Iterable[str]) -> str:
     if len(distinct) == 1:
         return distinct.pop()
     return DOUBLE if distinct == {BIGINT, DOUBLE} else STRING
+
+
+def common_kind_of(kinds: Column) -> Column:
+    """Aggregate function: the ``common_kind`` of a group."""
+    distinct = F.sort_array(F.collect_set(F.nullif(kinds, F.lit(NULL))))
+    return (
+        F.when(F.size(distinct) < 2, F.coalesce(F.get(distinct, 0), F.lit(NULL)))
+        .when(distinct == F.lit([BIGINT, DOUBLE]), DOUBLE)
+        .otherwise(STRING)
+    )

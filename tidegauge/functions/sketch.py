@@ -46,27 +46,24 @@ class QuantileSketch:
         """A bound above the magnitude of every bucket number."""
         return math.ceil(_MAX_LOGARITHM / self._log_growth) + 1
 
-    def of(self, values: ColumnOrName) -> Column:
-        """Aggregate function: the sketch of a group's finite values.
-
-        It is a single aggregate with a partial stage, so it also serves as streaming state.
-        ``approx_top_k`` does the counting; with room for every possible bucket it is exact, and
-        it holds only the buckets that occur.
-        """
+    def bucket_code(self, values: ColumnOrName) -> Column:
+        """An integer for each value's sign and bucket; null unless the value is finite."""
         value = column(values).cast("double")
-        reach = self._bucket_reach
-        bucket = F.ceil(F.ln(F.abs(value)) / self._log_growth)
-        code = F.when(value == 0, 0).when(is_finite(value), F.signum(value) * (bucket + reach))
-        room = F.lit(4 * reach)
-        counts = F.call_function("approx_top_k", code.cast("int"), room, room)
+        bucket = F.ceil(F.ln(F.abs(value)) / self._log_growth) + self._bucket_reach
+        return F.when(value == 0, 0).when(is_finite(value), F.signum(value) * bucket).cast("int")
 
-        def decode(count: Column) -> Column:
-            item = count["item"]
-            number = F.when(item == 0, 0).otherwise(F.abs(item) - reach)
-            return _part(F.lit(0), F.signum(item).cast("int"), number, count["count"])
+    def of_counts(self, codes: Column, counts: Column) -> Column:
+        """Aggregate function: the sketch of a group that has one row per ``bucket_code``."""
+        return self._decode(F.collect_list(F.struct(codes.alias("item"), counts.alias("count"))))
 
-        counted = F.filter(counts, lambda count: count["item"].isNotNull())
-        return bind(F.transform(counted, decode), self._assemble)
+    def of(self, values: ColumnOrName) -> Column:
+        """Aggregate function: the sketch of a group's finite values, in one step.
+
+        ``approx_top_k`` does the counting; with room for every possible bucket it is exact. It
+        sorts once a task has many groups, where counting codes for ``of_counts`` does not.
+        """
+        room = F.lit(4 * self._bucket_reach)
+        return self._decode(F.call_function("approx_top_k", self.bucket_code(values), room, room))
 
     def merge(self, sketches: Column) -> Column:
         """Merge an array of sketches. The result equals the sketch of all their values."""
@@ -103,6 +100,15 @@ class QuantileSketch:
         position = F.aggregate(state["bins"]["n"], start, walk)["passed"]
         return bind(F.get(state["bins"], position), estimate)
 
+    def _decode(self, counts: Column) -> Column:
+        def decode(count: Column) -> Column:
+            item = count["item"]
+            number = F.when(item == 0, 0).otherwise(F.abs(item) - self._bucket_reach)
+            return _part(F.lit(0), F.signum(item).cast("int"), number, count["count"])
+
+        counted = F.filter(counts, lambda count: count["item"].isNotNull())
+        return bind(F.transform(counted, decode), self._assemble)
+
     def _assemble(self, parts: Column) -> Column:
         """Bring counts of any levels to the finest level that fits, and add up equal buckets."""
         finest = F.coalesce(F.array_max(parts["level"]), F.lit(0))

@@ -29,10 +29,16 @@ _MICROS_PER_SUFFIX = {"ms": 1000, "s": SECOND, "m": 60 * SECOND, "h": HOUR, "d":
 # strftime directives, each with its Spark datetime pattern and the text that it accepts.
 _DIRECTIVES = {
     "%Y": ("yyyy", "[0-9]{4}"),
+    "%y": ("yy", "[0-9]{2}"),
     "%m": ("MM", "[0-9]{2}"),
     "%b": ("MMM", "[A-Z][a-z]{2}"),
+    "%B": ("MMMM", "[A-Z][a-z]{2,8}"),
     "%d": ("dd", "[0-9]{2}"),
+    "%e": ("[ ]d", "[ 0-9]?[0-9]"),
+    "%j": ("DDD", "[0-9]{3}"),
     "%H": ("HH", "[0-9]{2}"),
+    "%I": ("hh", "[0-9]{2}"),
+    "%p": ("a", "[AP]M"),
     "%M": ("mm", "[0-9]{2}"),
     "%S": ("ss", "[0-9]{2}"),
     "%.3f": ("[.SSS]", r"(?:\.[0-9]{3})?"),
@@ -41,8 +47,12 @@ _DIRECTIVES = {
     "%.f": ("[.SSSSSSSSS]", r"(?:\.[0-9]{1,9})?"),
     "%z": ("Z", "[+-][0-9]{4}"),
     "%:z": ("XXX", "(?:Z|[+-][0-9]{2}:[0-9]{2})"),
+    "%%": ("%", "%"),
 }
 
+# strftime directives that stand for several others.
+_SHORTHANDS = {"%F": "%Y-%m-%d", "%D": "%m/%d/%y", "%T": "%H:%M:%S", "%R": "%H:%M"}
+
 
 def micros(duration: Duration) -> int:
     """The microseconds in a positive duration such as ``30s``, ``5m``, ``24h`` or ``30d``."""
@@ -146,7 +156,8 @@ def parse_time(text: Column, formats: Sequence[str]) -> Column:
 
 def _parse_format(text: Column, time_format: str) -> Column:
     pattern, shape = "", ""
-    for token in re.findall(r"%(?:\.[0-9]?|:)?.?|[^%]+", time_format):
+    spelled_out = re.sub("%.", lambda found: _SHORTHANDS.get(found[0], found[0]), time_format)
+    for token in re.findall(r"%(?:\.[0-9]?|:)?.?|[^%]+", spelled_out):
         if token in _DIRECTIVES:
             pattern, shape = pattern + _DIRECTIVES[token][0], shape + _DIRECTIVES[token][1]
         elif token.startswith("%") or "'" in token:

@@ -1,12 +1,14 @@
 """Jobs that store product events: edge requests, gameplay, aircraft states and key strokes."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.operators import chords
-from tidegauge.session import persisted
+from tidegauge.operators.filters import id_ranges
 from tidegauge.sources import flights, game
 from tidegauge.sources.edge import edge_events
 from tidegauge.sources.landed import EDGE_REQUESTS, FLIGHT_POLLS, KEY_EVENTS, PUSH_BODIES, Source
@@ -87,9 +89,14 @@ def stream_key_hits(
     destination: str,
     checkpoint: str,
     table: str = "key_hits",
+    strokes_per_commit: int = 10**9,
     pace: Pace = ONE_BATCH,
 ) -> StreamingQuery:
-    """Turn key strokes into hits. A device's strokes must not go back from one batch to the next.
+    """Turn key strokes into hits, in the order of their ids.
+
+    All files that have landed are taken together, in whatever order they hold the strokes, and
+    worked off in ranges of ids that commit one by one. Strokes that land after later ones of their
+    device have been taken fail the job before it writes anything.
 
     The state, each modifier's last stroke per device, is the table ``<table>_modifiers``. Unlike
     per-key state in a stateful operator, that lets many tasks share a busy device's batch.
@@ -99,11 +106,17 @@ def stream_key_hits(
     hits = warehouse.create(table, KEY_HIT_TABLE, T.StructType.fromDDL(chords.HIT_COLUMNS))
     modifiers = warehouse.create(f"{table}_modifiers", MODIFIER_TABLE, strokes.schema)
 
-    def handle(batch: DataFrame, load: Load | None) -> None:
-        # Hits go first: if the job stops in between, the replay still finds the earlier state.
-        with persisted(batch):
-            held = modifiers.read().where("pressed")
-            hits.write(chords.key_hits(batch.unionByName(held)), load)
-            modifiers.write(chords.modifier_strokes(batch), load)
+    def handle(batch: DataFrame, load: Load) -> None:
+        parts = id_ranges(batch, "stroke_id", math.ceil(batch.count() / strokes_per_commit))
+        for number, part in enumerate(parts):
+            step = load._replace(writer=f"{load.writer}, range {number} of {len(parts)}")
+            if modifiers.has_load(step):
+                continue
+            state = modifiers.read()
+            if number == 0 and (behind := chords.devices_going_back(batch, state).first()):
+                raise ValueError(f"strokes came out of order: {behind}")
+            # Hits go first: if the job stops in between, the replay still finds the earlier state.
+            hits.write(chords.key_hits(part.unionByName(state.where("pressed"))), step)
+            modifiers.write(chords.last_strokes(part), step)
 
     return start_batches(strokes, f"ingest:{table}", checkpoint, handle, pace)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.functions.times import Duration, Instant, epoch_micros, from_epoch_micros, micros
+from tidegauge.functions.times import Instant, epoch_micros, from_epoch_micros, micros
 from tidegauge.operators.rollups import Rollup
 from tidegauge.reports import rollups
 from tidegauge.sources.access_logs import decode_proxy
 from tidegauge.sources.landed import SPANS, TOPIC_RECORDS, Source
 from tidegauge.sources.rejects import accepted
 from tidegauge.streaming.flows import sink_table, start_flow, store_results
-from tidegauge.streaming.runner import CATCH_UP, ONE_BATCH, Pace
+from tidegauge.streaming.runner import CATCH_UP, Pace
 from tidegauge.tables import Table, Warehouse
 
 
@@ -36,16 +36,20 @@ def start_span_flow(
     destination: str,
     checkpoint: str,
     rollup: Rollup,
-    max_disorder: Duration | None = "1h",
-    pace: Pace = ONE_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Keep a rollup of spans current as they arrive.
+    """Keep a rollup of spans current, in whatever order and batches they arrive."""
+    return start_flow(rollup, SPANS.stream(spark, source, pace), destination, checkpoint, pace)
 
-    A window's state is released once it has expired, allowing for batches whose arrival times
-    are out of order by up to ``max_disorder``. With None there is no state and no such bound.
-    """
-    spans = SPANS.stream(spark, source, pace)
-    return start_flow(rollup, spans, destination, checkpoint, pace, max_disorder)
+
+def start_model_flows(
+    spark: SparkSession, source: Source, destination: str, checkpoint: str, pace: Pace = CATCH_UP
+) -> list[StreamingQuery]:
+    """Keep the status and the token rollup of model calls current, for the panels over both."""
+    return [
+        start_span_flow(spark, source, destination, f"{checkpoint}/{rollup.name}", rollup, pace)
+        for rollup in (rollups.model_status(), rollups.token_usage())
+    ]
 
 
 def store_rollup(rows: DataFrame, destination: str, rollup: Rollup) -> Table:

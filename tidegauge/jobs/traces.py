@@ -74,7 +74,8 @@ def append_evolving_spans(
 ) -> None:
     """Append spans, one day of arrival at a time, to a table with a column per attribute.
 
-    A day is loaded once, so run this over days that are complete; a later run adds the new ones.
+    Each run takes the requests whose spans the table lacks, whatever their day. A day's spans are
+    committed together, so a repeat, or a restart after a stop, doubles nothing.
     """
     maps = [SPAN_ATTRIBUTES, RESOURCE_ATTRIBUTES]
     spans = accepted(otlp.decode_spans(PUSH_BODIES.read(spark, source, route="otlp_traces")))
@@ -82,12 +83,13 @@ def append_evolving_spans(
     fixed = spans.drop(*[cells.column for cells in maps]).schema
     stored = Warehouse(spark, destination).create(table, SPAN_TABLE, fixed)
 
-    by_day = spans.withColumn("day", utc_day("received_at").cast("string"))
-    with StagedGroups(by_day, "day", salt_by="span_id") as staged:
-        keys_by_day = wide.discover_keys_by(staged.all(), F.col("day"), maps)
-        for day in sorted(keys_by_day):
-            load = Load(f"arrivals of {day}")
-            write_wide(stored, staged.group(day), keys_by_day[day], load, note={"first_day": day})
+    arrival = utc_day("received_at")
+    fresh = spans.join(stored.read().select("request_id").distinct(), "request_id", "left_anti")
+    with StagedGroups(fresh.withColumn("day", arrival.cast("string")), "day", "span_id") as staged:
+        first_days = wide.first_sightings(staged.all(), maps, arrival)
+        for (day,) in sorted(staged.all().select("day").distinct().collect()):
+            keys = [key for key, first_day in first_days.items() if str(first_day) == day]
+            write_wide(stored, staged.group(day), keys, note={"first_day": day})
 
 
 def build_trace_lists(spark: SparkSession, source: Source, destination: str) -> None:

@@ -46,9 +46,9 @@ def describe_destination(spark: SparkSession, destination: str) -> DataFrame:
     return Warehouse(spark, destination).describe()
 
 
-def compact_table(table: Table) -> None:
-    """Merge the small pieces that many writes leave, and settle pending upserts."""
-    table.compact()
+def compact_table(table: Table, start: Instant | None = None, end: Instant | None = None) -> None:
+    """Rewrite some days, or all, into few files with each key once. Run it on days gone by."""
+    table.compact(start, end)
 
 
 def list_unused_folders(table: Table) -> DataFrame:

@@ -1,27 +1,27 @@
 """Jobs that turn web and application log lines into typed tables."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.scratch import StagedGroups
-from tidegauge.session import persisted
+from tidegauge.jobs.metrics import upsert_samples
+from tidegauge.operators.filters import match_series
+from tidegauge.reports.metrics import WEB_SERVER_COUNTERS, WEB_SERVER_GAUGES
 from tidegauge.sources import access_logs, text_files
-from tidegauge.sources.landed import PUSH_BODIES, TOPIC_RECORDS, Source
+from tidegauge.sources.landed import METRIC_SAMPLES, PUSH_BODIES, TOPIC_RECORDS, Source
 from tidegauge.sources.log_shippers import decode_bulk
 from tidegauge.sources.log_spec import LogSpec
 from tidegauge.sources.rejects import accepted, fail_on_reject
 from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables
 from tidegauge.streaming.runner import CATCH_UP, Pace
-from tidegauge.tables import Load, TableSpec, Warehouse
+from tidegauge.tables import TableSpec
 from tidegauge.tables.parallel import write_in_parallel
 
 ACCESS_LOG = TableSpec(time="access_time")
 
-# Senders choose the index names. More than this means that one is using ids as names.
-MAX_INDEXES = 10_000
-INDEXES = "indexes"
-
 
 def stream_access_logs(
     spark: SparkSession,
@@ -141,22 +141,36 @@ def load_bulk_requests(
     source: Source,
     destination: str,
     spec: LogSpec = access_logs.INDEXED_LOG,
+    table: str = "indexes",
     load_id: str | None = None,
 ) -> None:
     """Parse the documents of bulk index requests into one table per index.
 
-    The tables lie in ``<destination>/indexes``, where no sender can name another job's table.
+    The tables are one family, so a single write fills them all, and no sender can name another
+    job's table. ``Table.read(first_tag=index)`` gives one of them.
     """
     pairs = decode_bulk(PUSH_BODIES.read(spark, source, route="bulk"), spec)
-    warehouse = Warehouse(spark, destination).section(INDEXES)
-    with persisted(pairs), StagedGroups(accepted(pairs), "index_name", "request_id") as staged:
-        found = staged.all().select("index_name").distinct().take(MAX_INDEXES + 1)
-        if len(found) > MAX_INDEXES:
-            raise ValueError(f"the requests name more than {MAX_INDEXES} indexes")
-
-        def append(index: str) -> None:
-            rows = staged.group(index).drop("index_name")
-            warehouse.create(index, spec.table_spec, rows.schema).write(rows, Load.named(load_id))
-
-        write_in_parallel(spark, append, [row["index_name"] for row in found])
-        load_tables(pairs, destination, [quarantine("bulk")], load_id)
+    indexes = replace(spec.table_spec, tags=("index_name", *spec.table_spec.tags), family=True)
+    load_tables(pairs, destination, [Route(table, indexes), quarantine("bulk")], load_id)
+
+
+def load_web_monitoring(
+    spark: SparkSession,
+    source: Source,
+    destination: str,
+    samples: Source,
+    load_id: str | None = None,
+) -> None:
+    """Store ``proxy_requests`` and ``server_requests``, each by its spec, and ``server_samples``.
+
+    ``source`` holds both log topics, and ``samples`` the metric writes of the web servers.
+    """
+    metrics = [*WEB_SERVER_GAUGES, *WEB_SERVER_COUNTERS]
+    writes = match_series(METRIC_SAMPLES.read(spark, samples), metrics)
+    parse = partial(load_parsed_logs, spark, source, destination, load_id=load_id)
+    loads = [
+        partial(parse, access_logs.PROXY_LOG, "proxy_access", "proxy_requests"),
+        partial(parse, access_logs.SERVER_LOG, "app_server", "server_requests"),
+        partial(upsert_samples, spark, writes, destination, "server_samples", load_id=load_id),
+    ]
+    write_in_parallel(spark, lambda load: load(), loads)

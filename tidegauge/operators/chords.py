@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegauge.operators.latest import last_row_per_key
 from tidegauge.operators.totals import equal_blocks, with_last_known
 
 # The names of the modifier keys, in the order in which a hit lists them.
@@ -26,9 +27,18 @@ UNKNOWN_KEY = "None"
 HIT_COLUMNS = "stroke_id bigint, device string, ts timestamp, hits string"
 
 
-def modifier_strokes(strokes: DataFrame) -> DataFrame:
-    """The presses and releases of modifiers."""
-    return strokes.where(F.col("key_name").isin(*MODIFIERS))
+def last_strokes(strokes: DataFrame) -> DataFrame:
+    """Each device's last stroke of every modifier, and of all other keys as a release of none."""
+    modifier = F.when(F.col("key_name").isin(*MODIFIERS), F.col("key_name"))
+    blanked = {"key_name": modifier, "pressed": F.col("pressed") & modifier.isNotNull()}
+    return last_row_per_key(strokes.withColumns(blanked), ["device", "key_name"], ["stroke_id"])
+
+
+def devices_going_back(strokes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The devices with a stroke that is not after all their ``earlier`` ones."""
+    firsts = strokes.groupBy("device").agg(F.min("stroke_id").alias("stroke_id"))
+    reached = earlier.groupBy("device").agg(F.max("stroke_id").alias("reached"))
+    return firsts.join(reached, "device").where(F.col("stroke_id") <= F.col("reached"))
 
 
 def key_presses(strokes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Time-range and label filters. They compare raw columns with literals, so scans can prune."""
+"""Filters by time, id and label. They compare raw columns with literals, so scans can prune."""
 
 from collections.abc import Iterable, Sequence
 
@@ -43,3 +43,13 @@ def match_series(
     for matcher in matchers:
         samples = samples.where(matcher.holds())
     return samples
+
+
+def id_ranges(rows: DataFrame, id_column: str, count: int) -> list[DataFrame]:
+    """Split rows into rising ranges of their id that together hold them all."""
+    key = F.col(id_column)
+    low, high = rows.select(F.min(key), F.max(key)).first() if count > 1 else (None, None)
+    if low is None:
+        return [rows]
+    starts = [low + (high - low + 1) * part // count for part in range(count + 1)]
+    return [rows.where(key.between(starts[part], starts[part + 1] - 1)) for part in range(count)]

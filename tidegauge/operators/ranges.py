@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.numbers import floor_div
 from tidegauge.functions.times import Duration, floor_micros, micros
 
-# A gap is generated in runs of this many slots, so that one of years needs no huge array.
+# A gap is generated in runs of this many slots, so that one of years is shared by many tasks.
 _SLOTS_PER_RUN = 4096
 
 
@@ -67,6 +67,7 @@ def fill_gaps(slots: DataFrame, by: Sequence[str], align: Duration, fill: Fill)
     expanded = (
         slots.withColumn("_until", F.coalesce(following - stride, own))
         .withColumn("_run", F.explode(F.sequence(own, F.col("_until"), F.lit(run))))
+        .repartition(slots.sparkSession.sparkContext.defaultParallelism, *by, "_run")
         .withColumn("_slot", F.explode(F.sequence(F.col("_run"), run_end, F.lit(stride))))
     )
     shows_values = F.lit(True) if Fill(fill) is Fill.PREVIOUS else F.col("_slot") == own

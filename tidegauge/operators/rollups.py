@@ -16,10 +16,16 @@ ARRIVAL = "received_at"
 
 
 class Measure(NamedTuple):
-    """An aggregate over raw rows, and the aggregate that combines several of its results."""
+    """An aggregate over raw rows, and the aggregate that combines several of its results.
+
+    With a ``split``, rows are first aggregated per value of that too, and ``pack`` is the
+    aggregate that makes one result of those values and their aggregates.
+    """
 
     over_rows: Column
     over_results: Callable[[Column], Column]
+    split: Column | None = None
+    pack: Callable[[Column, Column], Column] | None = None
 
 
 def additive(aggregate: Column) -> Measure:
@@ -38,8 +44,33 @@ def maximum(value: ColumnOrName) -> Measure:
 
 
 def sketched(value: ColumnOrName, sketch: QuantileSketch = LATENCY_SKETCH) -> Measure:
-    """A quantile sketch. A merge gathers one bounded sketch per window, however busy that was."""
-    return Measure(sketch.of(value), lambda results: sketch.merge(F.collect_list(results)))
+    """A quantile sketch. Its buckets are counted in a plain hash aggregate, and then packed.
+
+    A merge gathers one bounded sketch per window, however busy that was.
+    """
+    return Measure(
+        F.count("*"),
+        lambda results: sketch.merge(F.collect_list(results)),
+        split=sketch.bucket_code(value),
+        pack=sketch.of_counts,
+    )
+
+
+def measure_groups(
+    rows: DataFrame, keys: Mapping[str, Column], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """One row per group with the result of each measure."""
+
+    def packed(name: str) -> Column:
+        measure, parts = measures[name], F.col(name)
+        if measure.pack:
+            return measure.pack(F.col(f"{name}_split"), parts).alias(name)
+        return measure.over_results(parts).alias(name)
+
+    splits = {f"{name}_split": measure.split for name, measure in measures.items() if measure.pack}
+    grouped = rows.groupBy(*[value.alias(name) for name, value in {**keys, **splits}.items()])
+    results = grouped.agg(*[measure.over_rows.alias(name) for name, measure in measures.items()])
+    return results.groupBy(*keys).agg(*map(packed, measures)) if splits else results
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,14 +100,12 @@ class Rollup:
         delay = F.unix_micros(ARRIVAL) - F.unix_micros(self.time)
         return rows.where(delay <= micros(self.expire_after))
 
-    def aggregate(self, rows: DataFrame, window_metadata: dict | None = None) -> DataFrame:
+    def aggregate(self, rows: DataFrame) -> DataFrame:
         """One row per key and ``time_window``."""
         rows = rows if self.where is None else rows.where(self.where)
-        window = time_bucket(self.time, self.every).alias(WINDOW, metadata=window_metadata)
-        keys = [F.col(source).alias(name) for name, source in self.keys.items()]
-        measures = [measure.over_rows.alias(name) for name, measure in self.measures.items()]
-        windowed = rows.select("*", window).drop(ARRIVAL)
-        return windowed.groupBy(*keys, WINDOW).agg(*measures).withColumns(dict(self.derived))
+        keys = {name: F.col(source) for name, source in self.keys.items()}
+        keys[WINDOW] = time_bucket(self.time, self.every)
+        return measure_groups(rows, keys, self.measures).withColumns(dict(self.derived))
 
     def merge(self, results: DataFrame) -> DataFrame:
         """Combine results that share key and window."""

@@ -1,20 +1,31 @@
 """Operators on metric samples: ``(metric, label_set, ts, val)``.
 
-Stepped operators evaluate each series at every multiple of ``step`` from the epoch, over the
-samples in ``(step - window, step]``, and return ``(metric, label_set, step, val)``. Samples are
-spread to the steps they reach; there is no grid to join. Work is partitioned by series *and*
-stretch of time, so a series with a third of all samples is shared by many tasks.
+Stepped operators evaluate each series at every step of a ``Grid``, over the samples in
+``(step - window, step]``, and return ``(metric, label_set, step, val)``. Samples are spread to the
+steps they reach; the grid is never built or joined. Work is partitioned by series *and* stretch of
+time, so a series with a third of all samples is shared by many tasks.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.labels import label_or_empty, label_text
 from tidegauge.functions.numbers import floor_div, is_finite
-from tidegauge.functions.times import SECOND, Duration, micros
+from tidegauge.functions.times import (
+    EPOCH,
+    SECOND,
+    Duration,
+    Instant,
+    earlier,
+    epoch_micros,
+    micros,
+)
+from tidegauge.operators.filters import in_time_range
+from tidegauge.operators.histograms import with_bound_label
 from tidegauge.operators.latest import last_row_per_key
 
 SERIES = ("metric", "label_set")
@@ -22,19 +33,45 @@ SERIES = ("metric", "label_set")
 # A stretch is this many windows long. Its last window's samples go to the next stretch as well.
 _WINDOWS_PER_STRETCH = 12
 
-# One series' samples in one stretch. Their hash leads, so that sorting seldom compares labels.
-_SHARE = ("share", *SERIES, "stretch")
 
+@dataclass(frozen=True)
+class Grid:
+    """The multiples of ``step`` from ``origin`` that lie between ``start`` and ``end``.
 
-def last_writes(writes: DataFrame, order: str = "sample_id") -> DataFrame:
-    """The write in force for each series and time, in whatever order its labels were sent."""
-    canonical = writes.withColumn("label_set", F.sort_array("label_set"))
-    return last_row_per_key(canonical, [*SERIES, "ts"], [order])
+    Narrowing a grid changes no remaining step, since samples before the start still count.
+    """
+
+    step: Duration = "1m"
+    start: Instant | None = None
+    end: Instant | None = None
+    origin: Instant = EPOCH
+
+    def reaches_back_to(self, window: Duration) -> Instant | None:
+        """Where the window of the first step begins."""
+        return self.start and earlier(self.start, window)
+
+
+Steps = Duration | Grid
+"""A grid, or just its step: all multiples of that from the epoch."""
+
+
+def last_writes(writes: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
+    """The write in force for each series and time, in whatever order its labels were sent.
+
+    The highest ``sample_id`` wins. Stored tables also have a ``position`` within the record of
+    that id, and a bucket's bound ``le``, which becomes a label unless ``by`` names it.
+    """
+    if "le" in writes.columns and "le" not in by:
+        writes = with_bound_label(writes)
+    elif "label_set" in by:
+        writes = writes.withColumn("label_set", F.sort_array("label_set"))
+    order = ["sample_id", "position"] if "position" in writes.columns else ["sample_id"]
+    return last_row_per_key(writes, [*by, "ts"], order)
 
 
-def current_samples(writes: DataFrame, order: str = "sample_id") -> DataFrame:
+def current_samples(writes: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     """The writes in force that hold a finite number. A null or NaN write retracts its sample."""
-    return last_writes(writes, order).where(is_finite("val")).select(*SERIES, "ts", "val")
+    return last_writes(writes, by).where(is_finite("val")).select(*by, "ts", "val")
 
 
 def with_label_text(rows: DataFrame) -> DataFrame:
@@ -42,39 +79,46 @@ def with_label_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label_set", label_text()).withColumnRenamed("label_set", "label_text")
 
 
-def instant_values(
-    samples: DataFrame, lookback: Duration = "5m", step: Duration = "1m"
-) -> DataFrame:
+def instant_values(samples: DataFrame, lookback: Duration = "5m", step: Steps = "1m") -> DataFrame:
     """Each series' newest value at every step, as long as it is younger than ``lookback``."""
     return _stepped(_window_summaries(samples, lookback, step), F.col("last_val"))
 
 
-def instant_rate(samples: DataFrame, window: Duration = "5m", step: Duration = "1m") -> DataFrame:
+def instant_rate(samples: DataFrame, window: Duration = "5m", step: Steps = "1m") -> DataFrame:
     """A counter's growth per second between its last two samples; after a reset, from zero."""
     windows = _window_summaries(samples, window, step).where(F.col("n") >= 2)
     return _stepped(windows, F.col("last_slope"))
 
 
-def rate(samples: DataFrame, window: Duration = "5m", step: Duration = "1m") -> DataFrame:
+def rate(samples: DataFrame, window: Duration = "5m", step: Steps = "1m") -> DataFrame:
     """A counter's mean growth per second, corrected for resets and extrapolated to the window.
 
     Growth is extended to an edge of the window if the nearest sample is less than 1.1 sampling
     intervals from it, else by half an interval, and never back past the counter's zero.
     """
-    length = micros(window)
-    intervals, first_val = F.col("n") - 1, F.col("first_val")
-    span = F.col("last_at") - F.col("first_at")
-    delta = F.col("last_val") - first_val + F.col("lost")
+    windows = _window_summaries(samples, window, step).where(F.col("n") >= 2)
+    return _stepped(windows, _extrapolated_rate(micros(window)))
 
-    def extension(gap: Column) -> Column:
-        reaches_edge = gap.cast("double") * intervals * 10 < span.cast("double") * 11
-        return F.when(reaches_edge, gap).otherwise(span / intervals / 2)
 
-    until_zero = F.when((delta > 0) & (first_val >= 0), span * first_val / delta)
-    head = F.least(extension(F.col("first_at") - (F.col("step") - length)), until_zero)
-    tail = extension(F.col("step") - F.col("last_at"))
-    windows = _window_summaries(samples, window, step).where(F.col("n") >= 2)
-    return _stepped(windows, delta * (span + head + tail) / span / (length / SECOND))
+def values_and_rates(
+    samples: DataFrame,
+    is_counter: Column,
+    window: Duration = "5m",
+    step: Steps = "1m",
+    by: Sequence[str] = SERIES,
+) -> DataFrame:
+    """The three operators above in one pass, as ``val``, ``rate`` and ``instant_rate``.
+
+    The rates are null unless the series is a counter and the window has two samples.
+    """
+    has_rate = is_counter & (F.col("n") >= 2)
+    return _window_summaries(samples, window, step, by).select(
+        *by,
+        "step",
+        F.col("last_val").alias("val"),
+        F.when(has_rate, _extrapolated_rate(micros(window))).alias("rate"),
+        F.when(has_rate, F.col("last_slope")).alias("instant_rate"),
+    )
 
 
 def aggregate_by(
@@ -108,33 +152,55 @@ def label_values(samples: DataFrame) -> DataFrame:
 
 
 def _stepped(windows: DataFrame, value: Column) -> DataFrame:
-    return windows.select(*SERIES, F.timestamp_micros("step").alias("step"), value.alias("val"))
+    return windows.select(*SERIES, "step", value.alias("val"))
 
 
-def _window_summaries(samples: DataFrame, window: Duration, step: Duration) -> DataFrame:
-    """Summarise each series' samples per step, in one shuffle. Times are epoch microseconds.
+def _extrapolated_rate(length: int) -> Column:
+    intervals, first_val = F.col("n") - 1, F.col("first_val")
+    span = F.col("last_at") - F.col("first_at")
+    delta = F.col("last_val") - first_val + F.col("lost")
+
+    def extension(gap: Column) -> Column:
+        reaches_edge = gap.cast("double") * intervals * 10 < span.cast("double") * 11
+        return F.when(reaches_edge, gap).otherwise(span / intervals / 2)
+
+    until_zero = F.when((delta > 0) & (first_val >= 0), span * first_val / delta)
+    head = F.least(extension(F.col("first_at") - (F.col("step_at") - length)), until_zero)
+    tail = extension(F.col("step_at") - F.col("last_at"))
+    return delta * (span + head + tail) / span / (length / SECOND)
+
+
+def _window_summaries(
+    samples: DataFrame, window: Duration, step: Steps, by: Sequence[str] = SERIES
+) -> DataFrame:
+    """Summarise each series' samples per ``step``, in one shuffle.
 
+    Columns that end in ``_at`` are microseconds since a step near the epoch.
     Samples are first folded into panes, the largest slices that no window cuts, so that only one
     row per pane is copied to the overlapping windows. Catalyst drops what a caller does not use.
     """
-    length, stride = micros(window), micros(step)
-    pane = math.gcd(length, stride)
+    grid = step if isinstance(step, Grid) else Grid(step)
+    length, stride = micros(window), micros(grid.step)
+    pane, phase = math.gcd(length, stride), epoch_micros(grid.origin) % stride
     stretch = stride * math.ceil(_WINDOWS_PER_STRETCH * length / stride)
-    at = F.unix_micros("ts")
+    at = F.unix_micros("ts") - phase
     reached = F.sequence(floor_div(at, stretch), floor_div(at + (length - 1), stretch))
-    spread = samples.select(*SERIES, at.alias("at"), "val", F.explode(reached).alias("stretch"))
-    shares = spread.withColumn("share", F.xxhash64(*SERIES, "stretch")).repartition("share")
-    panes = _pane_summaries(shares, pane)
+    samples = in_time_range(samples, grid.reaches_back_to(window), grid.end)
+    spread = samples.select(*by, at.alias("at"), "val", F.explode(reached).alias("stretch"))
+    # One series' samples in one stretch. Their hash leads, so that sorting seldom compares labels.
+    share = ["share", *by, "stretch"]
+    shares = spread.withColumn("share", F.xxhash64(*by, "stretch")).repartition("share")
+    panes = _pane_summaries(shares, share, pane)
 
     pane_end, stretch_start = F.col("pane_end"), F.col("stretch") * stretch
     first_step = F.greatest(_ceil_to(pane_end, stride), stretch_start)
     last_step = F.least(pane_end + (length - pane), stretch_start + (stretch - stride))
     steps = F.when(first_step <= last_step, F.sequence(first_step, last_step, F.lit(stride)))
-    entry_is_inside = F.col("entered_from") > F.col("step") - length
+    entry_is_inside = F.col("entered_from") > F.col("step_at") - length
     lost_on_entry = F.when(entry_is_inside, F.col("lost_on_entry")).otherwise(0.0)
-    return (
-        panes.withColumn("step", F.explode(steps))
-        .groupBy(*_SHARE, "step")
+    windows = (
+        panes.withColumn("step_at", F.explode(steps))
+        .groupBy(*share, "step_at")
         .agg(
             F.sum("n").alias("n"),
             F.min("first_at").alias("first_at"),
@@ -145,19 +211,21 @@ def _window_summaries(samples: DataFrame, window: Duration, step: Duration) -> D
             F.sum(F.col("lost_within") + lost_on_entry).alias("lost"),
         )
     )
+    timed = windows.withColumn("step", F.timestamp_micros(F.col("step_at") + phase))
+    return in_time_range(timed, grid.start, grid.end, "step")
 
 
-def _pane_summaries(spread: DataFrame, pane: int) -> DataFrame:
+def _pane_summaries(spread: DataFrame, share: Sequence[str], pane: int) -> DataFrame:
     """Fold samples into panes. ``lost`` is the count that a counter dropped at its resets."""
     at, val, before_at, before_val = map(F.col, ("at", "val", "before_at", "before_val"))
-    in_order = Window.partitionBy(*_SHARE).orderBy(at)
+    in_order = Window.partitionBy(*share).orderBy(at)
     linked = spread.withColumns(
         {"before_at": F.lag(at).over(in_order), "before_val": F.lag(val).over(in_order)}
     )
     lost = F.when(val < before_val, before_val).otherwise(0.0)
     growth = F.when(val < before_val, val).otherwise(val - before_val)
     pane_end = _ceil_to(at, pane)
-    return linked.groupBy(*_SHARE, pane_end.alias("pane_end")).agg(
+    return linked.groupBy(*share, pane_end.alias("pane_end")).agg(
         F.count("*").alias("n"),
         F.min(at).alias("first_at"),
         F.max(at).alias("last_at"),

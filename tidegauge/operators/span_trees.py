@@ -12,7 +12,7 @@ from tidegauge.functions.columns import with_computed
 from tidegauge.functions.text import non_empty
 from tidegauge.scratch import materialize
 
-# Up to about here, searching an array for each parent costs less per span than the joins do.
+# A trace of up to this many spans is resolved within one row.
 MAX_ROWS_OF_SMALL_TRACE = 4096
 
 MAX_BROADCAST_TRACE_IDS = 1_000_000
@@ -67,11 +67,24 @@ def _resolve_within_rows(links: DataFrame) -> DataFrame:
             F.when(reaches_top, top["parent"].isNotNull()).alias("orphaned"),
         )
 
-    parents = F.transform(spans, lambda s: F.array_position("ids", s["parent"]).cast("int") - 1)
-    passes = F.array_repeat(F.lit(0), F.ceil(F.log2(F.size(spans))).cast("int"))
-    pointers = F.aggregate(passes, F.transform(parents, to_parent), doubled)
-    listed = F.collect_list(F.struct("span_id", "parent")).alias("spans")
-    traces = with_computed(links.groupBy("trace_id").agg(listed), "ids", spans["span_id"])
+    def position_of(parent: Column) -> Column:
+        """A binary search of the sorted spans; null if none has the id."""
+
+        def advance(found: Column, stride: Column) -> Column:
+            is_reached = F.get(spans, found + stride)["span_id"] <= parent
+            return F.when(is_reached, found + stride).otherwise(found)
+
+        def confirm(found: Column) -> Column:
+            return F.when(F.get(spans, found)["span_id"] == parent, found)
+
+        return F.aggregate("strides", F.lit(0), advance, confirm)
+
+    halvings = F.sequence(F.floor(F.log2(F.size(spans))), F.lit(0))
+    strides = F.transform(halvings, lambda exponent: F.pow(2, exponent).cast("int"))
+    parents = F.transform(spans["parent"], position_of)
+    pointers = F.aggregate("strides", F.transform(parents, to_parent), doubled)
+    listed = F.sort_array(F.collect_list(F.struct("span_id", "parent"))).alias("spans")
+    traces = with_computed(links.groupBy("trace_id").agg(listed), "strides", strides)
     traces = with_computed(traces, "pointers", pointers)
     return traces.select("trace_id", F.inline(F.zip_with(spans, "pointers", placed)))
 

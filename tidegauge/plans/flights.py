@@ -17,11 +17,11 @@ def ingest_state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tracked_flights(
-    spark: SparkSession, data_dir: str, start: Instant = "2025-03-10 12:00:00", airport: str = ""
+    spark: SparkSession, data_dir: str, now: Instant = "2025-03-10 12:00:00", airport: str = ""
 ) -> DataFrame:
-    """Follow the ten aircraft that last left each airport before ``start``."""
+    """Follow the ten aircraft that last left each airport before ``now``."""
     departures = FLIGHT_DEPARTURES.load(spark, data_dir)
-    return flights.tracked_flights(departures, _states(spark, data_dir), start, airport)
+    return flights.tracked_flights(departures, _states(spark, data_dir), now, airport)
 
 
 def flight_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,11 @@ def flight_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.aircraft(_states(spark, data_dir))
 
 
-def flight_track(spark: SparkSession, data_dir: str, icao24: str = "") -> DataFrame:
+def flight_track(
+    spark: SparkSession, data_dir: str, icao24: str = "", with_cells: bool = False
+) -> DataFrame:
     """Each aircraft's newest 500 positions with speed, altitude and geohash."""
-    return flights.track(_states(spark, data_dir), icao24)
+    return flights.track(_states(spark, data_dir), icao24, with_cells=with_cells)
 
 
 def flight_latest(spark: SparkSession, data_dir: str) -> DataFrame:

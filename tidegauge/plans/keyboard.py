@@ -6,7 +6,7 @@ from tidegauge.jobs import events
 from tidegauge.operators.chords import key_hits, key_presses
 from tidegauge.plans.runs import run_stream
 from tidegauge.reports import keyboard
-from tidegauge.sources.landed import KEY_EVENTS
+from tidegauge.sources.landed import KEY_EVENTS, During
 
 
 def stream_key_chords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,11 +16,12 @@ def stream_key_chords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyboard_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used keys and the ten most used combinations."""
-    return keyboard.top_hits(key_hits(KEY_EVENTS.load(spark, data_dir)))
+    hits = key_hits(KEY_EVENTS.load(spark, str(data_dir)))
+    return keyboard.top_hits(During.of(data_dir).narrow(hits, "ts"))
 
 
 def keyboard_hourly(
-    spark: SparkSession, data_dir: str, zone: str = "America/St_Johns"
+    spark: SparkSession, data_dir: str, zone: str = "America/St_Johns", day: str = ""
 ) -> DataFrame:
     """Hits per hour of each local day. Counting needs the presses only, not their modifiers."""
-    return keyboard.hourly(key_presses(KEY_EVENTS.load(spark, data_dir)), zone)
+    return keyboard.hourly(key_presses(KEY_EVENTS.load(spark, data_dir)), zone, day)

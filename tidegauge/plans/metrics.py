@@ -1,6 +1,6 @@
 """Metrics: storing samples from every route, and the panels over counters, gauges and buckets."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 from tidegauge.functions.labels import Matcher, label
 from tidegauge.functions.times import Instant
 from tidegauge.jobs import metrics as jobs
+from tidegauge.jobs import panels
 from tidegauge.operators import series
-from tidegauge.operators.histograms import with_bound_label
-from tidegauge.operators.series import SERIES, with_label_text
+from tidegauge.operators.series import SERIES, Grid, with_label_text
 from tidegauge.operators.totals import stack
-from tidegauge.plans.runs import run_batch, run_stream
+from tidegauge.plans.runs import PANEL_END, PANEL_START, run_batch, run_stream
 from tidegauge.reports import metrics
-from tidegauge.sources.landed import METRIC_SAMPLES, PUSH_BODIES, TOPIC_RECORDS, VEHICLE_SNAPSHOTS
+from tidegauge.scratch import scratch_folder
+from tidegauge.sources.landed import (
+    METRIC_EXPORTS,
+    METRIC_SAMPLES,
+    PUSH_BODIES,
+    TOPIC_RECORDS,
+    VEHICLE_SNAPSHOTS,
+    During,
+)
 from tidegauge.sources.otlp import decode_metrics
 from tidegauge.sources.rejects import accepted
+from tidegauge.streaming.runner import finish
+from tidegauge.tables import Warehouse
+from tidegauge.tables.parallel import write_in_parallel
 
 # The time that nodes' processors are not idle, where a node is in production or not labelled.
 BUSY_PRODUCTION_NODES = (
@@ -29,13 +40,13 @@ BUSY_PRODUCTION_NODES = (
 def ingest_otlp_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store OTLP gauges, sums and histograms as samples under normalised names."""
     tables = run_batch(jobs.load_otlp_metrics, spark, PUSH_BODIES, data_dir)
-    return with_label_text(tables.read("otlp_samples"))
+    return _by_request(tables.read("otlp_samples"))
 
 
 def ingest_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store scraped pages as samples labelled with their job and instance."""
     tables = run_batch(jobs.load_scrapes, spark, PUSH_BODIES, data_dir)
-    return with_label_text(tables.read("scraped_samples"))
+    return _by_request(tables.read("scraped_samples")).drop("le")
 
 
 def ingest_remote_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +71,7 @@ def relabel_and_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     """Drop development series and forward the rest along two routes, renamed on one."""
     tables = run_stream(jobs.relabel_and_forward, spark, METRIC_SAMPLES, data_dir)
     routes = {route: tables.read(route) for route in ("remote_write", "otlp")}
-    return with_label_text(stack("route", routes))
+    return with_label_text(stack("route", routes)).drop("position", "le")
 
 
 def vehicle_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +101,36 @@ def metric_recent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def otlp_histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """From OTLP exports straight to the median and 95th percentile of each histogram in them."""
-    bodies = PUSH_BODIES.load(spark, data_dir, route="otlp_metrics")
-    samples = with_bound_label(accepted(decode_metrics(bodies)))
-    # A later request replaces an earlier one; within one, the higher count is the later reading.
-    writes = samples.withColumn("sample_id", F.struct("request_id", "val"))
-    return metrics.all_histogram_quantiles(writes)
+    bodies = PUSH_BODIES.load(spark, str(data_dir), route="otlp_metrics")
+    writes = accepted(decode_metrics(bodies)).withColumnRenamed("request_id", "sample_id")
+    return metrics.all_histogram_quantiles(writes, step=_grid(data_dir))
+
+
+def exported_histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the metric exports of running processes, and chart their histograms' quantiles."""
+    bodies = METRIC_EXPORTS.load(spark, str(data_dir)).withColumnRenamed("export_id", "request_id")
+    tables = Warehouse(spark, scratch_folder(spark, "metric_exports"))
+    jobs.load_otlp_metrics(spark, bodies.withColumn("route", F.lit("otlp_metrics")), tables.path)
+    return metrics.all_histogram_quantiles(tables.read("otlp_samples"), step=_grid(data_dir))
+
+
+def stored_metric_panels(
+    spark: SparkSession, data_dir: str, start: Instant = PANEL_START, end: Instant = PANEL_END
+) -> DataFrame:
+    """Store every source of metrics, and chart each series' level and rates from the tables."""
+    folder = scratch_folder(spark, "metric_panels")
+    tables, checkpoint = f"{folder}/tables", f"{folder}/checkpoint"
+    datasets = (PUSH_BODIES, TOPIC_RECORDS, VEHICLE_SNAPSHOTS)
+    bodies, records, snapshots = (dataset.location(str(data_dir)) for dataset in datasets)
+    loads = [
+        lambda: jobs.load_scrapes(spark, bodies, tables),
+        lambda: jobs.load_remote_writes(spark, bodies, tables),
+        lambda: jobs.load_otlp_metrics(spark, bodies, tables),
+        lambda: finish(jobs.stream_topic_metrics(spark, records, tables, checkpoint, also_echo=())),
+        lambda: jobs.load_vehicle_gauges(spark, snapshots, tables),
+    ]
+    write_in_parallel(spark, lambda load: load(), loads)
+    return During.of(data_dir).narrow(panels.chart_metrics(spark, tables, start, end), "step")
 
 
 def metric_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,24 +146,24 @@ def reduce_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-second rate of every counter at each minute, corrected for resets."""
-    rates = metrics.counter_rates(METRIC_SAMPLES.load(spark, data_dir))
+    rates = _stepped(metrics.counter_rates, spark, data_dir)
     return with_label_text(rates).withColumnRenamed("val", "rate")
 
 
 def web_server_status(spark: SparkSession, data_dir: str, instances: str = ".*") -> DataFrame:
     """Each web server's up flag, connection gauges and instant rates."""
-    writes = METRIC_SAMPLES.load(spark, data_dir)
-    return with_label_text(metrics.web_server_status(writes, instances))
+    status = _stepped(metrics.web_server_status, spark, data_dir, instances=instances)
+    return with_label_text(status)
 
 
 def counter_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request, response and task activity over sliding minutes, with gaps as nulls."""
-    return with_label_text(metrics.counter_activity(METRIC_SAMPLES.load(spark, data_dir)))
+    return _gap_filled(metrics.counter_activity, spark, data_dir)
 
 
 def gauge_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active requests and pool connections per 30 seconds, carried across gaps."""
-    return with_label_text(metrics.gauge_levels(METRIC_SAMPLES.load(spark, data_dir)))
+    return _gap_filled(metrics.gauge_levels, spark, data_dir)
 
 
 def top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,24 +173,44 @@ def top_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def llm_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per second to each language model."""
-    return metrics.model_request_rate(METRIC_SAMPLES.load(spark, data_dir))
+    return _stepped(metrics.model_request_rate, spark, data_dir)
 
 
 def llm_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 95th percentile of the tokens per call, by type of token."""
-    return metrics.model_token_quantiles(METRIC_SAMPLES.load(spark, data_dir))
+    return _stepped(metrics.model_token_quantiles, spark, data_dir)
 
 
 def llm_latency_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model calls per second in each latency bucket."""
-    return metrics.model_latency_heatmap(METRIC_SAMPLES.load(spark, data_dir))
+    return _stepped(metrics.model_latency_heatmap, spark, data_dir)
 
 
 def game_frame_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 95th percentile of the frame time per platform."""
-    return metrics.frame_time_quantiles(METRIC_SAMPLES.load(spark, data_dir))
+    return _stepped(metrics.frame_time_quantiles, spark, data_dir)
 
 
 def game_client_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean frame rate and memory by platform, and draw calls by scene."""
-    return metrics.game_client_gauges(METRIC_SAMPLES.load(spark, data_dir))
+    return _stepped(metrics.game_client_gauges, spark, data_dir)
+
+
+def _by_request(samples: DataFrame) -> DataFrame:
+    return with_label_text(samples.drop("position").withColumnRenamed("sample_id", "request_id"))
+
+
+def _grid(data_dir: str | During) -> Grid:
+    period = During.of(data_dir)
+    return Grid("1m", period.start, period.end)
+
+
+def _stepped(panel: Callable, spark: SparkSession, data_dir: str | During, **options) -> DataFrame:
+    """A panel at the steps of the folder's range. The panel itself widens that for the scan."""
+    return panel(METRIC_SAMPLES.load(spark, str(data_dir)), step=_grid(data_dir), **options)
+
+
+def _gap_filled(panel: Callable, spark: SparkSession, data_dir: str | During) -> DataFrame:
+    """A gap may be of any length, so the slots of a range depend on all samples around it."""
+    slots = panel(METRIC_SAMPLES.load(spark, str(data_dir)))
+    return with_label_text(During.of(data_dir).narrow(slots, "slot"))

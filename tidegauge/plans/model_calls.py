@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.jobs import traces
-from tidegauge.plans.runs import run_stream
+from tidegauge.functions.times import Instant
+from tidegauge.jobs import panels, traces
+from tidegauge.jobs.rollups import start_model_flows
+from tidegauge.plans.runs import PANEL_END, PANEL_START, run_stream
 from tidegauge.reports import logs, model_calls, rollups
 from tidegauge.sources.landed import LOG_RECORDS, PUSH_BODIES, SPANS
 
@@ -15,6 +17,14 @@ def stream_llm_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_calls.rollup_summary(*sinks)
 
 
+def llm_sink_panels(
+    spark: SparkSession, data_dir: str, start: Instant = PANEL_START, end: Instant = PANEL_END
+) -> DataFrame:
+    """Stream spans into the status and token rollups, and chart outcomes and cost from those."""
+    sinks = run_stream(start_model_flows, spark, SPANS, data_dir)
+    return panels.chart_model_calls(spark, sinks.path, start, end)
+
+
 def llm_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls, tokens, cost, error rate and throughput."""
     return model_calls.overview(SPANS.load(spark, data_dir))

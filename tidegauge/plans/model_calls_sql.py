@@ -62,6 +62,18 @@ SELECT minute AS time_window, model,
 FROM model_calls GROUP BY minute, model
 """
 
+LLM_SINK_PANELS = f"""{_CALLS}
+SELECT minute AS time_window, model,
+    count(model) FILTER (NOT failed) AS successful, count(model) FILTER (failed) AS errors,
+    {_COST} / 1e8 AS cost_usd,
+    {_rounded(_COST, "100000000 * greatest(count(model), 1)", 6)} AS cost_per_request,
+    sum({_COST}) OVER (ORDER BY minute) / 1e8 AS cumulative_cost
+FROM model_calls
+WHERE received_at <= ts + INTERVAL 24 HOUR
+    AND minute BETWEEN '2025-03-08 09:15:30+00' AND '2025-03-10 23:55:30+00'
+GROUP BY minute, model
+"""
+
 LLM_FINISH_REASONS = f"""{_CALLS}
 SELECT to_json(finish_reasons)::VARCHAR AS finish_reason, count(*) AS calls,
     100 * count(*) / sum(count(*)) OVER () AS share_pct

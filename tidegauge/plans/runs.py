@@ -9,8 +9,10 @@ from tidegauge.sources.landed import Dataset
 from tidegauge.streaming.runner import finish
 from tidegauge.tables import Warehouse
 
-# The moment as of which the plans that look at "the last minutes" report, unless given another.
+# What the plans report on when they are called without a time, which makes their results
+# repeatable. The command line passes the clock's time and the hour before it instead.
 REPORT_TIME = "2025-03-11 00:00:00"
+PANEL_START, PANEL_END = "2025-03-08 09:15:30", "2025-03-10 23:55:30"
 
 
 def run_batch(

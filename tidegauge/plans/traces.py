@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegauge.functions.times import Instant
 from tidegauge.jobs import traces as jobs
 from tidegauge.operators.span_trees import span_depths
 from tidegauge.operators.totals import stack
 from tidegauge.plans.runs import run_batch, run_stream
 from tidegauge.reports import storage, traces
-from tidegauge.sources.landed import PUSH_BODIES, SPANS
+from tidegauge.sources.landed import PUSH_BODIES, SPANS, During
 
 
 def ingest_otlp_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +64,10 @@ def trace_search(
     return traces.search(SPANS.load(spark, data_dir), service, operation, min_ms)
 
 
-def trace_waterfall(
-    spark: SparkSession,
-    data_dir: str,
-    trace_id: str = "",
-    start: Instant | None = None,
-    end: Instant | None = None,
-) -> DataFrame:
-    """All spans of one trace; without an id, of the trace with the newest span."""
-    return traces.waterfall(SPANS.load(spark, data_dir), trace_id, start, end)
+def trace_waterfall(spark: SparkSession, data_dir: str, trace_id: str = "") -> DataFrame:
+    """All spans of one trace; without an id, of the trace with the newest span in the range."""
+    period = During.of(data_dir)
+    return traces.waterfall(SPANS.load(spark, period.location), trace_id, period.start, period.end)
 
 
 def trace_tree_depths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
-from tidegauge.jobs import web_logs
+from tidegauge.jobs import panels, web_logs
 from tidegauge.operators.histograms import histogram_counters
-from tidegauge.operators.totals import merge_inputs, stack
+from tidegauge.operators.totals import stack
 from tidegauge.plans.runs import run_batch, run_stream
 from tidegauge.reports import web
 from tidegauge.sources import access_logs
-from tidegauge.sources.landed import PUSH_BODIES, TOPIC_RECORDS
+from tidegauge.sources.landed import (
+    GATEWAY_LINES,
+    METRIC_SAMPLES,
+    PUSH_BODIES,
+    TOPIC_RECORDS,
+    During,
+)
 from tidegauge.sources.log_spec import LogSpec
 from tidegauge.sources.log_spec_yaml import log_spec_from_yaml
 from tidegauge.sources.rejects import accepted
@@ -21,9 +27,6 @@ from tidegauge.sources.rejects import accepted
 LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0)
 
 _ACCESS_TOPICS = ("site_access", "proxy_access", "common_access")
-_INDEXED_REQUEST = """request_id bigint, item int, index_name string, ts timestamp,
-    ip_address string, http_method string, request_line string, user_agent string,
-    status_code int, response_size int"""
 
 
 def stream_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +53,15 @@ def load_server_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_bulk_access_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bulk index requests into a table per index, and show the rows of them all."""
-    loaded = run_batch(web_logs.load_bulk_requests, spark, PUSH_BODIES, data_dir)
-    indexes = loaded.section(web_logs.INDEXES).tables()
-    rows = [index.read().withColumn("index_name", F.lit(index.name)) for index in indexes]
-    return merge_inputs(spark.createDataFrame([], _INDEXED_REQUEST).limit(0), *rows)
+    return run_batch(web_logs.load_bulk_requests, spark, PUSH_BODIES, data_dir).read("indexes")
+
+
+def web_metrics_with_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the proxy's and the application's logs and the servers' metrics, and join them."""
+    folder = str(data_dir)
+    samples = METRIC_SAMPLES.location(folder)
+    tables = run_batch(web_logs.load_web_monitoring, spark, TOPIC_RECORDS, folder, samples=samples)
+    return During.of(data_dir).narrow(panels.chart_web_hosts(spark, tables.path), "minute")
 
 
 def run_log_parse_spec(
@@ -63,14 +71,15 @@ def run_log_parse_spec(
 
     By default the spec in ``access_lines.yaml`` runs over the three access-log topics.
     """
-    example = resources.files(__package__) / "access_lines.yaml"
-    spec = spec or log_spec_from_yaml(example.read_text())
     topics = [topic] if topic else _ACCESS_TOPICS
-    decoded = spec.decode(TOPIC_RECORDS.load(spark, data_dir).where(F.col("topic").isin(*topics)))
-    is_good = F.col("reject").isNull()
-    typed = [F.when(is_good, named(output.name)).alias(output.name) for output in spec.outputs]
-    reason = F.col("reject.reason").alias("reject_reason")
-    return decoded.select("record_id", *typed, reason, F.col("reject.payload").alias("reject_line"))
+    records = TOPIC_RECORDS.load(spark, data_dir).where(F.col("topic").isin(*topics))
+    return _typed_or_rejected(spec or _example_spec("access_lines"), records)
+
+
+def parse_gateway_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the spec in ``gateway_lines.yaml`` over a request log that carries epoch numbers."""
+    records = GATEWAY_LINES.load(spark, data_dir).withColumnRenamed("entry_id", "record_id")
+    return _typed_or_rejected(_example_spec("gateway_lines"), records)
 
 
 def web_recent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +109,23 @@ def slow_request_details(spark: SparkSession, data_dir: str, term: str = "amber"
 
 def observations_to_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each host's request delays into cumulative histogram counters."""
-    delays = _server_lines(spark, data_dir)
-    return histogram_counters(delays, "delay", "query_latency", LATENCY_BOUNDS, by=["shipper"])
+    delays = _server_lines(spark, str(data_dir))
+    counters = histogram_counters(delays, "delay", "query_latency", LATENCY_BOUNDS, by=["shipper"])
+    return During.of(data_dir).narrow(counters, "step")
+
+
+def _example_spec(name: str) -> LogSpec:
+    return log_spec_from_yaml((resources.files(__package__) / f"{name}.yaml").read_text())
+
+
+def _typed_or_rejected(spec: LogSpec, records: DataFrame) -> DataFrame:
+    is_good = F.col("reject").isNull()
+    return spec.decode(records).select(
+        "record_id",
+        *[F.when(is_good, named(output.name)).alias(output.name) for output in spec.outputs],
+        F.col("reject.reason").alias("reject_reason"),
+        F.col("reject.payload").alias("reject_line"),
+    )
 
 
 def _proxy_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The results of the web plans in DuckDB SQL."""
 
+from tidegauge.plans.metrics_sql import WEB_SERVER_STATUS
+
 _LOG_TIME = r"""
     CASE WHEN regexp_full_match(line.time, '\d\d/[A-Z][a-z]{2}/\d{4}(:\d\d){3} [+-]\d{4}')
     THEN try_strptime(line.time, '%d/%b/%Y:%H:%M:%S %z') END"""
@@ -53,8 +55,8 @@ SELECT 'parsed' AS sink, record_id, logged_at AS ts, line.ip AS ip_address,
 FROM {_lines("common_access", *_COMMON)} WHERE {_NUMBERS_AT_MOST} 2147483647
 """
 
-PROXY_REQUESTS = rf"""
-SELECT logged_at AS access_time, line.client,
+_HOSTED_REQUESTS = rf"""
+SELECT shipper AS host, logged_at AS access_time, line.client,
     regexp_extract(line.agent, ' \((.*?); ', 1) AS ua_platform, line.referer, line.method,
     nullif(regexp_extract(line.uri, '/[a-zA-Z]+'), '') AS endpoint,
     CASE WHEN endpoint IS NOT NULL THEN regexp_extract(line.uri, '/[a-zA-Z]+/?(.*)', 1) END
@@ -63,6 +65,8 @@ SELECT logged_at AS access_time, line.client,
 FROM {_lines("proxy_access", *_COMBINED)} WHERE line.agent LIKE '% (%; %'
 """
 
+PROXY_REQUESTS = f"SELECT * EXCLUDE (host) FROM ({_HOSTED_REQUESTS})"
+
 _SERVER_LINES = r"""(
     SELECT record_id, shipper, date_trunc('millisecond', logged_at) AT TIME ZONE 'UTC' AS ts,
         line ->> 'trace_id' AS trace_id,
@@ -115,3 +119,21 @@ SELECT shipper, step, metric, le,
     sum(sum(amount)) OVER (PARTITION BY shipper, metric, le ORDER BY step) AS val
 FROM added GROUP BY shipper, step, metric, le
 """
+
+WEB_METRICS_WITH_LOGS = f"""
+SELECT host, minute, count(access_time) AS requests, count(delay) AS timed_requests,
+    avg(delay) AS avg_delay,
+    sum(val) FILTER (metric = 'nginx_connections_active') AS active_connections,
+    sum(val) FILTER (metric = 'nginx_http_requests_total') AS requests_per_sec
+FROM (
+    SELECT host, date_trunc('minute', access_time) AS minute, access_time, delay
+    FROM ({_HOSTED_REQUESTS}) LEFT JOIN (
+        SELECT trace_id, avg(delay) AS delay FROM {_SERVER_LINES} GROUP BY 1) USING (trace_id)
+    UNION ALL BY NAME
+    SELECT regexp_replace(nullif(regexp_extract(label_text, '(?:^|,)instance=([^,]*)', 1), ''),
+            ':[0-9]+$', '') AS host,
+        step - INTERVAL 1 MINUTE AS minute, metric, val
+    FROM ({WEB_SERVER_STATUS})
+    WHERE metric IN ('nginx_connections_active', 'nginx_http_requests_total'))
+GROUP BY 1, 2
+"""

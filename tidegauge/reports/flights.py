@@ -24,12 +24,16 @@ def aircraft(states: DataFrame) -> DataFrame:
     )
 
 
-def track(states: DataFrame, icao24: str = "", n: int = 500) -> DataFrame:
-    """The newest positions of one aircraft, or of each, with speed, altitude and geohash."""
+def track(states: DataFrame, icao24: str = "", n: int = 500, with_cells: bool = False) -> DataFrame:
+    """The newest positions of one aircraft, or of each, with speed, altitude and geohash.
+
+    ``with_cells`` adds each position's hexagonal map cell.
+    """
     wanted = where_given(states, icao24=icao24)
     newest = top_per_group(wanted, ["icao24"], n, [f"-{name}" for name in _RECENCY])
     hashed = geohash("latitude", "longitude").alias("geohash")
-    return newest.select("icao24", "place", "ts", *READINGS, hashed).drop("time_position")
+    positions = newest.select("icao24", "place", "ts", *READINGS, hashed).drop("time_position")
+    return with_hex_cells(positions) if with_cells else positions
 
 
 def latest(states: DataFrame) -> DataFrame:

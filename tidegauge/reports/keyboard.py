@@ -1,9 +1,12 @@
 """Keyboard use, from key hits."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.times import local_day_and_hour
+from tidegauge.functions.times import local_day_and_hour, utc
+from tidegauge.operators.filters import in_time_range
 from tidegauge.operators.ranking import top_per_group
 
 
@@ -14,8 +17,12 @@ def top_hits(hits: DataFrame, n: int = 10) -> DataFrame:
     return top_per_group(counts, ["kind"], n, ["-times", "hits"]).drop("place")
 
 
-def hourly(hits: DataFrame, zone: str) -> DataFrame:
-    """Hits per day and hour on the clocks of a time zone, such as ``Europe/Paris``."""
-    day, hour = local_day_and_hour("ts", zone)
-    hours = hits.groupBy(day.alias("local_day"), hour.alias("local_hour"))
+def hourly(hits: DataFrame, zone: str, day: str = "") -> DataFrame:
+    """Hits per day and hour on the clocks of a zone, like ``Europe/Paris``, or of one such day."""
+    local_day, hour = local_day_and_hour("ts", zone)
+    if day:
+        # No zone is a day from UTC, so this range, which reaches the scan, holds the local day.
+        nearby = in_time_range(hits, utc(day) - timedelta(days=1), utc(day) + timedelta(days=2))
+        hits = nearby.where(local_day == utc(day).date())
+    hours = hits.groupBy(local_day.alias("local_day"), hour.alias("local_hour"))
     return hours.agg(F.count("*").alias("times"))

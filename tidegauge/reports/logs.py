@@ -1,13 +1,15 @@
-"""Stored log records: containers' output, and conversations with language models."""
+"""Logs: the panels over any log table, and conversations with language models."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidegauge.functions.columns import with_computed
 from tidegauge.functions.json_values import as_string, parse_json
+from tidegauge.functions.labels import label
 from tidegauge.functions.text import has_term, has_wildcard_text
 from tidegauge.operators.ranking import top, top_pairs
-from tidegauge.operators.totals import count_over_time
+from tidegauge.operators.totals import count_over_time, merge_inputs
 from tidegauge.reports.rollups import is_model_call
 
 # The columns of the log viewer, each with the attribute that it shows.
@@ -22,6 +24,35 @@ CONTAINER_ATTRIBUTES = {
 DEFAULT_ROLE = "user"
 
 
+def as_log_lines(logs: DataFrame) -> DataFrame:
+    """Any log table as ``ts``, ``body``, ``level`` and the container's columns.
+
+    Those are taken from columns of their names, else from attributes, as JSON text or as cells,
+    else from a stream's labels.
+    """
+    logs = _matching(logs, "")
+    types = {field.name: field.dataType for field in logs.schema}
+    if is_json := isinstance(types.get("log_attributes"), T.StringType):
+        shape = ", ".join(f"`{key}` variant" for key in CONTAINER_ATTRIBUTES.values())
+        logs = with_computed(logs, "details", parse_json("log_attributes", shape))
+
+    def own_or_label(name: str, key: str) -> Column:
+        if name in types:
+            return F.col(name)
+        return label(key) if "label_set" in types else F.lit(None).cast("string")
+
+    def detail(name: str, key: str) -> Column:
+        if name in types or "log_attributes" not in types:
+            return own_or_label(name, key)
+        if is_json:
+            return as_string(F.col("details")[key])
+        return F.try_element_at("log_attributes", F.lit(key))["text"]
+
+    details = [detail(name, key).alias(name) for name, key in CONTAINER_ATTRIBUTES.items()]
+    level = own_or_label("severity_text", "level").alias("level")
+    return logs.select("ts", "body", level, *details)
+
+
 def volume(logs: DataFrame, search: str = "") -> DataFrame:
     """Lines per 30 seconds, and lines that contain ``ERROR`` per minute."""
     measures = {"logs": ("30s", F.lit(True)), "errors": ("1m", F.col("body").contains("ERROR"))}
@@ -30,17 +61,16 @@ def volume(logs: DataFrame, search: str = "") -> DataFrame:
 
 def viewer(logs: DataFrame, search: str = "", n: int = 500) -> DataFrame:
     """The newest lines that contain ``search``, which may hold wildcards, with their containers."""
-    shape = ", ".join(f"`{key}` variant" for key in CONTAINER_ATTRIBUTES.values())
-    found = with_computed(_matching(logs, search), "details", parse_json("log_attributes", shape))
-    lines = found.select(
-        "ts",
-        "body",
-        F.col("severity_text").alias("level"),
-        *[as_string(F.col("details")[k]).alias(name) for name, k in CONTAINER_ATTRIBUTES.items()],
-    )
+    lines = as_log_lines(_matching(logs, search))
     return top(lines, n, ["-ts", *lines.columns[1:]])
 
 
+def panels(logs: DataFrame, search: str = "") -> DataFrame:
+    """The two charts of ``volume`` and the ``viewer`` in one result, told apart by ``panel``."""
+    charts = volume(logs, search).withColumnsRenamed({"measure": "panel", "time_window": "ts"})
+    return merge_inputs(charts, viewer(logs, search).withColumn("panel", F.lit("viewer")))
+
+
 def messages(conversations: DataFrame) -> DataFrame:
     """The role and the text of each logged prompt and reply, whose JSON differs in shape."""
     return _with_message_parts(conversations).select(
@@ -71,6 +101,8 @@ def top_token_prompts(spans: DataFrame, conversations: DataFrame, n: int = 10) -
 
 
 def _matching(logs: DataFrame, search: str) -> DataFrame:
+    """The records whose ``body`` has the search text. Pushed streams call their body ``line``."""
+    logs = logs if "body" in logs.columns else logs.withColumnRenamed("line", "body")
     return logs.where(has_wildcard_text("body", search)) if search else logs
 
 

@@ -1,8 +1,8 @@
-"""Metric panels, from sample writes: ``(sample_id, metric, label_set, ts, val)``."""
+"""Metric panels, from landed sample writes or from any table that a metric job has stored."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.labels import Matcher, keep_labels, label, label_or_empty
@@ -11,7 +11,7 @@ from tidegauge.operators import histograms, series
 from tidegauge.operators.filters import in_time_range, match_series
 from tidegauge.operators.ranges import Fill, range_aggregate
 from tidegauge.operators.ranking import top, top_per_group
-from tidegauge.operators.series import SERIES
+from tidegauge.operators.series import SERIES, Steps
 from tidegauge.tables import Table
 
 # The metrics that the panels show, under the names that their exporters give them.
@@ -49,23 +49,24 @@ def select_series(
     end: Instant | None = None,
     matchers: Iterable[Matcher] = (),
 ) -> DataFrame:
-    """One metric's samples in a time range, for the series that meet all label matchers.
-
-    Where the table keeps every write with a ``sample_id``, only the last of each is returned.
-    """
+    """One metric's samples in force in a time range, for the series that meet all matchers."""
     if isinstance(table, Table):
         rows = table.read(start, end, first_tag=metric)
     else:
         rows = in_time_range(table, start, end)
-    matched = match_series(rows, metric, matchers)
-    current = series.last_writes(matched) if "sample_id" in matched.columns else matched
-    return current.select("label_set", "ts", "val")
+    return series.last_writes(match_series(rows, metric, matchers)).select("label_set", "ts", "val")
 
 
-def counter_rates(writes: DataFrame, window: Duration = "5m", step: Duration = "1m") -> DataFrame:
+def counter_rates(writes: DataFrame, window: Duration = "5m", step: Steps = "1m") -> DataFrame:
     """The per-second rate of every counter, which are known by the endings of their names."""
-    counters = writes.where(F.col("metric").rlike(r"_(total|count|sum|bucket)\z"))
-    return series.rate(series.current_samples(counters), window, step)
+    return series.rate(series.current_samples(writes.where(_is_counter())), window, step)
+
+
+def levels_and_rates(writes: DataFrame, window: Duration = "5m", step: Steps = "1m") -> DataFrame:
+    """Every series' newest value, and a counter's two rates, from writes with a ``source``."""
+    identity = ["source", "metric", "label_text", "le"]
+    samples = series.current_samples(series.with_label_text(writes), identity)
+    return series.values_and_rates(samples, _is_counter(), window, step, identity)
 
 
 def newest_samples(writes: DataFrame, n: int = 15) -> DataFrame:
@@ -75,7 +76,7 @@ def newest_samples(writes: DataFrame, n: int = 15) -> DataFrame:
 
 
 def all_histogram_quantiles(
-    writes: DataFrame, window: Duration = "5m", step: Duration = "1m"
+    writes: DataFrame, window: Duration = "5m", step: Steps = "1m"
 ) -> DataFrame:
     """Median and 95th percentile of every histogram, over all its series together."""
     bucket_writes = writes.where(F.col("metric").endswith("_bucket"))
@@ -85,42 +86,44 @@ def all_histogram_quantiles(
     return histograms.histogram_quantiles(buckets, ["histogram"], {"p50": 0.5, "p95": 0.95})
 
 
-def web_server_status(writes: DataFrame, instances: str = ".*", step: Duration = "1m") -> DataFrame:
+def web_server_status(writes: DataFrame, instances: str = ".*", step: Steps = "1m") -> DataFrame:
     """The up flag, connection gauges and instant rates of the web servers that match a pattern."""
     wanted = [Matcher("instance", "=~", instances)] if instances != ".*" else []
-    gauges = series.instant_values(_samples(writes, WEB_SERVER_GAUGES, wanted), step=step)
-    rates = series.instant_rate(_samples(writes, WEB_SERVER_COUNTERS, wanted), step=step)
-    return gauges.unionByName(rates)
+    samples = _samples(writes, [*WEB_SERVER_GAUGES, *WEB_SERVER_COUNTERS], wanted)
+    is_counter = F.col("metric").isin(*WEB_SERVER_COUNTERS)
+    shown = F.when(is_counter, F.col("instant_rate")).otherwise(F.col("val")).alias("val")
+    readings = series.values_and_rates(samples, is_counter, step=step)
+    return readings.select(*SERIES, "step", shown).where(F.col("val").isNotNull())
 
 
-def model_request_rate(writes: DataFrame, step: Duration = "1m") -> DataFrame:
+def model_request_rate(writes: DataFrame, step: Steps = "1m") -> DataFrame:
     """Calls per second to each language model."""
     rates = series.rate(_samples(writes, f"{MODEL_CALL_SECONDS}_count"), step=step)
     per_model = series.aggregate_by(rates, {"model": "gen_ai_request_model"})
     return per_model.withColumnRenamed("val", "requests_per_sec")
 
 
-def model_token_quantiles(writes: DataFrame, step: Duration = "1m") -> DataFrame:
+def model_token_quantiles(writes: DataFrame, step: Steps = "1m") -> DataFrame:
     """Median and 95th percentile of the tokens per call, by type of token."""
     labels = {"token_type": "gen_ai_token_type"}
     buckets = _bucket_rates(writes, MODEL_TOKENS, labels, "5m", step)
     return histograms.histogram_quantiles(buckets, list(labels), {"p50": 0.5, "p95": 0.95})
 
 
-def model_latency_heatmap(writes: DataFrame, step: Duration = "1m") -> DataFrame:
+def model_latency_heatmap(writes: DataFrame, step: Steps = "1m") -> DataFrame:
     """Model calls per second in each latency bucket."""
     buckets = _bucket_rates(writes, MODEL_CALL_SECONDS, {}, "5m", step)
     heatmap = histograms.histogram_heatmap(buckets)
     return heatmap.withColumnsRenamed({"val": "cumulative_rate", "in_bucket": "bucket_rate"})
 
 
-def frame_time_quantiles(writes: DataFrame, step: Duration = "1m") -> DataFrame:
+def frame_time_quantiles(writes: DataFrame, step: Steps = "1m") -> DataFrame:
     """Median and 95th percentile of game clients' frame time, by platform."""
     buckets = _bucket_rates(writes, FRAME_TIME, {"platform": "platform"}, "2m", step)
     return histograms.histogram_quantiles(buckets, ["platform"], {"p50_ms": 0.5, "p95_ms": 0.95})
 
 
-def game_client_gauges(writes: DataFrame, step: Duration = "1m") -> DataFrame:
+def game_client_gauges(writes: DataFrame, step: Steps = "1m") -> DataFrame:
     """The mean of the clients' latest readings, per gauge and ``member`` of its label."""
     members = [F.when(F.col("metric") == m, label_or_empty(by)) for m, by in GAME_GAUGES.items()]
     latest = series.instant_values(_samples(writes, list(GAME_GAUGES)), step=step)
@@ -159,6 +162,10 @@ def top_endpoints(writes: DataFrame, n: int = 30) -> DataFrame:
     return top(grouped.agg(F.max("val").alias("total_count")), n, ["-total_count", *endpoint])
 
 
+def _is_counter() -> Column:
+    return F.col("metric").rlike(r"_(total|count|sum|bucket)\z")
+
+
 def _samples(
     writes: DataFrame, metrics: str | Sequence[str], matchers: Iterable[Matcher] = ()
 ) -> DataFrame:
@@ -166,7 +173,7 @@ def _samples(
 
 
 def _bucket_rates(
-    writes: DataFrame, histogram: str, labels: Mapping[str, str], window: Duration, step: Duration
+    writes: DataFrame, histogram: str, labels: Mapping[str, str], window: Duration, step: Steps
 ) -> DataFrame:
     rates = series.rate(_samples(writes, f"{histogram}_bucket"), window, step)
     return histograms.sum_buckets(rates, labels)

@@ -112,15 +112,23 @@ def cost_over_time(token_usage: DataFrame, prices: Prices = DEFAULT_PRICES) -> D
 
     Reads the rollup ``token_usage``.
     """
-    cost = prices.picodollars(F.col("total_input_tokens"), F.col("total_output_tokens"))
-    requests = F.greatest("request_count", F.lit(1)).cast("decimal(17,0)")
-    spending = with_running_sums(token_usage, [], WINDOW, utc_day(WINDOW), {"spent": cost})
-    return spending.select(
-        WINDOW,
-        "model",
-        rounded_ratio(cost, requests * _PICODOLLARS_PER_DOLLAR, 6).alias("cost_per_request"),
-        (F.col("spent").cast("double") / _PICODOLLARS_PER_DOLLAR).alias("cumulative_cost"),
+    priced = _with_costs(token_usage, prices)
+    return priced.select(WINDOW, "model", "cost_per_request", "cumulative_cost")
+
+
+def status_and_cost(
+    model_status: DataFrame, token_usage: DataFrame, prices: Prices = DEFAULT_PRICES
+) -> DataFrame:
+    """Successes, errors and costs per minute and model, from the two rollups of those names."""
+    failed, tokens = is_error("span_status"), ["total_input_tokens", "total_output_tokens"]
+    both = merge_inputs(model_status, token_usage.withColumn("priced", F.col("request_count")))
+    minutes = both.groupBy(WINDOW, "model").agg(
+        _requests_where(~failed).alias("successful"),
+        _requests_where(failed).alias("errors"),
+        F.sum("priced").alias("request_count"),
+        *[F.sum(name).alias(name) for name in tokens],
     )
+    return _with_costs(minutes, prices).drop("request_count", *tokens)
 
 
 def rollup_summary(
@@ -173,3 +181,15 @@ def _total_cost(prices: Prices) -> Column:
 
 def _requests_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("request_count")).otherwise(0))
+
+
+def _with_costs(token_usage: DataFrame, prices: Prices) -> DataFrame:
+    cost = prices.picodollars(F.col("total_input_tokens"), F.col("total_output_tokens"))
+    requests = F.greatest("request_count", F.lit(1)).cast("decimal(17,0)")
+    spending = with_running_sums(token_usage, [], WINDOW, utc_day(WINDOW), {"spent": cost})
+    costs = {
+        "cost_usd": cost.cast("double") / _PICODOLLARS_PER_DOLLAR,
+        "cost_per_request": rounded_ratio(cost, requests * _PICODOLLARS_PER_DOLLAR, 6),
+        "cumulative_cost": F.col("spent").cast("double") / _PICODOLLARS_PER_DOLLAR,
+    }
+    return spending.withColumns(costs).drop("spent")

@@ -1,13 +1,9 @@
 """What stored tables hold: checks to run after a migration or a change of schema."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
-from tidegauge.operators.points import FIELDS, TAGS
-from tidegauge.operators.totals import merge_inputs
 from tidegauge.operators.wide import CellMap, discovered_fields
 from tidegauge.tables import Table
 
@@ -31,30 +27,12 @@ def column_fill(table: Table, source: CellMap) -> DataFrame:
     return listed.withColumn("null_rows", F.col("rows") - F.col("filled_rows")).drop("rows")
 
 
-def measurement_rows(table: Table) -> DataFrame:
-    """The rows of a measurement's table in a shape that all such tables share."""
-    tags = [named(field.name) for field in discovered_fields(table.schema, TAGS)]
-    filled = [named(field.name).isNotNull() for field in discovered_fields(table.schema, FIELDS)]
-    return table.read().select(
-        F.lit(table.name).alias("measurement"),
-        F.array(*tags).cast("array<string>").alias("series"),
-        F.size(F.array_remove(F.array(*filled), False)).alias("filled"),
-        "ts_ns",
-    )
-
-
-def migration_summary(loaded: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
-    """Per measurement, the ``lines`` that were loaded beside what ``measurement_rows`` finds."""
-    nothing_stored = {
-        "series": F.lit(None).cast("array<string>"),
-        "filled": F.lit(0),
-        "ts_ns": F.lit(None).cast("long"),
-    }
-    rows = merge_inputs(loaded.withColumns(nothing_stored), *stored)
+def measurement_contents(values: DataFrame) -> DataFrame:
+    """The series, rows, values and time extent of each measurement, from all tables' values."""
+    rows = values.groupBy("measurement", "tags", "ts_ns").agg(F.count("*").alias("filled"))
     return rows.groupBy("measurement").agg(
-        F.sum("lines").alias("lines_loaded"),
-        F.count_distinct("series").alias("series_count"),
-        F.count("ts_ns").alias("row_count"),
+        F.count_distinct("tags").alias("series_count"),
+        F.count("*").alias("row_count"),
         F.sum("filled").alias("value_count"),
         F.min("ts_ns").alias("first_ts_ns"),
         F.max("ts_ns").alias("last_ts_ns"),

@@ -8,6 +8,7 @@ from tidegauge.functions.text import non_empty
 from tidegauge.functions.times import Instant, to_epoch
 from tidegauge.operators.filters import in_time_range, where_given
 from tidegauge.operators.ranking import top, top_per_group
+from tidegauge.operators.rollups import measure_groups
 from tidegauge.operators.totals import count_over_time, stack
 from tidegauge.reports.rollups import NANOS_PER_MS, SKETCH, duration_sketch
 
@@ -134,7 +135,8 @@ def operations(spans: DataFrame) -> DataFrame:
 
 def service_latency_sketches(spans: DataFrame) -> DataFrame:
     """A sketch of the durations of each service's spans."""
-    return spans.groupBy("service_name").agg(duration_sketch().over_rows.alias(SKETCH))
+    measures = {SKETCH: duration_sketch()}
+    return measure_groups(spans, {"service_name": F.col("service_name")}, measures)
 
 
 def sketch_buckets(sketches: DataFrame) -> DataFrame:

@@ -28,14 +28,6 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
-CLUSTER_SETTINGS = {
-    # A flow's open windows may outgrow the heap; RocksDB keeps them on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(
     name: str = "tidegauge", local_cores: int | None = None, settings: dict[str, str] | None = None
@@ -48,8 +40,6 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    else:
-        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=settings or {}).getOrCreate()
 
 

@@ -9,7 +9,7 @@ from tidegauge.functions.columns import with_computed
 from tidegauge.functions.json_values import as_number, as_string, is_present, parse_json
 from tidegauge.functions.text import capture_groups
 from tidegauge.functions.times import parse_time, time_bucket
-from tidegauge.sources.log_spec import Date, Dissect, Epoch, LogSpec, Output
+from tidegauge.sources.log_spec import Date, Dissect, Epoch, JsonMembers, LogSpec, Output, Regex
 from tidegauge.sources.rejects import first_reason, reject
 from tidegauge.tables.spec import TAG, TIMESTAMP
 
@@ -48,9 +48,9 @@ SITE_LOG = LogSpec(
         Output("received_at", "timestamp"),
         Output("ip"),
         Output("method", role=TAG),
-        Output("path"),
+        Output("path", fulltext=True),
         Output("protocol", role=TAG),
-        Output("user_agent"),
+        Output("user_agent", fulltext=True),
         Output("status", "uint32", TAG),
         Output("size", "uint32"),
     ],
@@ -61,8 +61,8 @@ INDEXED_LOG = LogSpec(
         Output("ts", "timestamp", TIMESTAMP, source="time"),
         Output("ip_address", role=TAG),
         Output("http_method", role=TAG),
-        Output("request_line"),
-        Output("user_agent"),
+        Output("request_line", fulltext=True),
+        Output("user_agent", fulltext=True),
         Output("status_code", "uint31", TAG),
         Output("response_size", "uint31"),
     ],
@@ -74,13 +74,62 @@ COMMON_LOG = LogSpec(
         Output("ip_address", role=TAG),
         Output("user_name"),
         Output("http_method", role=TAG),
-        Output("request_path"),
+        Output("request_path", fulltext=True),
         Output("http_version", role=TAG),
         Output("status_code", "uint31", TAG),
         Output("response_size", "uint31"),
     ],
 )
 
+# The proxy's and the application's logs as specs, to copy and change. They accept the same lines
+# as ``decode_proxy`` and ``decode_server``, which compute only the columns that a report reads.
+PROXY_LOG = LogSpec(
+    steps=[
+        Regex(
+            "message",
+            [
+                r"(?s)\A(?<client>\S+) \S+ \S+ \[(?<time>[^\]]+)\] "
+                r'"(?<method>\S+)\s+(?<uri>\S+)\s+(?<protocol>\S+)" (?<status>\d{3}) (?<size>\d+) '
+                r'"(?<referer>[^"]*)" "(?<agent>[^"]*)"'
+            ],
+            must_match=True,
+        ),
+        Date("message_time", [LOG_TIME]),
+        Dissect("message_agent", ["%{} (%{ua_platform}; %{}"]),
+        Regex("message_uri", [r"(?s)(?<endpoint>/[a-zA-Z]+)/?(?<trace_id>.*)"]),
+    ],
+    outputs=[
+        Output("access_time", "timestamp", TIMESTAMP, source="message_time"),
+        Output("host", role=TAG, source="shipper"),
+        Output("client", source="message_client"),
+        Output("ua_platform"),
+        Output("referer", source="message_referer"),
+        Output("method", source="message_method"),
+        Output("endpoint", source="message_uri_endpoint"),
+        Output("trace_id", source="message_uri_trace_id", fulltext=True),
+        Output("protocol", source="message_protocol"),
+        Output("status", "uint16", source="message_status"),
+        Output("size", "float64", source="message_size"),
+        Output("agent", source="message_agent"),
+    ],
+)
+SERVER_LOG = LogSpec(
+    steps=[
+        JsonMembers(
+            "message",
+            dict(timestamp="string", trace_id="string", payload_size="number", delay="number"),
+        ),
+        Date("timestamp", [SERVER_TIME]),
+        Epoch("timestamp", "ms"),
+    ],
+    outputs=[
+        Output("ts", "timestamp", TIMESTAMP, source="timestamp"),
+        Output("trace_id", fulltext=True),
+        Output("payload_size", "float64"),
+        Output("delay", "float64"),
+    ],
+)
+
 
 def decode_combined(records: DataFrame, source_id: str = "record_id") -> DataFrame:
     """Parse each ``raw_line`` in the combined format, with its time in UTC."""

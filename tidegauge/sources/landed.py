@@ -17,6 +17,7 @@ class During:
     """A data folder or a dataset's location, of which only a range of time is wanted.
 
     It can stand wherever that location can. Records that are not decoded yet count by arrival.
+    A query whose rows depend on earlier data reads that too, and narrows its result instead.
     """
 
     location: str
@@ -26,6 +27,15 @@ class During:
     def __str__(self) -> str:
         return self.location
 
+    @classmethod
+    def of(cls, location: "str | During") -> "During":
+        """A location with its range, which for a plain one is all of time."""
+        return location if isinstance(location, During) else cls(location)
+
+    def narrow(self, rows: DataFrame, time: str) -> DataFrame:
+        """The rows that lie in the range."""
+        return in_time_range(rows, self.start, self.end, time)
+
 
 Source = str | During | DataFrame
 """The location of a Parquet file or folder, or rows that are already being read."""
@@ -72,8 +82,8 @@ class Dataset:
 
     def _prepared(self, rows: DataFrame, source: str | During) -> DataFrame:
         spark = rows.sparkSession
-        if isinstance(source, During) and self.time:
-            rows = in_time_range(rows, source.start, source.end, self.time)
+        if self.time:
+            rows = During.of(source).narrow(rows, self.time)
         if self.spread_by and Folder(spark, str(source)).is_file():
             rows = rows.repartition(spark.sparkContext.defaultParallelism, self.spread_by)
         return rows
@@ -109,6 +119,18 @@ PUSH_BODIES = Dataset(
     time="received_at",
     spread_by="request_id",
 )
+GATEWAY_LINES = Dataset(
+    "gateway_lines",
+    "entry_id bigint, received_at timestamp, raw_line string",
+    time="received_at",
+    spread_by="entry_id",
+)
+METRIC_EXPORTS = Dataset(
+    "metric_exports",
+    "export_id bigint, received_at timestamp, body string",
+    time="received_at",
+    spread_by="export_id",
+)
 SPANS = Dataset(
     "spans",
     """trace_id string, span_id string, parent_span_id string, ts timestamp, received_at timestamp,

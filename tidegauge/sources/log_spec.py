@@ -5,7 +5,7 @@ the failing stage: ``pattern``, ``date`` or ``type``.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidegauge.functions.columns import bind, named, with_computed
-from tidegauge.functions.json_values import parse_json
-from tidegauge.functions.numbers import parse_decimal
+from tidegauge.functions.json_values import as_boolean, as_number, as_string, is_present, parse_json
+from tidegauge.functions.numbers import is_finite, parse_decimal
 from tidegauge.functions.text import capture_groups
 from tidegauge.functions.times import from_epoch, parse_time, to_epoch
 from tidegauge.sources.rejects import first_reason, reject
@@ -35,7 +35,9 @@ INTEGER_TYPES = {
     "uint32": ("long", 0, 2**32 - 1),
     "uint64": ("long", 0, 2**63 - 1),
 }
-OTHER_TYPES = ("string", "float64", "boolean", "timestamp")
+OTHER_TYPES = ("string", "float32", "float64", "boolean", "timestamp")
+
+_JSON_TYPES = {"string": as_string, "number": as_number, "boolean": as_boolean}
 
 _SLOT = re.compile(r"%\{([^}]*)\}")
 
@@ -51,7 +53,7 @@ class Outcome(NamedTuple):
     """
 
     values: Column
-    failure: str
+    failure: str | Column
 
 
 @dataclass(frozen=True)
@@ -94,23 +96,34 @@ class Dissect:
 
 @dataclass(frozen=True)
 class Regex:
-    """Searches text and sets ``<field>_<group>`` per named group; null if nothing matches."""
+    """Searches text and sets ``<field>_<group>`` per named group.
+
+    If nothing matches they are null, or with ``must_match`` the row is rejected.
+    """
 
     field: str
     patterns: Sequence[str]
     ignore_missing: bool = False
+    must_match: bool = False
 
     def run(self, value: Column, _: T.DataType) -> Outcome:
         """Set a field per named group."""
-        text = value.cast("string")
-        found: dict[str, list[Column]] = {}
-        for pattern in self.patterns:
-            plain, groups = _number_groups(pattern)
-            for name, number in groups.items():
-                match = F.when(text.rlike(plain), F.regexp_extract(text, plain, number))
-                found.setdefault(f"{self.field}_{name}", []).append(match)
-        values = [F.coalesce(*matches).alias(name) for name, matches in found.items()]
-        return Outcome(F.struct(*values), f"pattern: {self.field} does not match")
+        numbered = [_number_groups(pattern) for pattern in self.patterns]
+        searches = [
+            capture_groups(value.cast("string"), f".*?(?-s:{plain}).*", max(groups.values()))
+            for plain, groups in numbered
+        ]
+
+        def fields(found: Column) -> Column:
+            matches: dict[str, list[Column]] = {}
+            for search, (_, groups) in enumerate(numbered):
+                for name, number in groups.items():
+                    matches.setdefault(name, []).append(F.get(found[search], number - 1))
+            values = [F.coalesce(*x).alias(f"{self.field}_{name}") for name, x in matches.items()]
+            has_match = F.size(F.flatten(found)) > 0
+            return F.when(has_match | (not self.must_match), F.struct(*values))
+
+        return Outcome(bind(F.array(*searches), fields), f"pattern: {self.field} does not match")
 
 
 @dataclass(frozen=True)
@@ -145,16 +158,36 @@ class Epoch:
 
 @dataclass(frozen=True)
 class JsonMembers:
-    """Reads text as a JSON object and sets a text field for each of the given members."""
+    """Reads text as a JSON object and sets a field for each of the given members.
+
+    Members are taken as text, or may each be given a type that they must have where they are not
+    null: ``string``, ``number`` or ``boolean``.
+    """
 
     field: str
-    members: Sequence[str]
+    members: Sequence[str] | Mapping[str, str]
     ignore_missing: bool = False
 
     def run(self, value: Column, _: T.DataType) -> Outcome:
         """Set a field per member."""
-        shape = T.StructType([T.StructField(member, T.StringType()) for member in self.members])
-        return Outcome(parse_json(value, shape.toDDL()), f"pattern: {self.field} is no JSON object")
+        is_typed = isinstance(self.members, Mapping)
+        leaf = T.VariantType() if is_typed else T.StringType()
+        shape = T.StructType([T.StructField(member, leaf) for member in self.members])
+        parsed = parse_json(value, shape.toDDL())
+        failure = f"pattern: {self.field} is no JSON object"
+        if not is_typed:
+            return Outcome(parsed, failure)
+        wrong_type = f"type: a member of {self.field} has the wrong type"
+        return Outcome(bind(parsed, self._typed), F.nvl2(parsed, F.lit(wrong_type), F.lit(failure)))
+
+    def _typed(self, parsed: Column) -> Column:
+        if unknown := set(self.members.values()) - set(_JSON_TYPES):
+            raise ValueError(f"members of {self.field} have the unknown types {sorted(unknown)}")
+        values = {name: _JSON_TYPES[kind](parsed[name]) for name, kind in self.members.items()}
+        fits = parsed.isNotNull()
+        for name, value in values.items():
+            fits &= value.isNotNull() | ~is_present(parsed[name])
+        return F.when(fits, F.struct(*[value.alias(name) for name, value in values.items()]))
 
 
 Step = Dissect | Regex | Date | Epoch | JsonMembers
@@ -162,12 +195,16 @@ Step = Dissect | Regex | Date | Epoch | JsonMembers
 
 @dataclass(frozen=True)
 class Output:
-    """A column of the result: its type, its role, and the field it is read from if that differs."""
+    """A column of the result: its type, its role, and the field it is read from if that differs.
+
+    ``fulltext`` marks it in the stored table as one that a search looks at.
+    """
 
     name: str
     type: str = "string"
     role: str = FIELD
     source: str | None = None
+    fulltext: bool = False
 
     def __post_init__(self) -> None:
         if self.type not in (*INTEGER_TYPES, *OTHER_TYPES):
@@ -189,7 +226,9 @@ class LogSpec:
     def table_spec(self) -> TableSpec:
         """The declaration of an append-only table for the parsed rows."""
         time = next(output.name for output in self.outputs if output.role == TIMESTAMP)
-        return TableSpec(time, tuple(output.name for output in self.outputs if output.role == TAG))
+        tags = tuple(output.name for output in self.outputs if output.role == TAG)
+        searched = tuple(output.name for output in self.outputs if output.fulltext)
+        return TableSpec(time, tags, fulltext=searched)
 
     def over_json(self) -> "LogSpec":
         """The same spec for lines that are JSON objects, whose members are then its fields."""
@@ -259,6 +298,8 @@ def _convert(value: Column, type_name: str) -> Column:
     text = value.cast("string")
     if type_name == "float64":
         return parse_decimal(text)
+    if type_name == "float32":
+        return bind(parse_decimal(text).cast("float"), lambda x: F.when(is_finite(x), x))
     if type_name not in INTEGER_TYPES:
         return text.try_cast(type_name)
     spark_type, least, greatest = INTEGER_TYPES[type_name]

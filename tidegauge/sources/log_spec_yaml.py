@@ -26,7 +26,7 @@ _PROCESSORS = {
 _UNITS = {"second": "s", "millisecond": "ms", "microsecond": "us", "nanosecond": "ns"}
 _TIME_TYPES = ("time", "timestamp", "epoch")
 
-# The role for each ``index``. Text is searched by scanning, so ``fulltext`` marks a plain field.
+# The role for each ``index``. ``fulltext`` is a field that searches of the table look at.
 _ROLES = {None: FIELD, "fulltext": FIELD, "tag": TAG, "time": TIMESTAMP, "timestamp": TIMESTAMP}
 
 
@@ -65,15 +65,16 @@ def _steps(kind: str, settings: dict) -> Iterator[Step]:
     setting = settings[needed]
     if kind == "epoch":
         setting = _UNITS.get(setting, setting)
+    switches = ["ignore_missing", "must_match"] if kind == "regex" else ["ignore_missing"]
     for field in _fields(settings):
-        yield step(field, setting, bool(settings.get("ignore_missing")))
+        yield step(field, setting, *[bool(settings.get(switch)) for switch in switches])
 
 
 def _outputs(rule: dict) -> Iterator[Output]:
-    if rule.get("index") not in _ROLES:
-        raise ValueError(f"unknown index {rule['index']!r}")
+    if (index := rule.get("index")) not in _ROLES:
+        raise ValueError(f"unknown index {index!r}")
     type_name = rule.get("type", "string").split(",")[0].strip()
     stored_type = "timestamp" if type_name in _TIME_TYPES else type_name
     for field in _fields(rule):
         source, _, name = (part.strip() for part in field.partition(","))
-        yield Output(name or source, stored_type, _ROLES[rule.get("index")], source)
+        yield Output(name or source, stored_type, _ROLES[index], source, index == "fulltext")

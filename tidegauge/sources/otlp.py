@@ -134,7 +134,8 @@ def decode_metrics(bodies: DataFrame) -> DataFrame:
     """Samples under Prometheus-style names: ``metric``, ``label_set``, ``le``, ``ts`` and ``val``.
 
     Gauges and sums give a sample per point. Histograms give the cumulative ``_bucket`` series,
-    with their bound in ``le``, and ``_count`` and ``_sum``. Summaries give nothing.
+    with their bound in ``le``, and ``_count`` and ``_sum``. Summaries give nothing. ``position``
+    rises through a body, to tell which write came last.
     """
     metric, point = F.col("record"), F.col("point")
     is_counter = as_boolean(metric["sum"]["isMonotonic"])
@@ -157,15 +158,24 @@ def decode_metrics(bodies: DataFrame) -> DataFrame:
     ]
     decoded = points.withColumn("ts_ns", as_int64(point["timeUnixNano"])).select(
         "request_id",
+        F.array("item_at", "scoped_at", "record_at", "point_at").alias("position"),
         "name",
         "readings",
         attribute_labels(_attribute_map(point["attributes"]), dots="_").alias("label_set"),
         from_epoch(F.col("ts_ns"), "ns").alias("ts"),
         record_reject(checks, F.to_json(point)),
     )
-    samples = decoded.select("*", F.inline_outer(F.when(F.col(REJECT).isNull(), F.col("readings"))))
-    full_name = F.concat("name", "suffix").alias("metric")
-    return samples.select("request_id", full_name, "label_set", "le", "ts", "val", REJECT)
+    numbered = F.posexplode_outer(F.when(F.col(REJECT).isNull(), F.col("readings")))
+    return decoded.select("*", numbered.alias("reading_at", "reading")).select(
+        "request_id",
+        F.array_append("position", F.col("reading_at")).alias("position"),
+        F.concat("name", "reading.suffix").alias("metric"),
+        "label_set",
+        "reading.le",
+        "ts",
+        "reading.val",
+        REJECT,
+    )
 
 
 def metric_name(name: Column, unit: Column, is_counter: Column) -> Column:

@@ -1,22 +1,14 @@
 """Flows: rollups that are kept current in a sink table, one row per key and window.
 
-A flow holds its running totals in one of two places.
-
-*In Spark's state store*, if the rollup expires and the source delivers in order of arrival. The
-watermark then releases each window once no row can reach it any more.
-
-*In the sink itself* otherwise. Each batch is aggregated and merged with the stored rows of its
-windows. That holds no state between batches and is right for any order of input.
+Each batch is aggregated and merged with the sink's rows for its windows. No state is held between
+batches, so an expired window costs nothing, and the result is right for any order of input.
 """
 
-from contextlib import nullcontext
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.functions.times import Duration, from_epoch_micros, micros
-from tidegauge.operators.rollups import ARRIVAL, WINDOW, Rollup
+from tidegauge.operators.rollups import WINDOW, Rollup
 from tidegauge.session import persisted
 from tidegauge.streaming.runner import BatchHandler, Pace, start_batches
 from tidegauge.tables import Load, Mode, Table, TableSpec, Warehouse
@@ -25,41 +17,11 @@ _NAME_PREFIX = "flow:"
 
 
 def start_flow(
-    rollup: Rollup,
-    rows: DataFrame,
-    destination: str,
-    checkpoint: str,
-    pace: Pace,
-    max_disorder: Duration | None = "1h",
+    rollup: Rollup, rows: DataFrame, destination: str, checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Keep the table named after the rollup current from a stream.
-
-    Args:
-        max_disorder: How far behind the newest ``received_at`` of earlier batches a row may be.
-            None if there is no bound, as when an unsorted backlog is replayed in several batches.
-    """
-    name = _NAME_PREFIX + rollup.name
-    if rollup.expire_after is None or max_disorder is None:
-        merge = merge_into_sink(rollup, rows, destination)
-        return start_batches(rows, name, checkpoint, merge, pace)
-
-    # The watermark follows the arrival clock, so a sender whose clock runs ahead cannot expire
-    # everybody's windows. Giving the window that column's metadata makes it the one to evict by.
-    horizon = micros(rollup.expire_after) + micros(rollup.every) + micros(max_disorder)
-    clocked = rollup.unexpired(rows).withWatermark(ARRIVAL, f"{horizon} microseconds")
-    results = rollup.aggregate(clocked, window_metadata=clocked.schema[ARRIVAL].metadata)
-    sink = sink_table(rollup, results, destination)
-
-    def store(changed: DataFrame, load: Load | None) -> None:
-        if sink.has_load(load):
-            # The sink has this batch, but the state store has to go through it again.
-            changed.write.format("noop").save(mode="append")
-            return
-        # Merging looks at the rows twice, and the stateful aggregation should run only once.
-        with nullcontext() if sink.is_empty() else persisted(changed):
-            store_results(sink, changed.withMetadata(WINDOW, {}), load)
-
-    return start_batches(results, name, checkpoint, store, pace, output_mode="update")
+    """Keep the table named after the rollup current from a stream."""
+    merge = merge_into_sink(rollup, rows, destination)
+    return start_batches(rows, _NAME_PREFIX + rollup.name, checkpoint, merge, pace)
 
 
 def merge_into_sink(rollup: Rollup, rows: DataFrame, destination: str) -> BatchHandler:
@@ -74,7 +36,7 @@ def merge_into_sink(rollup: Rollup, rows: DataFrame, destination: str) -> BatchH
             store_results(sink, added, load)
             return
         with persisted(added):
-            stored = _stored_rows_for(sink, added).select(*added.columns)
+            stored = sink.read_keys(added).select(*added.columns)
             store_results(sink, rollup.merge(added.unionByName(stored)), load)
 
     return merge
@@ -91,7 +53,7 @@ def sink_table(
 
 def store_results(sink: Table, results: DataFrame, load: Load | None = None) -> None:
     """Replace the sink's rows for these keys and windows, noting the time in ``update_at``."""
-    sink.write(_stamped(results), load, unique_keys=True)
+    sink.write(_stamped(results), load)
 
 
 def running_flows(spark: SparkSession) -> list[str]:
@@ -103,17 +65,3 @@ def running_flows(spark: SparkSession) -> list[str]:
 
 def _stamped(results: DataFrame) -> DataFrame:
     return results.withColumn("update_at", F.current_timestamp())
-
-
-def _stored_rows_for(sink: Table, results: DataFrame) -> DataFrame:
-    """The sink's rows for the keys and windows in ``results``, read from their days only.
-
-    A window at a time that Python cannot express makes this read all days instead of failing.
-    """
-    extent = results.select(F.unix_micros(F.min(WINDOW)), F.unix_micros(F.max(WINDOW))).first()
-    try:
-        stored = sink.read(*[from_epoch_micros(bound or 0) for bound in extent])
-    except OverflowError:
-        stored = sink.read()
-    same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"added.{key}")) for key in sink.key]
-    return stored.alias("stored").join(results.alias("added"), same_key, "left_semi")

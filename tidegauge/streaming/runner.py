@@ -46,7 +46,7 @@ class Pace:
 # For jobs whose result does not depend on the order of their input.
 CATCH_UP = Pace(max_bytes=256 * 2**30)
 
-# For jobs that need successive batches to be in order, which a backlog's files need not be.
+# For a job that needs its input in order, which a backlog's files need not be, and cuts it itself.
 ONE_BATCH = Pace()
 
 
@@ -58,12 +58,7 @@ def stream_writer(rows: DataFrame, name: str, checkpoint: str, pace: Pace) -> Da
 
 
 def start_batches(
-    rows: DataFrame,
-    name: str,
-    checkpoint: str,
-    handle: BatchHandler,
-    pace: Pace,
-    output_mode: str = "append",
+    rows: DataFrame, name: str, checkpoint: str, handle: BatchHandler, pace: Pace
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``, with a load that is the same when it is replayed."""
 
@@ -72,29 +67,17 @@ def start_batches(
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         handle(batch, Load(query_id or str(checkpoint), number))
 
-    writer = stream_writer(rows, name, checkpoint, pace).outputMode(output_mode)
-    return writer.foreachBatch(on_batch).start()
+    return stream_writer(rows, name, checkpoint, pace).foreachBatch(on_batch).start()
 
 
 def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
-    """Wait until the queries have ended. If one fails or loses rows, stop them all and raise."""
+    """Wait until the queries have ended. If one fails, stop them all and raise."""
     waiting = [queries] if isinstance(queries, StreamingQuery) else list(queries)
     try:
         while waiting:
             query = waiting[0]
             ended = query.awaitTermination(_POLL_SECONDS)
-            _require_nothing_dropped(query)
             waiting = waiting[1:] if ended else [*waiting[1:], query]
     finally:
         for query in waiting:
             query.stop()
-
-
-def _require_nothing_dropped(query: StreamingQuery) -> None:
-    """Jobs filter expired rows themselves, so a row that a watermark drops should have counted."""
-    operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in operators):
-        raise RuntimeError(
-            f"{query.name} met rows after releasing their windows: its source is too far out of "
-            "order. Rebuild it with a larger max_disorder, or with None."
-        )

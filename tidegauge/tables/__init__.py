@@ -1,7 +1,8 @@
 """Time-indexed Parquet tables: declaring, appending, upserting, evolving and expiring them."""
 
+from tidegauge.tables.commits import Load
 from tidegauge.tables.spec import Mode, TableSpec
-from tidegauge.tables.table import Load, Table
+from tidegauge.tables.table import Table
 from tidegauge.tables.warehouse import Warehouse
 
 __all__ = ["Load", "Mode", "Table", "TableSpec", "Warehouse"]

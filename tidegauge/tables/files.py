@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._jvm_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._jvm_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,12 +33,16 @@ class Folder:
         """The names in a subfolder, without Spark's hidden ones; none if it does not exist."""
         if not self.exists(name):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
+        # Joined on the JVM's side, since every call across costs more than listing an entry.
+        entries = self._files.listStatus(self._at(name))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listed.split("\0") if path)
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
-        """The bytes under an entry."""
-        return self._files.getContentSummary(self._at(name)).getLength()
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        self._files.create(self._at(name), False).close()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -49,12 +54,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
+        draft = self._at(f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._files.mkdirs(self._at(name).getParent())
         if self.exists(name) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(self.child(name))
 

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from enum import StrEnum
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TAG, FIELD, TIMESTAMP = "TAG", "FIELD", "TIMESTAMP"
@@ -33,6 +35,9 @@ class TableSpec:
         ttl: How long rows live, such as ``30d`` or ``3months``.
         shards: Splits each day by a hash of the first tag, so that a read of one of its values
             skips the other shards.
+        family: Gives each value of the first tag folders of its own, which makes it a table of
+            its own to read. This is for tables that the data names: one job writes them all.
+        fulltext: The text columns that a search of the table looks at.
     """
 
     time: str | None = "ts"
@@ -42,36 +47,56 @@ class TableSpec:
     nanos: str | None = None
     ttl: str | None = None
     shards: int = 1
+    family: bool = False
+    fulltext: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.time is None and not self.tags:
             raise ValueError("a table needs a time index or tags")
-        if self.shards > 1 and not self.tags:
-            raise ValueError("a table is sharded by its first tag, so it needs one")
+        if (self.shards > 1 or self.family) and not self.tags:
+            raise ValueError("a table is split by its first tag, so it needs one")
 
     @classmethod
     def from_json(cls, stored: dict) -> "TableSpec":
         """Restore a stored declaration."""
-        typed = {"tags": tuple(stored["tags"]), "order": tuple(stored["order"])}
+        typed = {name: tuple(stored[name]) for name in ("tags", "order", "fulltext")}
         return cls(**{**stored, **typed, "mode": Mode(stored["mode"])})
 
+    def part_of(self, first_tag: Column) -> Column | None:
+        """The folder within a day for a value of the first tag; None if days are not split."""
+        text = F.coalesce(first_tag.cast("string"), F.lit(""))
+        if self.family:
+            readable = F.regexp_replace(F.lower(F.left(text, F.lit(60))), "[^a-z0-9]+", "_")
+            return F.concat_ws("-", readable, F.left(F.sha1(text), F.lit(16)))
+        return (F.crc32(text) % self.shards).cast("string") if self.shards > 1 else None
+
     def with_roles(self, schema: T.StructType) -> T.StructType:
         """The schema as it is stored: nullable, with each column's role and kind as metadata.
 
         Columns that stand for a key in the data come with both.
         """
-        declared = {self.time, self.nanos, *self.tags, *self.order} - {None}
+        declared = {self.time, self.nanos, *self.tags, *self.order, *self.fulltext} - {None}
         if missing := declared - set(schema.names):
             raise ValueError(f"declared columns are not in the schema: {sorted(missing)}")
         roles = {**dict.fromkeys(self.tags, TAG), self.time: TIMESTAMP}
         stored = T.StructType()
         for field in schema.toNullable():
             own = {"role": roles.get(field.name, FIELD), "kind": field.dataType.simpleString()}
+            own |= {"fulltext": True} if field.name in self.fulltext else {}
             metadata = field.metadata if "key" in field.metadata else own
             stored.add(field.name, field.dataType, metadata=metadata)
         return stored
 
 
+def as_stored(schema: T.StructType) -> T.StructType:
+    """The schema of the files. A column found in the data holds each value's own text there, so
+    its type can change in any order without losing a digit."""
+    texts = {x.name: T.StringType() for x in schema if "key" in x.metadata}
+    return T.StructType(
+        [T.StructField(x.name, texts.get(x.name, x.dataType), metadata=x.metadata) for x in schema]
+    )
+
+
 def tag_columns(schema: T.StructType) -> list[str]:
     """The columns whose metadata marks them as tags."""
     return [field.name for field in schema if field.metadata.get("role") == TAG]

@@ -1,13 +1,13 @@
-"""A time-indexed table: day-partitioned Parquet with atomic, replay-safe writes."""
+"""A time-indexed table: day-partitioned Parquet with atomic, replay-safe writes.
 
-import functools
-import time
-import zlib
-from collections import Counter
+A write stores its rows once and touches nothing else. Keys are settled when they are read, and
+Spark prunes the partitions.
+"""
+
+import json
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,67 +18,47 @@ from tidegauge.functions.times import Duration, Instant, earlier, instant, utc,
 from tidegauge.operators.filters import in_time_range
 from tidegauge.operators.latest import last_non_null_per_key, last_row_per_key
 from tidegauge.session import scoped_settings
+from tidegauge.tables.commits import REWRITE, Commit, Load, commits_of, next_id_prefix
 from tidegauge.tables.files import Folder, OwnFolder
-from tidegauge.tables.manifest import Manifest, Piece, latest_version, manifest_file
-from tidegauge.tables.spec import Mode, TableSpec, tag_columns
-
-# An upsert merges into the stored pieces below this size. Larger ones are left for readers to
-# reconcile until `Table.compact`, so a small batch never rewrites a large day.
-MERGE_BELOW_BYTES = 256 * 2**20
-
-# How long a replaced piece stays for queries that were planned before it was replaced.
-READER_GRACE_SECONDS = 6 * 3600
+from tidegauge.tables.spec import Mode, TableSpec, as_stored, tag_columns
 
 WRITE_SETTINGS = {
     # Spark's default encoding of timestamps has no min/max statistics to skip data by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Rebalancing needs adaptive execution, which a stateful stream turns off for its session.
+    # Rebalancing needs adaptive execution.
     "spark.sql.adaptive.enabled": "true",
 }
 
-_PARTITION = "day_shard"
-_SALT = "write_salt"
-_WRITTEN_IN = "written_in_version"
-_TIMELESS = "all"
+_COMMIT, _DAY, _PART = "stored_commit", "stored_day", "stored_part"
+_LOAD, _SALT, _KEY = "stored_load", "stored_salt", "stored_key"
+_FIRST_DAY, _LAST_DAY = date.min.isoformat(), date.max.isoformat()
+_SALTS = 4
 
-RESERVED_COLUMNS = (_PARTITION, _SALT, _WRITTEN_IN)
-
-
-class Load(NamedTuple):
-    """Names one write, such as a micro-batch. A table takes each writer's numbers only once."""
-
-    writer: str
-    number: int = 0
-
-    @classmethod
-    def named(cls, load_id: str | None) -> "Load | None":
-        """The load of a batch job, if the caller gave its run an id."""
-        return cls(load_id) if load_id else None
+RESERVED_COLUMNS = (_COMMIT, _DAY, _PART, _LOAD, _SALT, _KEY)
 
 
 class Table:
-    """A handle on one stored table.
+    """A handle on one stored table, with its ``name``, ``spec`` and ``schema``.
 
-    One job at a time should load a table. Readers, compaction and retention may run beside it.
+    One job at a time should load a table. Readers and one job of upkeep may run beside it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge_below_bytes: int = MERGE_BELOW_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.merge_below_bytes = merge_below_bytes
         self._folder = Folder(spark, path)
-        version = latest_version(self._folder)
-        if version < 0:
+        self.path = self._folder.path
+        if not (versions := self._folder.list("declarations")):
             raise FileNotFoundError(f"no table at {path}")
-        self._manifest = Manifest.read(self._folder, version)
-        self._own_folders: dict[str, OwnFolder] = {}
-        self._replaced_at: dict[Piece, float] = {}
+        self._version = len(versions) - 1
+        declared = json.loads(self._folder.read_text(_declaration_file(self._version)))
+        self.name, self.spec = declared["name"], TableSpec.from_json(declared["spec"])
+        self.schema = T.StructType.fromJson(declared["schema"])
+        self._own_folders: list[OwnFolder] = []
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether a table has been declared at a path."""
-        return latest_version(Folder(spark, path)) >= 0
+        return Folder(spark, path).exists(_declaration_file(0))
 
     @classmethod
     def create(
@@ -86,33 +66,13 @@ class Table:
     ) -> "Table":
         """Open the table at ``path``, declaring it first if it is absent."""
         if not cls.exists(spark, path):
-            Manifest(0, name, spec, (spec.with_roles(schema),)).publish(Folder(spark, path))
+            _declare(Folder(spark, path), 0, name, spec, spec.with_roles(schema))
         return cls(spark, path)
 
-    @property
-    def path(self) -> str:
-        """Where the table lies."""
-        return self._folder.path
-
     @property
     def declaration_path(self) -> str:
         """The JSON file that holds the current declaration."""
-        return self._folder.child(manifest_file(self._manifest.version))
-
-    @property
-    def name(self) -> str:
-        """The name that the table was declared under."""
-        return self._manifest.name
-
-    @property
-    def spec(self) -> TableSpec:
-        """The stored declaration."""
-        return self._manifest.spec
-
-    @property
-    def schema(self) -> T.StructType:
-        """The current columns, with their roles in the metadata."""
-        return self._manifest.schemas[-1]
+        return self._folder.child(_declaration_file(self._version))
 
     @property
     def key(self) -> list[str]:
@@ -123,204 +83,164 @@ class Table:
     def read(
         self, start: Instant | None = None, end: Instant | None = None, first_tag: str | None = None
     ) -> DataFrame:
-        """The current rows, optionally of a time range or with one value of the first tag.
-
-        Only partitions that can hold such rows are opened.
-        """
-        pieces = self._refresh().pieces
-        if start is not None:
-            pieces = [piece for piece in pieces if piece.day >= _day_text(start)]
-        if end is not None:
-            pieces = [piece for piece in pieces if piece.day <= _day_text(end)]
+        """The current rows, optionally of a time range or with one value of the first tag."""
+        rows = self._scan(commits_of(self._folder), *_days(start, end))
         if first_tag is not None:
-            shard = zlib.crc32(first_tag.encode()) % self.spec.shards
-            pieces = [piece for piece in pieces if piece.shard == shard]
-        rows = in_time_range(self._reconciled(pieces), start, end, self.spec.time)
-        return rows if first_tag is None else rows.where(named(self.key[0]) == first_tag)
+            rows = rows.where(named(self.key[0]) == first_tag)
+            if (part := self.spec.part_of(F.lit(first_tag))) is not None:
+                rows = rows.where(F.col(_PART) == part)
+        return _conform(self._settled(in_time_range(rows, start, end, self.spec.time)), self.schema)
+
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the keys of ``rows``, read from the days of those alone."""
+        days = [day for (day,) in rows.select(self._day()).distinct().collect()] or [_LAST_DAY]
+        stored = self._scan(commits_of(self._folder), min(days), max(days))
+        key = F.struct(*map(named, self.key)).alias(_KEY)
+        keyed = stored.where(F.col(_DAY).isin(days)).select("*", key)
+        return _conform(self._settled(keyed.join(rows.select(key), _KEY, "left_semi")), self.schema)
 
     def is_empty(self) -> bool:
-        """Whether the table holds no rows."""
-        return not self._refresh().pieces
+        """Whether no row has ever been written."""
+        return not any(commit.last_day for commit in commits_of(self._folder))
 
     def has_load(self, load: Load | None) -> bool:
         """Whether this load has been written already."""
-        return load is not None and self._refresh().loads.get(load.writer, -1) >= load.number
-
-    def write(self, rows: DataFrame, load: Load | None = None, unique_keys: bool = False) -> None:
-        """Append or upsert, as the table's mode says. Repeating a ``load`` does nothing.
+        return load is not None and load.digest in (x.origin for x in commits_of(self._folder))
 
-        ``unique_keys`` promises that no key occurs twice in ``rows``, which can save a shuffle.
-        """
-        self._refresh()
+    def write(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Append or upsert, as the table's mode says. Repeating a ``load`` does nothing."""
         if self.has_load(load):
             return
         if unknown := set(rows.columns) - set(self.schema.names):
             raise ValueError(f"table {self.name} has no columns {sorted(unknown)}; evolve it first")
-        rows = _conform(rows, self.schema)
-        if self.spec.mode is Mode.APPEND:
-            self._commit(self._write_pieces(rows), (), load)
-        else:
-            self._upsert(rows, load, unique_keys)
+        commit_id = self._store(rows, next_id_prefix(commits_of(self._folder), is_rewrite=False))
+        days = self._days_in(commit_id) or [""]
+        Commit(commit_id, days[0], days[-1], load.digest if load else "").publish(self._folder)
 
     def evolve(self, schema: T.StructType) -> None:
-        """Add columns or widen their types. No file is rewritten; old rows are cast on reading."""
-        manifest = self._refresh()
-        if dropped := set(self.schema.names) - set(schema.names):
-            raise ValueError(f"table {self.name} cannot lose the columns {sorted(dropped)}")
+        """Add columns, or change the types of those found in the data. No file is rewritten."""
         wanted = self.spec.with_roles(schema)
+        types = {field.name: field.dataType for field in as_stored(wanted)}
+        if lost := [x.name for x in as_stored(self.schema) if types.get(x.name) != x.dataType]:
+            raise ValueError(f"table {self.name} cannot lose or retype the columns {lost}")
         if wanted != self.schema:
-            self._publish(replace(manifest, schemas=(*manifest.schemas, wanted)))
-
-    def compact(self) -> None:
-        """Fold partitions that several writes have fragmented into one piece each."""
-        pieces = self._refresh().pieces
-        if self.spec.mode is Mode.APPEND:
-            pieces = [piece for piece in pieces if piece.size < self.merge_below_bytes]
-        _, fragments = _split_by_overlap(pieces)
-        if fragments:
-            rows = self._resolve(self._scan(fragments))
-            self._commit(self._write_pieces(rows, salts=1), fragments)
+            _declare(self._folder, self._version + 1, self.name, self.spec, wanted)
+            self._version, self.schema = self._version + 1, wanted
+
+    def compact(self, start: Instant | None = None, end: Instant | None = None) -> None:
+        """Rewrite the days of a time range into few files, with each key once."""
+        commits, days = commits_of(self._folder), _days(start, end)
+        self._rewrite(commits, days, self._scan(commits, *days))
 
     def expire(self, now: Instant, ttl: Duration | None = None) -> None:
-        """Drop rows older than the time to live. Only the day of the cutoff is rewritten."""
+        """Drop the rows older than the time to live, if any. Only the cutoff's day is rewritten."""
         ttl = ttl or self.spec.ttl
         if ttl is None or self.spec.time is None:
             raise ValueError(f"table {self.name} needs a time index and a time to live to expire")
         cutoff = earlier(now, ttl)
-        affected = [piece for piece in self._refresh().pieces if piece.day <= _day_text(cutoff)]
-        straddling = [piece for piece in affected if piece.day == _day_text(cutoff)]
-        survivors = self._scan(straddling).where(named(self.spec.time) >= instant(cutoff))
-        if affected:
-            kept = self._write_pieces(self._resolve(survivors)) if straddling else []
-            self._commit(kept, affected)
-
-    def sweep(self, grace_seconds: float = 0) -> None:
-        """Delete the replaced and expired pieces that this handle wrote. Others are not touched."""
-        for piece, since in list(self._replaced_at.items()):
-            if time.monotonic() - since >= grace_seconds:
-                self._own_folders[piece.folder].delete(_subfolder(piece))
-                del self._replaced_at[piece]
+        commits, days = commits_of(self._folder), _days(None, cutoff)
+        rows, is_expired = self._scan(commits, *days), named(self.spec.time) < instant(cutoff)
+        if not rows.where(is_expired).isEmpty():
+            self._rewrite(commits, days, rows.where((F.col(_DAY) == days[1]) & ~is_expired))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for the storage's own clean-up."""
-        in_use = {self._location(piece) for piece in self._refresh().pieces}
-        stored = (
-            self._folder.child(f"data/{write}/{partition}")
-            for write in self._folder.list("data")
-            for partition in self._folder.list(f"data/{write}")
-        )
-        return [folder for folder in stored if folder not in in_use]
-
-    def _upsert(self, rows: DataFrame, load: Load | None, unique_keys: bool) -> None:
-        if self._stamps_writes:
-            rows = rows.withColumn(_WRITTEN_IN, F.lit(self._manifest.version + 1).cast("long"))
-        stored = [piece for piece in self._manifest.pieces if piece.size < self.merge_below_bytes]
-        if stored:
-            touched = {row[0] for row in rows.select(self._partition()).distinct().collect()}
-            if not touched:
-                self._commit([], [], load)
-                return
-            stored = [piece for piece in stored if piece.partition in touched]
-        if stored:
-            rows = self._resolve(rows.unionByName(self._scan(stored)))
-        elif not unique_keys:
-            rows = self._resolve(rows)
-        self._commit(self._write_pieces(rows), stored, load)
-
-    @property
-    def _stamps_writes(self) -> bool:
-        return self.spec.mode is not Mode.APPEND and not self.spec.order
+        """The folders of replaced days and unfinished writes, for the storage's own clean-up."""
+        commits = commits_of(self._folder)
+        finished, rewrites = {x.id for x in commits}, [x for x in commits if x.origin == REWRITE]
+        return [
+            self._folder.child(f"{_data_folder(commit_id)}/{_DAY}={day}")
+            for commit_id in (name.partition("=")[2] for name in self._folder.list("data"))
+            for day in self._days_in(commit_id)
+            if commit_id not in finished or any(x.replaces(commit_id, day, day) for x in rewrites)
+        ]
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        order = self.spec.order or (_WRITTEN_IN,)
+    def sweep(self) -> None:
+        """Delete the unused folders that this handle wrote. Others are not touched."""
+        unused = set(self.unused_folders())
+        for own in self._own_folders:
+            for entry in self._folder.list(own.name):
+                if f"{own.path}/{entry}" in unused:
+                    own.delete(entry)
+
+    def _scan(self, commits: Sequence[Commit], first_day: str, last_day: str) -> DataFrame:
+        """Every stored write of these days that no rewrite has replaced."""
+        commits = [commit for commit in commits if commit.overlaps(first_day, last_day)]
+        rewrites = [commit for commit in commits if commit.origin == REWRITE]
+        paths = [
+            self._folder.child(_data_folder(commit.id))
+            for commit in commits
+            if not any(x.replaces(commit.id, commit.first_day, commit.last_day) for x in rewrites)
+        ]
+        places = [T.StructField(name, T.StringType()) for name in (_COMMIT, _DAY, _PART)]
+        schema = T.StructType([*as_stored(self.schema), *places])
+        if not paths:
+            return _conform(self.spark.range(0).limit(0).drop("id"), schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._folder.child("data"))
+        rows = reader.parquet(*paths)
+        day, commit_id = F.col(_DAY), F.col(_COMMIT)
+        for rewrite in rewrites:
+            is_rewritten = day.between(rewrite.first_day, rewrite.last_day)
+            rows = rows.where(~is_rewritten | (commit_id >= rewrite.id))
+        return rows.where(day.between(first_day, last_day))
+
+    def _settled(self, scanned: DataFrame) -> DataFrame:
+        rows = scanned.withColumn(_LOAD, F.substring_index(_COMMIT, ".", 1).cast("long"))
+        order = self.spec.order or (_LOAD,)
+        rows = rows.drop(*set(RESERVED_COLUMNS).difference(order))
         if self.spec.mode is Mode.LAST_ROW:
             return last_row_per_key(rows, self.key, order)
         if self.spec.mode is Mode.LAST_NON_NULL:
             return last_non_null_per_key(rows, self.key, order)
         return rows
 
-    def _reconciled(self, pieces: Sequence[Piece]) -> DataFrame:
-        """Read pieces, shuffling only those partitions in which a key may occur twice."""
-        if self.spec.mode is Mode.APPEND:
-            return self._scan(pieces)
-        alone, overlapping = _split_by_overlap(pieces)
-        rows = self._scan(alone)
-        if overlapping:
-            rows = rows.unionByName(self._resolve(self._scan(overlapping)))
-        return rows.drop(_WRITTEN_IN)
-
-    def _scan(self, pieces: Sequence[Piece]) -> DataFrame:
-        schemas = [self._stored(schema) for schema in self._manifest.schemas]
-        scans = []
-        for number in sorted({piece.schema for piece in pieces}):
-            paths = [self._location(piece) for piece in pieces if piece.schema == number]
-            scans.append(self.spark.read.schema(schemas[number]).parquet(*paths))
-        scans = scans or [self.spark.range(0).limit(0).drop("id")]
-        return functools.reduce(DataFrame.union, (_conform(scan, schemas[-1]) for scan in scans))
-
-    def _stored(self, schema: T.StructType) -> T.StructType:
-        stamp = [T.StructField(_WRITTEN_IN, T.LongType())] if self._stamps_writes else []
-        return T.StructType([*schema, *stamp])
-
-    def _partition(self) -> Column:
-        day, shard = F.lit(_TIMELESS), F.lit(0)
-        if self.spec.time:
-            # Days are compared as text, so absurd times are held to four-digit years.
-            first, last = (F.lit(limit.isoformat()).cast("date") for limit in (date.min, date.max))
-            day = F.least(F.greatest(utc_day(named(self.spec.time)), first), last).cast("string")
-        if self.spec.shards > 1:
-            tag = F.coalesce(named(self.key[0]).cast("string"), F.lit(""))
-            shard = F.crc32(tag.cast("binary")) % self.spec.shards
-        return F.concat_ws("_", day, shard.cast("string")).alias(_PARTITION)
-
-    def _write_pieces(self, rows: DataFrame, salts: int = 4) -> list[Piece]:
-        """Write rows into a new folder.
+    def _rewrite(self, commits: list[Commit], days: tuple[str, str], scanned: DataFrame) -> None:
+        commit_id = self._store(self._settled(scanned), next_id_prefix(commits, is_rewrite=True))
+        Commit(commit_id, *days, REWRITE).publish(self._folder)
+
+    def _store(self, rows: DataFrame, id_prefix: str) -> str:
+        """Write rows into a new folder, and give its id.
 
         A few salts spread a hot day without scattering the quiet ones over many files. Rebalancing
         then splits what is still too large for a task, and joins what is small.
         """
-        own = self._folder.new_subfolder("data/")
-        self._own_folders[own.name] = own
-        salt = F.pmod(F.hash(named(self.key[-1])), F.lit(salts))
-        placed = rows.select("*", self._partition(), salt.alias(_SALT))
+        own = self._folder.new_subfolder(_data_folder(id_prefix))
+        self._own_folders.append(own)
+        places = {_DAY: self._day(), _PART: self.spec.part_of(named(self.key[0]))}
+        places = {name: value for name, value in places.items() if value is not None}
+        salt = F.pmod(F.hash(named(self.key[-1])), F.lit(_SALTS))
+        bare = T.StructType([T.StructField(x.name, x.dataType) for x in as_stored(self.schema)])
+        placed = _conform(rows, bare).withColumns({**places, _SALT: salt})
         with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-            balanced = placed.hint("rebalance", _PARTITION, _SALT).drop(_SALT)
-            clustered = _clustered(balanced, [_PARTITION, *self.key])
-            clustered.write.partitionBy(_PARTITION).parquet(own.path)
-        pieces, schema = [], len(self._manifest.schemas) - 1
-        for entry in self._folder.list(own.name):
-            day, shard = entry.removeprefix(f"{_PARTITION}=").split("_")
-            size = self._folder.size(f"{own.name}/{entry}")
-            pieces.append(Piece(own.name, day, int(shard), size, schema))
-        return pieces
-
-    def _commit(
-        self, added: Sequence[Piece], replaced: Sequence[Piece], load: Load | None = None
-    ) -> None:
-        """Swap pieces in the newest version, unless another writer has replaced some of them."""
-        gone, manifest = set(replaced), self._refresh()
-        if not gone.issubset(manifest.pieces) or self.has_load(load):
-            raise RuntimeError(f"another writer changed the same rows of {self.name}; run again")
-        pieces = (*(piece for piece in manifest.pieces if piece not in gone), *added)
-        loads = {**manifest.loads, load.writer: load.number} if load else manifest.loads
-        self._publish(replace(manifest, pieces=pieces, loads=loads))
-        own = (piece for piece in gone if piece.folder in self._own_folders)
-        self._replaced_at.update(dict.fromkeys(own, time.monotonic()))
-        self.sweep(READER_GRACE_SECONDS)
-
-    def _publish(self, changed: Manifest) -> None:
-        manifest = replace(changed, version=changed.version + 1)
-        manifest.publish(self._folder)
-        self._manifest = manifest
-
-    def _refresh(self) -> Manifest:
-        version = latest_version(self._folder, self._manifest.version)
-        if version != self._manifest.version:
-            self._manifest = Manifest.read(self._folder, version)
-        return self._manifest
-
-    def _location(self, piece: Piece) -> str:
-        return self._folder.child(f"{piece.folder}/{_subfolder(piece)}")
+            balanced = placed.hint("rebalance", *places, _SALT).drop(_SALT)
+            _clustered(balanced, [*places, *self.key]).write.partitionBy(*places).parquet(own.path)
+        return own.name.partition("=")[2]
+
+    def _day(self) -> Column:
+        """Days are compared as text, so absurd times are held to four-digit years."""
+        if not self.spec.time:
+            return F.lit(_FIRST_DAY)
+        first, last = (F.lit(limit).cast("date") for limit in (_FIRST_DAY, _LAST_DAY))
+        return F.least(F.greatest(utc_day(named(self.spec.time)), first), last).cast("string")
+
+    def _days_in(self, commit_id: str) -> list[str]:
+        return [name.partition("=")[2] for name in self._folder.list(_data_folder(commit_id))]
+
+
+def _declare(table: Folder, version: int, name: str, spec: TableSpec, schema: T.StructType) -> None:
+    declared = {"name": name, "spec": asdict(spec), "schema": schema.jsonValue()}
+    table.publish_text(_declaration_file(version), json.dumps(declared))
+
+
+def _declaration_file(version: int) -> str:
+    return f"declarations/{version:06d}.json"
+
+
+def _data_folder(commit_id: str) -> str:
+    return f"data/{_COMMIT}={commit_id}"
+
+
+def _days(start: Instant | None, end: Instant | None) -> tuple[str, str]:
+    return utc(start or _FIRST_DAY).date().isoformat(), utc(end or _LAST_DAY).date().isoformat()
 
 
 def _clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -333,30 +253,13 @@ def _clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Order and cast columns as in ``schema``; those that the rows lack are null."""
-    types = {field.name: field.dataType for field in rows.schema.toNullable()}
-    if list(types.items()) == [(field.name, field.dataType) for field in schema]:
-        return rows
-    values = [named(field.name) if field.name in types else F.lit(None) for field in schema]
-    return rows.select(
-        *[
-            value.cast(field.dataType).alias(field.name, metadata=field.metadata)
-            for value, field in zip(values, schema, strict=True)
-        ]
-    )
-
-
-def _split_by_overlap(pieces: Sequence[Piece]) -> tuple[list[Piece], list[Piece]]:
-    """Pieces that have their partition to themselves, and pieces that share it."""
-    counts = Counter(piece.partition for piece in pieces)
-    return (
-        [piece for piece in pieces if counts[piece.partition] == 1],
-        [piece for piece in pieces if counts[piece.partition] > 1],
-    )
-
-
-def _subfolder(piece: Piece) -> str:
-    return f"{_PARTITION}={piece.partition}"
+    present = {field.name: field for field in rows.schema.toNullable()}
 
+    def column(field: T.StructField) -> Column:
+        found = present.get(field.name)
+        if found and found.dataType == field.dataType and field.metadata in ({}, found.metadata):
+            return named(field.name)
+        value = named(field.name) if found else F.lit(None)
+        return value.cast(field.dataType).alias(field.name, metadata=field.metadata)
 
-def _day_text(moment: Instant) -> str:
-    return utc(moment).date().isoformat()
+    return rows.select(*map(column, schema))

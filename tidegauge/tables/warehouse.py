@@ -11,10 +11,10 @@ from tidegauge.tables.files import Folder
 from tidegauge.tables.spec import TIMESTAMP, TableSpec
 from tidegauge.tables.table import Table
 
-# The parts of a table's manifest that describe its columns.
+# The parts of a table's declaration that describe its columns.
 _DECLARATION = """name string, spec struct<nanos: string>,
-    schemas array<struct<fields: array<struct<
-        name: string, metadata: struct<title: string, role: string, kind: string>>>>>"""
+    schema struct<fields: array<struct<name: string,
+        metadata: struct<title: string, role: string, kind: string, fulltext: boolean>>>>"""
 
 
 class Warehouse:
@@ -57,7 +57,7 @@ class Warehouse:
         columns = tables.select(
             F.col("name").alias("table_name"),
             "spec.nanos",
-            F.inline(F.element_at("schemas", -1)["fields"]),
+            F.inline("schema.fields"),
         )
         return columns.where(~F.col("name").eqNullSafe(F.col("nanos"))).select(
             "table_name",
@@ -65,6 +65,7 @@ class Warehouse:
             "metadata.role",
             F.col("metadata.kind").alias("data_type"),
             (F.col("metadata.role") != TIMESTAMP).alias("nullable"),
+            F.col("metadata.fulltext").isNotNull().alias("fulltext"),
         )
 
 
