@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force, made_up
-from tests.support.compare import assert_same_rows
-from tidegauge.llm import arrays, queries
+from tests.support.compare import assert_same_rows, values_of
+from tidegauge.llm import arrays, near_dedup, queries
 from tidegauge.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tidegauge.llm.odd_sketch import Sketcher, differing_bits
 from tidegauge.llm.texts import Texts
@@ -53,6 +53,21 @@ def test_groups_match_brute_force_however_small_the_blocks(spark, similarity, bl
     assert_same_rows(found, brute_force.near_duplicates(texts, similarity))
 
 
+def test_documents_that_only_share_boilerplate_are_not_compared(spark, monkeypatch):
+    boilerplate, confirm, compared = made_up.prose(200, 0), near_dedup._confirmed_links, []
+    texts = [f"{boilerplate} {made_up.prose(70, seed)}" for seed in range(1, 151)]
+    texts.append(f"{texts[7]} and more")
+
+    def watched(members, *settings):
+        compared.extend(values_of(members, "node"))
+        return confirm(members, *settings)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", watched)
+    found = find_near_duplicates(made_up.documents(spark, texts), block_size=1)
+    assert values_of(found.where("NOT kept"), "component_id") == [7]
+    assert sorted(compared) == [7, 150]
+
+
 def test_dropping_keeps_one_of_repeated_rows_and_all_without_a_key(spark):
     texts = ["one text", "one text", "One  text", "one text", "one text", None, None, "other"]
     documents = made_up.documents(spark, texts, [1, 1, 2, None, None, 5, 6, 7])

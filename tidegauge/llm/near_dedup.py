@@ -5,10 +5,10 @@
    Only enough links are kept to connect those into *families*.
 3. The texts of a family meet in one task, where links are confirmed on the full sets.
 
-No step lists the pairs of a group. A band bucket too crowded for one task joins a family unseen,
-which can only add candidates. A family too large for one task is confirmed in blocks that share a
-few anchor documents; whatever that leaves outside its core is then held against the whole family,
-in tiles.
+No step lists the pairs of a group. The documents of a band bucket too crowded for one task go into
+families by an exact prefix filter instead, which parts those that only share boilerplate. A family
+too large for one task is confirmed in blocks that share a few anchor documents; whatever that
+leaves outside its core is then held against the whole family, in tiles.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
@@ -73,7 +73,8 @@ def find_near_duplicates(
         copied = work.store(originals.where("is_copied").select("fingerprint", node.alias("root")))
         copies = linkable.join(copied, "fingerprint").select("node", "root")
 
-        families = connected_components(_candidate_links(originals, judge, block_size, work), work)
+        candidates = _candidate_links(originals, texts, judge, block_size, work)
+        families = connected_components(candidates, work)
         members = work.store(_members(families).join(originals.select("node", "parities"), "node"))
         members = work.store(texts.join(members, "node"))
         confirmed = _confirmed_links(members, judge, block_size, work)
@@ -114,12 +115,11 @@ def _originals(sketches: DataFrame) -> DataFrame:
 
 
 def _candidate_links(
-    originals: DataFrame, judge: "_Judge", block_size: int, work: Workspace
+    originals: DataFrame, texts: DataFrame, judge: "_Judge", block_size: int, work: Workspace
 ) -> DataFrame:
     """Links that connect all documents that share a band and have close sketches."""
     banded = originals.select("node", F.explode("bands").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("root"))
-    shared = work.store(banded.join(work.store(sizes.where(F.col("size") > 1)), "bucket"))
+    shared = work.store(_in_shared_buckets(banded, work))
     is_crowded = F.col("size") > block_size
     buckets = (
         shared.where(~is_crowded)
@@ -128,8 +128,40 @@ def _candidate_links(
         .repartition("bucket")
         .sortWithinPartitions("bucket", "node")
     )
-    unseen = shared.where(is_crowded).select("node", "root").distinct()
-    return buckets.mapInArrow(judge.link_by_sketch, LINKS).unionByName(unseen)
+    links, crowd = buckets.mapInArrow(judge.link_by_sketch, LINKS), shared.where(is_crowded)
+    if crowd.isEmpty():
+        return links
+    crowd = texts.join(work.store(crowd.select("node").distinct()), "node")
+    return links.unionByName(_prefix_links(crowd, judge, work))
+
+
+def _in_shared_buckets(rows: DataFrame, work: Workspace) -> DataFrame:
+    """The rows that are not alone in their ``bucket``, with its ``size`` and first node."""
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("root"))
+    return rows.join(work.store(sizes.where(F.col("size") > 1)), "bucket")
+
+
+def _prefix_links(texts: DataFrame, judge: "_Judge", work: Workspace) -> DataFrame:
+    """Links that connect all texts that share one of their rarest shingles.
+
+    Similar sets have too much in common for all of it to lie among their commonest shingles.
+    """
+
+    def listed(batch: Texts) -> pa.ListArray:
+        sets = shingle_sets(batch, judge.sketcher.width)
+        offsets = arrays.offsets_of([len(shingles) for shingles in sets])
+        return arrays.as_lists(offsets, np.concatenate(sets).view(np.int64))
+
+    sets = texts.withColumn("set", text_function(listed, "array<long>")(F.col("text")))
+    needed = F.floor(F.size("set") * float(judge.similarity)).alias("needed")
+    version = F.xxhash64("set").alias("version")
+    shingles = sets.select("node", "set", version, needed).withColumn("bucket", F.explode("set"))
+    commonest = Window.partitionBy("node", "version").orderBy(F.desc("size"), "bucket")
+    ranked = _in_shared_buckets(shingles.drop("set"), work).withColumn(
+        "place", F.dense_rank().over(commonest)
+    )
+    prefixes = work.store(ranked.where(F.col("place") >= F.col("needed")).select("node", "bucket"))
+    return _in_shared_buckets(prefixes, work).select("node", "root").distinct()
 
 
 def _members(families: DataFrame) -> DataFrame:
