@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import compare
 from tests.support.compare import assert_same_rows, paired_with_groups, rows_of
-from tidegauge.plans import edge, edge_sql, flights, flights_sql, rollups, rollups_sql, web
+from tidegauge.plans import edge, edge_sql, flights, flights_sql, rollups, rollups_sql
 
 QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 

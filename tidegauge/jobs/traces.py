@@ -1,7 +1,6 @@
 """Jobs that store spans, and the tables that are derived from them on the way in."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.functions.times import utc_day
@@ -15,7 +14,7 @@ from tidegauge.sources.rejects import accepted
 from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables, unchanged
 from tidegauge.streaming.flows import merge_into_sink
 from tidegauge.streaming.runner import CATCH_UP, BatchHandler, Pace
-from tidegauge.tables import Load, Mode, TableSpec, Warehouse
+from tidegauge.tables import Mode, TableSpec, Warehouse
 from tidegauge.tables.evolving import write_wide
 
 SPAN_TABLE = TableSpec(tags=("service_name",))

@@ -14,7 +14,7 @@ from tidegauge.sources import access_logs, text_files
 from tidegauge.sources.landed import METRIC_SAMPLES, PUSH_BODIES, TOPIC_RECORDS, Source
 from tidegauge.sources.log_shippers import decode_bulk
 from tidegauge.sources.log_spec import LogSpec
-from tidegauge.sources.rejects import accepted, fail_on_reject
+from tidegauge.sources.rejects import fail_on_reject
 from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables
 from tidegauge.streaming.runner import CATCH_UP, Pace
 from tidegauge.tables import TableSpec
