@@ -2,10 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force, made_up
-from tests.support.compare import assert_same_rows
-from tidegauge.llm import queries
+from tests.support.compare import assert_same_rows, values_of
+from tidegauge.llm import embedding_dedup, queries
 from tidegauge.llm.embedding_dedup import find_similar_vectors, measure_recall
 from tidegauge.llm.multi_index import MultiIndex, turned, unit_rows
 
@@ -33,7 +34,8 @@ def test_the_traversal_lists_all_cells_in_order_of_distance():
 
 def test_odd_vectors_copies_and_a_hot_group_match_brute_force(spark):
     base = directions(60, 16)
-    crowd = turned(np.repeat(base[:1], 70, axis=0), 0.965)
+    around = np.repeat(base[:1], 40, axis=0)
+    crowd = np.concatenate([turned(around, 0.965), turned(around, 0.995, seed=1)])
     vectors = [*base, *turned(base[:30], 0.95), *turned(base[30:], 0.92), *crowd, *[base[5]] * 9]
     unusable = [None, [], [0.0] * 16, [None, *[1.0] * 15], [math.nan] * 16, [math.inf] * 16] * 2
     other_lengths = [[1.0, 2.0], [2.0, 4.1], [-1.0, 2.0], [3.0], [5.0]]
@@ -44,6 +46,24 @@ def test_odd_vectors_copies_and_a_hot_group_match_brute_force(spark):
     assert_same_rows(found, brute_force.similar_vectors(rows, 0.93))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    centres, tile, pairs = directions(1, 16), embedding_dedup.tiled, []
+    centres = np.concatenate([centres, turned(centres, 0.93)])
+    vectors = turned(np.repeat(centres, [300, 12], axis=0), 0.997).tolist()
+    rows = [(key, vector, 0) for key, vector in enumerate(vectors + vectors[:5])]
+
+    def watched(*arguments):
+        tiles = tile(*arguments)
+        meetings = F.count_if("is_probe") * F.count_if(~F.col("is_probe"))
+        pairs.extend(values_of(tiles.groupBy("tile").agg(meetings.alias("pairs")), "pairs"))
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "tiled", watched)
+    found = find_similar_vectors(table(spark, rows), recall=1.0, block_size=50)
+    assert_same_rows(found, brute_force.similar_vectors(rows, 0.93))
+    assert sum(pairs) <= 2 * 12 * 312
+
+
 def test_pairs_just_above_the_threshold_are_recalled(spark):
     base = directions(1500, 64)
     vectors = np.concatenate([base, turned(base, 0.931, seed=3)])

@@ -4,6 +4,9 @@ Equal vectors are collapsed first. Each remaining *point* lives in its nearest c
 next nearest, as many as the target recall needs. Spark brings the visitors of a cell to its
 residents, in tiles of bounded size, where cosines are computed exactly. A tile reports a count per
 point and enough links to connect them, never the pairs.
+
+A *crowd* is a group of near copies too large for a tile. Its points lie within half the linking
+angle of one centre, so they are all linked: they are counted, and compared only with outsiders.
 """
 
 import math
@@ -18,11 +21,20 @@ from tidegauge.functions.columns import named
 from tidegauge.llm import arrays
 from tidegauge.llm.components import connected_components
 from tidegauge.llm.frames import tiled, uniform
-from tidegauge.llm.multi_index import MultiIndex, farthest_partners, turned, unit_rows
+from tidegauge.llm.multi_index import (
+    MultiIndex,
+    dense_centres,
+    farthest_partners,
+    turned,
+    unit_rows,
+)
 from tidegauge.scratch import Workspace, materialize
 
 _FINDINGS = "point long, node long, root long, links long"
+_PLACE = "struct<cells: array<long>, crowd: long>"
 
+_NO_CROWD = -1
+_MIN_CROWD_SIGHTINGS = 4
 _MIN_CODEWORDS = 8
 _SAMPLE_PER_CODEWORD = 8
 _CALIBRATION_QUERIES = 2000
@@ -60,14 +72,11 @@ def find_similar_vectors(
     rows = _vectors(embeddings, key, vector, within)
     with Workspace(embeddings.sparkSession, "similar-vectors") as work:
         points = work.store(_points(rows))
-        cells = _cells_to_visit(points, cosine, recall, sample_size, cell_size)
-        placed = work.store(points.drop("fingerprint").withColumn("cells", cells))
-        home = F.col("cells")[0]
-        # Of two cells, the lower one's points do the visiting, so that a pair meets once.
-        visited = F.explode(F.filter("cells", lambda cell: cell >= home))
-        visitors = placed.withColumn("cell", visited).withColumn("at_home", F.col("cell") == home)
-        residents = placed.withColumns({"cell": home, "at_home": F.lit(True)})
-        findings = work.store(_compared(visitors, residents, cosine, block_size, work))
+        place = _placement(points, cosine, recall, sample_size, cell_size, block_size)
+        placed = points.withColumn("place", place).select(*points.columns, "place.*")
+        placed = work.store(placed.drop("fingerprint"))
+        compared = _compared(*_visitors_and_residents(placed, work), cosine, block_size, work)
+        findings = work.store(compared.unionByName(_within_crowds(placed, work)))
 
         found = findings.groupBy("point").agg(F.sum("links").alias("links"))
         roots = connected_components(findings, work)
@@ -140,14 +149,19 @@ def _points(rows: DataFrame) -> DataFrame:
     return points.withColumn("point", F.monotonically_increasing_id())
 
 
-def _cells_to_visit(
-    points: DataFrame, cosine: float, recall: float, sample_size: int, cell_size: int
+def _placement(
+    points: DataFrame,
+    cosine: float,
+    recall: float,
+    sample_size: int,
+    cell_size: int,
+    block_size: int,
 ) -> Column:
-    """Fit the index, and give each point's cells: its own first."""
+    """Fit the index, and give each point's ``crowd`` and the ``cells`` to visit, its own first."""
     sizes = points.groupBy("space").count()
     by_length = sizes.groupBy("space.length").agg(F.sum("count").alias("all"), F.max("count"))
     commonest = by_length.orderBy(F.desc("all"), "length").first()
-    one_cell = F.array(F.lit(0).cast("long"))
+    one_cell = F.struct(F.array(F.lit(0)), F.lit(_NO_CROWD)).cast(_PLACE)
     if commonest is None:
         return one_cell
     length, total, largest_space = commonest
@@ -162,17 +176,53 @@ def _cells_to_visit(
         index.visits_for(*farthest_partners(queries, sample, cosine), recall),
         index.visits_for(queries, turned(queries, cosine), recall),
     )
+    # The cosine of half the linking angle, with room for rounding.
+    reach = math.sqrt((1 + cosine) / 2) + 1e-9
+    sightings = max(_MIN_CROWD_SIGHTINGS, block_size * len(sample) / total)
+    centres = dense_centres(queries, sample, reach, sightings)
 
-    def traverse(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def place(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             for first in range(0, len(column), _BATCH_ROWS):
-                vectors = column.slice(first, _BATCH_ROWS)
-                cells = index.nearest_cells(_matrix(vectors, length), visits)
-                offsets = arrays.offsets_of(np.asarray(vectors.is_valid()) * visits)
-                yield arrays.as_lists(offsets, cells.ravel())
+                vectors = _matrix(column.slice(first, _BATCH_ROWS))
+                nearness = np.column_stack([np.full(len(vectors), reach), vectors @ centres.T])
+                cells = arrays.rows_as_lists(index.nearest_cells(vectors, visits))
+                yield arrays.as_structs(cells=cells, crowd=nearness.argmax(axis=1) + _NO_CROWD)
+
+    stand_in = F.array_repeat(F.lit(1).cast("float"), length)
+    placed = F.arrow_udf(place, _PLACE)(F.when(is_indexed, F.col("vector")).otherwise(stand_in))
+    return F.when(is_indexed, placed).otherwise(one_cell)
+
+
+def _visitors_and_residents(placed: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The points with the ``cell`` where they meet. A crowd's part of a cell is one of its own.
+
+    Of two cells, the lower one's points do the visiting, so that a pair meets once.
+    """
+    home = F.col("cells")[0]
+    residents = placed.withColumns({"cell": home, "at_home": F.lit(True)})
+    crowded = residents.where(F.col("crowd") != _NO_CROWD).groupBy("space", "cell")
+    hosts = work.store(crowded.agg(F.collect_set("crowd").alias("hosts")))
+    strangers = F.array_remove(F.coalesce("hosts", F.array()), F.col("crowd"))
+    visitors = (
+        placed.withColumn("cell", F.explode(F.filter("cells", lambda cell: cell >= home)))
+        .withColumn("at_home", F.col("cell") == home)
+        .join(hosts, ["space", "cell"], "left")
+        .withColumn("crowd", F.explode(F.array_append(strangers, F.lit(_NO_CROWD).cast("long"))))
+    )
+    part = F.struct("cell", "crowd")
+    return visitors.withColumn("cell", part), residents.withColumn("cell", part)
+
 
-    cells = F.arrow_udf(traverse, "array<long>")(F.when(is_indexed, F.col("vector")))
-    return F.when(is_indexed, cells).otherwise(one_cell)
+def _within_crowds(placed: DataFrame, work: Workspace) -> DataFrame:
+    """What the points of each crowd would find in each other."""
+    members = placed.where(F.col("crowd") != _NO_CROWD)
+    crowds = members.groupBy("space", "crowd").agg(
+        F.min("node").alias("root"), F.sum("copies").alias("rows")
+    )
+    return members.join(work.store(crowds), ["space", "crowd"]).select(
+        "point", "node", "root", (F.col("rows") - F.col("copies")).alias("links")
+    )
 
 
 def _compared(
@@ -211,6 +261,6 @@ def _compare_tile(tile: pa.Table, cosine: float) -> pa.Table:
     return findings.filter(links > 0)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int | None = None) -> np.ndarray:
-    """The vectors that are not null, all of one length, as unit rows."""
-    return unit_rows(arrays.flat(vectors).reshape(-1, length or len(vectors[0])))
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as unit rows."""
+    return unit_rows(arrays.flat(vectors).reshape(len(vectors), -1))

@@ -87,6 +87,21 @@ def farthest_partners(
     return queries[partners >= 0], sample[partners[partners >= 0]]
 
 
+def dense_centres(
+    queries: np.ndarray, sample: np.ndarray, cosine: float, least: float
+) -> np.ndarray:
+    """The centres of the places where a query has over ``least`` neighbours in the sample."""
+    blocks = np.array_split(queries, len(queries) // _BLOCK_ROWS + 1)
+    counts = np.concatenate([(block @ sample.T >= cosine).sum(axis=1) for block in blocks])
+    centres = [np.empty((0, sample.shape[1]))]
+    while counts.max() > least:
+        densest = counts.argmax()
+        neighbours = sample[sample @ queries[densest] >= cosine]
+        centres.append(unit_rows(neighbours.mean(axis=0, keepdims=True)))
+        counts[densest] = counts[queries @ centres[-1][0] >= cosine] = 0
+    return np.concatenate(centres)
+
+
 def turned(vectors: np.ndarray, cosine: float, seed: int = 0) -> np.ndarray:
     """Each vector turned in a random direction until it is just ``cosine`` from where it was."""
     if vectors.shape[1] == 1:
