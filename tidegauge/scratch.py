@@ -18,7 +18,7 @@ from tidegauge.tables.files import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Once rows are stored, nothing reads the shuffles that made them.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _GROUP, _SALT = "staged_group", "staged_salt"
 _SALTS = 16
@@ -88,7 +88,7 @@ class StagedGroups:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    with scoped_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with scoped_settings(rows.sparkSession, RELEASE_SHUFFLES):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

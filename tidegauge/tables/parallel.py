@@ -7,6 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tidegauge.scratch import RELEASE_SHUFFLES
 from tidegauge.session import scoped_settings
 from tidegauge.tables.table import WRITE_SETTINGS
 
@@ -21,6 +22,7 @@ def write_in_parallel(
 ) -> list[Result]:
     """Call ``write`` for every item. Its jobs stay in the caller's job group, and end with it."""
     # Settings are applied around all writes, so that none puts them back under another's feet.
-    with scoped_settings(spark, WRITE_SETTINGS), ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+    settings = WRITE_SETTINGS | RELEASE_SHUFFLES
+    with scoped_settings(spark, settings), ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
         writes = [pool.submit(inheritable_thread_target(spark)(write), item) for item in items]
         return [finished.result() for finished in writes]
