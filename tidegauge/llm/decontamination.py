@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import array_sum, named
 from tidegauge.llm import arrays
-from tidegauge.llm.frames import unwrapped, wrapped
+from tidegauge.llm.frames import with_derived
 from tidegauge.llm.texts import ALPHANUMERIC_RUNS, Texts, text_function
 from tidegauge.scratch import materialize
 
@@ -63,21 +63,21 @@ def find_contamination(
 
     def scan(number: int) -> Column:
         dealt = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number)
-        return _hits(F.col("text"), dealt, window_words)
+        return _hits(named(text).cast("string"), dealt, window_words)
 
-    rows = wrapped(documents, text=named(text).cast("string")).withColumn("hits", scan(0))
+    # Until the last pass, the hits are kept under a name that the result replaces anyway.
+    rows, hits = documents.withColumn("spans", scan(0)), F.col("spans")
     for number in range(1, passes):
-        stored = materialize(rows.drop("text"), "contamination")
-        rows = stored.withColumn("text", F.col("row")[text].cast("string"))
-        rows = rows.withColumn("more", scan(number))
-        rows = rows.withColumn("hits", _combined(F.col("hits"), F.col("more"))).drop("more")
-    spans = F.col("hits.spans")
-    return unwrapped(
-        rows,
-        n_words=F.col("hits.n_words"),
-        n_hit=array_sum(F.transform(spans, lambda span: span["end_word"] - span["first_word"])),
-        item_ids=F.sort_array(F.array_distinct(F.array_compact("hits.item_ids"))),
-        spans=spans,
+        stored = materialize(rows, "contamination")
+        rows = with_derived(stored, scan(number), lambda more: {"spans": _combined(hits, more)})
+    lengths = F.transform(hits["spans"], lambda span: span["end_word"] - span["first_word"])
+    return rows.withColumns(
+        {
+            "n_words": hits["n_words"],
+            "n_hit": array_sum(lengths),
+            "item_ids": F.sort_array(F.array_distinct(F.array_compact(hits["item_ids"]))),
+            "spans": hits["spans"],
+        }
     )
 
 

@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*[F.col("row")[name].alias(name) for name in names], *_aliased(added))
 
 
+def with_derived(
+    rows: DataFrame, value: Column, derive: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """Add, or replace, the columns that are derived from one costly value."""
+    name = f"value_{uuid.uuid4().hex}"
+    return rows.withColumn(name, value).withColumns(derive(F.col(name))).drop(name)
+
+
 def sample_per_label(examples: DataFrame, value: str, size: int, work: Workspace) -> DataFrame:
     """Distinct pairs of ``label`` and ``value``: all of a small label, about ``size`` of a large.
 

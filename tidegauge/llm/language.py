@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
 from tidegauge.llm import arrays
-from tidegauge.llm.frames import sample_per_label, unwrapped, wrapped
+from tidegauge.llm.frames import sample_per_label, with_derived
 from tidegauge.llm.texts import LETTER_RUNS, Texts, Words, lower_cased, text_function
 from tidegauge.scratch import Workspace
 
@@ -146,8 +146,11 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     empty.
     """
     predict = text_function(model.predict, "language string, score double", _BATCH_BYTES)
-    rows = wrapped(documents, found=predict(F.make_valid_utf8(named(text))))
-    return unwrapped(rows, language=F.col("found.language"), language_score=F.col("found.score"))
+    return with_derived(
+        documents,
+        predict(F.make_valid_utf8(named(text))),
+        lambda found: {"language": found["language"], "language_score": found["score"]},
+    )
 
 
 def _words(texts: Texts) -> Words:

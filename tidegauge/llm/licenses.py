@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
 from tidegauge.llm import arrays
-from tidegauge.llm.frames import unwrapped, wrapped
+from tidegauge.llm.frames import with_derived
 from tidegauge.llm.license_notices import PHRASES, TEMPLATES
 from tidegauge.llm.texts import ALPHANUMERIC_RUNS, Texts, Words, text_function
 
@@ -58,8 +58,9 @@ def scan_licenses(
     if not wording.counts.all():
         raise ValueError("every phrase and template needs a word")
 
-    rows = wrapped(documents, text=named(text).cast("string"))
-    vocabulary = _rarest_first(wording.spellings.encoded()[1].to_arrow(), rows.select("text"))
+    content = named(text).cast("string")
+    texts = documents.select(content.alias("text"))
+    vocabulary = _rarest_first(wording.spellings.encoded()[1].to_arrow(), texts)
     tokens = arrays.positions_in(vocabulary, wording.spellings.to_arrow())
     tokens = [tokens[first:end] for first, end in pairwise(wording.offsets)]
     scanner = _Scanner(
@@ -69,16 +70,19 @@ def scan_licenses(
         _indexes(dict(enumerate(tokens[len(phrases) :], len(phrases))), min_containment),
     )
     result = f"n_words long, phrases {NOTICES}, templates {NOTICES}"
-    found = text_function(scanner.scan, result, _BATCH_BYTES)(F.col("text"))
-    both = F.concat("found.phrases", "found.templates")
-    return unwrapped(
-        rows.withColumn("found", found),
-        n_words=F.col("found.n_words"),
-        phrase_notices=F.col("found.phrases"),
-        template_notices=F.col("found.templates"),
-        labels=labels_of(both),
-        score=F.coalesce(F.array_max(both["containment"]), F.lit(0.0)),
-    )
+
+    def columns(found: Column) -> dict[str, Column]:
+        both = F.concat(found["phrases"], found["templates"])
+        return {
+            "n_words": found["n_words"],
+            "phrase_notices": found["phrases"],
+            "template_notices": found["templates"],
+            "labels": labels_of(both),
+            "score": F.coalesce(F.array_max(both["containment"]), F.lit(0.0)),
+        }
+
+    scan = text_function(scanner.scan, result, _BATCH_BYTES)
+    return with_derived(documents, scan(content), columns)
 
 
 def labels_of(notices: Column) -> Column:

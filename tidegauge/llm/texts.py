@@ -146,7 +146,8 @@ def text_function(
             for first, end in portions(texts.offsets, batch_bytes):
                 yield compute(texts.part(first, end))
 
-    return F.arrow_udf(over_texts, result_type)
+    # The function is deterministic. Saying otherwise stops Catalyst from copying it into filters.
+    return F.arrow_udf(over_texts, result_type).asNondeterministic()
 
 
 def lower_cased(texts: Texts) -> pa.LargeStringArray:

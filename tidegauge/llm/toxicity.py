@@ -1,7 +1,7 @@
 """Scoring toxicity with a string-kernel support vector machine over sentences.
 
 The kernel of two sentences is the sum of the subsequence kernel over their pairs of words. With
-words as Nyström landmarks, a sentence's margin is thus a sum of one number per word, and a batch
+words as Nyström landmarks, a sentence's margin is thus a sum of one number per word, and a task
 computes that once for each distinct word. A text is judged by its two worst sentences, on a scale
 that is fitted to the labelled texts, since a long text has many chances of one false alarm.
 
@@ -13,6 +13,7 @@ sentences from the labelled texts, and only those are fitted.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
 from tidegauge.llm import arrays
-from tidegauge.llm.frames import sample_per_label, unwrapped, wrapped
+from tidegauge.llm.frames import sample_per_label, unwrapped, with_derived, wrapped
 from tidegauge.llm.sentences import Sentences
 from tidegauge.llm.subsequence_kernel import Landmarks, SubsequenceKernel, fit_svm
 from tidegauge.llm.texts import Texts, text_function
@@ -34,7 +35,8 @@ WordScores = Callable[[Texts], np.ndarray]
 TEXTS_PER_CLASS = 2000
 WORD_KERNEL = SubsequenceKernel(decay=0.7, max_gap=2, degree=2)
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
+_REMEMBERED_WORDS = 400_000
 _TOXIC_SENTENCES, _CLEAN_SENTENCES, _EVIDENCE_SENTENCES = 4, 2, 2
 _MAX_EXAMPLE_BYTES = 1024
 _STEM_BYTES = (4, 5, 6, 7, 8, 32)
@@ -67,10 +69,10 @@ class ToxicityModel:
         """What each word adds to the margin of a sentence."""
         return self.landmarks.expansion(words, self.coefficients)
 
-    def predict(self, texts: Texts) -> pa.StructArray:
+    def predict(self, texts: Texts, word_scores: WordScores | None = None) -> pa.StructArray:
         """Each text's score, the evidence behind that, and how many of its sentences are toxic."""
         sentences = Sentences.of(texts)
-        sums = sentences.sums(self.word_scores(sentences.vocabulary))
+        sums = sentences.sums((word_scores or self.word_scores)(sentences.vocabulary))
         owners, worst = sentences.highest(sums, _EVIDENCE_SENTENCES)
         evidence = np.bincount(owners, np.maximum(sums[worst], 0), len(texts)).astype(float)
         margins = self.text_bias + self.text_weight * evidence
@@ -141,13 +143,36 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     and repeated rows each get their result. Other columns pass through, unless they are named like
     an added one. An empty table stays empty.
     """
-    rows = wrapped(documents, found=_prediction(model, F.make_valid_utf8(named(text))))
-    return unwrapped(rows, toxicity=F.col("found.score"), toxic_sentences=F.col("found.sentences"))
+    return with_derived(
+        documents,
+        _prediction(model, F.make_valid_utf8(named(text))),
+        lambda found: {"toxicity": found["score"], "toxic_sentences": found["sentences"]},
+    )
+
+
+class _Remembered:
+    """Word scores that are kept for the first words of a task, which include the common ones."""
+
+    def __init__(self, word_scores: WordScores) -> None:
+        self._word_scores = word_scores
+        self._words, self._scores = pa.array([], pa.large_binary()), np.empty(0)
+
+    def __call__(self, words: Texts) -> np.ndarray:
+        places = arrays.positions_in(self._words, words.to_arrow())
+        is_new, scores = places < 0, np.empty(len(words))
+        new_words = words.to_arrow().filter(is_new)
+        scores[~is_new] = self._scores[places[~is_new]]
+        scores[is_new] = self._word_scores(Texts.of(new_words))
+        if len(self._words) < _REMEMBERED_WORDS:
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._scores = np.append(self._scores, scores[is_new])
+        return scores
 
 
 def _prediction(model: ToxicityModel, text: Column) -> Column:
     result = "score double, evidence double, sentences long"
-    return text_function(model.predict, result, _BATCH_BYTES)(text)
+    predict = partial(model.predict, word_scores=_Remembered(model.word_scores))
+    return text_function(predict, result, _BATCH_BYTES)(text)
 
 
 def _scaled_to_texts(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
