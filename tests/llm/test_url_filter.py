@@ -16,7 +16,7 @@ def test_spellings_of_a_page_share_a_canonical_url(spark):
     cases = {
         "HTTP://me@WWW.Shop.Example.:80/A/?utm_source=x&b=2&a=1&ref=y#t": "shop.example/A?a=1&b=2",
         "https://shop.example/A?a=1&&b=2": "shop.example/A?a=1&b=2",
-        "https://shop.example:8080?reference=1": "shop.example:8080?reference=1",
+        "https://shop.example:8080?refund=1": "shop.example:8080?refund=1",
         "https://shop.example/#a?b": "shop.example",
         "file:///etc": None,
         "shop.example/A": None,

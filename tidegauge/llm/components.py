@@ -1,8 +1,8 @@
 """Connected components of a graph of any size.
 
-Rounds alternate the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
+Passes alternate the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (SoCC 2014), with a union-find over each batch of links in place of the small star. The number of
-links never grows, and every round is stored, so a lost executor costs one round at most.
+links never grows, and every pass is stored, so a lost executor costs one pass at most.
 """
 
 from collections.abc import Iterator

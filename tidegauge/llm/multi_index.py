@@ -9,7 +9,7 @@ from typing import Self
 
 import numpy as np
 
-_KMEANS_ROUNDS = 12
+_KMEANS_PASSES = 12
 _BLOCK_ROWS = 256
 
 
@@ -123,7 +123,7 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     centres = points[random.choice(len(points), count, replace=False)]
     blocks = np.array_split(points, len(points) // (8 * _BLOCK_ROWS) + 1)
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_PASSES):
         nearest = np.concatenate([_distances(block, centres).argmin(axis=1) for block in blocks])
         sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=count)[:, None]
         np.add.at(sums, nearest, points)
