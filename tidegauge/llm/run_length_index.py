@@ -5,6 +5,7 @@ suffix array only at the end of each run. Matching statistics are streamed from
 al., "PHONI" (DCC 2021). One index covers one batch of one task's strings.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -49,7 +50,7 @@ class RunLengthIndex:
         samples[mapped_order] = np.roll(suffixes[runs[1:] - 1][mapped_order], 1)
         # The strings' ends keep the order of the strings, so the last one is above the first byte.
         samples[targets == len(strings)] = len(symbols)
-        padded = np.pad(symbols, (0, longest))
+        padded = np.pad(symbols, (0, longest + 3))
         return cls(padded, offsets[:-1], strings.lengths, runs[:-1], targets, samples)
 
     def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
@@ -64,23 +65,52 @@ class RunLengthIndex:
         rows = np.argsort(-self.lengths, kind="stable")
         positions = (self.starts + self.lengths)[rows]
         partners, lengths = self.starts[rows] - 1, np.zeros(len(rows), np.int32)
+        run_of, shared_bytes = _ranker(self.run_rows, size), _comparer(self.symbols)
         unread = len(rows) - np.cumsum(np.bincount(self.lengths))[:-1]
         for read, active in enumerate(unread, 1):
             rows, positions = rows[:active], positions[:active] - 1
             partners, lengths = partners[:active] - 1, lengths[:active] + 1
-            runs = np.searchsorted(self.run_rows, rows, "right") - 1
+            runs = run_of(rows)
             depths = rows - self.run_rows[runs]
             rows, heads = self.run_targets[runs] + depths, np.flatnonzero(depths == 0)
 
             partners[heads] = self.samples[runs[heads]] - 1
-            ahead = sliding_window_view(self.symbols, read + 1)
-            differs = ahead[positions[heads]] != ahead[partners[heads]]
-            differs[:, read] = True
-            lengths[heads] = differs.argmax(axis=1)
+            lengths[heads] = shared_bytes(positions[heads], partners[heads], read)
             all_partners[positions], all_lengths[positions] = partners, lengths
         return all_partners, all_lengths
 
 
+def _comparer(symbols: np.ndarray) -> Callable[[np.ndarray, np.ndarray, int], np.ndarray]:
+    """Tells how far two suffixes agree. Most part within the four symbols of one machine word."""
+    words = np.ndarray(len(symbols) - 3, "<u8", symbols, strides=2).copy()
+
+    def shared_bytes(left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
+        differing = words.take(left) ^ words.take(right)
+        shared = (np.bitwise_count(~differing & (differing - 1)) >> 4).astype(np.int32)
+        further = np.flatnonzero(differing == 0)
+        ahead = sliding_window_view(symbols, most + 1)
+        differs = ahead[left[further]] != ahead[right[further]]
+        differs[:, most] = True
+        shared[further] = differs.argmax(axis=1)
+        return np.minimum(shared, most)
+
+    return shared_bytes
+
+
+def _ranker(starts: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds the run that holds a row in constant time, by counting bits that mark the starts."""
+    marks = np.zeros(-(-size // 64) * 64, bool)
+    marks[starts] = True
+    words = np.packbits(marks, bitorder="little").view("<u8")
+    before = arrays.offsets_of(np.bitwise_count(words)) - 1
+
+    def run_of(rows: np.ndarray) -> np.ndarray:
+        up_to_row = words[rows >> 6] << (~rows & 63).view(np.uint64)
+        return before[rows >> 6] + np.bitwise_count(up_to_row)
+
+    return run_of
+
+
 def _sorted_suffixes(symbols: np.ndarray, offsets: np.ndarray, longest: int) -> np.ndarray:
     """The suffix array by prefix multiplying: each sort packs as many ranks as fit in a word.
 

@@ -148,7 +148,7 @@ class _Steps:
         split = arrays.flat(repeats["is_crowded"])[found] & ~settled
         singles = arrays.ranges(starts[split], lengths[split] - self.window + 1)
         widths = np.full_like(singles, self.window)
-        own_routes = self._routes(_string_hashes(pack.texts.data, singles, self.window))
+        own_routes = self._routes(_string_hashes(_words(pack.texts.data), singles, self.window))
         settled = np.append(settled[~split], pack.follows_a_copy(singles, widths))
         starts, lengths = np.append(starts[~split], singles), np.append(lengths[~split], widths)
         routes = np.append(routes[~split], own_routes)
@@ -156,7 +156,8 @@ class _Steps:
         # Any shard can hand a settled piece back.
         routes[settled] = pack.number << 32
         order = np.argsort(routes)
-        starts, lengths, routes, sizes = (x[order] for x in (starts, lengths, routes, lengths * ~settled))
+        starts, lengths, routes = starts[order], lengths[order], routes[order]
+        sizes = lengths * ~settled[order]
         fields = {
             "start": starts.astype(np.int32),
             "length": lengths.astype(np.int32),
@@ -166,15 +167,18 @@ class _Steps:
         }
         sent = pack.texts.excerpts(starts, sizes)
         data = Texts(sent.data, sent.offsets[arrays.run_offsets(routes >> 32)])
+        # The shuffle's own codec only finds repeats, of which a bundle has few.
+        packed = [pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in data.to_arrow()]
         bundles = _bundled(pack.number, routes >> 32, fields)
-        return bundles.append_column("data", data.to_arrow().cast(pa.binary()))
+        return bundles.append_column("data", pa.array(packed, pa.binary()))
 
     def mark(self, rows: pa.Table) -> pa.Table:
         """The part of each piece that lies in windows of earlier documents."""
         starts, lengths, anchors, ids, sizes = (
             arrays.flat(rows[name]).copy() for name in ("start", "length", "anchor", "id", "size")
         )
-        pieces = Texts(Texts.of(rows["data"]).data, arrays.offsets_of(sizes)).to_arrow()
+        data = pa.decompress(Texts.of(rows["data"]).data, int(sizes.sum()), "zstd")
+        pieces = Texts(np.frombuffer(data, np.uint8), arrays.offsets_of(sizes)).to_arrow()
         unsettled = np.flatnonzero(sizes)
         unsettled = unsettled[np.argsort(anchors[unsettled])]
         codes, strings = Texts.of(pieces.take(unsettled)).encoded()
@@ -233,9 +237,8 @@ class _Steps:
         anchor_bytes = max(_HASH_BYTES, self.window // 2 - 1)
         choices = self.window - anchor_bytes + 1
         changes, anchors = _anchor_changes(pack.texts.data, anchor_bytes, choices)
-        offsets = pack.texts.offsets
-        counts = np.maximum(pack.texts.lengths - self.window + 1, 0) * pack.ids.is_valid().to_numpy()
-        limits = offsets[:-1] + counts
+        offsets, has_key = pack.texts.offsets, pack.ids.is_valid().to_numpy()
+        limits = offsets[:-1] + np.maximum(pack.texts.lengths - self.window + 1, 0) * has_key
         cuts = arrays.distinct(np.concatenate([changes, offsets, limits]))
         inside = cuts[:-1] < limits[pack.document_at(cuts[:-1])]
         starts, counts = cuts[:-1][inside], np.diff(cuts)[inside]
@@ -247,10 +250,14 @@ class _Steps:
         return (arrays.scrambled(hashes) % np.uint64(self.shards << 32)).astype(np.int64)
 
 
-def _string_hashes(data: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
-    """The hashes of the strings of one length that begin at ``starts``."""
+def _words(data: np.ndarray) -> np.ndarray:
+    """A view of the eight bytes at each position as one number."""
     count = max(len(data) - _HASH_BYTES + 1, 0)
-    words = np.ndarray(count, "<u8", data, strides=1) if count else np.empty(0, np.uint64)
+    return np.ndarray(count, "<u8", data, strides=1) if count else np.empty(0, np.uint64)
+
+
+def _string_hashes(words: np.ndarray, starts: np.ndarray | slice, length: int) -> np.ndarray:
+    """The hashes of the strings of one length that begin at ``starts``."""
     hashes = np.uint64(0)
     for skipped in [*range(0, length - _HASH_BYTES, _HASH_BYTES), length - _HASH_BYTES]:
         hashes = (hashes ^ (hashes >> 32) ^ words[skipped:][starts]) * _ODD_FACTOR
@@ -262,8 +269,9 @@ def _anchor_changes(data: np.ndarray, length: int, choices: int) -> tuple[np.nda
     positions, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     windows = len(data) - length - choices + 2
     for first in range(0, windows, _SLICE_BYTES):
-        end = min(first + _SLICE_BYTES, windows) + choices - 1
-        least, reach = _string_hashes(data, slice(first, end), length), 1
+        count = min(_SLICE_BYTES, windows - first) + choices - 1
+        aligned = _words(data[first : first + count + length - 1]).copy()
+        least, reach = _string_hashes(aligned, slice(count), length), 1
         while step := min(reach, choices - reach):
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
         changes = arrays.run_starts(least)
