@@ -146,6 +146,15 @@ def test_compaction_beside_a_writer_loses_none_of_its_rows(spark, create, batch,
     assert len(writer.read().inputFiles()) == 2
 
 
+def test_compaction_keeps_a_column_that_came_after_its_handle_was_opened(spark, create, batch):
+    writer = create(APPEND)
+    upkeep, wider = Table(spark, writer.path), batch(("h", at())).withColumn("extra", F.lit(7))
+    writer.evolve(wider.schema)
+    writer.write(wider)
+    upkeep.compact()
+    assert values_of(writer.read(), "extra") == [7]
+
+
 def test_compacting_one_day_leaves_the_others_and_later_loads_still_win(create, batch):
     table = create(TableSpec(tags=("host",), mode=Mode.LAST_ROW))
     for seq in (1, 2):

@@ -24,13 +24,13 @@ CONTAINER_ATTRIBUTES = {
 DEFAULT_ROLE = "user"
 
 
-def as_log_lines(logs: DataFrame) -> DataFrame:
+def as_log_lines(logs: DataFrame, search: str = "") -> DataFrame:
     """Any log table as ``ts``, ``body``, ``level`` and the container's columns.
 
     Those are taken from columns of their names, else from attributes, as JSON text or as cells,
-    else from a stream's labels.
+    else from a stream's labels. With a ``search`` text, only the lines that contain it.
     """
-    logs = _matching(logs, "")
+    logs = _matching(logs, search)
     types = {field.name: field.dataType for field in logs.schema}
     if is_json := isinstance(types.get("log_attributes"), T.StringType):
         shape = ", ".join(f"`{key}` variant" for key in CONTAINER_ATTRIBUTES.values())
@@ -61,7 +61,7 @@ def volume(logs: DataFrame, search: str = "") -> DataFrame:
 
 def viewer(logs: DataFrame, search: str = "", n: int = 500) -> DataFrame:
     """The newest lines that contain ``search``, which may hold wildcards, with their containers."""
-    lines = as_log_lines(_matching(logs, search))
+    lines = as_log_lines(logs, search)
     return top(lines, n, ["-ts", *lines.columns[1:]])
 
 

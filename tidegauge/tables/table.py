@@ -47,12 +47,9 @@ class Table:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        if not (versions := self._folder.list("declarations")):
+        if not self.exists(spark, path):
             raise FileNotFoundError(f"no table at {path}")
-        self._version = len(versions) - 1
-        declared = json.loads(self._folder.read_text(_declaration_file(self._version)))
-        self.name, self.spec = declared["name"], TableSpec.from_json(declared["spec"])
-        self.schema = T.StructType.fromJson(declared["schema"])
+        self._read_declaration()
         self._own_folders: list[OwnFolder] = []
 
     @staticmethod
@@ -162,8 +159,16 @@ class Table:
                 if f"{own.path}/{entry}" in unused:
                     own.delete(entry)
 
+    def _read_declaration(self) -> None:
+        self._version = len(self._folder.list("declarations")) - 1
+        declared = json.loads(self._folder.read_text(_declaration_file(self._version)))
+        self.name, self.spec = declared["name"], TableSpec.from_json(declared["spec"])
+        self.schema = T.StructType.fromJson(declared["schema"])
+
     def _scan(self, commits: Sequence[Commit], first_day: str, last_day: str) -> DataFrame:
-        """Every stored write of these days that no rewrite has replaced."""
+        """Every stored write of these days that no rewrite has replaced, with all its columns."""
+        if self._folder.exists(_declaration_file(self._version + 1)):
+            self._read_declaration()
         commits = [commit for commit in commits if commit.overlaps(first_day, last_day)]
         rewrites = [commit for commit in commits if commit.origin == REWRITE]
         paths = [
