@@ -45,7 +45,7 @@ def test_odd_sketches_estimate_high_similarities_closely():
     assert np.std(errors) < 0.03
 
 
-@pytest.mark.parametrize(("similarity", "block_size"), [("0.8", 1024), ("0.85", 12)])
+@pytest.mark.parametrize(("similarity", "block_size"), [("0.8", 1024), ("0.85", 12), ("0.9", 3)])
 def test_groups_match_brute_force_however_small_the_blocks(spark, similarity, block_size):
     texts = families()
     documents = made_up.documents(spark, list(texts.values()), list(texts))

@@ -18,7 +18,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
@@ -26,6 +26,7 @@ from tidegauge.llm import arrays
 from tidegauge.llm.components import LINKS, connected_components, star_links
 from tidegauge.llm.frames import tiled, uniform, unwrapped, wrapped
 from tidegauge.llm.odd_sketch import SKETCH, Sketcher, differing_bits, shingle_sets
+from tidegauge.llm.prefix_filter import prefix_memberships
 from tidegauge.llm.texts import Texts, text_function
 from tidegauge.scratch import Workspace, materialize
 
@@ -131,8 +132,10 @@ def _candidate_links(
     links, crowd = buckets.mapInArrow(judge.link_by_sketch, LINKS), shared.where(is_crowded)
     if crowd.isEmpty():
         return links
-    crowd = texts.join(work.store(crowd.select("node").distinct()), "node")
-    return links.unionByName(_prefix_links(crowd, judge, work))
+    crowd = work.store(texts.join(work.store(crowd.select("node").distinct()), "node"))
+    loaded, width = _with_load(crowd, block_size), judge.sketcher.width
+    prefixes = work.store(prefix_memberships(loaded, float(judge.similarity), width, work))
+    return links.unionByName(_in_shared_buckets(prefixes, work).select("node", "root"))
 
 
 def _in_shared_buckets(rows: DataFrame, work: Workspace) -> DataFrame:
@@ -141,27 +144,10 @@ def _in_shared_buckets(rows: DataFrame, work: Workspace) -> DataFrame:
     return rows.join(work.store(sizes.where(F.col("size") > 1)), "bucket")
 
 
-def _prefix_links(texts: DataFrame, judge: "_Judge", work: Workspace) -> DataFrame:
-    """Links that connect all texts that share one of their rarest shingles.
-
-    Similar sets have too much in common for all of it to lie among their commonest shingles.
-    """
-
-    def listed(batch: Texts) -> pa.ListArray:
-        sets = shingle_sets(batch, judge.sketcher.width)
-        offsets = arrays.offsets_of([len(shingles) for shingles in sets])
-        return arrays.as_lists(offsets, np.concatenate(sets).view(np.int64))
-
-    sets = texts.withColumn("set", text_function(listed, "array<long>")(F.col("text")))
-    needed = F.floor(F.size("set") * float(judge.similarity)).alias("needed")
-    version = F.xxhash64("set").alias("version")
-    shingles = sets.select("node", "set", version, needed).withColumn("bucket", F.explode("set"))
-    commonest = Window.partitionBy("node", "version").orderBy(F.desc("size"), "bucket")
-    ranked = _in_shared_buckets(shingles.drop("set"), work).withColumn(
-        "place", F.dense_rank().over(commonest)
-    )
-    prefixes = work.store(ranked.where(F.col("place") >= F.col("needed")).select("node", "bucket"))
-    return _in_shared_buckets(prefixes, work).select("node", "root").distinct()
+def _with_load(texts: DataFrame, block_size: int) -> DataFrame:
+    """Add the share of a block that each text takes, by its bytes or as one of so many."""
+    by_bytes = F.least(F.coalesce(F.octet_length("text"), F.lit(0)) / _BLOCK_BYTES, F.lit(1.0))
+    return texts.withColumn("load", F.greatest(by_bytes, F.lit(1 / block_size)))
 
 
 def _members(families: DataFrame) -> DataFrame:
@@ -173,8 +159,7 @@ def _confirmed_links(
     members: DataFrame, judge: "_Judge", block_size: int, work: Workspace
 ) -> DataFrame:
     """True links that connect whatever any true links within the families would."""
-    load = F.least(F.octet_length("text") / _BLOCK_BYTES, F.lit(1.0))
-    members = members.withColumn("load", F.greatest(load, F.lit(1 / block_size)))
+    members = _with_load(members, block_size)
     sizes = members.groupBy("family").agg(
         F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("size")
     )
