@@ -37,10 +37,9 @@ class RunLengthIndex:
     @classmethod
     def build(cls, strings: Texts) -> Self:
         """Index at least one string."""
-        longest = int(strings.lengths.max())
         symbols = np.insert(strings.data.astype(np.uint16) + 1, strings.offsets[1:], 0)
         offsets = strings.offsets + np.arange(len(strings) + 1)
-        suffixes = _sorted_suffixes(symbols, offsets, longest)
+        suffixes = _sorted_suffixes(symbols)
 
         transform = symbols[suffixes - 1]
         runs = arrays.run_offsets(transform)
@@ -50,8 +49,7 @@ class RunLengthIndex:
         samples[mapped_order] = np.roll(suffixes[runs[1:] - 1][mapped_order], 1)
         # The strings' ends keep the order of the strings, so the last one is above the first byte.
         samples[targets == len(strings)] = len(symbols)
-        padded = np.pad(symbols, (0, longest + 3))
-        return cls(padded, offsets[:-1], strings.lengths, runs[:-1], targets, samples)
+        return cls(symbols, offsets[:-1], strings.lengths, runs[:-1], targets, samples)
 
     def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
         """For each position, where the next smaller suffix is, and how many bytes they share.
@@ -60,12 +58,12 @@ class RunLengthIndex:
         read backwards, side by side. Inside a run the match grows by one; at the head of a run it
         jumps to the sampled end of the run before, and its length is read from the text.
         """
-        size = int(self.starts[-1] + self.lengths[-1] + 1)
+        size, longest = len(self.symbols), int(self.lengths.max())
         all_partners, all_lengths = np.zeros((2, size), np.int32)
         rows = np.argsort(-self.lengths, kind="stable")
         positions = (self.starts + self.lengths)[rows]
         partners, lengths = self.starts[rows] - 1, np.zeros(len(rows), np.int32)
-        run_of, shared_bytes = _ranker(self.run_rows, size), _comparer(self.symbols)
+        run_of, shared_bytes = _ranker(self.run_rows, size), _comparer(self.symbols, longest)
         unread = len(rows) - np.cumsum(np.bincount(self.lengths))[:-1]
         for read, active in enumerate(unread, 1):
             rows, positions = rows[:active], positions[:active] - 1
@@ -80,19 +78,22 @@ class RunLengthIndex:
         return all_partners, all_lengths
 
 
-def _comparer(symbols: np.ndarray) -> Callable[[np.ndarray, np.ndarray, int], np.ndarray]:
-    """Tells how far two suffixes agree. Most part within the four symbols of one machine word."""
-    words = np.ndarray(len(symbols) - 3, "<u8", symbols, strides=2).copy()
+def _comparer(symbols: np.ndarray, longest: int) -> Callable[..., np.ndarray]:
+    """Tells how far suffixes agree. Most part within the eight bytes of one machine word."""
+    ends = np.flatnonzero(symbols == 0)
+    rests = (np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(symbols))).astype(np.int32)
+    data = np.pad(symbols.astype(np.uint8), (0, longest + 8))
+    words = np.ndarray(len(symbols), "<u8", data, strides=1).copy()
+    ahead = sliding_window_view(data, longest + 1)
 
-    def shared_bytes(left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
+    def shared_bytes(left: np.ndarray, right: np.ndarray, left_length: int) -> np.ndarray:
         differing = words.take(left) ^ words.take(right)
-        shared = (np.bitwise_count(~differing & (differing - 1)) >> 4).astype(np.int32)
+        shared = (np.bitwise_count(~differing & (differing - 1)) >> 3).astype(np.int32)
         further = np.flatnonzero(differing == 0)
-        ahead = sliding_window_view(symbols, most + 1)
         differs = ahead[left[further]] != ahead[right[further]]
-        differs[:, most] = True
+        differs[:, left_length] = True
         shared[further] = differs.argmax(axis=1)
-        return np.minimum(shared, most)
+        return np.minimum(np.minimum(shared, left_length), rests.take(right))
 
     return shared_bytes
 
@@ -111,24 +112,31 @@ def _ranker(starts: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]
     return run_of
 
 
-def _sorted_suffixes(symbols: np.ndarray, offsets: np.ndarray, longest: int) -> np.ndarray:
-    """The suffix array by prefix multiplying: each sort packs as many ranks as fit in a word.
+def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
+    """The suffix array. A suffix ends with its string, and equal ones keep their order.
 
-    A suffix ends with its string, and equal suffixes stand in the order of their strings.
+    As in Larsson and Sadakane (2007), only suffixes that still tie are sorted again, by the ranks
+    of those further on: as many as fit in one machine word.
     """
-    size = len(symbols)
-    rests = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(size) - 1).astype(np.int32)
-    ranks, bits, depth = symbols.astype(np.int64), _SYMBOL_BITS, 1
-    position_bits = size.bit_length()
+    size, bits = len(symbols), len(symbols).bit_length()
+    depth, fields = (63 - bits) // _SYMBOL_BITS, 63 // bits
+    keys, ranks, rows = np.zeros(size, np.int64), np.empty(size, np.int64), np.arange(size)
+    goes_on = np.ones(size, bool)
+    for following in sliding_window_view(np.pad(symbols, (0, depth - 1)), size):
+        goes_on &= following > 0
+        keys <<= _SYMBOL_BITS
+        keys |= following * goes_on
+    keys = np.sort(keys << bits | rows)
+    suffixes = keys & ((1 << bits) - 1)
+    keys -= suffixes * goes_on[suffixes]
     while True:
-        is_last = depth * ((63 - position_bits) // bits) >= longest
-        fields = (63 - position_bits * is_last) // bits
-        keys = ranks.copy()
-        for shift in range(depth, depth * fields, depth):
-            keys <<= bits
-            keys[:-shift] |= ranks[shift:] * (rests[:-shift] > shift)
-        if is_last:
-            return np.sort(keys << position_bits | np.arange(size)) & ((1 << position_bits) - 1)
+        ties = arrays.run_offsets(keys)
+        ranks[suffixes[rows]] = np.repeat(rows[ties[:-1]], np.diff(ties))
+        rows = np.delete(rows, ties[:-1][np.diff(ties) == 1])
+        if not len(rows):
+            return suffixes
+        tied, keys = suffixes[rows], 0
+        for field in range(fields):
+            keys = keys << bits | ranks.take(tied + field * depth, mode="clip")
         order = np.argsort(keys)
-        ranks[order] = arrays.owners_of(arrays.run_offsets(keys[order]))
-        bits, depth = position_bits, depth * fields
+        suffixes[rows], keys, depth = tied[order], keys[order], depth * fields

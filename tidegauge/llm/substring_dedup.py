@@ -40,7 +40,7 @@ _RESULT = "id long, n_bytes long, spans array<struct<start: long, end: long>>, k
 
 _HASH_BYTES = 8
 _SLICE_BYTES = 1 << 15
-_INDEX_BYTES = 3 << 16
+_INDEX_BYTES = 1 << 17
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -219,17 +219,18 @@ class _Steps:
         index = RunLengthIndex.build(strings)
         partners, lengths = index.matching_statistics()
         matched = np.flatnonzero(lengths >= self.window)
-        classes = arrays.joined_labels(np.arange(len(lengths)), matched, partners[matched])
-        holders = np.repeat(_smallest(ids, codes), strings.lengths + 1)
-        first_holders = _smallest(holders, classes)[classes]
+        places, links = np.unique([matched, partners[matched]], return_inverse=True)
+        classes = arrays.joined_labels(np.arange(len(places)), *links)
+        first_holders = np.repeat(_smallest(ids, codes), strings.lengths + 1)
+        first_holders[places] = _smallest(first_holders[places], classes)[classes]
 
         counts = pieces.lengths - self.window + 1
-        places = arrays.ranges(np.zeros_like(counts), counts)
-        windows = np.repeat(index.starts[codes], counts) + places
+        skips = arrays.ranges(np.zeros_like(counts), counts)
+        windows = np.repeat(index.starts[codes], counts) + skips
         is_repeated = first_holders[windows] < np.repeat(ids, counts)
         bounds = arrays.offsets_of(counts)[:-1]
-        begins = np.minimum.reduceat(np.where(is_repeated, places, self.window), bounds)
-        ends = np.maximum.reduceat(np.where(is_repeated, places + self.window, 0), bounds)
+        begins = np.minimum.reduceat(np.where(is_repeated, skips, self.window), bounds)
+        ends = np.maximum.reduceat(np.where(is_repeated, skips + self.window, 0), bounds)
         return begins, np.maximum(ends - begins, 0)
 
     def _pieces(self, pack: _Pack) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
