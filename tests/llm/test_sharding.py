@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tests.llm import brute_force, made_up
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tidegauge.llm import queries
 from tidegauge.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
+from tidegauge.session import scoped_settings
 
 
 def assert_gapless(rows: list[dict]) -> None:
@@ -48,6 +49,22 @@ def test_odd_repeated_and_hot_rows_get_gapless_slots(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")), plain)
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_many_tasks_give_a_hot_key_the_slots_that_one_would(spark, monkeypatch, hot_key):
+    keys = [*range(2000), *[hot_key] * 1000]
+    documents = made_up.documents(spark, ["same"] * len(keys), keys)
+    many_tasks = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.enabled": "false"}
+    with scoped_settings(spark, many_tasks):
+        rows = rows_of(assign_shards(documents, 3).withColumn("task", F.spark_partition_id()))
+    assert_gapless(rows)
+    assert Counter(row["doc_id"] for row in rows) == Counter(keys)
+    assert max(Counter(row["task"] for row in rows).values()) < len(keys) / 6
+
+    monkeypatch.setattr("tidegauge.llm.sharding._CROWDING", len(keys))
+    uncut = assign_shards(documents, 3).select("shard", "slot", "doc_id").collect()
+    assert sorted((row["shard"], row["slot"], row["doc_id"]) for row in rows) == sorted(uncut)
+
+
 def test_an_empty_table_stays_empty_and_no_shards_are_refused(spark):
     assert assign_shards(made_up.documents(spark, []), 8).collect() == []
     with pytest.raises(ValueError, match="shards"):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import bind, named
 from tidegauge.llm.frames import unwrapped, wrapped
+from tidegauge.scratch import materialize
 
 # The multiplier of the paper's 64-bit congruential generator.
 MULTIPLIER = 2862933555777941757
@@ -21,6 +22,9 @@ _MAX_JUMPS = 128
 
 _LOW_HALF = (1 << 32) - 1
 
+# A block with this many times its share of the rows holds a hot key.
+_CROWDING = 16
+
 
 def jump_hash(key: Column, shards: int) -> Column:
     """The shard, from 0, of a 64-bit key. One more shard takes keys only into itself."""
@@ -50,8 +54,8 @@ def assign_shards(
     """Add each row's ``shard``, and its ``slot``: a gapless place from 0 in a shuffled order.
 
     The key and the number of shards alone decide the shard. Slots are numbered in blocks, each
-    starting from the count of those before it, so no task holds a shard. Where one key has many
-    rows, name columns in ``spread_by`` that tell them apart.
+    starting from the count of those before it, so no task holds a shard, or all rows of a hot key.
+    The rows of a key get neighbouring slots, unless columns in ``spread_by`` tell them apart.
 
     Null is a key like any other. Rows with equal keys, repeated rows included, share a shard and
     get slots of their own. Other columns pass through, unless they are named like an added one.
@@ -62,6 +66,7 @@ def assign_shards(
     placed = wrapped(
         rows, shard=shard_of(named(key), shards), block=F.pmod(order, F.lit(blocks)), order=order
     )
+    placed = _with_even_blocks(placed, size=blocks)
     sizes = placed.groupBy("shard", "block").count()
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("block"))
     firsts = sizes.select("shard", "block", (so_far - F.col("count")).alias("first_slot"))
@@ -85,6 +90,23 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _with_even_blocks(placed: DataFrame, size: int) -> DataFrame:
+    """Cut crowded blocks into finer ones of about ``size`` rows, which lie in the same order.
+
+    Only its position tells a row from its repeats, and a task that runs again may find it at
+    another. So the cut rows are stored before they are counted and numbered.
+    """
+    block = ["shard", "block"]
+    crowded = placed.groupBy(block).count().where(F.col("count") > _CROWDING * size)
+    crowded = materialize(crowded, "crowded-blocks")
+    if crowded.isEmpty():
+        return placed
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(F.col("count") / size))
+    cut = placed.join(crowded, block).withColumn("block", F.array("block", "order", part))
+    whole = placed.join(crowded, block, "left_anti").withColumn("block", F.array("block"))
+    return whole.unionByName(materialize(cut.drop("count"), "crowded-rows"))
+
+
 def _walk(key: Column, shard: Column, next_shard: Column) -> Column:
     return F.struct(key.alias("key"), shard.alias("shard"), next_shard.alias("next"))
 
