@@ -88,6 +88,14 @@ def test_a_range_of_steps_reaches_the_scan_widened_by_the_window(spark, data_dir
     assert abs(end - start) == timedelta(minutes=15)
 
 
+def test_histogram_counters_accumulate_by_day_from_one_scan(spark, data_dir):
+    counters = web.observations_to_histogram(spark, data_dir)
+    counters.collect()
+    executed = physical_plan(counters).partition("== Initial Plan ==")[0]
+    assert re.search(r"hashpartitioning\(shipper#\d+, _block#", executed)
+    assert executed.count("FileScan") == 1
+
+
 def test_a_report_on_shaped_events_reads_only_the_columns_it_shows(spark, data_dir):
     text = physical_plan(edge.edge_colos(spark, data_dir))
     assert "ReadSchema: struct<colo:string,country:string>" in text

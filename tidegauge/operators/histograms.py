@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.labels import label, label_or_empty, label_pairs, to_label_set
 from tidegauge.functions.numbers import INFINITY, parse_decimal, plain_decimal
-from tidegauge.functions.times import Duration, floor_micros, micros
+from tidegauge.functions.times import Duration, floor_micros, micros, utc_day
+from tidegauge.operators.totals import with_running_sums
 
 # Sums of rates that differ by less than this are taken as equal.
 TOLERANCE = 1e-9
@@ -86,7 +87,8 @@ def histogram_counters(
     """Turn raw observations into the counters ``<name>_bucket``, ``_count`` and ``_sum``.
 
     Every period with observations gives a ``step``, its end, whose counters cover everything that
-    the group observed before. Observations are reduced to a row per step before they accumulate.
+    the group observed before. Observations are reduced to a row per step before they accumulate,
+    and no task holds more than a day of a group's steps.
     """
     observed = F.col(value)
     counters = [
@@ -100,14 +102,14 @@ def histogram_counters(
         .groupBy(*by, period_end.alias("step"))
         .agg(*[added.alias(f"added_{i}") for i, (_, _, added) in enumerate(counters)])
     )
-    so_far = Window.partitionBy(*by).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    totals = {f"total_{i}": F.col(f"added_{i}") for i in range(len(counters))}
+    accumulated = with_running_sums(per_step, by, "step", utc_day("step"), totals)
     readings = [
         F.struct(
             F.lit(f"{name}_{suffix}").alias("metric"),
             F.lit(bound).cast("double").alias("le"),
-            F.sum(f"added_{i}").over(so_far).cast("double").alias("val"),
+            F.col(f"total_{i}").cast("double").alias("val"),
         )
         for i, (suffix, bound, _) in enumerate(counters)
     ]
-    accumulated = per_step.select(*by, "step", F.array(*readings).alias("readings"))
-    return accumulated.select(*by, "step", F.inline("readings"))
+    return accumulated.select(*by, "step", F.inline(F.array(*readings)))
