@@ -136,6 +136,19 @@ def test_service_and_operation_lists_stay_distinct_across_batches(site):
     assert values_of(site.read("spans_operations"), "span_name") == ["chat", "chat"]
 
 
+def test_trace_lists_survive_a_stop_and_gain_files_only_with_new_entries(site):
+    for number, service in enumerate("aab"):
+        export = trace_export(service, model_call(at()))
+        site.land(PUSH_BODIES, pushed("otlp_traces", [export], number))
+    with stop_before_commit("spans_operations"), pytest.raises(StreamingQueryException):
+        site.stream(traces.stream_otlp_traces, pace=Pace(max_files=1))
+    site.stream(traces.stream_otlp_traces, pace=Pace(max_files=1))
+    assert site.read("spans").count() == 3
+    for listed in map(site.read, ("spans_services", "spans_operations")):
+        assert sorted(values_of(listed, "service_name")) == ["a", "b"]
+        assert len(listed.inputFiles()) == 2
+
+
 def test_model_telemetry_starts_without_tokens_and_survives_a_stop(site):
     def summary():
         sinks = map(site.read, ("token_usage", "model_status", "model_latency"))

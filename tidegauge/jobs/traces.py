@@ -1,6 +1,6 @@
 """Jobs that store spans, and the tables that are derived from them on the way in."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.functions.times import utc_day
@@ -8,14 +8,16 @@ from tidegauge.operators import wide
 from tidegauge.operators.rollups import Rollup
 from tidegauge.reports import rollups, traces
 from tidegauge.scratch import StagedGroups
+from tidegauge.session import persisted
 from tidegauge.sources import otlp
 from tidegauge.sources.landed import PUSH_BODIES, SPANS, Source
 from tidegauge.sources.rejects import accepted
 from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables, unchanged
 from tidegauge.streaming.flows import merge_into_sink
 from tidegauge.streaming.runner import CATCH_UP, BatchHandler, Pace
-from tidegauge.tables import Mode, TableSpec, Warehouse
+from tidegauge.tables import Load, Mode, TableSpec, Warehouse
 from tidegauge.tables.evolving import write_wide
+from tidegauge.tables.parallel import write_in_parallel
 
 SPAN_TABLE = TableSpec(tags=("service_name",))
 SERVICE_LIST = TableSpec(time=None, tags=("service_name",), mode=Mode.LAST_ROW)
@@ -35,13 +37,10 @@ def stream_otlp_traces(
 ) -> StreamingQuery:
     """Flatten OTLP trace exports into a span table with its service and operation lists."""
     spans = otlp.decode_spans(PUSH_BODIES.stream(spark, source, pace, route="otlp_traces"))
-    routes = [
-        Route(table, SPAN_TABLE),
-        Route(f"{table}_services", SERVICE_LIST, lambda b: traces.services(accepted(b))),
-        Route(f"{table}_operations", OPERATION_LIST, lambda b: traces.operations(accepted(b))),
-        quarantine(table),
-    ]
-    return stream_to_tables(spans, destination, checkpoint, routes, pace)
+    extend = _extend_lists(accepted(spans), destination, prefix=f"{table}_")
+    routes = [Route(table, SPAN_TABLE), quarantine(table)]
+    also = [lambda batch, load: extend(accepted(batch), load)]
+    return stream_to_tables(spans, destination, checkpoint, routes, pace, also)
 
 
 def stream_model_telemetry(
@@ -93,12 +92,8 @@ def append_evolving_spans(
 
 def build_trace_lists(spark: SparkSession, source: Source, destination: str) -> None:
     """Upsert the services and the operations that occur in stored spans into a table each."""
-    combinations = SPANS.read(spark, source).select(*traces.OPERATION).distinct()
-    routes = [
-        Route("services", SERVICE_LIST, traces.services),
-        Route("operations", OPERATION_LIST, traces.operations),
-    ]
-    load_tables(combinations, destination, routes)
+    spans = SPANS.read(spark, source)
+    _extend_lists(spans, destination)(spans, None)
 
 
 def store_service_sketches(
@@ -107,3 +102,28 @@ def store_service_sketches(
     """Store a latency sketch per service, to be merged with others or queried later."""
     sketches = traces.service_latency_sketches(SPANS.read(spark, source))
     load_tables(sketches, destination, [Route(table, SERVICE_LIST, unchanged)])
+
+
+def _extend_lists(spans: DataFrame, destination: str, prefix: str = "") -> BatchHandler:
+    """A handler that gives the service and operation lists what they lack, in one pass per batch.
+
+    A batch without anything new adds no file, so reading a list stays cheap as a stream goes on.
+    """
+    warehouse = Warehouse(spans.sparkSession, destination)
+    routes = [
+        Route(f"{prefix}services", SERVICE_LIST, traces.services),
+        Route(f"{prefix}operations", OPERATION_LIST, traces.operations),
+    ]
+    lists = {x.table: warehouse.create(x.table, x.spec, x.shape(spans).schema) for x in routes}
+
+    def extend(batch: DataFrame, load: Load | None) -> None:
+        combinations = batch.select(*traces.OPERATION).distinct()
+
+        def add(route: Route) -> None:
+            seen, stored = route.shape(combinations), lists[route.table]
+            stored.write(seen.subtract(stored.read().select(*seen.columns)), load)
+
+        with persisted(combinations):
+            write_in_parallel(batch.sparkSession, add, routes)
+
+    return extend
