@@ -30,6 +30,7 @@ LETTER_RUNS = word_rule(_ASCII.translate(None, string.ascii_letters.encode()))
 ALPHANUMERIC_RUNS = word_rule(
     _ASCII.translate(None, (string.ascii_letters + string.digits).encode())
 )
+CASED_NON_BLANK_RUNS = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 
 
 @dataclass(frozen=True)
