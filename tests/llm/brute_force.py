@@ -1,9 +1,10 @@
 """Slow, plain versions of the corpus operators."""
 
 import hashlib
+import math
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -137,3 +138,70 @@ def mix_targets(sizes: dict, weights: dict, budget: float, max_repeats: float) -
 
 def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
+
+
+def cased_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def periodic_runs(words: list[str], min_words: int) -> list[tuple[int, int, int]]:
+    """Start, length and period of every run, from comparing the words at every distance."""
+    codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        differ = np.flatnonzero(np.r_[True, codes[period:] != codes[:-period], True])
+        lengths = np.diff(differ) - 1 + period
+        for stretch in np.flatnonzero(lengths >= max(min_words, 2 * period)):
+            periods.setdefault((int(differ[stretch]), int(lengths[stretch])), period)
+    runs = [(start, length, period) for (start, length), period in periods.items()]
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return " ".join(word for i, word in enumerate(words) if i not in dropped)
+
+
+def run_summary(words: list[str]) -> dict:
+    runs = periodic_runs(words, 12)
+    start, length, period = max(runs, key=lambda run: run[1], default=[None] * 3)
+    return {
+        "n_runs": len(runs),
+        "start": start,
+        "length": length,
+        "period": period,
+        "exponent_milli": length and 1000 * length // period,
+        "runs_sha256": text_digest("".join(",".join(map(str, run)) + "\n" for run in runs)),
+        "collapsed_sha256": text_digest(collapsed(words, runs)),
+    }
+
+
+def text_digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def best_documents(documents: list[tuple], queries: list[tuple], k: int) -> list[dict]:
+    """BM25 of every document for every query, both given as pairs of id and text."""
+    counted = [(doc_id, Counter(alphanumeric_words(text))) for doc_id, text in documents]
+    counted = [(doc_id, terms) for doc_id, terms in counted if terms]
+    total = sum(terms.total() for _, terms in counted)
+    holders = Counter(term for _, terms in counted for term in terms)
+
+    def score(terms: Counter, asked: list[str]) -> int:
+        m = 25 + 75 * terms.total() * len(counted) // total
+        return sum(
+            math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * terms[term] // (1000 * terms[term] + 8 * m))
+            for term in asked
+            if term in terms
+        )
+
+    hits = []
+    for query_id, text in queries:
+        asked = alphanumeric_words(text)
+        ranked = sorted((-score(terms, asked), key) for key, terms in counted if key is not None)
+        hits += [
+            {"query_id": query_id, "rank": rank, "doc_id": doc_id, "score": -negated}
+            for rank, (negated, doc_id) in enumerate(ranked[:k], 1)
+            if negated
+        ]
+    return hits

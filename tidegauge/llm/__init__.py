@@ -12,6 +12,9 @@
 | ``substring_dedup`` | Remove long strings that an earlier document holds |
 | ``mixing`` | Repeat and draw documents until sources have their target weights |
 | ``sharding`` | Deal rows to shards that can grow in number |
+| ``periodic_runs`` | Find and collapse the stretches in which a text loops |
+| ``search_index``, ``lexical_search`` | Rank documents for queries by BM25 |
+| ``byte_pairs`` | Turn texts into token ids and back |
 
 ``queries`` applies them to a data folder. The rest of the library does not depend on this package.
 """

@@ -4,19 +4,27 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 takes ``(spark, data_dir)`` and reads its tables whole.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import array_sum
-from tidegauge.llm import language, licenses, mixing, sharding, toxicity
+from tidegauge.llm import byte_pairs, language, licenses, mixing, sharding, toxicity
 from tidegauge.llm.decontamination import find_contamination
 from tidegauge.llm.embedding_dedup import find_similar_vectors
+from tidegauge.llm.lexical_search import search
 from tidegauge.llm.near_dedup import find_near_duplicates
+from tidegauge.llm.periodic_runs import find_periodic_runs
+from tidegauge.llm.search_index import build_search_index
 from tidegauge.llm.substring_dedup import remove_repeated_substrings
 from tidegauge.scratch import materialize
 
 SHARDS = 8
 
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
 # The standard mix: sources weigh 3, 1 and 2 in turn and share one and a half times the corpus.
 STANDARD_MIX = {"weights": mixing.repeating_weights([3, 1, 2]), "budget": 1.5, "max_repeats": 2}
 
@@ -125,5 +133,49 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken)
 
 
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Each document's periodic runs of 12 words or more: their number, the longest, and digests.
+
+    Of equally long runs the one that starts first is shown, and without a run its figures are null.
+    """
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    runs, lengths = F.col("runs"), F.col("runs.length")
+    longest = F.get(runs, (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    return find_periodic_runs(documents.select("doc_id", "text"), min_words=12).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        F.call_function("div", 1000 * longest["length"], longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(runs, line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    index = build_search_index(read_table(spark, data_dir, "documents"), k1_tenths=8, b_percent=75)
+    found = search(index, read_table(spark, data_dir, "benchmark"), k=10)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of what those decode to.
+
+    By default the ranks are the multilingual ones in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = ranks_file or Path(os.environ["TOKENIZER_DIR"], MULTILINGUAL_RANKS)
+    vocabulary = byte_pairs.Vocabulary.read(path)
+    encoded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
+    return byte_pairs.decode_ids(encoded.select("doc_id", "token_ids"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
