@@ -48,20 +48,21 @@ def number(parent, key) -> float | None:
 
 
 def attributes(parent) -> dict:
-    found = {}
-    for attribute in items(parent, "attributes"):
-        value = member(attribute, "value", dict)
-        readings = [
-            member(value, "stringValue", str),
-            int64(value, "intValue"),
-            number(value, "doubleValue"),
-            member(value, "boolValue", bool),
-            None if member(value, "arrayValue", dict) is None else [],
-        ]
-        readable = [reading for reading in readings if reading is not None]
-        if readable and member(attribute, "key", str) is not None:
-            found[attribute["key"]] = readable[0]
-    return found
+    listed = items(parent, "attributes")
+    found = [(member(x, "key", str), _attribute_value(member(x, "value", dict))) for x in listed]
+    return {key: value for key, value in found if key is not None and value is not None}
+
+
+def _attribute_value(value):
+    elements = member(value, "arrayValue", dict)
+    readings = [
+        member(value, "stringValue", str),
+        int64(value, "intValue"),
+        number(value, "doubleValue"),
+        member(value, "boolValue", bool),
+        None if elements is None else [*map(_attribute_value, items(elements, "values"))],
+    ]
+    return next((reading for reading in readings if reading is not None), None)
 
 
 def _attribute_text(values: dict) -> str:
@@ -76,11 +77,12 @@ def _hex_id(record, key) -> str | None:
 def _otlp_records(bodies: list[dict], signal: str, key: str):
     for body in bodies:
         for resource in items(parse(body["body"]), f"resource{signal}"):
-            service = member(attributes(member(resource, "resource", dict)), "service.name", str)
+            shared = attributes(member(resource, "resource", dict))
+            service, envelope = member(shared, "service.name", str), {**body, "resource": shared}
             for scope in items(resource, f"scope{signal}"):
                 scope_name = member(member(scope, "scope", dict), "name", str)
                 origin = {"service_name": service, "scope_name": scope_name}
-                yield from ((body, origin, record) for record in items(scope, key))
+                yield from ((envelope, origin, record) for record in items(scope, key))
 
 
 def spans(bodies: list[dict]) -> list[dict]:
@@ -110,6 +112,7 @@ def spans(bodies: list[dict]) -> list[dict]:
                 "output_tokens": member(own, "gen_ai.usage.output_tokens", int),
                 "received_at": body["received_at"],
                 "attributes": own,
+                "resource_attributes": body["resource"],
             }
         )
     return rows

@@ -33,7 +33,8 @@ def column_frame(spark: SparkSession, data_type: str, values: list) -> DataFrame
 def land(folder: Path, dataset: Dataset, rows: list[dict]) -> str:
     """Add a Parquet file of rows to a folder, as a collector would."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(dataset, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(dataset, rows), folder / "_draft")
+    (folder / "_draft").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.faults import stop_before_commit
+from tests.support.faults import spoil, stop_before_commit
 from tests.support.rows import at, column_frame, frame
 from tidegauge.jobs.upkeep import enforce_retention
 from tidegauge.tables import Load, Mode, Table, TableSpec, Warehouse
@@ -36,12 +36,6 @@ def stored_rows(table):
     return sum(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet"))
 
 
-def spoil(table, partition):
-    """Corrupt a partition's files on purpose, so that a read fails if it opens them."""
-    for path in Path(table.path).glob(f"**/{partition}/**/*.parquet"):
-        path.write_bytes(b"spoiled")
-
-
 def test_an_existing_declaration_stays(create, batch):
     create(APPEND).write(batch(("h", at())))
     again = create(KEYED)
@@ -102,6 +96,38 @@ def test_a_commit_does_not_grow_with_the_history(spark, create, batch):
     assert sorted(values_of(table.read(), "seq")) == [1, 200]
 
 
+def test_a_keyed_table_merges_its_newest_loads_and_leaves_older_files_alone(create, batch):
+    table = create(TableSpec(tags=("host",), mode=Mode.LAST_NON_NULL))
+    for number in range(1, 18):
+        first = ("h", at(), number, 1.0 if number == 2 else None)
+        table.write(batch(first, (str(number), at(days=number % 2), number)), Load("w", number))
+        if number == 8:
+            merged = set(table.read().inputFiles())
+    table.write(batch(("h", at(), -1)), Load("w", 3))
+    assert len(merged) == 2 and merged < set(table.read().inputFiles())
+    assert len(table.read().inputFiles()) == 6
+    others = [(str(number), at(days=number % 2), number) for number in range(1, 18)]
+    table.sweep()
+    assert_same_rows(table.read(), batch(("h", at(), 17, 1.0), *others))
+    assert stored_rows(table) == 20
+
+
+def test_merges_of_merges_neither_undo_retention_nor_lose_a_compacted_day(
+    create, batch, monkeypatch
+):
+    monkeypatch.setattr("tidegauge.tables.table._MERGED_LOADS", (4, 2))
+    table = create(TableSpec(tags=("host",), mode=Mode.LAST_ROW))
+    for number in (1, 2, 3):
+        table.write(batch(*[(host, at(days=day), number) for host in "gh" for day in (-5, 0, 1)]))
+    table.expire(at(), "1d")
+    table.compact(at(), at())
+    table.write(batch(("h", at(), 4)))
+    later = [(host, at(days=1), 3) for host in "gh"]
+    assert_same_rows(table.read(), batch(("g", at(), 3), ("h", at(), 4), *later))
+    assert_same_rows(table.read(at(days=1)), batch(*later))
+    assert table.read(end=at(days=-1)).count() == 0
+
+
 def test_a_lookup_of_keys_opens_only_their_days(create, batch):
     table = create(KEYED)
     table.write(batch(*[(host, at(days=day), day) for day in range(3) for host in ("h", None)]))

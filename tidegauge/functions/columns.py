@@ -16,7 +16,12 @@ def column(value: ColumnOrName) -> Column:
 
 def named(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """Any name as an identifier of Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:

@@ -84,6 +84,12 @@ def from_epoch_micros(count: int) -> datetime:
     return EPOCH + timedelta(microseconds=count)
 
 
+def nearest_moment(count: int) -> datetime:
+    """As ``from_epoch_micros``, but an absurd count gives a moment in the year 2 or 9999."""
+    first, last = epoch_micros(datetime(2, 1, 1)), epoch_micros(datetime.max)
+    return from_epoch_micros(min(max(count, first), last))
+
+
 def earlier(moment: Instant, age: Duration) -> datetime:
     """The moment less a duration, or less whole calendar months written like ``3months``."""
     start = utc(moment)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.session import scoped_settings
-from tidegauge.tables.files import Folder
+from tidegauge.tables.files import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -29,6 +29,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def own_scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """Such a location, which its maker may remove again."""
+    return Folder(spark, _shared_folder(spark)).new_subfolder(f"{purpose}-")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to scratch storage and read them back, which cuts their lineage."""
     return _written(rows, scratch_folder(rows.sparkSession, purpose))
@@ -41,7 +46,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._folder = Folder(spark, _shared_folder(spark)).new_subfolder(f"{purpose}-")
+        self._folder = own_scratch_folder(spark, purpose)
         self._numbers = itertools.count()
 
     def __enter__(self) -> Self:
@@ -65,7 +70,7 @@ class StagedGroups:
 
     def __init__(self, rows: DataFrame, column: str, salt_by: str) -> None:
         self._spark, self._schema = rows.sparkSession, rows.schema
-        self._copy = Folder(self._spark, _shared_folder(self._spark)).new_subfolder(f"by-{column}-")
+        self._copy = own_scratch_folder(self._spark, f"by-{column}")
         places = {_GROUP: F.sha1(column), _SALT: F.pmod(F.hash(salt_by), F.lit(_SALTS))}
         balanced = rows.withColumns(places).hint("rebalance", *places).drop(_SALT)
         balanced.write.partitionBy(_GROUP).parquet(self._copy.path)

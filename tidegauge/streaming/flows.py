@@ -4,6 +4,8 @@ Each batch is aggregated and merged with the sink's rows for its windows. No sta
 batches, so an expired window costs nothing, and the result is right for any order of input.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from tidegauge.operators.rollups import WINDOW, Rollup
 from tidegauge.session import persisted
 from tidegauge.streaming.runner import BatchHandler, Pace, start_batches
 from tidegauge.tables import Load, Mode, Table, TableSpec, Warehouse
+from tidegauge.tables.parallel import write_in_parallel
 
 _NAME_PREFIX = "flow:"
 
@@ -21,7 +24,24 @@ def start_flow(
 ) -> StreamingQuery:
     """Keep the table named after the rollup current from a stream."""
     merge = merge_into_sink(rollup, rows, destination)
-    return start_batches(rows, _NAME_PREFIX + rollup.name, checkpoint, merge, pace)
+    return start_batches(rows, flow_name(rollup), checkpoint, merge, pace)
+
+
+def start_flows(
+    rollups: Sequence[Rollup], rows: DataFrame, destination: str, checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Keep several rollups current from one stream, so that their sinks take the same batches."""
+    merges = [merge_into_sink(rollup, rows, destination) for rollup in rollups]
+
+    def merge_all(batch: DataFrame, load: Load | None) -> None:
+        write_in_parallel(batch.sparkSession, lambda merge: merge(batch, load), merges)
+
+    return start_batches(rows, flow_name(*rollups), checkpoint, merge_all, pace)
+
+
+def flow_name(*rollups: Rollup) -> str:
+    """The name of the query that keeps these rollups."""
+    return _NAME_PREFIX + "+".join(rollup.name for rollup in rollups)
 
 
 def merge_into_sink(rollup: Rollup, rows: DataFrame, destination: str) -> BatchHandler:
@@ -29,8 +49,6 @@ def merge_into_sink(rollup: Rollup, rows: DataFrame, destination: str) -> BatchH
     sink = sink_table(rollup, rollup.aggregate(rows), destination)
 
     def merge(batch: DataFrame, load: Load | None) -> None:
-        if sink.has_load(load):
-            return
         added = rollup.aggregate(rollup.unexpired(batch))
         if sink.is_empty():
             store_results(sink, added, load)
@@ -60,7 +78,7 @@ def running_flows(spark: SparkSession) -> list[str]:
     """The names of the flows that are active in this session."""
     names = [query.name or "" for query in spark.streams.active]
     flows = [name.removeprefix(_NAME_PREFIX) for name in names if name.startswith(_NAME_PREFIX)]
-    return sorted(flow.rpartition("@")[0] for flow in flows)
+    return sorted(name for flow in flows for name in flow.rpartition("@")[0].split("+"))
 
 
 def _stamped(results: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,15 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}" if name else self.path
 
+    def qualified(self, name: str = "") -> str:
+        """The absolute path of an entry, with the scheme of its file system."""
+        return self._files.makeQualified(self._at(name)).toString()
+
+    def uri(self, name: str = "") -> str:
+        """The same as a URI, which is how Arrow's file systems take it."""
+        address = self._files.makeQualified(self._at(name)).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", address)
+
     def _at(self, name: str):
         return self._jvm_path(self.child(name))
 
@@ -77,6 +87,12 @@ class OwnFolder:
         self.name = name
         self.path = parent.child(name)
 
+    def rename(self, entry: str, name: str) -> None:
+        """Give an entry another name within the folder."""
+        old, new = (self._parent._at(f"{self.name}/{x}") for x in (entry, name))
+        if not self._parent._files.rename(old, new):
+            raise OSError(f"cannot rename {entry} in {self.path}")
+
     def delete(self, entry: str = "") -> None:
         """Remove the folder, or one entry that this run wrote into it."""
         self._parent._files.delete(self._parent._at(f"{self.name}/{entry}"), True)

@@ -38,6 +38,7 @@ class TableSpec:
         family: Gives each value of the first tag folders of its own, which makes it a table of
             its own to read. This is for tables that the data names: one job writes them all.
         fulltext: The text columns that a search of the table looks at.
+        lookup: A column of ids that rows are fetched by. Files get Bloom filters for it.
     """
 
     time: str | None = "ts"
@@ -49,6 +50,7 @@ class TableSpec:
     shards: int = 1
     family: bool = False
     fulltext: tuple[str, ...] = ()
+    lookup: str | None = None
 
     def __post_init__(self) -> None:
         if self.time is None and not self.tags:
@@ -62,6 +64,11 @@ class TableSpec:
         typed = {name: tuple(stored[name]) for name in ("tags", "order", "fulltext")}
         return cls(**{**stored, **typed, "mode": Mode(stored["mode"])})
 
+    def file_options(self) -> dict[str, bool]:
+        """The options for Parquet's writer."""
+        bloom_filter = [f"enabled#{self.lookup}", "adaptive.enabled"] if self.lookup else []
+        return {f"parquet.bloom.filter.{name}": True for name in bloom_filter}
+
     def part_of(self, first_tag: Column) -> Column | None:
         """The folder within a day for a value of the first tag; None if days are not split."""
         text = F.coalesce(first_tag.cast("string"), F.lit(""))
@@ -75,8 +82,8 @@ class TableSpec:
 
         Columns that stand for a key in the data come with both.
         """
-        declared = {self.time, self.nanos, *self.tags, *self.order, *self.fulltext} - {None}
-        if missing := declared - set(schema.names):
+        declared = {self.time, self.nanos, self.lookup, *self.tags, *self.order, *self.fulltext}
+        if missing := declared - {None, *schema.names}:
             raise ValueError(f"declared columns are not in the schema: {sorted(missing)}")
         roles = {**dict.fromkeys(self.tags, TAG), self.time: TIMESTAMP}
         stored = T.StructType()

@@ -1,13 +1,14 @@
 """A time-indexed table: day-partitioned Parquet with atomic, replay-safe writes.
 
-A write stores its rows once and touches nothing else. Keys are settled when they are read, and
-Spark prunes the partitions.
+A write stores its rows once. Keys are settled when they are read, and Spark prunes the partitions.
+A keyed table also merges its newest loads now and then, so that reads stay cheap under a stream.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,15 @@ from tidegauge.functions.times import Duration, Instant, earlier, instant, utc,
 from tidegauge.operators.filters import in_time_range
 from tidegauge.operators.latest import last_non_null_per_key, last_row_per_key
 from tidegauge.session import scoped_settings
-from tidegauge.tables.commits import REWRITE, Commit, Load, commits_of, next_id_prefix
+from tidegauge.tables.commits import (
+    MERGE,
+    REWRITE,
+    Commit,
+    Load,
+    commits_of,
+    in_force,
+    next_id_prefix,
+)
 from tidegauge.tables.files import Folder, OwnFolder
 from tidegauge.tables.spec import Mode, TableSpec, as_stored, tag_columns
 
@@ -29,12 +38,15 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
 }
 
-_COMMIT, _DAY, _PART = "stored_commit", "stored_day", "stored_part"
+COMMIT, DAY, PART = "stored_commit", "stored_day", "stored_part"
 _LOAD, _SALT, _KEY = "stored_load", "stored_salt", "stored_key"
 _FIRST_DAY, _LAST_DAY = date.min.isoformat(), date.max.isoformat()
 _SALTS = 4
 
-RESERVED_COLUMNS = (_COMMIT, _DAY, _PART, _LOAD, _SALT, _KEY)
+# After every so many loads, as many are merged. A row is thus rewritten three times at most.
+_MERGED_LOADS = (512, 64, 8)
+
+RESERVED_COLUMNS = (COMMIT, DAY, PART, _LOAD, _SALT, _KEY)
 
 
 class Table:
@@ -51,6 +63,7 @@ class Table:
             raise FileNotFoundError(f"no table at {path}")
         self._read_declaration()
         self._own_folders: list[OwnFolder] = []
+        self._has_rows = False
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -71,6 +84,11 @@ class Table:
         """The JSON file that holds the current declaration."""
         return self._folder.child(_declaration_file(self._version))
 
+    @property
+    def data_path(self) -> str:
+        """The folder of all data files, as Spark's plans name it."""
+        return self._folder.qualified("data")
+
     @property
     def key(self) -> list[str]:
         """Tags, then time: the key of a keyed table and the sort order of any."""
@@ -78,27 +96,37 @@ class Table:
         return [name for name in dict.fromkeys(names) if name]
 
     def read(
-        self, start: Instant | None = None, end: Instant | None = None, first_tag: str | None = None
+        self,
+        start: Instant | None = None,
+        end: Instant | None = None,
+        first_tag: str | Sequence[str] | None = None,
     ) -> DataFrame:
-        """The current rows, optionally of a time range or with one value of the first tag."""
-        rows = self._scan(commits_of(self._folder), *_days(start, end))
-        if first_tag is not None:
-            rows = rows.where(named(self.key[0]) == first_tag)
-            if (part := self.spec.part_of(F.lit(first_tag))) is not None:
-                rows = rows.where(F.col(_PART) == part)
-        return _conform(self._settled(in_time_range(rows, start, end, self.spec.time)), self.schema)
+        """The current rows, optionally of a time range or with given values of the first tag."""
+        return self.reader(start, end)(first_tag)
+
+    def reader(self, start: Instant | None, end: Instant | None) -> Callable[..., DataFrame]:
+        """``read`` as a function of the first tag, which lists the files only once."""
+        scanned = self._scan(commits_of(self._folder), *day_range(start, end))
+        return partial(self._current, in_time_range(scanned, start, end, self.spec.time))
+
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        """The current rows of some UTC days, written like ``2025-03-09``."""
+        return self._current(self._scan_days(days))
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
-        """The current rows that have the keys of ``rows``, read from the days of those alone."""
-        days = [day for (day,) in rows.select(self._day()).distinct().collect()] or [_LAST_DAY]
-        stored = self._scan(commits_of(self._folder), min(days), max(days))
+        """The current rows that have the keys of ``rows``, read from the times of those alone."""
+        time = named(self.spec.time) if self.spec.time else F.lit(None).cast("timestamp")
+        extremes = F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
+        days, *extent = rows.agg(F.collect_set(stored_day(self.spec)), *extremes).first()
+        first, last = (F.timestamp_micros(F.lit(at).cast("long")) for at in extent)
+        stored = self._scan_days(days).where(time.between(first, last) | time.isNull())
         key = F.struct(*map(named, self.key)).alias(_KEY)
-        keyed = stored.where(F.col(_DAY).isin(days)).select("*", key)
-        return _conform(self._settled(keyed.join(rows.select(key), _KEY, "left_semi")), self.schema)
+        return self._current(stored.select("*", key).join(rows.select(key), _KEY, "left_semi"))
 
     def is_empty(self) -> bool:
         """Whether no row has ever been written."""
-        return not any(commit.last_day for commit in commits_of(self._folder))
+        self._has_rows = self._has_rows or any(x.last_day for x in commits_of(self._folder))
+        return not self._has_rows
 
     def has_load(self, load: Load | None) -> bool:
         """Whether this load has been written already."""
@@ -106,13 +134,18 @@ class Table:
 
     def write(self, rows: DataFrame, load: Load | None = None) -> None:
         """Append or upsert, as the table's mode says. Repeating a ``load`` does nothing."""
-        if self.has_load(load):
+        commits, origin = commits_of(self._folder), load.digest if load else ""
+        if load and any(commit.origin == origin for commit in commits):
             return
         if unknown := set(rows.columns) - set(self.schema.names):
             raise ValueError(f"table {self.name} has no columns {sorted(unknown)}; evolve it first")
-        commit_id = self._store(rows, next_id_prefix(commits_of(self._folder), is_rewrite=False))
+        commit_id = self._store(rows, next_id_prefix(commits, is_rewrite=False))
         days = self._days_in(commit_id) or [""]
-        Commit(commit_id, days[0], days[-1], load.digest if load else "").publish(self._folder)
+        Commit(commit_id, days[0], days[-1], origin).publish(self._folder)
+        number = int(commit_id.partition(".")[0])
+        due = [loads for loads in _MERGED_LOADS if number % loads == 0]
+        if due and self.spec.mode is not Mode.APPEND:
+            self._merge_loads(since=f"{number - due[0] + 1:010d}")
 
     def evolve(self, schema: T.StructType) -> None:
         """Add columns, or change the types of those found in the data. No file is rewritten."""
@@ -126,7 +159,7 @@ class Table:
 
     def compact(self, start: Instant | None = None, end: Instant | None = None) -> None:
         """Rewrite the days of a time range into few files, with each key once."""
-        commits, days = commits_of(self._folder), _days(start, end)
+        commits, days = commits_of(self._folder), day_range(start, end)
         self._rewrite(commits, days, self._scan(commits, *days))
 
     def expire(self, now: Instant, ttl: Duration | None = None) -> None:
@@ -135,29 +168,34 @@ class Table:
         if ttl is None or self.spec.time is None:
             raise ValueError(f"table {self.name} needs a time index and a time to live to expire")
         cutoff = earlier(now, ttl)
-        commits, days = commits_of(self._folder), _days(None, cutoff)
+        commits, days = commits_of(self._folder), day_range(None, cutoff)
         rows, is_expired = self._scan(commits, *days), named(self.spec.time) < instant(cutoff)
         if not rows.where(is_expired).isEmpty():
-            self._rewrite(commits, days, rows.where((F.col(_DAY) == days[1]) & ~is_expired))
+            self._rewrite(commits, days, rows.where((F.col(DAY) == days[1]) & ~is_expired))
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced days and unfinished writes, for the storage's own clean-up."""
-        commits = commits_of(self._folder)
-        finished, rewrites = {x.id for x in commits}, [x for x in commits if x.origin == REWRITE]
-        return [
-            self._folder.child(f"{_data_folder(commit_id)}/{_DAY}={day}")
-            for commit_id in (name.partition("=")[2] for name in self._folder.list("data"))
-            for day in self._days_in(commit_id)
-            if commit_id not in finished or any(x.replaces(commit_id, day, day) for x in rewrites)
-        ]
+        return self._unused([name.partition("=")[2] for name in self._folder.list("data")])
 
     def sweep(self) -> None:
         """Delete the unused folders that this handle wrote. Others are not touched."""
-        unused = set(self.unused_folders())
-        for own in self._own_folders:
+        unused = set(self._unused([own.name.partition("=")[2] for own in self._own_folders]))
+        for own in list(self._own_folders):
             for entry in self._folder.list(own.name):
                 if f"{own.path}/{entry}" in unused:
                     own.delete(entry)
+            if not self._folder.list(own.name):
+                self._own_folders.remove(own)
+
+    def _unused(self, commit_ids: Sequence[str]) -> list[str]:
+        kept = {commit.id: commit for commit in in_force(commits_of(self._folder))}
+        rewrites = [commit for commit in kept.values() if commit.origin == REWRITE]
+        return [
+            self._folder.child(f"{data_folder(commit_id)}/{DAY}={day}")
+            for commit_id in commit_ids
+            for day in self._days_in(commit_id)
+            if commit_id not in kept or any(x.replaces(kept[commit_id], day) for x in rewrites)
+        ]
 
     def _read_declaration(self) -> None:
         self._version = len(self._folder.list("declarations")) - 1
@@ -169,27 +207,35 @@ class Table:
         """Every stored write of these days that no rewrite has replaced, with all its columns."""
         if self._folder.exists(_declaration_file(self._version + 1)):
             self._read_declaration()
-        commits = [commit for commit in commits if commit.overlaps(first_day, last_day)]
-        rewrites = [commit for commit in commits if commit.origin == REWRITE]
-        paths = [
-            self._folder.child(_data_folder(commit.id))
-            for commit in commits
-            if not any(x.replaces(commit.id, commit.first_day, commit.last_day) for x in rewrites)
-        ]
-        places = [T.StructField(name, T.StringType()) for name in (_COMMIT, _DAY, _PART)]
+        commits = in_force([commit for commit in commits if commit.overlaps(first_day, last_day)])
+        paths = [self._folder.child(data_folder(commit.id)) for commit in commits]
+        places = [T.StructField(name, T.StringType()) for name in (COMMIT, DAY, PART)]
         schema = T.StructType([*as_stored(self.schema), *places])
         if not paths:
-            return _conform(self.spark.range(0).limit(0).drop("id"), schema)
+            return conform(self.spark.range(0).limit(0).drop("id"), schema)
         reader = self.spark.read.schema(schema).option("basePath", self._folder.child("data"))
         rows = reader.parquet(*paths)
-        day, commit_id = F.col(_DAY), F.col(_COMMIT)
-        for rewrite in rewrites:
-            is_rewritten = day.between(rewrite.first_day, rewrite.last_day)
-            rows = rows.where(~is_rewritten | (commit_id >= rewrite.id))
+        day, commit_id = F.col(DAY), F.col(COMMIT)
+        for place, (own_id, *days, origin) in enumerate(commits):
+            if origin == REWRITE and any(earlier.overlaps(*days) for earlier in commits[:place]):
+                rows = rows.where(~day.between(*days) | (commit_id >= own_id))
         return rows.where(day.between(first_day, last_day))
 
+    def _scan_days(self, days: Sequence[str]) -> DataFrame:
+        commits = [x for x in commits_of(self._folder) if any(x.overlaps(day, day) for day in days)]
+        return self._scan(commits, _FIRST_DAY, _LAST_DAY).where(F.col(DAY).isin(list(days)))
+
+    def _current(self, rows: DataFrame, first_tag: str | Sequence[str] | None = None) -> DataFrame:
+        if first_tag is not None:
+            wanted = [*map(F.lit, [first_tag] if isinstance(first_tag, str) else first_tag)]
+            rows = rows.where(named(self.key[0]).isin(wanted))
+            if self.spec.family or self.spec.shards > 1:
+                parts = F.transform(F.array(*wanted), self.spec.part_of)
+                rows = rows.where(F.array_contains(parts, F.col(PART)))
+        return conform(self._settled(rows), self.schema)
+
     def _settled(self, scanned: DataFrame) -> DataFrame:
-        rows = scanned.withColumn(_LOAD, F.substring_index(_COMMIT, ".", 1).cast("long"))
+        rows = scanned.withColumn(_LOAD, F.substring_index(COMMIT, ".", 1).cast("long"))
         order = self.spec.order or (_LOAD,)
         rows = rows.drop(*set(RESERVED_COLUMNS).difference(order))
         if self.spec.mode is Mode.LAST_ROW:
@@ -202,33 +248,31 @@ class Table:
         commit_id = self._store(self._settled(scanned), next_id_prefix(commits, is_rewrite=True))
         Commit(commit_id, *days, REWRITE).publish(self._folder)
 
-    def _store(self, rows: DataFrame, id_prefix: str) -> str:
-        """Write rows into a new folder, and give its id.
+    def _merge_loads(self, since: str) -> None:
+        """Replace the loads from an id on by one commit that has each of their keys once."""
+        commits = commits_of(self._folder)
+        recent = in_force([commit for commit in commits if commit.id >= since])
+        loads = [commit for commit in recent if commit.origin != REWRITE]
+        if len(loads) > 1:
+            days = min(x.first_day for x in loads), max(x.last_day for x in loads)
+            rows = self._scan(recent, *days).where(F.col(COMMIT).isin([x.id for x in loads]))
+            commit_id = self._store(self._settled(rows), next_id_prefix(commits, is_rewrite=True))
+            Commit(commit_id, *days, MERGE + since).publish(self._folder)
 
-        A few salts spread a hot day without scattering the quiet ones over many files. Rebalancing
-        then splits what is still too large for a task, and joins what is small.
-        """
-        own = self._folder.new_subfolder(_data_folder(id_prefix))
+    def _store(self, rows: DataFrame, id_prefix: str) -> str:
+        """Write rows into a new folder, and give its id."""
+        own = self._folder.new_subfolder(data_folder(id_prefix))
         self._own_folders.append(own)
-        places = {_DAY: self._day(), _PART: self.spec.part_of(named(self.key[0]))}
+        places = {DAY: stored_day(self.spec), PART: self.spec.part_of(named(self.key[0]))}
         places = {name: value for name, value in places.items() if value is not None}
-        salt = F.pmod(F.hash(named(self.key[-1])), F.lit(_SALTS))
         bare = T.StructType([T.StructField(x.name, x.dataType) for x in as_stored(self.schema)])
-        placed = _conform(rows, bare).withColumns({**places, _SALT: salt})
         with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-            balanced = placed.hint("rebalance", *places, _SALT).drop(_SALT)
-            _clustered(balanced, [*places, *self.key]).write.partitionBy(*places).parquet(own.path)
+            files = laid_out(conform(rows, bare).withColumns(places), list(places), self.key)
+            files.write.options(**self.spec.file_options()).partitionBy(*places).parquet(own.path)
         return own.name.partition("=")[2]
 
-    def _day(self) -> Column:
-        """Days are compared as text, so absurd times are held to four-digit years."""
-        if not self.spec.time:
-            return F.lit(_FIRST_DAY)
-        first, last = (F.lit(limit).cast("date") for limit in (_FIRST_DAY, _LAST_DAY))
-        return F.least(F.greatest(utc_day(named(self.spec.time)), first), last).cast("string")
-
     def _days_in(self, commit_id: str) -> list[str]:
-        return [name.partition("=")[2] for name in self._folder.list(_data_folder(commit_id))]
+        return [name.partition("=")[2] for name in self._folder.list(data_folder(commit_id))]
 
 
 def _declare(table: Folder, version: int, name: str, spec: TableSpec, schema: T.StructType) -> None:
@@ -240,14 +284,34 @@ def _declaration_file(version: int) -> str:
     return f"declarations/{version:06d}.json"
 
 
-def _data_folder(commit_id: str) -> str:
-    return f"data/{_COMMIT}={commit_id}"
+def data_folder(commit_id: str) -> str:
+    """Where within a table a commit keeps its files."""
+    return f"data/{COMMIT}={commit_id}"
 
 
-def _days(start: Instant | None, end: Instant | None) -> tuple[str, str]:
+def day_range(start: Instant | None, end: Instant | None) -> tuple[str, str]:
+    """The first and the last day of a range of time whose ends may be open."""
     return utc(start or _FIRST_DAY).date().isoformat(), utc(end or _LAST_DAY).date().isoformat()
 
 
+def stored_day(spec: TableSpec) -> Column:
+    """A row's day. Days are compared as text, so absurd times are held to four-digit years."""
+    if not spec.time:
+        return F.lit(_FIRST_DAY)
+    first, last = (F.lit(limit).cast("date") for limit in (_FIRST_DAY, _LAST_DAY))
+    return F.least(F.greatest(utc_day(named(spec.time)), first), last).cast("string")
+
+
+def laid_out(rows: DataFrame, folders: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Deal rows to tasks by their folders, and sort them by those and by a key.
+
+    A few salts spread a hot folder without scattering the quiet ones over many files. Rebalancing
+    then splits what is still too large for a task, and joins what is small.
+    """
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(named(key[-1])), F.lit(_SALTS)))
+    return _clustered(salted.hint("rebalance", *folders, _SALT).drop(_SALT), [*folders, *key])
+
+
 def _clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Sort each task's rows. Label sets only have to lie together, so their hash stands in."""
     lists = [name for name in key if isinstance(rows.schema[name].dataType, T.ArrayType)]
@@ -256,7 +320,7 @@ def _clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumns(hashes).sortWithinPartitions(*order).drop(*hashes)
 
 
-def _conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Order and cast columns as in ``schema``; those that the rows lack are null."""
     present = {field.name: field for field in rows.schema.toNullable()}
 
