@@ -1,98 +1,238 @@
-"""A wide table for each measurement, however many the data names.
+"""A wide, typed table for each measurement, however many the data names.
 
-All of them are written by one job and read by one scan. Their values lie in one family with a
-folder per measurement, and their declarations are rows of a table, so nothing passes through a
-loop over names. A measurement's own declaration gives its rows their typed columns.
+One job writes them all, and one scan checks them all, so nothing loops over names. A load is a
+folder with the ``columns`` of the tables that it touches and, under ``tables``, a folder of Parquet
+for each of those. Its commit marker makes both count at once.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidegauge.functions.cells import STRING, common_kind_of
-from tidegauge.functions.labels import LABEL_SET
-from tidegauge.functions.times import Instant
-from tidegauge.operators import wide
-from tidegauge.operators.points import FIELDS, TAGS, with_tag_cells
-from tidegauge.tables.commits import Load
-from tidegauge.tables.spec import FIELD, TAG, TIMESTAMP, Mode, TableSpec
+from tidegauge.functions.cells import SPARK_TYPES, STRING, common_kind_of
+from tidegauge.functions.labels import label_pair
+from tidegauge.functions.times import Instant, utc_day
+from tidegauge.operators.filters import in_time_range
+from tidegauge.operators.latest import last_non_null_per_key, last_row_per_key
+from tidegauge.operators.points import merge_points
+from tidegauge.operators.totals import merge_inputs
+from tidegauge.session import scoped_settings
+from tidegauge.tables import typed_files
+from tidegauge.tables.commits import Commit, Load, commits_of, next_id_prefix
+from tidegauge.tables.files import Folder, OwnFolder
+from tidegauge.tables.spec import FIELD, TAG, TIMESTAMP, TableSpec, tag_columns
+from tidegauge.tables.table import (
+    COMMIT,
+    DAY,
+    PART,
+    RESERVED_COLUMNS,
+    WRITE_SETTINGS,
+    conform,
+    data_folder,
+    day_range,
+    laid_out,
+)
 from tidegauge.tables.warehouse import Warehouse
 
-_TIME_COLUMNS = "ts timestamp, ts_ns bigint"
-
-_VALUE_COLUMNS = f"""measurement string, tags {LABEL_SET}, field string, {_TIME_COLUMNS},
-    cell struct<kind: string, text: string>"""
-_VALUE_TABLE = TableSpec(
-    tags=("measurement", "tags", "field"), mode=Mode.LAST_ROW, nanos="ts_ns", family=True
-)
+_SECTION = "migrated"
+_POINTS = TableSpec(tags=("measurement",), nanos="ts_ns", family=True)
+_TIME_COLUMNS = T.StructType().add("ts", T.TimestampType()).add("ts_ns", T.LongType())
 
-_DECLARED_COLUMNS = "table_name string, column_name string, role string, kind string, ts timestamp"
-_DECLARATION_TABLE = TableSpec(tags=("table_name",))
+_COLUMN = ("table_name", "column_name", "role")
+_LAYOUT = """table_name string, column_name string, role string, data_type string,
+    stored_name string, place int, folder string"""
 
 
 class MeasurementTables:
     """The measurement tables of one destination."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        declared, values = map(T.StructType.fromDDL, (_DECLARED_COLUMNS, _VALUE_COLUMNS))
-        self._declarations = warehouse.create("measurement_columns", _DECLARATION_TABLE, declared)
-        self._values = warehouse.create("measurement_values", _VALUE_TABLE, values)
+        self._spark = warehouse.spark
+        self._folder = Folder(self._spark, warehouse.section(_SECTION).path)
+        self.data_path = self._folder.qualified("data")
+
+    def has_load(self, load: Load) -> bool:
+        """Whether this load has been merged already."""
+        return any(commit.origin == load.digest for commit in commits_of(self._folder))
 
     def declare_absent(self, points: DataFrame) -> None:
         """Declare the tables that decoded points need, and leave existing ones as they are."""
-        known = self._declarations.read().select("table_name")
-        self._declarations.write(_columns_of(points).join(known, "table_name", "left_anti"))
+        absent = _columns_of(points).join(self._layouts(), "table_name", "left_anti")
+        self._publish(self._declare(absent), origin="")
 
-    def merge(self, points: DataFrame, load: Load | None = None) -> None:
+    def merge(self, points: DataFrame, load: Load) -> None:
         """Upsert decoded points field by field, adding and widening columns as they need.
 
-        A field takes the value of its last line, and a later load's over an earlier one's.
+        A field takes the value of its last line, and a later load's over an earlier one's. Files
+        of earlier loads keep their types, and are widened when they are read.
         """
-        self._declarations.write(_columns_of(points), load)
-        values = points.select("*", F.explode("fields").alias("field", "cell"))
-        last = values.groupBy(*self._values.key).agg(F.max_by("cell", "line_id").alias("cell"))
-        self._values.write(last, load)
+        if self.has_load(load):
+            return
+        own = self._declare(_columns_of(points))
+        with scoped_settings(self._spark, WRITE_SETTINGS):
+            places = [self._folder.uri(f"{own.name}/{name}") for name in ("tables", "columns")]
+            typed_files.write_typed_files(_file_rows(merge_points(points)), *places)
+        self._publish(own, load.digest)
 
     def describe(self) -> DataFrame:
         """One row per table and column, with its role and the type that holds all its values."""
-        return self._columns().drop("since").withColumn("nullable", F.col("role") != TIMESTAMP)
-
-    def values(self) -> DataFrame:
-        """Every current value of every table: its point, its ``field`` and its ``cell``."""
-        return self._values.read()
+        columns = self._layouts().groupBy(*_COLUMN)
+        typed = columns.agg(F.max_by("data_type", COMMIT).alias("data_type"))
+        return typed.withColumn("nullable", F.col("role") != TIMESTAMP)
 
     def read(
         self, measurement: str, start: Instant | None = None, end: Instant | None = None
     ) -> DataFrame:
-        """One measurement's table, with a column per tag and field."""
-        own = self._columns().where(F.col("table_name") == measurement)
-        keys = [
-            wide.FoundKey(TAGS if row.role == TAG else FIELDS, row.column_name, row.data_type)
-            for row in own.orderBy("since", F.desc("role"), "column_name").collect()
-            if row.role != TIMESTAMP
-        ]
-        schema = wide.widen_schema(T.StructType.fromDDL(_TIME_COLUMNS), keys)
-        fields = F.map_from_entries(F.collect_list(F.struct("field", "cell"))).alias("fields")
-        points = self._values.read(start, end, measurement).groupBy("tags", "ts", "ts_ns")
-        return wide.to_wide(with_tag_cells(points.agg(fields)), schema)
-
-    def _columns(self) -> DataFrame:
-        columns = self._declarations.read().groupBy("table_name", "column_name", "role")
-        data_type = common_kind_of(F.col("kind")).alias("data_type")
-        return columns.agg(data_type, F.min("ts").alias("since"))
+        """One measurement's table, with a column per tag and field.
+
+        A name that is taken, in any case, gets a suffix such as ``~2``. Spark reads only the days
+        and columns that are asked for, and shuffles only if several loads have to be merged.
+        """
+        layout = self._layouts().where(F.col("table_name") == measurement).collect()
+        if not layout:
+            raise FileNotFoundError(f"no measurement {measurement!r} in {self._folder.path}")
+        return self.read_layout(layout, start, end)
+
+    def layouts(self) -> dict[str, list[Row]]:
+        """The layout of every table by its name, for a catalog."""
+        by_table = defaultdict(list)
+        for column in self._layouts().collect() if commits_of(self._folder) else ():
+            by_table[column.table_name].append(column)
+        return by_table
+
+    def read_layout(
+        self, layout: Sequence[Row], start: Instant | None = None, end: Instant | None = None
+    ) -> DataFrame:
+        """The table of one of the ``layouts``."""
+        loads = sorted({column[COMMIT] for column in layout})
+        schemas = {load: _schema([x for x in layout if x[COMMIT] == load]) for load in loads}
+        current, parts = schemas[loads[-1]], []
+        for load, schema in schemas.items():
+            folder = f"{data_folder(load)}/tables/{layout[0].folder}"
+            if self._folder.exists(folder):
+                reader = self._spark.read.schema(T.StructType([*schema]).add(DAY, "string"))
+                stored = reader.parquet(self._folder.child(folder))
+                rows = in_time_range(stored, start, end)
+                rows = rows.where(F.col(DAY).between(*day_range(start, end)))
+                parts.append(conform(rows, current).withColumn(COMMIT, F.lit(len(parts))))
+        if len(parts) > 1:
+            key = [*tag_columns(current), *_TIME_COLUMNS.names]
+            parts = [last_non_null_per_key(merge_inputs(*parts), key, [COMMIT])]
+        return conform(parts[0] if parts else self._spark.range(0).drop("id"), current)
+
+    def cells(self) -> DataFrame:
+        """Every current value of every table, with the name, role and type that its file gives it.
+
+        A row of a table is known by ``table_name``, ``tags`` and ``ts_ns``. It has a cell for each
+        tag and field, and one without a value for its time.
+        """
+        loads = [f"{data_folder(commit.id)}/tables" for commit in commits_of(self._folder)]
+        loads = [self._folder.child(name) for name in loads if self._folder.exists(name)]
+        files = self._spark.read.load(loads, "binaryFile", recursiveFileLookup=True)
+        tags = F.filter("cells", lambda cell: cell["role"] == TAG)
+        pairs = F.transform(tags, lambda tag: label_pair(tag["column_name"], tag["string_value"]))
+        rows = typed_files.list_cells(files)
+        time = f'{{"column_name": "ts", "role": "{TIMESTAMP}", "data_type": "timestamp"}}'
+        time = F.from_json(F.lit(time), rows.schema["cells"].dataType.elementType)
+        cells = rows.select(
+            "path",
+            "table_name",
+            F.sort_array(pairs).alias("tags"),
+            "ts_ns",
+            F.inline(F.array_append("cells", time)),
+        )
+        if len(loads) > 1:
+            cells = last_row_per_key(cells, [*_COLUMN, "tags", "ts_ns"], ["path"])
+        return cells.drop("path")
+
+    def _layouts(self) -> DataFrame:
+        """The columns that each load has given the tables that it touched."""
+        loads = [self._folder.child(data_folder(x.id)) for x in commits_of(self._folder)]
+        stored = self._spark.read.schema(f"{_LAYOUT}, {COMMIT} string")
+        return stored.parquet(*[f"{load}/columns" for load in loads])
+
+    def _declare(self, needed: DataFrame) -> OwnFolder:
+        """Begin a load with the columns that its tables had, and after them those they lack."""
+        known = self._layouts().join(needed, "table_name", "left_semi")
+        columns = merge_inputs(needed, known).groupBy(*_COLUMN)
+        data_type = common_kind_of(F.col("data_type")).alias("data_type")
+        layout = _with_stored_names(columns.agg(data_type, F.min("place").alias("place")))
+        prefix = next_id_prefix(commits_of(self._folder), is_rewrite=False)
+        own = self._folder.new_subfolder(data_folder(prefix))
+        placed = {"folder": _folder_of(F.col("table_name")), COMMIT: F.lit(_commit_id(own))}
+        layout.withColumns(placed).write.parquet(f"{own.path}/columns")
+        return own
+
+    def _publish(self, own: OwnFolder, origin: str) -> None:
+        Commit(_commit_id(own), *day_range(None, None), origin).publish(self._folder)
+
+
+def _commit_id(own: OwnFolder) -> str:
+    return own.name.partition("=")[2]
+
+
+def _folder_of(measurement: Column) -> Column:
+    return F.concat(F.lit(f"{PART}="), _POINTS.part_of(measurement))
 
 
 def _columns_of(points: DataFrame) -> DataFrame:
-    """Each table's columns, once for every kind of value that they hold."""
+    """Each table's columns, once for every type of value that they hold."""
 
     def column(name: str | Column, role: str, kind: str | Column) -> Column:
         parts = F.lit(name).alias("column_name"), F.lit(role).alias("role")
-        return F.struct(*parts, F.lit(kind).alias("kind"))
+        return F.struct(*parts, F.lit(kind).alias("data_type"))
 
     columns = F.concat(
         F.array(column("ts", TIMESTAMP, "timestamp")),
         F.transform("tags", lambda tag: column(tag["label_name"], TAG, STRING)),
         F.transform(F.map_entries("fields"), lambda x: column(x["key"], FIELD, x["value"]["kind"])),
     )
-    listed = points.select(F.col("measurement").alias("table_name"), F.inline(columns))
-    return listed.distinct().withColumn("ts", F.current_timestamp())
+    return points.select(F.col("measurement").alias("table_name"), F.inline(columns)).distinct()
+
+
+def _with_stored_names(columns: DataFrame) -> DataFrame:
+    """Number each table's columns, and give them names that differ in more than case.
+
+    A name that looks as if it had a suffix always gets one, so no suffix can make a taken name.
+    """
+    name = F.col("column_name")
+    order = F.asc_nulls_last("place"), F.desc("role"), name
+    place = F.row_number().over(Window.partitionBy("table_name").orderBy(*order))
+    folded = F.lower(F.upper(name))
+    is_taken = folded.isin(*_TIME_COLUMNS.names, *RESERVED_COLUMNS) | name.rlike(r"~\d+\z")
+    namesakes = Window.partitionBy("table_name", folded, F.col("role") == TIMESTAMP)
+    copy = F.row_number().over(namesakes.orderBy(*order)) + is_taken.cast("int")
+    keeps_name = (copy == 1) | (F.col("role") == TIMESTAMP)
+    stored_name = F.when(keeps_name, name).otherwise(F.concat_ws("~", name, copy))
+    return columns.withColumns({"place": place, "stored_name": stored_name})
+
+
+def _schema(layout: Sequence[Row]) -> T.StructType:
+    schema = TableSpec(nanos="ts_ns").with_roles(_TIME_COLUMNS)
+    for column in sorted(layout, key=lambda column: column.place):
+        if column.role != TIMESTAMP:
+            metadata = {"title": column.column_name, "role": column.role, "kind": column.data_type}
+            schema.add(column.stored_name, SPARK_TYPES[column.data_type], metadata=metadata)
+    return schema
+
+
+def _file_rows(points: DataFrame) -> DataFrame:
+    """Points in the shape and the order that ``write_typed_files`` takes."""
+
+    def cell(role: str, name: Column, text: Column) -> Column:
+        return F.struct(F.concat(F.lit(f"{role} "), name).alias("key"), text.alias("value"))
+
+    tags = F.transform("tags", lambda tag: cell(TAG, tag["label_name"], tag["label_value"]))
+    entries = F.map_entries("fields")
+    fields = F.transform(entries, lambda field: cell(FIELD, field["key"], field["value"]["text"]))
+    rows = points.select(
+        _folder_of(F.col("measurement")).alias("folder"),
+        F.concat(F.lit(f"{DAY}="), utc_day("ts").cast("string")).alias("partition"),
+        F.xxhash64("tags").alias("series"),
+        *_TIME_COLUMNS.names,
+        F.map_from_entries(F.concat(tags, fields)).alias("cells"),
+    )
+    return laid_out(rows, ["folder", "partition"], ["series", "ts_ns"]).drop("series")
