@@ -21,6 +21,7 @@ from tidegauge.jobs import (
     panels,
     points,
     rollups,
+    sql,
     structured_logs,
     traces,
     upkeep,
@@ -36,7 +37,18 @@ from tidegauge.sources.log_spec_yaml import log_spec_from_yaml
 from tidegauge.streaming.runner import Pace, finish
 from tidegauge.tables import Table
 
-JOB_MODULES = (events, metrics, panels, points, rollups, structured_logs, traces, upkeep, web_logs)
+JOB_MODULES = (
+    events,
+    metrics,
+    panels,
+    points,
+    rollups,
+    sql,
+    structured_logs,
+    traces,
+    upkeep,
+    web_logs,
+)
 
 # Parameters that are not plain text or numbers: how each is written, and how it is read.
 STRUCTURED_OPTIONS: dict[str, tuple[str, Callable[[str], object]]] = {
@@ -49,6 +61,7 @@ STRUCTURED_OPTIONS: dict[str, tuple[str, Callable[[str], object]]] = {
     "prices": ('{"input":..,"output":..}', lambda text: Prices(**json.loads(text))),
     "tables": ('{"source":"table",..}', json.loads),
     **dict.fromkeys(("also_echo", "fields", "point", "promote"), ("JSON_LIST", json.loads)),
+    **dict.fromkeys(("by", "percentiles", "trace_ids"), ("JSON_LIST", json.loads)),
     **dict.fromkeys(("field_types", "fixed_labels", "insert", "options"), ("JSON_MAP", json.loads)),
 }
 

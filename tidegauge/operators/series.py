@@ -151,6 +151,12 @@ def label_values(samples: DataFrame) -> DataFrame:
     return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("series_count"))
 
 
+def label_names(samples: DataFrame) -> DataFrame:
+    """Every metric with each ``label_name`` that it has; null for its series without labels."""
+    names = F.explode_outer("label_set.label_name").alias("label_name")
+    return samples.select("metric", names).distinct()
+
+
 def _stepped(windows: DataFrame, value: Column) -> DataFrame:
     return windows.select(*SERIES, "step", value.alias("val"))
 

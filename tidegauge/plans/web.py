@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
-from tidegauge.jobs import panels, web_logs
+from tidegauge.functions.times import Instant
+from tidegauge.jobs import panels, sql, web_logs
 from tidegauge.operators.histograms import histogram_counters
 from tidegauge.operators.totals import stack
-from tidegauge.plans.runs import run_batch, run_stream
-from tidegauge.reports import web
+from tidegauge.plans.runs import PANEL_END, run_batch, run_stream
+from tidegauge.reports import storage, web
 from tidegauge.sources import access_logs
 from tidegauge.sources.landed import (
     GATEWAY_LINES,
@@ -22,6 +23,8 @@ from tidegauge.sources.landed import (
 from tidegauge.sources.log_spec import LogSpec
 from tidegauge.sources.log_spec_yaml import log_spec_from_yaml
 from tidegauge.sources.rejects import accepted
+from tidegauge.tables import Warehouse
+from tidegauge.tables.catalog import Catalog
 
 # The default bucket bounds of a Prometheus client's latency histogram, in seconds.
 LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0)
@@ -40,6 +43,19 @@ def stream_topic_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stream(web_logs.stream_parsed_logs, spark, TOPIC_RECORDS, data_dir).read("site_logs")
 
 
+def query_tables_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    start: Instant = "2025-03-09 09:15:30",
+    end: Instant = PANEL_END,
+) -> DataFrame:
+    """Store a log and a metric topic, then describe and count them by SQL in a later session."""
+    stored = run_stream(sql.stream_topics_to_tables, spark, TOPIC_RECORDS, data_dir)
+    catalog = Catalog(Warehouse(spark.newSession(), stored.path))
+    tables = "origin = 'metric' OR table_name = 'demo_logs'"
+    return storage.sql_column_counts(catalog, tables, start, end)
+
+
 def fan_out_common_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream common-format lines to a raw and a parsed table at once, and show both."""
     tables = run_stream(web_logs.stream_raw_and_parsed_logs, spark, TOPIC_RECORDS, data_dir)

@@ -1,11 +1,16 @@
 """What stored tables hold: checks to run after a migration or a change of schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.functions.cells import BIGINT, BOOLEAN, DOUBLE, common_kind_of
 from tidegauge.functions.columns import named
+from tidegauge.functions.times import Instant, utc
+from tidegauge.operators.totals import merge_inputs
 from tidegauge.operators.wide import CellMap, discovered_fields
 from tidegauge.tables import Table
+from tidegauge.tables.catalog import COLUMNS_VIEW, Catalog
+from tidegauge.tables.spec import FIELD, TAG, TIMESTAMP
 
 
 def column_fill(table: Table, source: CellMap) -> DataFrame:
@@ -27,13 +32,81 @@ def column_fill(table: Table, source: CellMap) -> DataFrame:
     return listed.withColumn("null_rows", F.col("rows") - F.col("filled_rows")).drop("rows")
 
 
-def measurement_contents(values: DataFrame) -> DataFrame:
-    """The series, rows, values and time extent of each measurement, from all tables' values."""
-    rows = values.groupBy("measurement", "tags", "ts_ns").agg(F.count("*").alias("filled"))
-    return rows.groupBy("measurement").agg(
-        F.count_distinct("tags").alias("series_count"),
-        F.count("*").alias("row_count"),
-        F.sum("filled").alias("value_count"),
-        F.min("ts_ns").alias("first_ts_ns"),
-        F.max("ts_ns").alias("last_ts_ns"),
+def measurement_contents(cells: DataFrame) -> DataFrame:
+    """The series, rows, values and time extent of each measurement, from all tables' cells."""
+    series = cells.groupBy(F.col("table_name").alias("measurement"), "tags").agg(
+        F.count_if(F.col("role") == TIMESTAMP).alias("rows"),
+        F.count_if(F.col("role") == FIELD).alias("values"),
+        F.min("ts_ns").alias("first"),
+        F.max("ts_ns").alias("last"),
+    )
+    return series.groupBy("measurement").agg(
+        F.count("*").alias("series_count"),
+        F.sum("rows").alias("row_count"),
+        F.sum("values").alias("value_count"),
+        F.min("first").alias("first_ts_ns"),
+        F.max("last").alias("last_ts_ns"),
+    )
+
+
+def column_profiles(cells: DataFrame) -> DataFrame:
+    """Each tag's and field's type, fill and range of values, from all tables' cells.
+
+    A figure that does not suit a column's type is null.
+    """
+    role, data_type = F.col("role"), F.col("data_type")
+    number = F.coalesce("double_value", F.col("long_value").cast("double"))
+    tag_value = F.when(role == TAG, F.col("string_value"))
+    figures = {
+        "distinct_values": (role == TAG, F.count_distinct(tag_value)),
+        "min_long": (data_type == BIGINT, F.min("long_value")),
+        "max_long": (data_type == BIGINT, F.max("long_value")),
+        "min_double": (data_type == DOUBLE, F.min(number)),
+        "max_double": (data_type == DOUBLE, F.max(number)),
+        "avg_value": (data_type.isin(BIGINT, DOUBLE), F.avg(number)),
+        "true_rows": (data_type == BOOLEAN, F.count_if("bool_value")),
+    }
+    columns = cells.groupBy(F.col("table_name").alias("measurement"), "column_name", "role").agg(
+        common_kind_of(data_type).alias("data_type"),
+        F.count("*").alias("filled_rows"),
+        *[figure.alias(name) for name, (_, figure) in figures.items()],
+    )
+    # Every row has a time, so no column is fuller than that one.
+    table_rows = F.max("filled_rows").over(Window.partitionBy("measurement"))
+    return columns.select(
+        *columns.columns[:5],
+        (table_rows - F.col("filled_rows")).alias("null_rows"),
+        *[F.when(suits, F.col(name)).alias(name) for name, (suits, _) in figures.items()],
+    ).where(role != TIMESTAMP)
+
+
+def sql_column_counts(catalog: Catalog, tables: str, start: Instant, end: Instant) -> DataFrame:
+    """Count by SQL what the tables that meet a condition on ``table_columns`` hold.
+
+    Each column gets its table's rows, those in a range of time, and its own filled and distinct
+    values within that range.
+    """
+    described = catalog.sql(f"SELECT * FROM {COLUMNS_VIEW} WHERE {tables}")
+    period = " AND ".join(f"TIMESTAMP '{utc(moment).isoformat()}'" for moment in (start, end))
+    time_index = F.max(F.when(F.col("role") == TIMESTAMP, F.col("sql_column")))
+    listed = described.groupBy("sql_table").agg(time_index, F.collect_list("sql_column"))
+
+    def counts(table: str, time: str, columns: list[str]) -> DataFrame:
+        pairs = ", ".join(f"array(count({name}), count(DISTINCT {name}))" for name in columns)
+        in_range = catalog.sql(
+            f"""SELECT count(*) AS range_rows, array({pairs}) AS pairs
+            FROM {table} WHERE {time} BETWEEN {period}"""
+        )
+        total = catalog.sql(f"SELECT count(*) FROM {table}").scalar()
+        by_column = F.explode(F.map_from_arrays(F.lit(columns), "pairs"))
+        own = F.lit(table).alias("sql_table"), total.alias("table_rows")
+        return in_range.select(*own, "range_rows", by_column.alias("sql_column", "pair"))
+
+    counted = merge_inputs(*[counts(*table) for table in listed.collect()])
+    return described.join(counted, ["sql_table", "sql_column"]).select(
+        *described.columns[:4],
+        "table_rows",
+        "range_rows",
+        F.col("pair")[0].alias("filled_rows"),
+        F.col("pair")[1].alias("distinct_values"),
     )
