@@ -15,8 +15,8 @@ from tidegauge.sources.landed import METRIC_SAMPLES, PUSH_BODIES, TOPIC_RECORDS,
 from tidegauge.sources.log_shippers import decode_bulk
 from tidegauge.sources.log_spec import LogSpec
 from tidegauge.sources.rejects import fail_on_reject
-from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables
-from tidegauge.streaming.runner import CATCH_UP, Pace
+from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables, unchanged
+from tidegauge.streaming.runner import CATCH_UP, ONE_BATCH, Pace, start_catching_up
 from tidegauge.tables import TableSpec
 from tidegauge.tables.parallel import write_in_parallel
 
@@ -57,6 +57,29 @@ def stream_proxy_log_files(
     return stream_to_tables(requests, destination, checkpoint, routes, pace)
 
 
+def follow_access_logs(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    checkpoint: str,
+    pattern: str = "*",
+    table: str = "access_lines",
+    skip_lost_files: bool = False,
+    pace: Pace = ONE_BATCH,
+) -> StreamingQuery:
+    """Follow a log file, or a folder of them, while they grow and rotate, and store each line once.
+
+    A row has its line as ``message``, where that stood, and its fields if it is in the combined
+    format. Its time ``ts`` is that of the request, else that of the file's last write.
+    """
+    lines = text_files.follow_lines(spark, source, pattern, skip_lost_files)
+    rows = access_logs.with_combined_fields(lines).withColumnRenamed("raw_line", "message")
+    timed = rows.withColumn("ts", F.coalesce("access_time", "received_at"))
+    routes = [Route(table, TableSpec(tags=("file",), fulltext=("message",)), unchanged)]
+    start = partial(stream_to_tables, timed, destination, checkpoint, routes, pace)
+    return start_catching_up(spark, start)
+
+
 def load_server_logs(
     spark: SparkSession,
     source: Source,

@@ -31,6 +31,8 @@ _COMMON = (
 _NUMBERS_AT_MOST = r"""regexp_full_match(line.status || ' ' || line.size, '\d+ \d+')
     AND greatest(try_cast(line.status AS DOUBLE), try_cast(line.size AS DOUBLE)) <="""
 
+COMBINED_PROXY_LINES = _lines("proxy_access", *_COMBINED)
+
 STREAM_ACCESS_LOGS = f"""
 SELECT record_id, logged_at AS access_time, line.client, line.method, line.uri, line.protocol,
     line.status::INTEGER AS status, line.size::DOUBLE AS size, line.agent

@@ -138,6 +138,14 @@ def decode_combined(records: DataFrame, source_id: str = "record_id") -> DataFra
     return requests.select(source_id, "access_time", "client", *REQUEST_FIELDS, rejection)
 
 
+def with_combined_fields(records: DataFrame) -> DataFrame:
+    """Add the fields of each ``raw_line``, which are all null unless it is a combined line."""
+    requests, reason = _split_combined(records)
+    fields = ("access_time", "client", *REQUEST_FIELDS)
+    parsed = [F.when(reason.isNull(), F.col(name)).alias(name) for name in fields]
+    return requests.select(*records.columns, *parsed)
+
+
 def decode_proxy(records: DataFrame, source_id: str = "record_id") -> DataFrame:
     """Parse combined lines, and take the platform from the agent and the trace id from the uri.
 

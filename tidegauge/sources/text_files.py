@@ -1,10 +1,14 @@
 """Folders of text files, read as lines. Compressed files need no unpacking first."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.sources.landed import streamable
+from tidegauge.sources.tailing import GrowingFiles
 from tidegauge.streaming.runner import Pace
+from tidegauge.tables.files import Folder
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,12 +27,32 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_lines(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
     """Like ``read_lines`` without ids, but following the folder as more files arrive.
 
-    Each file is read once from its start, so logs have to be rotated in, not appended to.
+    Each file is read once from its start. For files that still grow, use ``follow_lines``.
     """
     lines = spark.readStream.options(**pace.source_options()).text(streamable(spark, folder))
     return lines.select(*_line_columns())
 
 
+def follow_lines(
+    spark: SparkSession, path: str, pattern: str = "*", skip_lost_files: bool = False
+) -> DataFrame:
+    """A stream of every complete ``raw_line`` of growing files, with its ``byte_offset``.
+
+    ``path`` is a log file, which stands for its rotated names too, or a folder of which all files
+    that fit ``pattern`` are followed. Executors must reach it as well. ``file`` is the name that a
+    line was read under, and ``received_at`` the time at which that file was last written.
+
+    A line is held back until its line feed is there. Files may be renamed, or copied and cut
+    between two batches, but must stay uncompressed in their folder until they are read. If one
+    goes while a batch needs it, the stream fails unless ``skip_lost_files`` is set.
+    """
+    spark.dataSource.register(GrowingFiles)
+    settings = json.dumps({"pattern": pattern, "skip_lost_files": skip_lost_files})
+    reader = spark.readStream.format(GrowingFiles.name()).option("settings", settings)
+    lines = reader.load(Folder(spark, path).uri())
+    return lines.withColumn("raw_line", F.make_valid_utf8(F.col("raw_line").cast("string")))
+
+
 def _line_columns() -> list[Column]:
     return [
         F.col("_metadata.file_path").alias("file"),

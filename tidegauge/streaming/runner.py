@@ -1,19 +1,21 @@
 """Starting streaming queries whose micro-batches are written to tables exactly once."""
 
 import hashlib
+import time
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidegauge.functions.times import Duration, micros
+from tidegauge.session import scoped_settings
 from tidegauge.tables import Load
 
 BatchHandler = Callable[[DataFrame, Load | None], None]
 
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
-_POLL_SECONDS = 5
+_POLL_SECONDS, _STARTUP_POLL_SECONDS = 5, 0.05
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,18 @@ def start_batches(
     return stream_writer(rows, name, checkpoint, pace).foreachBatch(on_batch).start()
 
 
+def start_catching_up(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query over a Python source so that it goes on after a batch that it has to replay.
+
+    Spark reads the setting for that while the query sets up its sources.
+    """
+    with scoped_settings(spark, {"spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true"}):
+        query = start()
+        while query.isActive and query.status["message"].startswith("Initializing"):
+            time.sleep(_STARTUP_POLL_SECONDS)
+    return query
+
+
 def finish(queries: StreamingQuery | Iterable[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, stop them all and raise."""
     waiting = [queries] if isinstance(queries, StreamingQuery) else list(queries)
