@@ -2,16 +2,20 @@
 
 import functools
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
 from tidegauge.functions.text import has_term
-from tidegauge.functions.times import Duration, Instant
+from tidegauge.functions.times import Duration, Instant, epoch_micros, from_epoch_micros, micros
+from tidegauge.operators.filters import in_time_range
+from tidegauge.operators.percentiles import exact_percentiles
+from tidegauge.operators.pivots import pivot_found
 from tidegauge.operators.series import Grid
 from tidegauge.operators.totals import stack
-from tidegauge.reports import logs, metrics, model_calls, web
+from tidegauge.reports import logs, metrics, model_calls, rollups, traces, web
 from tidegauge.reports.model_calls import DEFAULT_PRICES, Prices
 from tidegauge.tables import Table, Warehouse
 
@@ -75,6 +79,53 @@ def chart_model_calls(
     return model_calls.status_and_cost(*[sink.read(start, end) for sink in sinks], prices)
 
 
+def chart_services(
+    spark: SparkSession, destination: str, start: Instant | None = None, end: Instant | None = None
+) -> DataFrame:
+    """Each operation's throughput and latency over a range of time, from the sinks of two flows."""
+    sinks = map(Warehouse(spark, destination).table, ("operation_throughput", "server_latency"))
+    return rollups.operation_totals(*[sink.read(start, end) for sink in sinks])
+
+
+def chart_rolling_health(
+    table: Table,
+    length: Duration = "24h",
+    every: Duration = "30s",
+    start: Instant | None = None,
+    end: Instant | None = None,
+) -> DataFrame:
+    """Each service's health over a sliding range, for the slots from ``start`` to ``end``."""
+    reach = end and from_epoch_micros(epoch_micros(end) + micros(length))
+    slots = traces.rolling_health(table.read(start, reach), length, every)
+    return in_time_range(slots, start, end, "slot")
+
+
+def report_percentiles(
+    table: Table,
+    value: str,
+    by: Sequence[str] = (),
+    percentiles: Sequence[float] = (0.5, 0.95, 0.99),
+    start: Instant | None = None,
+    end: Instant | None = None,
+) -> DataFrame:
+    """The exact, interpolated percentiles of a stored table's column in each group."""
+    columns = {f"p{100 * q:g}".replace(".", "_"): q for q in percentiles}
+    return exact_percentiles(table.read(start, end), value, by, columns)
+
+
+def pivot_table(
+    table: Table,
+    name: str,
+    by: Sequence[str] = (),
+    value: str | None = None,
+    start: Instant | None = None,
+    end: Instant | None = None,
+) -> DataFrame:
+    """A stored table's rows, or the sum of ``value``, with a column per value of ``name``."""
+    measure = F.sum(named(value)) if value else F.count("*")
+    return pivot_found(table.read(start, end), by, named(name), measure, absent=0)
+
+
 def chart_web_hosts(spark: SparkSession, destination: str) -> DataFrame:
     """Requests, delays and server readings per host and minute, from ``load_web_monitoring``."""
     tables = ("proxy_requests", "server_requests", "server_samples")

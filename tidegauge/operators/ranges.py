@@ -6,8 +6,10 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegauge.functions.columns import named
 from tidegauge.functions.numbers import floor_div
 from tidegauge.functions.times import Duration, floor_micros, micros
+from tidegauge.operators.rollups import Measure
 
 # A gap is generated in runs of this many slots, so that one of years is shared by many tasks.
 _SLOTS_PER_RUN = 4096
@@ -35,7 +37,8 @@ def range_aggregate(
 ) -> DataFrame:
     """Aggregate per group and ``slot``: a multiple of ``align``, covering ``length`` from there.
 
-    Ranges overlap if ``length`` exceeds ``align``, its default.
+    Ranges overlap if ``length`` exceeds ``align``, its default. Any aggregate will do, as each row
+    is copied to all its slots. For long ranges use ``sliding_aggregate``.
     """
     stride, span = micros(align), micros(length or align)
     if span < stride:
@@ -51,6 +54,56 @@ def range_aggregate(
     return fill_gaps(aggregated, by, align, fill)
 
 
+def sliding_aggregate(
+    rows: DataFrame,
+    by: Sequence[str],
+    measures: Mapping[str, Measure],
+    align: Duration,
+    length: Duration,
+    fill: Fill = Fill.NONE,
+    time: str = "ts",
+) -> DataFrame:
+    """As ``range_aggregate`` for counts, sums and extremes, at a cost that ``length`` leaves alone.
+
+    Slots are cut into blocks as long as a range, so each range is the end of one block and the
+    start of the next. Rows are first reduced to panes, which reach the same slots. A running
+    aggregate over the panes, in either direction, then gives every slot its two parts. Nothing is
+    subtracted, so extremes work and sums lose no precision. A task holds one block of a group.
+    """
+    stride, span = micros(align), micros(length)
+    if span < stride or any(measure.pack for measure in measures.values()):
+        raise ValueError("a range cannot be shorter than its alignment, and takes no sketches")
+    width, at, groups = span // stride, F.unix_micros(named(time)), [*map(named, by)]
+    reach = (floor_div(at - span, stride) + 1).alias("_first"), floor_div(at, stride).alias("_last")
+    panes = rows.where(named(time).isNotNull()).groupBy(*groups, *reach)
+    panes = panes.agg(*[measure.over_rows.alias(name) for name, measure in measures.items()])
+
+    # A pane reaches the last slots of one block and the first of the next. Places count from the
+    # block's other end, so that in both directions the pane holds from its place on.
+    def side(block: Column, direction: int, place: Column) -> Column:
+        way = F.lit(direction).alias("_direction")
+        return F.struct(block.alias("_block"), way, place.alias("_place"))
+
+    block = floor_div(F.col("_last"), width)
+    entering = side(block - 1, 1, F.col("_first") - (block - 1) * width)
+    leaving = side(block, -1, (block + 1) * width - 1 - F.col("_last"))
+    sides = panes.select(*groups, *measures, F.inline(F.array(entering, leaving)))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    blocks = sides.where(F.col("_place") < width).repartition(tasks, *groups, "_block")
+
+    so_far = Window.partitionBy(*groups, "_block", "_direction").orderBy("_place")
+    merged = {name: measure.over_results(F.col(name)) for name, measure in measures.items()}
+    running = {name: value.over(so_far) for name, value in merged.items()}
+    held = blocks.withColumns({**running, "_next": F.lead("_place", 1, width).over(so_far)})
+    places = F.explode(F.sequence("_place", F.col("_next") - 1))
+    parts = held.where(F.col("_place") < F.col("_next")).withColumn("_place", places)
+
+    offset = F.when(F.col("_direction") > 0, F.col("_place")).otherwise(width - 1 - F.col("_place"))
+    slot = F.timestamp_micros((F.col("_block") * width + offset) * stride).alias("slot")
+    slots = parts.groupBy(*groups, "_block", slot).agg(*[x.alias(n) for n, x in merged.items()])
+    return fill_gaps(slots.drop("_block"), by, align, fill)
+
+
 def fill_gaps(slots: DataFrame, by: Sequence[str], align: Duration, fill: Fill) -> DataFrame:
     """Add the missing slots to rows that are unique per group and ``slot``.
 

@@ -61,6 +61,11 @@ def llm_finish_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_calls.finish_reasons(SPANS.load(spark, data_dir))
 
 
+def pivot_rows_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's calls, with a column for every list of finish reasons in the data."""
+    return model_calls.finish_reasons_by_model(SPANS.load(spark, data_dir))
+
+
 def llm_recent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 50 calls."""
     return model_calls.recent_calls(SPANS.load(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidegauge.functions.numbers import percent, rounded_ratio
 from tidegauge.functions.sketch import LATENCY_SKETCH
 from tidegauge.functions.times import Duration, to_epoch, utc_day
+from tidegauge.operators.pivots import pivot_found
 from tidegauge.operators.ranking import top
 from tidegauge.operators.rollups import WINDOW
 from tidegauge.operators.totals import merge_inputs, per_time_bucket, with_running_sums, with_share
@@ -154,6 +155,12 @@ def finish_reasons(spans: DataFrame) -> DataFrame:
     return with_share(counts, "calls").select(reason, "calls", "share_pct")
 
 
+def finish_reasons_by_model(spans: DataFrame) -> DataFrame:
+    """Each model's calls, in a column for every list of finish reasons that occurs."""
+    reasons = F.to_json("finish_reasons")
+    return pivot_found(_calls(spans), ["model"], reasons, F.count("*"), absent=0)
+
+
 def recent_calls(spans: DataFrame, n: int = 50) -> DataFrame:
     """The newest calls with status, duration, tokens and finish reason."""
     calls = _calls(spans).select(

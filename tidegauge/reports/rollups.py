@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.sketch import LATENCY_SKETCH
-from tidegauge.operators.rollups import Measure, Rollup, additive, maximum, minimum, sketched
+from tidegauge.operators.rollups import (
+    WINDOW,
+    Measure,
+    Rollup,
+    additive,
+    maximum,
+    minimum,
+    sketched,
+)
+from tidegauge.operators.totals import merge_inputs
 
 # Responses above this many bytes count as large.
 HIGH_SIZE = 550
@@ -14,6 +23,8 @@ HIGH_SIZE = 550
 SKETCH = "duration_sketch"
 NANOS_PER_MS = 1_000_000
 
+ENDPOINT_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
+
 
 def is_model_call() -> Column:
     """Whether a span is a call to a language model."""
@@ -122,6 +133,25 @@ def with_latency_quantiles(
     )
 
 
+def operation_totals(throughput: DataFrame, latency: DataFrame) -> DataFrame:
+    """Each operation's spans, requests, windows and percentiles over all rows of the two sinks.
+
+    Sketch buckets are added up before they are merged, so no range is too long for a task.
+    """
+    rows = merge_inputs(throughput, latency.drop(SKETCH))
+    counts = rows.groupBy("span_name").agg(
+        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("total_count", "request_count")],
+        F.count_distinct(WINDOW).alias("windows"),
+    )
+    bins = latency.select("span_name", f"{SKETCH}.level", F.inline(f"{SKETCH}.bins"))
+    summed = bins.groupBy("span_name", "level", "sign", "bucket").agg(F.sum("n").alias("n"))
+    one_bin = F.struct("level", F.array(F.struct("sign", "bucket", "n")).alias("bins"))
+    sketch = LATENCY_SKETCH.merge(F.collect_list(one_bin)).alias(SKETCH)
+    sketches = summed.groupBy(F.col("span_name").alias("sketched")).agg(sketch)
+    both = counts.join(sketches, F.col("span_name").eqNullSafe(F.col("sketched")), "left")
+    return with_latency_quantiles(both, ENDPOINT_QUANTILES).drop("sketched", SKETCH)
+
+
 def _model_rollup(name: str, keys: Mapping[str, str], measures: Mapping[str, Measure]) -> Rollup:
     """Calls without a model form a group too, but only calls with one count as requests."""
     return Rollup(

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegauge.functions.numbers import floor_div
+from tidegauge.functions.numbers import floor_div, percent
 from tidegauge.functions.text import non_empty
-from tidegauge.functions.times import Instant, to_epoch
+from tidegauge.functions.times import Duration, Instant, to_epoch
 from tidegauge.operators.filters import in_time_range, where_given
+from tidegauge.operators.ranges import sliding_aggregate
 from tidegauge.operators.ranking import top, top_per_group
-from tidegauge.operators.rollups import measure_groups
+from tidegauge.operators.rollups import additive, maximum, measure_groups, minimum
 from tidegauge.operators.totals import count_over_time, stack
 from tidegauge.reports.rollups import NANOS_PER_MS, SKETCH, duration_sketch
 
@@ -123,6 +124,42 @@ def waterfall(
     )
 
 
+def timeline(spans: DataFrame, logs: DataFrame) -> DataFrame:
+    """The spans and the logs of some traces, each with its offset from its trace's first span."""
+    shared = ["trace_id", "span_id", "ts"]
+    details = ["parent_span_id", "service_name", "span_name", "duration_nano"]
+    parts = {"span": spans.select(*shared, *details), "log": logs.select(*shared, "body")}
+    starts = spans.groupBy("trace_id").agg(F.min("ts").alias("start"))
+    offset = (F.unix_micros("ts") - F.unix_micros("start")).alias("offset_us")
+    entries = stack("kind", parts).join(starts, "trace_id", "left")
+    return entries.select("trace_id", "kind", "span_id", "ts", offset, *details, "body")
+
+
+def rolling_health(
+    spans: DataFrame, length: Duration = "24h", every: Duration = "30s"
+) -> DataFrame:
+    """Each service's spans, errors and durations in the range of ``length`` from every ``slot``."""
+    duration = F.col("duration_nano")
+    measures = {
+        "span_count": additive(F.count("*")),
+        "error_spans": additive(F.count_if(is_error())),
+        "timed": additive(F.count(duration)),
+        "total": additive(F.sum(duration.cast("double"))),
+        "shortest": minimum(duration),
+        "longest": maximum(duration),
+    }
+    return sliding_aggregate(spans, ["service_name"], measures, every, length).select(
+        "service_name",
+        "slot",
+        "span_count",
+        "error_spans",
+        percent(F.col("error_spans"), F.col("span_count")).alias("error_rate_pct"),
+        (F.col("shortest") / NANOS_PER_MS).alias("min_ms"),
+        (F.col("longest") / NANOS_PER_MS).alias("max_ms"),
+        (F.try_divide("total", "timed") / NANOS_PER_MS).alias("avg_ms"),
+    )
+
+
 def services(spans: DataFrame) -> DataFrame:
     """The distinct services."""
     return spans.select("service_name").dropna().distinct()
