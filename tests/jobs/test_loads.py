@@ -4,6 +4,7 @@ import json
 from itertools import permutations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.faults import stop_after_commit, stop_before_commit
@@ -97,13 +98,24 @@ def test_a_later_run_takes_new_spans_of_a_loaded_day_and_a_replay_adds_nothing(s
     site.land(PUSH_BODIES, [span_export(5, 0, {})])
     site.load(traces.append_evolving_spans)
     site.land(PUSH_BODIES, [span_export(2, 0, {"late": {"intValue": 1}}), span_export(9, 1, {})])
-    with stop_after_commit("wide_spans"), pytest.raises(OSError):
+    with stop_after_commit("wide_spans"), pytest.raises(StreamingQueryException):
         site.load(traces.append_evolving_spans)
     for _ in ("restart", "replay"):
         site.load(traces.append_evolving_spans)
     assert sorted(values_of(site.read("wide_spans"), "request_id")) == [2, 5, 9]
 
 
+def test_a_later_run_neither_reads_old_files_nor_brings_back_expired_spans(site):
+    site.land(PUSH_BODIES, [span_export(1, 0, {})])
+    site.load(traces.append_evolving_spans)
+    site.tables.table("wide_spans").expire(at(), "1d")
+    for path in site.source.iterdir():
+        path.write_bytes(b"corrupted on purpose")
+    site.land(PUSH_BODIES, [span_export(2, 0, {})])
+    site.load(traces.append_evolving_spans)
+    assert values_of(site.read("wide_spans"), "request_id") == [2]
+
+
 def test_a_year_of_days_with_many_attributes_is_one_row_per_key(spark):
     cells = "map(concat('key', id % 300), named_struct('kind', 'bigint', 'text', '1')) AS cells"
     rows = spark.range(365 * 300).selectExpr("id div 300 AS day", cells)
@@ -135,7 +147,7 @@ def test_an_interrupted_migration_of_text_slices_resumes(site):
     first = ["# dump", "air,id=1 t=1,h=5i 10", "air,id=1 t=2 10", "tank v=1 10"]
     (site.source / "slice.00").write_text("\n".join(first))
     (site.source / "slice.01").write_text("air,id=1 h=6i 10\nair,id=1 t=3 11\nbroken\n")
-    with stop_before_commit("measurement_values"), pytest.raises(OSError):
+    with stop_before_commit("migrated"), pytest.raises(OSError):
         site.load(points.migrate_export, text_slices=True, load_id="dump")
     summary = site.load(points.migrate_export, text_slices=True, load_id="dump")
     assert sorted(map(tuple, summary.collect())) == [

@@ -3,7 +3,7 @@
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from fractions import Fraction
 from itertools import pairwise
@@ -19,6 +19,7 @@ from tests.support.rows import arrow_table
 from tidegauge.functions.times import utc
 from tidegauge.plans import game, logs, metrics, metrics_sql, model_calls, points, traces, web
 from tidegauge.plans.runs import PANEL_END, PANEL_START
+from tidegauge.plans.web_sql import STREAM_TOPIC_LOGS
 from tidegauge.sources.landed import METRIC_SAMPLES
 
 
@@ -73,6 +74,38 @@ def test_append_evolving_spans(spark, data_dir, bodies):
     assert_same_rows(traces.append_evolving_spans(spark, data_dir), expected)
 
 
+def test_stream_attribute_columns(spark, data_dir, bodies):
+    values = [
+        (f"{owner}_attributes.{key}", value, span)
+        for span in plain_json.spans(bodies("otlp_traces"))
+        for owner, own in (("span", span["attributes"]), ("resource", span["resource_attributes"]))
+        for key, value in own.items()
+    ]
+    expected = []
+    for name, found in grouped(values, lambda value: value[0]):
+        kind = widest({KINDS[type(value)] for _, value, _ in found})
+        for _, value, span in found:
+            if kind in ("string", "json") and type(value) is not str:
+                value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+            identity = {column: span[column] for column in ("trace_id", "span_id", "ts")}
+            shown = value_columns(float(value) if kind == "double" else value)
+            expected.append({**identity, "column_name": name, "data_type": kind, **shown})
+    assert_same_rows(traces.stream_attribute_columns(spark, data_dir), expected)
+
+
+def test_pivot_rows_to_columns(spark, data_dir, sql):
+    calls = sql(
+        """SELECT request_model, coalesce(to_json(finish_reasons)::VARCHAR, '(null)') AS reasons
+        FROM spans WHERE gen_ai_system IS NOT NULL"""
+    )
+    zeros = {call["reasons"]: 0 for call in calls}
+    expected = [
+        {"model": model, **zeros, **Counter(call["reasons"] for call in own)}
+        for model, own in grouped(calls, lambda call: call["request_model"])
+    ]
+    assert_same_rows(model_calls.pivot_rows_to_columns(spark, data_dir), expected)
+
+
 def test_stream_llm_telemetry(spark, data_dir, bodies):
     def total(calls, name):
         counts = [call[name] for call in calls if call[name] is not None]
@@ -234,7 +267,7 @@ def test_ingest_remote_write(spark, data_dir, bodies):
     assert_same_rows(metrics.ingest_remote_write(spark, data_dir), expected)
 
 
-def topic_writes(sql):
+def topic_writes(sql, keep_tags=False):
     records = sql("FROM topic_records WHERE topic = 'monitor_metrics' ORDER BY record_id")
     return [
         {
@@ -242,6 +275,7 @@ def topic_writes(sql):
             "label_text": pair_text(point["tags"]),
             "ts": from_nanos(point["ts_ns"] // 10**6 * 10**6),
             "val": value,
+            **({"tags": point["tags"]} if keep_tags else {}),
         }
         for point in plain_text.points(records)
         for name, value in numeric_fields(point)
@@ -253,6 +287,27 @@ def test_stream_topic_metrics(spark, data_dir, sql):
     assert_same_rows(metrics.stream_topic_metrics(spark, data_dir), expected)
 
 
+def test_query_tables_by_name(spark, data_dir, sql):
+    roles = {"event_time": "TIMESTAMP", "method": "TAG", "protocol": "TAG", "status": "TAG"}
+    lines = sql(f"SELECT * EXCLUDE record_id FROM ({STREAM_TOPIC_LOGS})")
+    logged = [{(name, roles.get(name, "FIELD")): v for name, v in x.items()} for x in lines]
+    tables = defaultdict(list, demo_logs=logged)
+    for write in last_per_key(topic_writes(sql, keep_tags=True), "metric", "label_text", "ts"):
+        sample = {("ts", "TIMESTAMP"): write["ts"], ("val", "FIELD"): write["val"]}
+        tables[write["metric"]].append(sample | {(k, "TAG"): v for k, v in write["tags"].items()})
+    expected = []
+    for table, rows in tables.items():
+        kinds = {key: KINDS.get(type(v), "timestamp") for row in rows for key, v in row.items()}
+        [time] = [key for key in kinds if key[1] == "TIMESTAMP"]
+        inside = [row for row in rows if utc("2025-03-09 09:15:30") <= row[time] <= utc(PANEL_END)]
+        for (name, role), kind in kinds.items():
+            values = [row[name, role] for row in inside if (name, role) in row]
+            column = {"table_name": table, "column_name": name, "role": role, "data_type": kind}
+            fill = {"filled_rows": len(values), "distinct_values": len(set(values))}
+            expected.append({**column, "table_rows": len(rows), "range_rows": len(inside), **fill})
+    assert_same_rows(web.query_tables_by_name(spark, data_dir), expected)
+
+
 def rates_of(window, step):
     """The extrapolated and the instant rate of at least two samples in five minutes."""
     times = [Fraction(to_nanos(sample["ts"]) - to_nanos(step), 10**9) for sample in window]
@@ -331,6 +386,36 @@ def test_migrate_line_export(spark, data_dir, decoded_points):
     assert_same_rows(points.migrate_line_export(spark, data_dir), expected)
 
 
+def test_verify_migrated_tables(spark, data_dir, decoded_points):
+    def profile(values: list, kind: str, role: str) -> dict:
+        return {
+            "role": role,
+            "data_type": kind,
+            "filled_rows": len(values),
+            "distinct_values": len(set(values)) if role == "TAG" else None,
+            "min_long": min(values) if kind == "bigint" else None,
+            "max_long": max(values) if kind == "bigint" else None,
+            "min_double": float(min(values)) if kind == "double" else None,
+            "max_double": float(max(values)) if kind == "double" else None,
+            "avg_value": sum(values) / len(values) if kind in ("bigint", "double") else None,
+            "true_rows": sum(values) if kind == "boolean" else None,
+        }
+
+    exported = [point for point in decoded_points if point["feed"] == "export"]
+    expected = []
+    for measurement, lines in grouped(exported, lambda point: point["measurement"]):
+        rows, tag_sets = merged_fields(lines), {pair_text(x["tags"]): x["tags"] for x in lines}
+        stored = {"TAG": [tag_sets[tags] for tags, _ in rows], "FIELD": rows.values()}
+        for role, part in (("TAG", "tags"), ("FIELD", "fields")):
+            for name in {name for line in lines for name in line[part]}:
+                kind = widest({KINDS[type(x[part][name])] for x in lines if name in x[part]})
+                values = [row[name] for row in stored[role] if name in row]
+                own = {"measurement": measurement, "column_name": name}
+                own["null_rows"] = len(rows) - len(values)
+                expected.append(own | profile(values, kind, role))
+    assert_same_rows(points.verify_migrated_tables(spark, data_dir), expected)
+
+
 def test_measurement_table(spark, data_dir, decoded_points):
     lines = [point for point in decoded_points if point["measurement"] == "air_probe"]
     tags = {pair_text(line["tags"]): line["tags"] for line in lines}

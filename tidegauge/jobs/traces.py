@@ -1,5 +1,7 @@
 """Jobs that store spans, and the tables that are derived from them on the way in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,21 +12,39 @@ from tidegauge.reports import rollups, traces
 from tidegauge.scratch import StagedGroups
 from tidegauge.session import persisted
 from tidegauge.sources import otlp
-from tidegauge.sources.landed import PUSH_BODIES, SPANS, Source
+from tidegauge.sources.landed import LOG_RECORDS, PUSH_BODIES, SPANS, Source
 from tidegauge.sources.rejects import accepted
-from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables, unchanged
+from tidegauge.streaming.fan_out import (
+    Route,
+    load_tables,
+    quarantine,
+    stream_to_tables,
+    unchanged,
+    with_day_index,
+)
 from tidegauge.streaming.flows import merge_into_sink
-from tidegauge.streaming.runner import CATCH_UP, BatchHandler, Pace
-from tidegauge.tables import Load, Mode, TableSpec, Warehouse
-from tidegauge.tables.evolving import write_wide
+from tidegauge.streaming.runner import (
+    CATCH_UP,
+    ONE_BATCH,
+    BatchHandler,
+    Pace,
+    finish,
+    start_batches,
+)
+from tidegauge.tables import Load, Mode, Table, TableSpec, Warehouse
+from tidegauge.tables.evolving import growing_writer, write_wide
+from tidegauge.tables.lookup import look_up
 from tidegauge.tables.parallel import write_in_parallel
 
 SPAN_TABLE = TableSpec(tags=("service_name",))
+TRACED_SPANS = TableSpec(tags=("service_name",), lookup="trace_id")
+TRACED_LOGS = TableSpec(tags=("channel",), lookup="trace_id", fulltext=("body",))
 SERVICE_LIST = TableSpec(time=None, tags=("service_name",), mode=Mode.LAST_ROW)
 OPERATION_LIST = TableSpec(time=None, tags=traces.OPERATION, mode=Mode.LAST_ROW)
 
 SPAN_ATTRIBUTES = wide.CellMap("span_attributes", prefix="span_attributes.")
 RESOURCE_ATTRIBUTES = wide.CellMap("resource_attributes", prefix="resource_attributes.")
+ATTRIBUTE_MAPS = (SPAN_ATTRIBUTES, RESOURCE_ATTRIBUTES)
 
 
 def stream_otlp_traces(
@@ -34,11 +54,16 @@ def stream_otlp_traces(
     checkpoint: str,
     table: str = "spans",
     pace: Pace = CATCH_UP,
+    index_traces: bool = False,
 ) -> StreamingQuery:
-    """Flatten OTLP trace exports into a span table with its service and operation lists."""
+    """Flatten OTLP trace exports into a span table with its service and operation lists.
+
+    With ``index_traces`` from its first run on, ``open_waterfall`` can read the table.
+    """
     spans = otlp.decode_spans(PUSH_BODIES.stream(spark, source, pace, route="otlp_traces"))
     extend = _extend_lists(accepted(spans), destination, prefix=f"{table}_")
-    routes = [Route(table, SPAN_TABLE), quarantine(table)]
+    own = with_day_index(Route(table, TRACED_SPANS)) if index_traces else [Route(table, SPAN_TABLE)]
+    routes = [*own, quarantine(table)]
     also = [lambda batch, load: extend(accepted(batch), load)]
     return stream_to_tables(spans, destination, checkpoint, routes, pace, also)
 
@@ -67,27 +92,80 @@ def stream_model_telemetry(
     return stream_to_tables(spans, destination, checkpoint, routes, pace, [*map(feeding, flows)])
 
 
+def stream_wide_spans(
+    spark: SparkSession,
+    source: Source,
+    destination: str,
+    checkpoint: str,
+    table: str = "wide_spans",
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Ingest OTLP traces live into a table that gains a typed column for each new attribute.
+
+    Earlier rows are null in a new column, and a key that changes its type loses no value.
+    """
+    spans, stored = _wide_spans(spark, source, destination, table, pace)
+    write = growing_writer(stored, ATTRIBUTE_MAPS)
+    also = [lambda batch, load: write(accepted(batch), load)]
+    return stream_to_tables(spans, destination, checkpoint, [quarantine(table)], pace, also)
+
+
 def append_evolving_spans(
     spark: SparkSession, source: Source, destination: str, table: str = "wide_spans"
 ) -> None:
     """Append spans, one day of arrival at a time, to a table with a column per attribute.
 
-    Each run takes the requests whose spans the table lacks, whatever their day. A day's spans are
-    committed together, so a repeat, or a restart after a stop, doubles nothing.
+    The table keeps a checkpoint of the source's files, so each run decodes only the new ones,
+    whatever their day. A day's spans are committed together, so a restart doubles nothing.
     """
-    maps = [SPAN_ATTRIBUTES, RESOURCE_ATTRIBUTES]
-    spans = accepted(otlp.decode_spans(PUSH_BODIES.read(spark, source, route="otlp_traces")))
-    spans = spans.drop(*otlp.PROMOTED_SPAN_ATTRIBUTES, "finish_reasons")
-    fixed = spans.drop(*[cells.column for cells in maps]).schema
-    stored = Warehouse(spark, destination).create(table, SPAN_TABLE, fixed)
-
+    spans, stored = _wide_spans(spark, source, destination, table, ONE_BATCH)
     arrival = utc_day("received_at")
-    fresh = spans.join(stored.read().select("request_id").distinct(), "request_id", "left_anti")
-    with StagedGroups(fresh.withColumn("day", arrival.cast("string")), "day", "span_id") as staged:
-        first_days = wide.first_sightings(staged.all(), maps, arrival)
-        for (day,) in sorted(staged.all().select("day").distinct().collect()):
-            keys = [key for key, first_day in first_days.items() if str(first_day) == day]
-            write_wide(stored, staged.group(day), keys, note={"first_day": day})
+
+    def append(batch: DataFrame, load: Load | None) -> None:
+        dated = accepted(batch).withColumn("day", arrival.cast("string"))
+        with StagedGroups(dated, "day", "span_id") as staged:
+            first_days = wide.first_sightings(staged.all(), ATTRIBUTE_MAPS, arrival)
+            for (day,) in sorted(staged.all().select("day").distinct().collect()):
+                keys = [key for key, first_day in first_days.items() if str(first_day) == day]
+                step = load and load._replace(writer=f"{load.writer} on {day}")
+                write_wide(stored, staged.group(day), keys, step, note={"first_day": day})
+
+    if spans.isStreaming:
+        finish(start_batches(spans, f"ingest:{table}", f"{stored.path}/source", append, ONE_BATCH))
+    else:
+        append(spans, None)
+
+
+def store_traces(
+    spark: SparkSession,
+    source: Source,
+    destination: str,
+    logs: Source | None = None,
+    load_id: str | None = None,
+) -> None:
+    """Append spans, and log records if given, to tables in which a trace is found by its id."""
+    inputs = {"spans": (SPANS, source, TRACED_SPANS), "logs": (LOG_RECORDS, logs, TRACED_LOGS)}
+
+    def store(table: str) -> None:
+        dataset, location, spec = inputs[table]
+        rows = spark.createDataFrame([], dataset.schema) if location is None else location
+        routes = with_day_index(Route(table, spec, unchanged))
+        load_tables(dataset.read(spark, rows), destination, routes, load_id, cache=False)
+
+    write_in_parallel(spark, store, inputs)
+
+
+def open_traces(spark: SparkSession, destination: str, trace_ids: Sequence[str]) -> DataFrame:
+    """The spans and logs of some traces as one timeline, read from their own days alone."""
+    warehouse = Warehouse(spark, destination)
+    return traces.timeline(*[look_up(warehouse, table, trace_ids) for table in ("spans", "logs")])
+
+
+def open_waterfall(
+    spark: SparkSession, destination: str, trace_id: str, table: str = "spans"
+) -> DataFrame:
+    """One stored trace for a waterfall view, read from its own days alone."""
+    return traces.waterfall(look_up(Warehouse(spark, destination), table, [trace_id]), trace_id)
 
 
 def build_trace_lists(spark: SparkSession, source: Source, destination: str) -> None:
@@ -104,6 +182,16 @@ def store_service_sketches(
     load_tables(sketches, destination, [Route(table, SERVICE_LIST, unchanged)])
 
 
+def _wide_spans(
+    spark: SparkSession, source: Source, destination: str, table: str, pace: Pace
+) -> tuple[DataFrame, Table]:
+    """The decoded spans of a source, and their table, which starts without attribute columns."""
+    spans = otlp.decode_spans(PUSH_BODIES.stream(spark, source, pace, route="otlp_traces"))
+    spans = spans.drop(*otlp.PROMOTED_SPAN_ATTRIBUTES, "finish_reasons")
+    fixed = accepted(spans).drop(*[cells.column for cells in ATTRIBUTE_MAPS]).schema
+    return spans, Warehouse(spark, destination).create(table, SPAN_TABLE, fixed)
+
+
 def _extend_lists(spans: DataFrame, destination: str, prefix: str = "") -> BatchHandler:
     """A handler that gives the service and operation lists what they lack, in one pass per batch.
 

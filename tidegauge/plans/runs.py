@@ -1,12 +1,14 @@
 """Running a job once, from a landed dataset into fresh scratch tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.scratch import scratch_folder
 from tidegauge.sources.landed import Dataset
-from tidegauge.streaming.runner import finish
+from tidegauge.streaming.replay import replay
+from tidegauge.streaming.runner import Pace, finish
 from tidegauge.tables import Warehouse
 
 # What the plans report on when they are called without a time, which makes their results
@@ -32,3 +34,29 @@ def run_stream(
     destination, checkpoint = f"{folder}/tables", f"{folder}/checkpoint"
     finish(job(spark, dataset.location(data_dir), destination, checkpoint, **settings))
     return Warehouse(spark, destination)
+
+
+def run_in_steps(
+    job: Callable, rows: DataFrame, step: Column, salt_by: str, **settings: object
+) -> tuple[Warehouse, Iterator[int]]:
+    """Replay rows to a streaming job by rising ``step``.
+
+    Gives its tables, and the steps as it takes them. Nothing runs until those are iterated.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, job.__name__)
+    destination, checkpoint = f"{folder}/tables", f"{folder}/checkpoint"
+
+    def start(source: str, pace: Pace) -> StreamingQuery:
+        return job(spark, source, destination, checkpoint, pace=pace, **settings)
+
+    return Warehouse(spark, destination), replay(rows, step, salt_by, start)
+
+
+def run_replay(
+    job: Callable, rows: DataFrame, step: Column, salt_by: str, **settings: object
+) -> Warehouse:
+    """As ``run_in_steps``, but to the end."""
+    tables, steps = run_in_steps(job, rows, step, salt_by, **settings)
+    list(steps)
+    return tables

@@ -1,13 +1,18 @@
 """Service traces: storing spans, and browsing them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidegauge.functions.times import Duration, utc_day
 from tidegauge.jobs import traces as jobs
 from tidegauge.operators.span_trees import span_depths
-from tidegauge.operators.totals import stack
-from tidegauge.plans.runs import run_batch, run_stream
-from tidegauge.reports import storage, traces
-from tidegauge.sources.landed import PUSH_BODIES, SPANS, During
+from tidegauge.operators.totals import merge_inputs, stack
+from tidegauge.operators.wide import to_cells
+from tidegauge.plans.runs import run_batch, run_replay, run_stream
+from tidegauge.reports import latency, model_calls, storage, traces
+from tidegauge.reports.rollups import NANOS_PER_MS
+from tidegauge.sources.edge import edge_events
+from tidegauge.sources.landed import EDGE_REQUESTS, LOG_RECORDS, PUSH_BODIES, SPANS, During
 
 
 def ingest_otlp_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +30,43 @@ def append_evolving_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.column_fill(tables.table("wide_spans"), jobs.SPAN_ATTRIBUTES)
 
 
+def stream_attribute_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest traces day by day in one stream that adds attribute columns, and list their values."""
+    bodies = PUSH_BODIES.load(spark, data_dir, route="otlp_traces")
+    arrival = F.unix_date(utc_day("received_at"))
+    spans = run_replay(jobs.stream_wide_spans, bodies, arrival, "request_id").read("wide_spans")
+    identity = ["trace_id", "span_id", "ts"]
+    cells = [to_cells(spans, source, identity, show_kinds=True) for source in jobs.ATTRIBUTE_MAPS]
+    return merge_inputs(*cells).withColumnRenamed("column_type", "data_type")
+
+
+def open_traces_with_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store spans and logs, and open every trace that the span and call listings link to."""
+    folder, spans = str(data_dir), SPANS.load(spark, data_dir)
+    tables = run_batch(jobs.store_traces, spark, SPANS, folder, logs=LOG_RECORDS.location(folder))
+    listings = traces.span_listings(spans), model_calls.recent_calls(spans)
+    linked = merge_inputs(*[listing.select("trace_id") for listing in listings]).collect()
+    return jobs.open_traces(spark, tables.path, sorted({row.trace_id for row in linked}))
+
+
+def service_rolling_health(
+    spark: SparkSession, data_dir: str, length: Duration = "24h", every: Duration = "30s"
+) -> DataFrame:
+    """Each service's spans, error rate and durations over a sliding range."""
+    slots = traces.rolling_health(SPANS.load(spark, str(data_dir)), length, every)
+    return During.of(data_dir).narrow(slots, "slot")
+
+
+def exact_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact latency percentiles of every edge route and traced service, and of each source."""
+    requests, spans = edge_events(EDGE_REQUESTS.load(spark, data_dir)), SPANS.load(spark, data_dir)
+    sources = {
+        "edge": requests.select("path_group", "latency_ms"),
+        "span": spans.select("service_name", F.col("duration_nano") / NANOS_PER_MS),
+    }
+    return latency.percentiles({name: x.toDF("group_name", "ms") for name, x in sources.items()})
+
+
 def trace_services_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the service and operation lists behind trace browsing."""
     tables = run_batch(jobs.build_trace_lists, spark, SPANS, data_dir)

@@ -1,5 +1,8 @@
 """The results of the trace plans in DuckDB SQL."""
 
+from tidegauge.plans.edge_sql import INGEST_EDGE_EVENTS
+from tidegauge.plans.model_calls_sql import LLM_RECENT_CALLS
+
 _FAILED = "span_status_code IN ('STATUS_CODE_ERROR', 'Error')"
 
 TRACE_SERVICES_OPERATIONS = """
@@ -94,3 +97,40 @@ trees AS (
 SELECT trace_id, span_id, depth, top_span_id, orphaned
 FROM links LEFT JOIN trees USING (trace_id, span_id)
 """
+
+OPEN_TRACES_WITH_LOGS = f"""
+WITH linked AS (
+    SELECT trace_id FROM ({LIST_SPANS}) UNION SELECT trace_id FROM ({LLM_RECENT_CALLS})
+), entries AS (
+    SELECT trace_id, 'span' AS kind, span_id, ts, parent_span_id, service_name, span_name,
+        duration_nano
+    FROM spans
+    UNION ALL BY NAME
+    SELECT trace_id, 'log' AS kind, span_id, ts, body FROM log_records
+)
+SELECT *, epoch_us(ts) - epoch_us(min(ts) FILTER (kind = 'span') OVER (PARTITION BY trace_id))
+    AS offset_us
+FROM entries WHERE trace_id IN (FROM linked)
+"""
+
+SERVICE_ROLLING_HEALTH = f"""
+SELECT service_name, make_timestamptz((epoch_us(ts) // 30000000 - back) * 30000000) AS slot,
+    count(*) AS span_count, count(*) FILTER ({_FAILED}) AS error_spans,
+    100 * error_spans / span_count AS error_rate_pct, min(duration_nano) / 1e6 AS min_ms,
+    max(duration_nano) / 1e6 AS max_ms, avg(duration_nano) / 1e6 AS avg_ms
+FROM (SELECT *, unnest(range(2880)) AS back FROM spans) GROUP BY 1, 2
+"""
+
+_PERCENTILES = """count(ms) AS n, quantile_cont(ms, 0.5) AS p50_ms,
+    quantile_cont(ms, 0.95) AS p95_ms, quantile_cont(ms, 0.99) AS p99_ms"""
+_GRAIN = "CASE grouping(group_name) WHEN 0 THEN 'group' ELSE 'total' END AS grain"
+
+EXACT_LATENCY_PERCENTILES = f"""
+SELECT 'edge' AS source, {_GRAIN}, group_name, {_PERCENTILES}
+FROM (SELECT path_group AS group_name, latency_ms AS ms FROM ({INGEST_EDGE_EVENTS}))
+GROUP BY ROLLUP (group_name)
+UNION ALL
+SELECT 'span', {_GRAIN}, group_name, {_PERCENTILES}
+FROM (SELECT service_name AS group_name, duration_nano / 1e6 AS ms FROM spans)
+GROUP BY ROLLUP (group_name)
+"""

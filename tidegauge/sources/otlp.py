@@ -1,5 +1,7 @@
 """OpenTelemetry exports in OTLP/JSON: traces, metrics and logs."""
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +58,18 @@ _POINTS = f"""struct<isMonotonic: variant, dataPoints: array<struct<{_ATTRIBUTES
 _METRIC = f"""struct<name: variant, unit: variant, gauge: {_POINTS}, sum: {_POINTS},
     histogram: {_POINTS}>"""
 
+# The parts of a list's compact JSON besides its scalars, each with its plain form.
+_LIST_MARKS = {
+    '{"arrayValue":{"values":[': "[",
+    '{"arrayValue":{}}': "[]",
+    "]}}": "]",
+    "{}": "null",
+    "null": "null",
+    ",": ",",
+}
+_LIST_SCALAR = r'\{"\w+Value":(?:"(?:[^"\\]++|\\.)*+"|[^"{}\[]++)\}'
+_LIST_PART = "|".join([_LIST_SCALAR, *map(re.escape, _LIST_MARKS)])
+
 
 def decode_spans(bodies: DataFrame) -> DataFrame:
     """One row per span, with the columns of the landed span table and all attributes as cells."""
@@ -227,9 +241,10 @@ def _attribute_map(attributes: Column) -> Column:
 
 def _cell(value: Column) -> Column:
     def element_json(item: Column) -> Column:
-        others = [item[name] for name in ("stringValue", "doubleValue", "boolValue", "arrayValue")]
+        others = [item[name] for name in ("stringValue", "doubleValue", "boolValue")]
         number = item["intValue"].try_cast("long").cast("string")
-        return F.coalesce(number, F.to_json(F.coalesce(*others)), F.lit("null"))
+        inner_list = _without_wrappers(F.to_json(item["arrayValue"]))
+        return F.coalesce(number, F.to_json(F.coalesce(*others)), inner_list, F.lit("null"))
 
     elements = F.array_join(F.transform(value["arrayValue"]["values"], element_json), ",")
     array_text = F.concat_ws("", F.lit("["), elements, F.lit("]"))
@@ -243,6 +258,19 @@ def _cell(value: Column) -> Column:
     return F.coalesce(*[F.when(v.isNotNull(), cell(kind, v)) for kind, v in by_kind.items()])
 
 
+def _without_wrappers(list_json: Column) -> Column:
+    """The JSON of an ``arrayValue`` as a plain list. A declared shape cannot nest without end."""
+
+    def plain(part: Column) -> Column:
+        scalar = F.regexp_replace(part, r'^\{"intValue":"?(-?\d+)"?\}$|^\{"\w+":|\}$', "$1")
+        return F.coalesce(F.try_element_at(marks, part), scalar)
+
+    marks = F.from_json(F.lit(json.dumps(_LIST_MARKS)), "map<string, string>")
+    wrapped = F.concat(F.lit('{"arrayValue":'), list_json, F.lit("}"))
+    parts = F.regexp_extract_all(wrapped, F.lit(_LIST_PART), 0)
+    return F.array_join(F.transform(parts, plain), "")
+
+
 def _attribute(attributes: Column, key: str, kind: str) -> Column:
     return value_of(F.try_element_at(attributes, F.lit(key)), kind)
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidegauge.session import persisted
 from tidegauge.sources.rejects import accepted, rejected
 from tidegauge.streaming.runner import BatchHandler, Pace, start_batches
-from tidegauge.tables import Load, TableSpec, Warehouse
+from tidegauge.tables import Load, TableSpec, Warehouse, lookup
 from tidegauge.tables.parallel import write_in_parallel
 
 QUARANTINE = TableSpec(time="received_at", tags=("reason",))
@@ -29,16 +29,33 @@ def quarantine(table: str) -> Route:
     return Route(f"{table}_rejects", QUARANTINE, rejected)
 
 
+def with_day_index(route: Route) -> list[Route]:
+    """A route into a table with a ``lookup`` column, behind that of its index from ids to days.
+
+    Put them first among a job's routes, so that no row is stored before it can be found.
+    """
+
+    def entries(rows: DataFrame) -> DataFrame:
+        return lookup.day_index_entries(route.shape(rows), route.spec)
+
+    index = Route(lookup.day_index_name(route.table), lookup.day_index_spec(route.spec), entries)
+    return [index, route]
+
+
 def unchanged(rows: DataFrame) -> DataFrame:
     """The shape of a route that takes the input as it is."""
     return rows
 
 
 def load_tables(
-    rows: DataFrame, destination: str, routes: Sequence[Route], load_id: str | None = None
+    rows: DataFrame,
+    destination: str,
+    routes: Sequence[Route],
+    load_id: str | None = None,
+    cache: bool = True,
 ) -> None:
     """Write a batch along all routes. Tables that have seen ``load_id`` are left as they are."""
-    _fan_out(rows, destination, routes)(rows, Load.named(load_id))
+    _fan_out(rows, destination, routes, cache=cache)(rows, Load.named(load_id))
 
 
 def stream_to_tables(
