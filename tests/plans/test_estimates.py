@@ -119,3 +119,12 @@ def test_same_cell_points_are_the_states_in_the_cell_of_the_last_position(spark,
     expected = [row for row in cells if row["cell"] and row["cell"] == last_cell[row["icao24"]]]
     result = flights.same_cell_points(spark, data_dir)
     assert_same_rows(result.select("icao24", "ts", "longitude", "latitude", "cell"), expected)
+
+
+def test_live_service_panels(spark, data_dir, sql):
+    result = rollups.live_service_panels(spark, data_dir)
+    groups = sql(rollups_sql.DURATIONS_BY_REFRESH)
+    assert result.count() == len(groups)
+    for row, durations in paired_with_groups(result, groups, ["refresh_at", "span_name"]):
+        for name, q in QUANTILES.items():
+            compare.assert_within_sketch_error(row[name], durations, q, unit=10**6)

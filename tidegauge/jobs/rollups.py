@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.functions.times import Instant, epoch_micros, from_epoch_micros, micros
+from tidegauge.functions.times import Duration, Instant, epoch_micros, from_epoch_micros, micros
 from tidegauge.operators.rollups import Rollup
-from tidegauge.reports import rollups
+from tidegauge.reports import game, rollups
 from tidegauge.sources.access_logs import decode_proxy
-from tidegauge.sources.landed import SPANS, TOPIC_RECORDS, Source
+from tidegauge.sources.game import EVENT_TAGS
+from tidegauge.sources.landed import GAME_EVENTS, SPANS, TOPIC_RECORDS, Source
 from tidegauge.sources.rejects import accepted
-from tidegauge.streaming.flows import sink_table, start_flow, store_results
-from tidegauge.streaming.runner import CATCH_UP, Pace
+from tidegauge.streaming.flows import sink_table, start_flow, start_flows, store_results
+from tidegauge.streaming.runner import CATCH_UP, ONE_BATCH, Pace
+from tidegauge.streaming.watermarks import Watermark, start_watermarked_flow
 from tidegauge.tables import Table, Warehouse
 
 
@@ -52,6 +54,32 @@ def start_model_flows(
     ]
 
 
+def start_service_flows(
+    spark: SparkSession, source: Source, destination: str, checkpoint: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
+    """Keep the throughput and the latency rollup of services current, for the panel over both."""
+    both = rollups.operation_throughput(), rollups.server_latency()
+    return start_flows(both, SPANS.stream(spark, source, pace), destination, checkpoint, pace)
+
+
+def start_game_flow(
+    spark: SparkSession,
+    source: Source,
+    destination: str,
+    checkpoint: str,
+    expiry: Duration = "1h",
+    pace: Pace = ONE_BATCH,
+) -> StreamingQuery:
+    """Keep gameplay counts and revenue per minute current, closing windows by event time.
+
+    The feed has no arrival times. Writes are read in the order of their ids, so all files that have
+    landed are taken together.
+    """
+    watermark = Watermark(expiry, order="write_id", identity=(*EVENT_TAGS, "ts"))
+    writes, minutes = GAME_EVENTS.stream(spark, source, pace), game.minute_rollup()
+    return start_watermarked_flow(minutes, watermark, writes, destination, checkpoint, pace)
+
+
 def store_rollup(rows: DataFrame, destination: str, rollup: Rollup) -> Table:
     """Compute a rollup from stored rows, however late they came, and replace their windows."""
     results = rollup.aggregate(rows)

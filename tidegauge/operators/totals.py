@@ -97,6 +97,13 @@ def with_running_sums(
     return _run_in_blocks(rows, by, order, block, values, F.sum, F.sum)
 
 
+def with_running_max(
+    rows: DataFrame, by: Sequence[str], order: str, block: Column, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add the greatest of each value so far. Arguments are as for ``with_running_sums``."""
+    return _run_in_blocks(rows, by, order, block, values, F.max, F.max)
+
+
 def with_last_known(
     rows: DataFrame, by: Sequence[str], order: str, block: Column, values: Mapping[str, Column]
 ) -> DataFrame:

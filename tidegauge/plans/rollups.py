@@ -3,19 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.functions.times import Duration, floor_micros, micros, nearest_moment
+from tidegauge.jobs import panels
 from tidegauge.jobs import rollups as jobs
 from tidegauge.operators.ranking import top
 from tidegauge.operators.rollups import WINDOW, Rollup
-from tidegauge.plans.runs import run_stream
+from tidegauge.operators.totals import equal_blocks, merge_inputs
+from tidegauge.plans.runs import run_in_steps, run_replay, run_stream
 from tidegauge.reports import rollups
-from tidegauge.reports.rollups import with_latency_quantiles
-from tidegauge.scratch import scratch_folder
+from tidegauge.reports.rollups import ENDPOINT_QUANTILES, with_latency_quantiles
+from tidegauge.scratch import materialize, scratch_folder
 from tidegauge.sources.access_logs import decode_proxy
-from tidegauge.sources.landed import SPANS, TOPIC_RECORDS
+from tidegauge.sources.landed import GAME_EVENTS, SPANS, TOPIC_RECORDS
 from tidegauge.sources.rejects import accepted
 
 _SIZES = ("min_size", "max_size", "avg_size", "high_size_count")
-_ENDPOINT_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
 def flow_access_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +53,8 @@ def flow_model_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_server_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a latency sketch per endpoint and 30 seconds current, and read three percentiles."""
     sink = _span_flow(spark, data_dir, rollups.server_latency())
-    latencies = with_latency_quantiles(sink, _ENDPOINT_QUANTILES)
-    return latencies.select("span_name", WINDOW, "request_count", *_ENDPOINT_QUANTILES)
+    latencies = with_latency_quantiles(sink, ENDPOINT_QUANTILES)
+    return latencies.select("span_name", WINDOW, "request_count", *ENDPOINT_QUANTILES)
 
 
 def flow_scope_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,33 @@ def flow_scope_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return latencies.select("span_name", WINDOW, "p90_nano")
 
 
+def flow_game_events(
+    spark: SparkSession, data_dir: str, expiry: Duration = "1h", batches: int = 3
+) -> DataFrame:
+    """Keep gameplay counts and revenue per minute current, and report the writes that came late."""
+    writes = GAME_EVENTS.load(spark, data_dir)
+    step = equal_blocks(writes, "write_id", batches)
+    tables = run_replay(jobs.start_game_flow, writes, step, "write_id", expiry=expiry)
+    shown = ["event_type", "events", "revenue_usd", "late_writes", "closed"]
+    return tables.read("game_minutes").select(WINDOW, *shown)
+
+
+def live_service_panels(
+    spark: SparkSession, data_dir: str, every: Duration = "6h", lookback: Duration = "24h"
+) -> DataFrame:
+    """Run the service flows as spans arrive, and refresh the panel over their sinks in between."""
+    next_refresh = floor_micros("received_at", micros(every)) + micros(every)
+    spans = SPANS.load(spark, data_dir)
+    sinks, refreshes = run_in_steps(jobs.start_service_flows, spans, next_refresh, "span_id")
+
+    def panel(at: int) -> DataFrame:
+        shown = map(nearest_moment, (at - micros(lookback), at - 1))
+        totals = panels.chart_services(spark, sinks.path, *shown)
+        return totals.select(F.timestamp_micros(F.lit(at)).alias("refresh_at"), "*")
+
+    return merge_inputs(*[materialize(panel(at), "panel") for at in refreshes] or [panel(0)])
+
+
 def downsample_access_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store per-minute access statistics, and derive hourly ones from them alone."""
     requests = accepted(decode_proxy(TOPIC_RECORDS.load(spark, data_dir, topic="proxy_access")))
@@ -73,8 +102,8 @@ def downsample_access_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def downsample_latency_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store 30-second endpoint sketches, merge them into hourly ones, and read percentiles."""
     hours = _hourly(SPANS.load(spark, data_dir), rollups.server_latency())
-    latencies = with_latency_quantiles(hours, _ENDPOINT_QUANTILES)
-    return latencies.select("span_name", "hour", "span_count", "windows", *_ENDPOINT_QUANTILES)
+    latencies = with_latency_quantiles(hours, ENDPOINT_QUANTILES)
+    return latencies.select("span_name", "hour", "span_count", "windows", *ENDPOINT_QUANTILES)
 
 
 def _span_flow(spark: SparkSession, data_dir: str, rollup: Rollup) -> DataFrame:

@@ -39,6 +39,24 @@ SELECT span_name, span_kind, {_HALF_MINUTE}, count(span_name) AS total_count
 FROM spans WHERE received_at <= ts + INTERVAL 1 HOUR GROUP BY 1, 2, 3
 """
 
+FLOW_GAME_EVENTS = f"""
+WITH judged AS (
+    SELECT *, {_MINUTE}, time_window + INTERVAL 61 MINUTE AS closes_at,
+        max(ts) OVER (ORDER BY write_id) AS watermark, max(ts) OVER () AS last_watermark
+    FROM game_events
+), ranked AS (
+    SELECT *, write_id = max(write_id) FILTER (watermark < closes_at) OVER (
+        PARTITION BY event_type, platform, game_version, player_id, session_id, level_id, ts
+    ) AS counts
+    FROM judged
+)
+SELECT time_window, event_type, count(*) FILTER (counts) AS events,
+    coalesce(sum(amount_usd) FILTER (counts AND event_type = 'iap_purchase'), 0) AS revenue_usd,
+    count(*) FILTER (watermark >= closes_at) AS late_writes,
+    bool_and(last_watermark >= closes_at) AS closed
+FROM ranked GROUP BY 1, 2
+"""
+
 # The plans below estimate quantiles. SQL gives each group's sorted durations to check them by.
 _DURATIONS = """list(duration_nano ORDER BY duration_nano) FILTER (duration_nano IS NOT NULL)
     AS sorted_values"""
@@ -65,3 +83,20 @@ SELECT span_name, date_trunc('hour', ts) AS hour, count(*) AS span_count,
     count(DISTINCT time_bucket(INTERVAL 30 SECOND, ts)) AS windows, {_DURATIONS}
 FROM spans WHERE span_kind = 'SPAN_KIND_SERVER' GROUP BY 1, 2
 """
+
+DURATIONS_BY_REFRESH = f"""
+WITH refreshes AS (
+    SELECT DISTINCT time_bucket(INTERVAL 6 HOUR, received_at) + INTERVAL 6 HOUR AS refresh_at
+    FROM spans
+), timely AS (
+    SELECT span_name, received_at, {_HALF_MINUTE}, span_kind = 'SPAN_KIND_SERVER' AS is_request,
+        CASE WHEN is_request THEN spans.duration_nano END AS duration_nano
+    FROM spans WHERE received_at <= ts + INTERVAL 1 HOUR
+)
+SELECT refresh_at, span_name, count(span_name) AS total_count,
+    count(span_name) FILTER (is_request) AS request_count, count(DISTINCT time_window) AS windows,
+    {_DURATIONS}
+FROM refreshes JOIN timely ON received_at < refresh_at AND time_window < refresh_at
+    AND time_window >= refresh_at - INTERVAL 24 HOUR
+GROUP BY 1, 2
+"""

@@ -7,6 +7,7 @@ from tidegauge.functions.numbers import percent
 from tidegauge.functions.times import Duration, Instant, earlier, instant
 from tidegauge.operators.filters import recent
 from tidegauge.operators.latest import last_row_per_key
+from tidegauge.operators.rollups import Rollup, additive
 from tidegauge.operators.totals import per_time_bucket, stack, with_share, with_subtotal
 from tidegauge.sources.game import EVENT_TAGS
 
@@ -83,5 +84,12 @@ def revenue(events: DataFrame, every: Duration = "1m") -> DataFrame:
     return grains.select("grain", "platform", "minute", *measures)
 
 
+def minute_rollup() -> Rollup:
+    """Events and the revenue of purchases per type and minute."""
+    revenue_usd = F.sum(F.when(_is(PURCHASE), F.col("amount_usd")).otherwise(0.0))
+    measures = {"events": additive(F.count("*")), "revenue_usd": additive(revenue_usd)}
+    return Rollup("game_minutes", every="1m", keys={"event_type": "event_type"}, measures=measures)
+
+
 def _is(*event_types: str) -> Column:
     return F.col("event_type").isin(*event_types)
