@@ -101,14 +101,27 @@ def test_a_backlog_of_interleaved_files_is_worked_off_in_ranges_of_ids(site):
     assert_same_rows(site.read("key_hits"), plain_hits(strokes))
 
 
-def test_strokes_that_land_after_later_ones_fail_the_job_before_it_writes(site):
+def test_strokes_that_land_a_little_late_are_put_in_their_place(site):
     strokes = random_strokes(150)
     site.land(KEY_EVENTS, strokes[0::2])
     site.stream(events.stream_key_hits)
-    site.land(KEY_EVENTS, strokes[1::2])
-    with pytest.raises(StreamingQueryException, match="out of order"):
-        site.stream(events.stream_key_hits)
     assert_same_rows(site.read("key_hits"), plain_hits(strokes[0::2]))
+    site.land(KEY_EVENTS, strokes[1::2] + strokes[:10])
+    site.stream(events.stream_key_hits)
+    assert_same_rows(site.read("key_hits"), plain_hits(strokes))
+    assert site.read("key_hits_rejects").count() == 0
+
+
+def test_strokes_that_land_too_late_are_quarantined_and_the_stream_goes_on(site):
+    strokes = random_strokes(150)
+    delayed, timely = strokes[20:24], strokes[:20] + strokes[24:]
+    for landed in (timely[:50], timely[50:100], timely[100:] + delayed):
+        site.land(KEY_EVENTS, landed)
+        site.stream(events.stream_key_hits, reorder_for="1ms")
+    assert_same_rows(site.read("key_hits"), plain_hits(timely))
+    refused = values_of(site.read("key_hits_rejects"), "source_id")
+    assert sorted(map(int, refused)) == [stroke["stroke_id"] for stroke in delayed]
+    assert site.read("key_hits_recent").count() == len(timely[100:])
 
 
 def test_game_events_take_the_latest_request_even_if_it_lands_first(site):

@@ -7,21 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegauge.functions.times import Duration, from_epoch_micros, micros
 from tidegauge.operators import chords
 from tidegauge.operators.filters import id_ranges
+from tidegauge.operators.totals import merge_inputs
 from tidegauge.sources import flights, game
 from tidegauge.sources.edge import edge_events
 from tidegauge.sources.landed import EDGE_REQUESTS, FLIGHT_POLLS, KEY_EVENTS, PUSH_BODIES, Source
 from tidegauge.sources.line_protocol import encode_lines
-from tidegauge.sources.rejects import REJECT
-from tidegauge.streaming.fan_out import Route, load_tables, quarantine, stream_to_tables, unchanged
-from tidegauge.streaming.runner import CATCH_UP, ONE_BATCH, Pace, start_batches
+from tidegauge.sources.rejects import REJECT, reject, rejected
+from tidegauge.streaming.fan_out import (
+    QUARANTINE,
+    Route,
+    load_tables,
+    quarantine,
+    stream_to_tables,
+    unchanged,
+)
+from tidegauge.streaming.runner import CATCH_UP, ONE_BATCH, BatchHandler, Pace, start_batches
 from tidegauge.tables import Load, Mode, TableSpec, Warehouse
 
 EDGE_TABLE = TableSpec(tags=("colo", "country", "http_method"), ttl="30d")
 GAME_TABLE = TableSpec(tags=game.EVENT_TAGS, mode=Mode.LAST_ROW, order=("request_id", "position"))
 STATE_TABLE = TableSpec(tags=("icao24", *flights.READINGS), mode=Mode.LAST_ROW)
-KEY_HIT_TABLE = TableSpec(tags=("device",), ttl="3months")
+KEY_HIT_TABLE = TableSpec(tags=("device", "stroke_id"), mode=Mode.LAST_ROW, ttl="3months")
+RECENT_STROKE_TABLE = TableSpec(time="received_at", tags=("device",), nanos="stroke_id")
 MODIFIER_TABLE = TableSpec(None, ("device", "key_name"), Mode.LAST_ROW, order=("stroke_id",))
 
 
@@ -90,33 +100,57 @@ def stream_key_hits(
     checkpoint: str,
     table: str = "key_hits",
     strokes_per_commit: int = 10**9,
+    reorder_for: Duration = "5m",
     pace: Pace = ONE_BATCH,
 ) -> StreamingQuery:
     """Turn key strokes into hits, in the order of their ids.
 
     All files that have landed are taken together, in whatever order they hold the strokes, and
-    worked off in ranges of ids that commit one by one. Strokes that land after later ones of their
-    device have been taken fail the job before it writes anything.
-
-    The state, each modifier's last stroke per device, is the table ``<table>_modifiers``. Unlike
-    per-key state in a stateful operator, that lets many tasks share a busy device's batch.
+    worked off in ranges of ids that commit one by one. Hits are stored at once, but the strokes of
+    the last range stay in the buffer ``<table>_recent`` until a batch ends ``reorder_for`` later.
+    A stroke that lands among them is put in its place, and the hits that it changes are replaced.
+    One that lands after later strokes of its device have left the buffer goes to
+    ``<table>_rejects``, and the stream goes on.
+
+    What has left the buffer is summed up in ``<table>_modifiers``, by each modifier's last stroke.
+    Unlike per-key state in a stateful operator, tables let many tasks share a busy device's batch.
     """
     strokes = KEY_EVENTS.stream(spark, source, pace)
+    # In a stream this is the time of the batch, which a replay keeps.
+    arrivals = strokes.withColumn("received_at", F.current_timestamp())
+    refusal = reject(F.lit("later strokes are settled"), "stroke_id", F.to_json(F.struct("*")))
     warehouse = Warehouse(spark, destination)
     hits = warehouse.create(table, KEY_HIT_TABLE, T.StructType.fromDDL(chords.HIT_COLUMNS))
     modifiers = warehouse.create(f"{table}_modifiers", MODIFIER_TABLE, strokes.schema)
+    recent = warehouse.create(f"{table}_recent", RECENT_STROKE_TABLE, arrivals.schema)
+    refused = rejected(arrivals.select(refusal))
+    rejects = warehouse.create(f"{table}_rejects", QUARANTINE, refused.schema)
+
+    def settle(due: DataFrame, load: Load) -> None:
+        modifiers.write(chords.last_strokes(due.drop("received_at")), load)
+
+    def take(part: DataFrame, load: Load, keep: BatchHandler) -> None:
+        settled = modifiers.read()
+        judged = chords.with_lateness(part, settled)
+        timely = judged.where("NOT is_late").drop("is_late")
+        rejects.write(rejected(judged.where("is_late").drop("is_late").select(refusal)), load)
+        hits.write(chords.changed_hits(timely, merge_inputs(settled, recent.read())), load)
+        # The state goes last: if the job stops before, the replay still finds the earlier one.
+        keep(timely, load)
 
     def handle(batch: DataFrame, load: Load) -> None:
-        parts = id_ranges(batch, "stroke_id", math.ceil(batch.count() / strokes_per_commit))
-        for number, part in enumerate(parts):
+        count, now = batch.agg(F.count("*"), F.unix_micros(F.max("received_at"))).first()
+        if not count:
+            return
+        parts = id_ranges(batch, "stroke_id", math.ceil(count / strokes_per_commit))
+        for number, part in enumerate(parts, 1):
             step = load._replace(writer=f"{load.writer}, range {number} of {len(parts)}")
-            if modifiers.has_load(step):
-                continue
-            state = modifiers.read()
-            if number == 0 and (behind := chords.devices_going_back(batch, state).first()):
-                raise ValueError(f"strokes came out of order: {behind}")
-            # Hits go first: if the job stops in between, the replay still finds the earlier state.
-            hits.write(chords.key_hits(part.unionByName(state.where("pressed"))), step)
-            modifiers.write(chords.last_strokes(part), step)
-
-    return start_batches(strokes, f"ingest:{table}", checkpoint, handle, pace)
+            if not modifiers.has_load(step) and not recent.has_load(step):
+                take(part, step, recent.write if number == len(parts) else settle)
+        due = recent.read(end=from_epoch_micros(now - micros(reorder_for) - 1))
+        if not due.isEmpty():
+            settle(due, load)
+            recent.expire(from_epoch_micros(now), reorder_for)
+            recent.sweep()
+
+    return start_batches(arrivals, f"ingest:{table}", checkpoint, handle, pace)

@@ -34,11 +34,19 @@ def last_strokes(strokes: DataFrame) -> DataFrame:
     return last_row_per_key(strokes.withColumns(blanked), ["device", "key_name"], ["stroke_id"])
 
 
-def devices_going_back(strokes: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The devices with a stroke that is not after all their ``earlier`` ones."""
-    firsts = strokes.groupBy("device").agg(F.min("stroke_id").alias("stroke_id"))
-    reached = earlier.groupBy("device").agg(F.max("stroke_id").alias("reached"))
-    return firsts.join(reached, "device").where(F.col("stroke_id") <= F.col("reached"))
+def with_lateness(strokes: DataFrame, settled: DataFrame) -> DataFrame:
+    """Add ``is_late``: whether a stroke is not after all ``settled`` ones of its device."""
+    reached = settled.groupBy("device").agg(F.max("stroke_id").alias("reached"))
+    is_late = (F.col("stroke_id") <= F.col("reached")).eqNullSafe(True).alias("is_late")
+    return strokes.join(reached, "device", "left").select(*strokes.columns, is_late)
+
+
+def changed_hits(strokes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The hits of new strokes, and anew those of the ``earlier`` ones that they come before."""
+    firsts = strokes.groupBy("device").agg(F.min("stroke_id").alias("first_new"))
+    known = earlier.join(firsts, "device", "left_semi").select(*strokes.columns)
+    hits = key_hits(strokes.unionByName(known)).join(firsts, "device")
+    return hits.where(F.col("stroke_id") >= F.col("first_new")).drop("first_new")
 
 
 def key_presses(strokes: DataFrame) -> DataFrame:
