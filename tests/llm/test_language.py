@@ -1,6 +1,7 @@
 import math
 import pickle
-from collections import Counter
+from collections import Counter, defaultdict
+from unicodedata import category
 
 import pytest
 
@@ -33,31 +34,42 @@ def features(word: str, length: int) -> list[str]:
     return [padded[i : i + length] for i in range(len(padded) - length + 1)] if length else [word]
 
 
-def plain_scores(text: str) -> dict[str, float]:
-    """Each language's share of the odds, by the method written out."""
-    counts = {(name, length): Counter() for name in ALPHABETS for length in range(5)}
-    for known, name in LABELLED:
-        for length in range(5):
-            counts[name, length].update(x for word in known.split() for x in features(word, length))
-    missing, totals = len(counts) / 2_000_000 / 10, Counter()
-    for word in text.split():
-        for length in (0, 4, 3, 2, 1):
-            tables = {name: counts[name, length] for name in ALPHABETS}
-            if seen := [x for x in features(word, length) if any(x in t for t in tables.values())]:
-                for name, table in tables.items():
-                    logs = [math.log(table[x] / table.total() or missing) for x in seen]
-                    totals[name] += sum(logs) / len(seen) / len(text.split())
-                break
-    return {
-        name: 1 / sum(math.exp(x - own) for x in totals.values()) for name, own in totals.items()
-    }
+def plain_words(text: str) -> list[str]:
+    return "".join(x if category(x)[0] in "LM" else " " for x in text.lower()).split()
+
+
+def plain_scorer(examples: list[tuple[str, str]]):
+    """A function for each language's share of the odds, by the method written out."""
+    counts = [defaultdict(Counter) for _ in range(5)]
+    known = Counter((word, name) for text, name in set(examples) for word in plain_words(text))
+    for (word, name), count in known.items():
+        for length, tables in enumerate(counts):
+            for feature in features(word, length):
+                tables[name][feature] += count
+    totals = [{name: table.total() for name, table in tables.items()} for tables in counts]
+    missing = [min(min(t.values()) / t.total() for t in tables.values()) / 10 for tables in counts]
+
+    def scores(text: str) -> dict[str, float]:
+        means, words = Counter(), plain_words(text)
+        for word in words:
+            for n in (0, 4, 3, 2, 1):
+                tables = counts[n].values()
+                if seen := [x for x in features(word, n) if any(x in table for table in tables)]:
+                    for name, table in counts[n].items():
+                        logs = [math.log(table[x] / totals[n][name] or missing[n]) for x in seen]
+                        means[name] += sum(logs) / len(seen) / len(words)
+                    break
+        odds = {name: math.exp(mean) for name, mean in means.items()}
+        return {name: own / sum(odds.values()) for name, own in odds.items()}
+
+    return scores
 
 
 def test_scores_follow_the_backoff(spark, model):
     texts = [LABELLED[0][0], "ded fed", "dddddddd xyz", "qéq defa", "вгдвгдвгд abc"]
     found = made_up.by_key(identify_languages(made_up.documents(spark, texts), model))
     for key, text in enumerate(texts):
-        scores = plain_scores(text)
+        scores = plain_scorer(LABELLED)(text)
         assert found[key]["language"] == max(scores, key=scores.get)
         assert found[key]["language_score"] == pytest.approx(max(scores.values()), abs=1e-5)
 
@@ -80,6 +92,24 @@ def test_a_tie_goes_to_the_first_language_by_name(spark):
     assert found.select("language", "language_score").collect() == [("a", 0.5)]
 
 
+def test_a_language_is_learned_beside_millions_of_copies_and_nulls(spark):
+    copies = spark.range(2_000_000).selectExpr("if(id % 2 = 0, '1', NULL) AS text", "'ru' AS lang")
+    trained = train_language_model(labelled(spark, LABELLED).select("text", "lang").union(copies))
+    found = identify_languages(made_up.documents(spark, ["вгд где"]), trained)
+    assert values_of(found, "language") == ["ru"]
+
+
+def test_the_query_equals_the_method_written_out_with_every_feature(spark, data_dir, sql):
+    found = made_up.by_key(queries.document_languages(spark, data_dir))
+    rows = sql("SELECT doc_id, text, lang FROM documents WHERE lang IS NOT NULL AND text <> ''")
+    seen = [(row["text"], row["lang"]) for row in rows if not found[row["doc_id"]]["held_out"]]
+    scorer = plain_scorer(seen)
+    for row in rows[::5]:
+        scores, own = scorer(row["text"]) or {"und": 0}, found[row["doc_id"]]
+        assert own["score"] == pytest.approx(scores[own["lang_pred"]], abs=1e-5)
+        assert own["score"] == pytest.approx(max(scores.values()), abs=1e-5)
+
+
 def test_empty_tables(spark, model):
     assert identify_languages(made_up.documents(spark, []), model).collect() == []
     blank = train_language_model(labelled(spark, []))

@@ -36,11 +36,13 @@ def with_derived(
 def sample_per_label(examples: DataFrame, value: str, size: int, work: Workspace) -> DataFrame:
     """Distinct pairs of ``label`` and ``value``: all of a small label, about ``size`` of a large.
 
-    The value decides, so reruns agree. Rows with a null are left out.
+    The value decides, so reruns agree, and copies of one value do not thin out the others. Rows
+    with a null are left out.
     """
-    examples = examples.select("label", value).where(F.col("label").isNotNull())
-    rates = work.store(examples.groupBy("label").agg((size / F.count("*")).alias("rate")))
-    drawn = examples.dropna().join(rates, "label").where(uniform(value) < F.col("rate"))
+    examples = examples.select("label", value).dropna()
+    rate = (size / F.approx_count_distinct(value)).alias("rate")
+    rates = work.store(examples.groupBy("label").agg(rate))
+    drawn = examples.join(rates, "label").where(uniform(value) < F.col("rate"))
     return drawn.drop("rate").distinct()
 
 

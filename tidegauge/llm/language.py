@@ -4,7 +4,6 @@ The method is that of Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Ba
 Language Identification" (2016). Spark counts the features; scoring shuffles nothing.
 """
 
-import math
 from dataclasses import dataclass
 from typing import Self
 
@@ -25,7 +24,7 @@ UNDETERMINED = "und"
 _WHOLE_WORD = 0
 _BATCH_BYTES = 2 << 20
 
-# A language that lacks a feature is taken to have it this many times more rarely than any it has.
+# A language that lacks a feature is taken to have it this many times more rarely than the rarest.
 _PENALTY = 10
 
 
@@ -43,19 +42,23 @@ class FeatureTable:
 
     @classmethod
     def of(cls, counted: pa.Table, languages: pa.Array) -> Self:
-        """The table of rows with ``feature``, ``label`` and ``gain``."""
+        """The table of rows with ``feature``, ``label`` and ``count``."""
         counted = counted.sort_by([("feature", "ascending"), ("label", "ascending")])
-        coded = Texts.of(counted["feature"]).to_arrow().dictionary_encode()
-        return cls(
-            coded.dictionary,
-            arrays.run_offsets(coded.indices.to_numpy()).astype(np.int32),
-            arrays.positions_in(languages, counted["label"].combine_chunks()),
-            counted["gain"].to_numpy().astype(np.float32),
-        )
+        codes, features = Texts.of(counted["feature"]).encoded()
+        own = arrays.positions_in(languages, counted["label"].combine_chunks())
+        counts = counted["count"].to_numpy()
+        shares = counts / np.bincount(own, counts)[own]
+        gains = np.log(shares * _PENALTY / shares.min(initial=1)).astype(np.float32)
+        return cls(features.to_arrow(), arrays.run_offsets(codes).astype(np.int32), own, gains)
 
     def add_mean_gains(self, scores: np.ndarray, rows: np.ndarray, features: Texts) -> np.ndarray:
         """Add to each row of scores the mean gains of its known features; say which had any."""
-        found = arrays.positions_in(self.features, features.to_arrow())
+        codes, asked = features.encoded()
+        # The table is looked up in the batch, since hashing the smaller side is cheaper.
+        places = arrays.positions_in(asked.to_arrow(), self.features)
+        found = np.full(len(asked), -1)
+        found[places[places >= 0]] = np.flatnonzero(places >= 0)
+        found = found[codes]
         rows, found = rows[found >= 0], found[found >= 0]
         counts = np.bincount(rows, minlength=len(scores))
         which, entries = arrays.entries_of(self.offsets, found)
@@ -103,13 +106,11 @@ def train_language_model(
     label: str = "lang",
     max_ngram: int = 4,
     texts_per_language: int = 5000,
-    max_features: int = 2_000_000,
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from a sample of about ``texts_per_language`` texts each.
 
-    The model keeps the features above one relative frequency, chosen so that there cannot be more
-    than ``max_features``. Rows with a null are ignored and repeated texts count once. Without any
-    usable row the model knows no language.
+    That is the only bound: the model keeps every word and n-gram of those texts. Rows with a null
+    are ignored and repeated texts count once. Without any usable row the model knows no language.
     """
     examples = labelled.select(
         named(label).cast("string").alias("label"), F.make_valid_utf8(named(text)).alias("text")
@@ -119,14 +120,7 @@ def train_language_model(
         word = F.explode(text_function(_word_lists, "array<string>")(F.col("text")))
         words = sample.select("label", word.alias("feature"))
         words = work.store(words.groupBy("label", "feature").count())
-        tables = words.select("label").distinct().count() * (max_ngram + 1)
-        min_share = max(tables, 1) / max_features
-        counts = work.store(_with_ngrams(words, max_ngram))
-        totals = counts.groupBy("label", "length").agg(F.sum("count").alias("total"))
-        share = F.col("count") / F.col("total")
-        frequent = counts.join(work.store(totals), ["label", "length"]).where(share >= min_share)
-        gain = F.log(share) - math.log(min_share / _PENALTY)
-        counted = frequent.select("label", "length", "feature", gain.alias("gain")).toArrow()
+        counted = _with_ngrams(words, max_ngram).toArrow()
     languages = counted["label"].combine_chunks().unique().sort()
     by_length = [counted.filter(pc.field("length") == length) for length in range(max_ngram + 1)]
     return LanguageModel(languages, [FeatureTable.of(rows, languages) for rows in by_length])
