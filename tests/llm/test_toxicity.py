@@ -1,6 +1,7 @@
 import math
 import pickle
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -14,7 +15,7 @@ from tidegauge.llm import queries
 from tidegauge.llm.sentences import Sentences
 from tidegauge.llm.subsequence_kernel import Landmarks, SubsequenceKernel, fit_svm
 from tidegauge.llm.texts import Texts
-from tidegauge.llm.toxicity import score_toxicity, train_toxicity_model
+from tidegauge.llm.toxicity import WINDOW_BYTES, score_toxicity, train_toxicity_model
 
 # Made up for the test: these words insult nobody.
 INSULTS = ["snorkwump", "blartish", "quozzle"]
@@ -39,26 +40,49 @@ def model(spark):
     return pickle.loads(pickle.dumps(train_toxicity_model(labelled(spark, rows))))
 
 
+def subsequence_weights(data: bytes, kernel: SubsequenceKernel) -> Counter:
+    weights = Counter()
+    for first in range(len(data)):
+        for others in combinations(range(first + 1, min(first + 4 + kernel.max_gap, len(data))), 3):
+            gap = others[-1] - first - 3
+            weights[data[first], *(data[i] for i in others)] += kernel.decay**gap
+    return weights
+
+
 def test_the_kernel_counts_gapped_subsequences():
-    kernel = SubsequenceKernel(decay=0.8, max_gap=3, degree=3)
-    strings = ["cat", "cart", "ththth", "a", "éa", "abcdefghijkl"]
-
-    def vector(text: str) -> Counter:
-        data, weights = f"^{text}$".encode(), Counter()
-        for i, j, k in combinations(range(len(data)), 3):
-            if (gap := k - i - 2) <= kernel.max_gap:
-                weights[data[i], data[j], data[k]] += kernel.decay**gap
-        norm = math.hypot(*weights.values())
-        return Counter({triple: weight / norm for triple, weight in weights.items()})
-
-    vectors, texts = [vector(text) for text in strings], Texts.of(pa.array(strings))
-    expected = [[sum(a[x] * b[x] for x in a) ** kernel.degree for b in vectors] for a in vectors]
-    landmarks = Landmarks.of(texts, kernel)
+    kernel = SubsequenceKernel(decay=0.8, max_gap=3)
+    strings = [" cat ", " cart ", "ththth", "a", "éaé", "abcdefghijkl", "abc efg"]
+    vectors = [subsequence_weights(text.encode(), kernel) for text in strings]
+    expected = [[sum(a[x] * b[x] for x in a) for b in vectors] for a in vectors]
+    landmarks = Landmarks.of(texts := Texts.of(pa.array(strings)), kernel)
     features = landmarks.similarities(texts) @ landmarks.whitening()
     assert np.allclose(landmarks.similarities(texts), expected, atol=1e-6)
     assert np.allclose(features @ features.T, expected, atol=1e-5)
 
 
+def test_scores_equal_the_kernel_expansion_of_every_window(spark, model, monkeypatch):
+    kernel = model.landmarks.kernel
+    marks = [subsequence_weights(x, kernel) for x in model.landmarks.strings.to_arrow().to_pylist()]
+
+    def margin(window: bytes) -> float:
+        own = subsequence_weights(window, kernel)
+        kernels = [sum(own[x] * mark[x] for x in own.keys() & mark.keys()) for mark in marks]
+        return model.bias + model.coefficients @ kernels
+
+    def score(text: str) -> float:
+        sentences = [f" {' '.join(x.split())} ".encode() for x in text.split(".") if x.strip()]
+        peaks = [max(margin(x[i : i + WINDOW_BYTES]) for i in range(len(x))) for x in sentences]
+        evidence = sum(max(peak + 1, 0) for peak in sorted(peaks)[-2:])
+        return 1 / (1 + math.exp(-3 * (model.text_bias + model.text_weight * evidence)))
+
+    insults = ["", "quoz", "blar tish", "snorkwump"]
+    texts = [" ".join(sentence(700 + n, word) for word in insults[:n]) for n in range(1, 5)]
+    expected = pytest.approx([*map(score, texts)], abs=1e-5)
+    assert values_of(score_toxicity(made_up.documents(spark, texts), model), "toxicity") == expected
+    monkeypatch.setattr("tidegauge.llm.subsequence_kernel._BATCH_BYTES", 9)
+    assert model.predict(Texts.of(pa.array(texts))).field("score").to_pylist() == expected
+
+
 def test_the_machine_reaches_its_optimum():
     features = np.random.default_rng(1).standard_normal((300, 5))
     signs = np.where(features[:, 0] + features[:, 1] ** 2 > 1, 1, -1)
@@ -68,12 +92,45 @@ def test_the_machine_reaches_its_optimum():
 
 
 def test_sentences_undo_disguises():
-    sentences = Sentences.of(
-        Texts.of(pa.array(["Go! W.o.r.d, ÉH. w o r d\nv1.2", None, "ab " * 40]))
-    )
-    spelled = sentences.spelled(np.arange(sentences.offsets[-1])).to_pylist()
-    assert spelled == [[b"go"], [b"word", "éh".encode()], [b"word"], [b"v12"], [b"ab"], [b"ab"]]
-    assert sentences.offsets.tolist() == [0, 4, 4, 6]
+    texts = ["Go! W.o.r.d, ÉH. w o r d\nv1.2 x", None, "y no-one", "?"]
+    sentences = Sentences.of(Texts.of(pa.array(texts)))
+    spelled = [spelling.decode() for spelling in sentences.spellings.to_arrow().to_pylist()]
+    assert spelled == [" go ", " word éh ", " word ", " v1 2x ", " y no one "]
+    assert sentences.offsets.tolist() == [0, 4, 4, 5, 5]
+
+
+@pytest.mark.parametrize(("inserted", "blank"), [("x", " "), (" ", " "), ("", "-"), ("", "")])
+def test_insults_that_are_split_or_run_together_are_caught(model, inserted, blank):
+    def disguised(seed: int) -> str:
+        insult = INSULTS[seed % 3]
+        cut = random.Random(seed).randrange(1, len(insult))
+        return sentence(seed, insult[:cut] + inserted + insult[cut:]).replace(" ", blank)
+
+    scores = model.predict(Texts.of(pa.array(map(disguised, range(900, 990))))).field("score")
+    assert (np.asarray(scores) >= 0.5).mean() >= 0.9
+
+
+def test_long_texts_without_blanks_or_stops_train_the_model(spark):
+    def unspaced(seed: int, insult: str) -> str:
+        draw = random.Random(seed)
+        characters = [chr(0x4E00 + draw.randrange(800)) for _ in range(480)]
+        characters.insert(draw.randrange(480), insult)
+        return "".join(characters)
+
+    # Made up for the test: these three characters are no word.
+    rows = [(unspaced(seed, "龘靐齉" * (seed % 2)), seed % 2) for seed in range(260)]
+    trained = train_toxicity_model(labelled(spark, rows[:200]))
+    scores = values_of(score_toxicity(labelled(spark, rows[200:]), trained), "toxicity")
+    assert [score >= 0.5 for score in scores] == [False, True] * 30
+
+
+def test_memory_stays_in_proportion_to_a_long_unbroken_text(model):
+    text = Texts.of(pa.array(["".join(made_up.words(500_000, 1))]))
+    tracemalloc.start()
+    model.predict(text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 25 * len(text.data)
 
 
 def test_gapped_and_stuffed_insults_are_caught_and_clean_text_is_not(spark, model):

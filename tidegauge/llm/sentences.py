@@ -5,13 +5,9 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from tidegauge.llm import arrays
-from tidegauge.llm.texts import NON_BLANK_RUNS, Texts, lower_cased
-
-MAX_SENTENCE_WORDS = 32
+from tidegauge.llm.texts import SPACE, Texts, lower_cased
 
 _LETTER, _BLANK, _LINE_BREAK, _PUNCTUATION, _STOP = range(5)
 
@@ -24,69 +20,48 @@ _KINDS[ord("\n")] = _LINE_BREAK
 
 @dataclass(frozen=True)
 class Sentences:
-    """``offsets`` groups the sentences by text, and ``word_offsets`` their ``words`` by sentence.
-
-    A sentence is the set of its words, which are numbers in ``vocabulary``.
-    """
+    """``offsets`` groups the ``spellings`` by text. Each has one space around every word."""
 
-    vocabulary: Texts
-    words: np.ndarray
-    word_offsets: np.ndarray
+    spellings: Texts
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts) -> Self:
-        """Split valid UTF-8 at line breaks, at a stop before a blank, and after 32 words.
+        """Split valid UTF-8 at line breaks, and at a stop before a blank.
 
-        Words are in lower case and lose their ASCII punctuation, and single letters in a row are
-        joined, so that ``W.o.r.d`` and ``w o r d`` are both ``word``.
+        Words are in lower case and lie between ASCII blanks and punctuation. Single letters in a
+        row are joined, so that ``W.o.r.d`` and ``w o r d`` are both ``word``.
         """
         framed = Texts.of(lower_cased(texts)).framed(b"\n", b"\n")
         kinds = np.frombuffer(framed.data.tobytes().translate(_KINDS.tobytes()), np.uint8)
-        is_gap = (kinds == _BLANK) | (kinds == _LINE_BREAK)
-        is_single = (kinds == _LETTER) & np.roll(is_gap, 1) & np.roll(kinds != _LETTER, -1)
-        is_spacing = (kinds == _BLANK) & np.roll(is_single, 1) & np.roll(is_single, -1)
-        is_dropped = (kinds >= _PUNCTUATION) | is_spacing
-        stops = np.flatnonzero((kinds == _LINE_BREAK) | (is_gap & np.roll(kinds == _STOP, 1)))
-
-        dropped = np.flatnonzero(is_dropped)
-        offsets, stops = (x - np.searchsorted(dropped, x) for x in (framed.offsets, stops))
-        words = Texts(framed.data[~is_dropped], offsets).words(NON_BLANK_RUNS)
-        # In the words' source every text has grown by one byte.
-        stops += np.searchsorted(offsets, stops, "right") - 1
-        bounds = arrays.distinct(np.searchsorted(words.starts, stops))
-        _, firsts, lengths = arrays.cut_ranges(bounds[:-1], np.diff(bounds), MAX_SENTENCE_WORDS)
-
-        codes, vocabulary = words.spellings.encoded()
-        members = arrays.distinct(np.repeat(np.arange(len(firsts)), lengths) << 32 | codes)
-        by_sentence = arrays.run_offsets(members >> 32)
-        by_text = np.searchsorted(firsts, words.offsets)
-        return cls(vocabulary, members & 0xFFFFFFFF, by_sentence, by_text)
-
-    def sums(self, word_values: np.ndarray) -> np.ndarray:
-        """The sum of the values, or rows of values, of each sentence's words."""
-        return np.add.reduceat(word_values[self.words], self.word_offsets[:-1])
+        in_word = kinds == _LETTER
+        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        starts, ends = edges[::2], edges[1::2]
+        stops = (kinds == _LINE_BREAK) | ((kinds == _BLANK) & np.roll(kinds == _STOP, 1))
+        bounds = arrays.distinct(np.searchsorted(starts, np.flatnonzero(stops)))
+
+        is_single = ends - starts == 1
+        is_spaced = ~(is_single & np.roll(is_single, -1))
+        is_spaced[bounds[1:] - 1] = True
+        spaced = np.where(in_word, framed.data, SPACE)
+        in_word[ends[is_spaced]] = True
+        spellings = Texts(spaced[in_word], arrays.offsets_of(ends - starts + is_spaced)[bounds])
+        by_text = np.searchsorted(starts[bounds[:-1]], framed.offsets)
+        return cls(spellings.framed(b" ", b""), by_text)
+
+    def peaks(self, byte_values: np.ndarray) -> np.ndarray:
+        """The highest value of each sentence's bytes."""
+        return np.maximum.reduceat(byte_values, self.spellings.offsets[:-1])
+
+    def peak_windows(self, byte_values: np.ndarray, width: int) -> Texts:
+        """Up to ``width`` bytes of each sentence, from the first that has its highest value."""
+        at_peak = byte_values == np.repeat(self.peaks(byte_values), self.spellings.lengths)
+        places, offsets = np.flatnonzero(at_peak), self.spellings.offsets
+        starts = places[np.searchsorted(places, offsets[:-1])]
+        return self.spellings.excerpts(starts, np.minimum(offsets[1:] - starts, width))
 
     def highest(self, values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to ``count`` sentences of each text, by falling value: their texts, and themselves."""
         owners = arrays.owners_of(self.offsets)
         is_high = np.arange(len(owners)) - self.offsets[owners] < count
         return owners[is_high], np.lexsort((-values, owners))[is_high]
-
-    def peaks(self, word_values: np.ndarray) -> np.ndarray:
-        """The word with the highest value in each sentence."""
-        order = np.lexsort((-word_values[self.words], arrays.owners_of(self.word_offsets)))
-        return self.words[order[self.word_offsets[:-1]]]
-
-    def spelled(self, chosen: np.ndarray) -> pa.ListArray:
-        """The words of the chosen sentences."""
-        which, entries = arrays.entries_of(self.word_offsets, chosen)
-        spellings = self.vocabulary.to_arrow().take(self.words[entries]).cast(pa.binary())
-        return arrays.as_lists(arrays.offsets_by_owner(which, len(chosen)), spellings)
-
-    @classmethod
-    def from_spelled(cls, sentences: pa.Array | pa.ChunkedArray) -> Self:
-        """The inverse of ``spelled``, with each sentence as a text of its own."""
-        words, vocabulary = Texts.of(pc.list_flatten(sentences)).encoded()
-        word_offsets = arrays.offsets_of(np.asarray(pc.list_value_length(sentences)))
-        return cls(vocabulary, words, word_offsets, np.arange(len(sentences) + 1))

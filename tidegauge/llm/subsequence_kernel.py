@@ -1,12 +1,13 @@
 """A gap-weighted subsequence kernel, and a support vector machine on its Nyström features.
 
 The kernel is that of Lodhi et al., "Text Classification using String Kernels" (JMLR 2002): strings
-are alike if they share triples of bytes in the same order, each discounted by the gaps in it. An
-inserted character therefore weakens a match without breaking it. Following Williams and Seeger
-(NIPS 2000), strings are compared only with a few landmarks.
+are alike if they share four bytes in the same order, discounted by the gaps between them. An
+inserted character or blank therefore weakens a match without breaking it. Following Williams and
+Seeger (NIPS 2000), strings are compared only with a few landmarks.
 """
 
 from dataclasses import dataclass
+from itertools import combinations
 from typing import Self
 
 import numpy as np
@@ -14,101 +15,114 @@ import numpy as np
 from tidegauge.llm import arrays
 from tidegauge.llm.texts import Texts
 
-_TRIPLE_BITS, _GAP_BITS = 24, 4
-_BATCH_BYTES = 1 << 13
+_LENGTH = 4
+_BATCH_BYTES = 1 << 17
 _NEWTON_STEPS = 50
 _SMALLEST_STEP = 1e-6
 
+# Weights are summed as multiples of this, so that no sum depends on what lies before its window.
+_UNIT = 2.0**-30
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Each skipped byte, up to ``max_gap`` in a triple, costs the factor ``decay``.
-
-    The normalised kernel is raised to ``degree``, so that chance likeness counts for little.
-    """
+    """Each skipped byte, up to ``max_gap`` in a subsequence, costs the factor ``decay``."""
 
     decay: float
     max_gap: int
-    degree: int
-
-    def triples(self, strings: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each string as a sparse vector of length 1: owners, triples and weights.
 
-        Marks for its beginning and its end take part in the triples.
-        """
-        framed = strings.framed(b"^", b"$")
-        owners = arrays.owners_of(framed.offsets)
-        rests = framed.offsets[owners + 1] - np.arange(len(owners)) - 1
-        data = np.pad(framed.data, (0, self.max_gap + 2)).astype(np.int64) << _GAP_BITS
-        firsts = owners << (_TRIPLE_BITS + _GAP_BITS) | data[: len(owners)] << 16
-        found = []
+    @property
+    def reach(self) -> int:
+        """The most bytes that a subsequence spans."""
+        return _LENGTH + self.max_gap
+
+    def subsequences(self, data: np.ndarray, gap: int) -> np.ndarray:
+        """The subsequences that begin at each byte and skip ``gap`` bytes: a row for each way."""
+        padded, last = np.pad(data, (0, self.reach)).astype(np.uint32), _LENGTH + gap - 1
+        rows = []
+        for inner in combinations(range(1, last), _LENGTH - 2):
+            rows.append(padded[: len(data)])
+            for place in (*inner, last):
+                rows[-1] = rows[-1] << 8 | padded[place : place + len(data)]
+        return np.stack(rows)
+
+    def occurrences(self, strings: Texts) -> tuple[np.ndarray, ...]:
+        """Every subsequence of some strings: its string, itself and its discount."""
+        owners, found = arrays.owners_of(strings.offsets), []
+        rests = strings.offsets[owners + 1] - np.arange(len(owners))
         for gap in range(self.max_gap + 1):
-            starts = np.flatnonzero(rests >= gap + 2)
-            outer = firsts[starts] | data[starts + gap + 2] | gap
-            found += [outer | data[starts + middle] << 8 for middle in range(1, gap + 2)]
-        found = np.sort(np.concatenate(found))
-        discounts = self.decay ** np.arange(1 << _GAP_BITS)
-        bounds = arrays.run_offsets(found >> _GAP_BITS)
-        weights = np.bincount(arrays.owners_of(bounds), discounts[found & (1 << _GAP_BITS) - 1])
-        keys = found[bounds[:-1]] >> _GAP_BITS
-        owners = keys >> _TRIPLE_BITS
-        norms = np.sqrt(np.bincount(owners, weights**2))
-        return owners, keys & (1 << _TRIPLE_BITS) - 1, weights / norms[owners]
+            fits = rests >= _LENGTH + gap
+            for row in self.subsequences(strings.data, gap):
+                found.append((owners[fits], row[fits], np.full(fits.sum(), self.decay**gap)))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 @dataclass(frozen=True)
 class Landmarks:
-    """Strings prepared for comparison. ``offsets`` groups ``owners`` and ``weights`` by triple."""
+    """Strings prepared for comparison. ``offsets`` groups the last two by subsequence."""
 
     kernel: SubsequenceKernel
     strings: Texts
-    triples: np.ndarray
+    subsequences: np.ndarray
     offsets: np.ndarray
     owners: np.ndarray
-    weights: np.ndarray
+    discounts: np.ndarray
 
     @classmethod
     def of(cls, strings: Texts, kernel: SubsequenceKernel) -> Self:
-        """Index the triples of the strings."""
-        owners, triples, weights = kernel.triples(strings)
-        order = np.argsort(triples, kind="stable")
-        offsets = arrays.run_offsets(triples[order])
-        distinct = triples[order][offsets[:-1]]
-        return cls(kernel, strings, distinct, offsets, owners[order], weights[order])
+        """Index the subsequences of the strings."""
+        owners, found, discounts = kernel.occurrences(strings)
+        order = np.argsort(found, kind="stable")
+        offsets = arrays.run_offsets(found[order])
+        distinct = found[order][offsets[:-1]]
+        return cls(kernel, strings, distinct, offsets, owners[order], discounts[order])
 
     def similarities(self, strings: Texts) -> np.ndarray:
         """The kernel between each of a few strings and each landmark."""
-        owners, triples, weights = self.kernel.triples(strings)
-        found = arrays.positions_in(self.triples, triples)
+        owners, found, discounts = self.kernel.occurrences(strings)
+        found = arrays.positions_in(self.subsequences, found)
         shared = np.flatnonzero(found >= 0)
         which, entries = arrays.entries_of(self.offsets, found[shared])
         count = len(self.strings)
         cells = (owners[shared] * count)[which] + self.owners[entries]
-        products = weights[shared][which] * self.weights[entries]
-        cosines = np.bincount(cells, products, len(strings) * count).astype(np.float32)
-        powers = cosines.copy()
-        for _ in range(1, self.kernel.degree):
-            powers *= cosines
-        return powers.reshape(len(strings), count)
-
-    def expansion(self, strings: Texts, coefficients: np.ndarray) -> np.ndarray:
-        """The weighted sum of each string's similarities, for any number of strings."""
-        sums = np.zeros(len(strings))
-        for first, end in arrays.portions(strings.offsets, _BATCH_BYTES):
-            similarities = self.similarities(strings.part(first, end))
-            sums[first:end] = np.einsum("ij,j->i", similarities, coefficients.astype(np.float32))
+        products = discounts[shared][which] * self.discounts[entries]
+        return np.bincount(cells, products, len(strings) * count).reshape(len(strings), count)
+
+    def window_expansions(self, strings: Texts, coefficients: np.ndarray, width: int) -> np.ndarray:
+        """For the ``width`` bytes of a string from each one on, the weighted sum of similarities.
+
+        That is a sum over the window's subsequences, so running totals give it for all windows.
+        """
+        parts = coefficients[self.owners] * self.discounts
+        weights = np.append(np.add.reduceat(parts, self.offsets[:-1]), 0) / _UNIT
+        sums = np.empty(len(strings.data), np.float32)
+        for first in range(0, len(sums), _BATCH_BYTES):
+            data = strings.data[first : first + _BATCH_BYTES + width]
+            bounds = np.clip(strings.offsets - first, 0, len(data))
+            starts, ends = np.arange(len(data)), np.repeat(bounds[1:], np.diff(bounds))
+            ends, total = np.minimum(starts + width, ends), 0
+            for gap in range(self.kernel.max_gap + 1):
+                ways = self.kernel.subsequences(data, gap)
+                found = arrays.positions_in(self.subsequences, ways.ravel()).reshape(ways.shape)
+                discounted = np.rint(weights * self.kernel.decay**gap).astype(np.int64)
+                running = arrays.offsets_of(discounted.take(found).sum(axis=0))
+                total += running[np.maximum(ends - _LENGTH - gap + 1, starts)] - running[:-1]
+            sums[first : first + _BATCH_BYTES] = total[:_BATCH_BYTES] * _UNIT
         return sums
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns similarities into Nyström features."""
-        values, vectors = np.linalg.eigh(self.similarities(self.strings).astype(np.float64))
+        values, vectors = np.linalg.eigh(self.similarities(self.strings))
         return vectors[:, values > 1e-5] / np.sqrt(values[values > 1e-5])
 
 
-def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+def fit_svm(
+    features: np.ndarray, signs: np.ndarray, cost: float, start: np.ndarray | None = None
+) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half the squared norm plus ``cost`` squared hinge losses.
 
-    This is the finite Newton method of Keerthi and DeCoste (JMLR 2005), with halved steps.
+    This is the finite Newton method of Keerthi and DeCoste (JMLR 2005), with halved steps. It may
+    ``start`` from earlier weights, followed by their bias.
     """
     signed = np.column_stack([features, np.ones(len(signs), features.dtype)])
     signed *= signs[:, None]
@@ -119,7 +133,7 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.nd
     def objective(weights: np.ndarray) -> float:
         return weights @ weights / 2 + cost * (shortfalls(weights) ** 2).sum()
 
-    weights = np.zeros(signed.shape[1])
+    weights = np.zeros(signed.shape[1]) if start is None else start.copy()
     for _ in range(_NEWTON_STEPS):
         inside, current = signed[shortfalls(weights) > 0], objective(weights)
         curvature = np.eye(len(weights)) / (2 * cost) + inside.T @ inside

@@ -1,23 +1,21 @@
 """Scoring toxicity with a string-kernel support vector machine over sentences.
 
-The kernel of two sentences is the sum of the subsequence kernel over their pairs of words. With
-words as Nyström landmarks, a sentence's margin is thus a sum of one number per word, and a task
-computes that once for each distinct word. A text is judged by its two worst sentences, on a scale
+The machine judges every window of a sentence's characters, across blanks and in any script, and a
+sentence is as toxic as its worst window. A text is judged by its two worst sentences, on a scale
 that is fitted to the labelled texts, since a long text has many chances of one false alarm.
 
-Labels may be those of sentences or of whole documents. Every sentence of a clean text is clean;
-which sentences make a toxic text so is found by turns with the machine, as in Andrews et al.,
-"Support Vector Machines for Multiple-Instance Learning" (NIPS 2002). Spark picks the telling
-sentences from the labelled texts, and only those are fitted.
+Labels may be those of sentences or of whole documents. Every window of a clean text is clean; which
+ones make a toxic text so is found by turns with the machine, as in Andrews et al., "Support Vector
+Machines for Multiple-Instance Learning" (NIPS 2002). In each turn Spark scores all windows of the
+labelled texts, and the telling ones are fitted.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,24 +27,23 @@ from tidegauge.llm.subsequence_kernel import Landmarks, SubsequenceKernel, fit_s
 from tidegauge.llm.texts import Texts, text_function
 from tidegauge.scratch import Workspace, materialize
 
-# Gives a number for each of some words: the higher, the more suspect.
-WordScores = Callable[[Texts], np.ndarray]
+# Gives a number for the window from each byte of some sentences: the higher, the more suspect.
+WindowScores = Callable[[Texts], np.ndarray]
 
 TEXTS_PER_CLASS = 2000
-WORD_KERNEL = SubsequenceKernel(decay=0.7, max_gap=2, degree=2)
+KERNEL = SubsequenceKernel(decay=0.8, max_gap=2)
+WINDOW_BYTES = 14
 
-_BATCH_BYTES = 2 << 20
-_REMEMBERED_WORDS = 400_000
-_TOXIC_SENTENCES, _CLEAN_SENTENCES, _EVIDENCE_SENTENCES = 4, 2, 2
-_MAX_EXAMPLE_BYTES = 1024
-_STEM_BYTES = (4, 5, 6, 7, 8, 32)
-_STEMS = 5000
+_EVIDENCE_SENTENCES = 2
 
-# From this margin on, a sentence of a toxic text is taken to be toxic in the next turn.
+# The first guess looks at strings of this many bytes.
+_GUESS_BYTES = 6
+
+# From this margin on, a sentence of a toxic text is taken to be toxic in the next turn. One of a
+# clean text is a counterexample from the negative of it on.
 _SURE_MARGIN = 0.5
 
-# With odds raised to this power, a sentence's sum ranks like its most suspect word.
-_ODDS_POWER = 8
+_COUNTEREXAMPLES_AT_ONCE = 4096
 
 # A text on the edge of the margin gets a score of 0.95 or 0.05.
 _STEEPNESS = 3.0
@@ -54,7 +51,7 @@ _STEEPNESS = 3.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus the ``word_scores`` of its words.
+    """A window's margin is ``bias`` plus its weighted similarities to the landmarks.
 
     A text's is ``text_bias`` plus ``text_weight`` times its evidence. A model can be pickled.
     """
@@ -65,19 +62,23 @@ class ToxicityModel:
     text_weight: float = 0.0
     text_bias: float = -1.0
 
-    def word_scores(self, words: Texts) -> np.ndarray:
-        """What each word adds to the margin of a sentence."""
-        return self.landmarks.expansion(words, self.coefficients)
+    def window_margins(self, sentences: Texts) -> np.ndarray:
+        """The margin of the window from each byte."""
+        sums = self.landmarks.window_expansions(sentences, self.coefficients, WINDOW_BYTES)
+        return sums + np.float32(self.bias)
+
+    def predict(self, texts: Texts) -> pa.StructArray:
+        """Each text's score, the evidence behind that, and how many of its sentences are toxic.
 
-    def predict(self, texts: Texts, word_scores: WordScores | None = None) -> pa.StructArray:
-        """Each text's score, the evidence behind that, and how many of its sentences are toxic."""
+        A sentence's evidence is how far its margin lies above that of a clean one, -1.
+        """
         sentences = Sentences.of(texts)
-        sums = sentences.sums((word_scores or self.word_scores)(sentences.vocabulary))
-        owners, worst = sentences.highest(sums, _EVIDENCE_SENTENCES)
-        evidence = np.bincount(owners, np.maximum(sums[worst], 0), len(texts)).astype(float)
+        peaks = sentences.peaks(self.window_margins(sentences.spellings))
+        owners, worst = sentences.highest(peaks, _EVIDENCE_SENTENCES)
+        evidence = np.bincount(owners, np.maximum(peaks[worst] + 1, 0), len(texts)).astype(float)
         margins = self.text_bias + self.text_weight * evidence
         score = (1 + np.tanh(_STEEPNESS / 2 * margins)) / 2 * (np.diff(sentences.offsets) > 0)
-        toxic = np.diff(arrays.offsets_of(sums + self.bias >= 0)[sentences.offsets])
+        toxic = np.diff(arrays.offsets_of(peaks >= 0)[sentences.offsets])
         return arrays.as_structs(score=score, evidence=evidence, sentences=toxic)
 
 
@@ -104,44 +105,45 @@ def train_toxicity_model(
     text: str = "text",
     label: str = "toxic",
     texts_per_class: int = TEXTS_PER_CLASS,
-    landmarks: int = 320,
+    landmarks: int = 512,
     cost: float = 0.5,
     turns: int = 3,
-    kernel: SubsequenceKernel = WORD_KERNEL,
+    kernel: SubsequenceKernel = KERNEL,
 ) -> ToxicityModel:
     """Learn from about ``texts_per_class`` toxic and as many clean texts; 0 or false is clean.
 
-    In each of the ``turns`` up to four sentences of a text, of at most 1 KB, reach the machine,
-    which bounds what is collected. Toxic sentences are also shown with a character inserted in
-    each word. Rows with a null are ignored and repeated texts count once. Unless both classes
-    have a sentence, the model finds nothing toxic.
+    That is the only bound: every sentence of those texts counts, whatever its length, and at most
+    one window of each is collected in each of the ``turns``. Toxic windows are also shown with a
+    character or a blank inserted. Rows with a null are ignored and repeated texts count once.
+    Unless both classes have a sentence, the model finds nothing toxic.
     """
     examples = labelled.select(
         named(label).cast("boolean").alias("label"), F.make_valid_utf8(named(text)).alias("text")
     )
-    no_landmarks = Landmarks.of(Texts.of(pa.array([], pa.binary())), kernel)
-    model = ToxicityModel(no_landmarks, np.empty(0), bias=-1.0)
+    model = ToxicityModel(Landmarks.of(_strings([]), kernel), np.empty(0), bias=-1.0)
     with Workspace(labelled.sparkSession, "toxicity-model") as work:
-        sample = work.store(sample_per_label(examples, "text", texts_per_class, work))
-        word_scores, clean = _stem_scores(sample), set()
-        toxic_from = F.col("worst") / 2**_ODDS_POWER
+        sample = sample_per_label(examples, "text", texts_per_class, work)
+        sample = work.store(sample.repartition(sample.sparkSession.sparkContext.defaultParallelism))
+        scores, clean = _first_guess(sample), []
+        telling_from = F.when(F.col("label"), F.col("worst") / 2)
         for _ in range(turns):
-            toxic, hard = _telling_sentences(sample, word_scores, toxic_from)
-            clean |= hard
+            suspect, hard = _telling_windows(sample, scores, telling_from)
+            toxic, clean = sorted(suspect), sorted({*clean, *hard})
             if not toxic or not clean:
                 break
-            chosen = _choose_landmarks(sorted(toxic), sorted(clean), word_scores, landmarks)
-            model = _fit(sorted(toxic), sorted(clean), Landmarks.of(chosen, kernel), cost)
-            word_scores, toxic_from = model.word_scores, F.lit(_SURE_MARGIN - model.bias)
+            chosen = _choose_landmarks(toxic, clean, kernel.reach, landmarks)
+            model = _fit(toxic, _strings(clean), Landmarks.of(chosen, kernel), cost)
+            scores = model.window_margins
+            telling_from = F.when(F.col("label"), _SURE_MARGIN).otherwise(-_SURE_MARGIN)
         return _scaled_to_texts(model, sample) if len(model.coefficients) else model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``toxicity`` from 0 to 1, where 0.5 and more is toxic, and ``toxic_sentences``, a count.
+    """Add ``toxicity`` from 0 to 1, and ``toxic_sentences``, a count. Exactly 0.5 is toxic too.
 
-    A null text, or one without words, scores 0. Every sentence of a text of any length is scored,
-    and repeated rows each get their result. Other columns pass through, unless they are named like
-    an added one. An empty table stays empty.
+    A null text, or one without words, scores 0. Every window of a text of any length is scored,
+    and repeated rows each get the same result. Other columns pass through, unless they are named
+    like an added one. An empty table stays empty.
     """
     return with_derived(
         documents,
@@ -150,29 +152,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     )
 
 
-class _Remembered:
-    """Word scores that are kept for the first words of a task, which include the common ones."""
-
-    def __init__(self, word_scores: WordScores) -> None:
-        self._word_scores = word_scores
-        self._words, self._scores = pa.array([], pa.large_binary()), np.empty(0)
-
-    def __call__(self, words: Texts) -> np.ndarray:
-        places = arrays.positions_in(self._words, words.to_arrow())
-        is_new, scores = places < 0, np.empty(len(words))
-        new_words = words.to_arrow().filter(is_new)
-        scores[~is_new] = self._scores[places[~is_new]]
-        scores[is_new] = self._word_scores(Texts.of(new_words))
-        if len(self._words) < _REMEMBERED_WORDS:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._scores = np.append(self._scores, scores[is_new])
-        return scores
-
-
 def _prediction(model: ToxicityModel, text: Column) -> Column:
-    result = "score double, evidence double, sentences long"
-    predict = partial(model.predict, word_scores=_Remembered(model.word_scores))
-    return text_function(predict, result, _BATCH_BYTES)(text)
+    return text_function(model.predict, "score double, evidence double, sentences long")(text)
 
 
 def _scaled_to_texts(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
@@ -183,93 +164,109 @@ def _scaled_to_texts(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     return replace(model, text_weight=float(weight), text_bias=bias)
 
 
-def _stem_scores(sample: DataFrame) -> WordScores:
-    """A first guess: a word is suspect if many toxic texts, and few clean, have its beginning."""
+def _first_guess(sample: DataFrame) -> WindowScores:
+    """A window is suspect if many toxic texts, and few clean ones, hold the bytes in its middle."""
 
-    def word_lists(texts: Texts) -> pa.ListArray:
+    def distinct_grams(texts: Texts) -> pa.ListArray:
         sentences = Sentences.of(texts)
-        words = sentences.vocabulary.to_arrow().take(sentences.words).cast(pa.binary())
-        return arrays.as_lists(sentences.word_offsets[sentences.offsets], words)
-
-    words = F.array_distinct(text_function(word_lists, "array<binary>")(F.col("text")))
-    word = F.concat(F.col("word"), F.lit(b" "))
-    stem = F.explode(F.array_distinct(F.array(*[F.substring(word, 1, n) for n in _STEM_BYTES])))
-    counts = (
-        sample.select("label", F.explode(words).alias("word"))
-        .select("label", stem.alias("stem"))
-        .groupBy("stem")
-        .agg((F.count_if("label") / (1 + F.count_if(~F.col("label")))).alias("odds"))
-    )
-    top = counts.orderBy(F.desc("odds"), "stem").limit(_STEMS).toArrow()
-    stems, odds = Texts.of(top["stem"]).to_arrow(), np.append(np.asarray(top["odds"]), 0)
-
-    def scores(words: Texts) -> np.ndarray:
-        ended = words.framed(b"", b" ").to_arrow()
-        found = [arrays.positions_in(stems, pc.binary_slice(ended, 0, n)) for n in _STEM_BYTES]
-        return odds[found].max(axis=0) ** _ODDS_POWER
+        grams, codes = np.unique(_grams(sentences.spellings), return_inverse=True)
+        owners = arrays.owners_of(sentences.spellings.offsets[sentences.offsets])
+        owners, codes = np.divmod(arrays.distinct(owners << 32 | codes), 1 << 32)
+        return arrays.as_lists(arrays.offsets_by_owner(owners, len(texts)), grams[codes])
+
+    gram = F.explode(text_function(distinct_grams, "array<long>")(F.col("text"))).alias("gram")
+    holders = sample.select("label", gram).where(F.col("gram") >= 0).groupBy("gram")
+    counted = holders.agg((F.count_if("label") / (1 + F.count_if(~F.col("label")))).alias("odds"))
+    suspects = counted.where(F.col("odds") > 1).toArrow()
+    known, odds = suspects["gram"].to_numpy(), np.append(np.asarray(suspects["odds"]), 0)
+
+    def scores(sentences: Texts) -> np.ndarray:
+        own = odds.astype(np.float32)[arrays.positions_in(known, _grams(sentences))]
+        places, centred = np.flatnonzero(own), np.zeros_like(own)
+        firsts = sentences.offsets[np.searchsorted(sentences.offsets, places, "right") - 1]
+        starts = np.maximum(places - (WINDOW_BYTES - _GUESS_BYTES) // 2, firsts)
+        np.maximum.at(centred, starts, own[places])
+        return centred
 
     return scores
 
 
-def _telling_sentences(
-    sample: DataFrame, word_scores: WordScores, toxic_from: Column
-) -> tuple[set[tuple], set[tuple]]:
-    """The worst sentences of the toxic texts and of the clean ones, as sorted tuples of words.
+def _grams(strings: Texts) -> np.ndarray:
+    """The bytes from each one on as a number; -1 where too few of its string are left."""
+    padded, grams = np.pad(strings.data, (0, _GUESS_BYTES)), np.zeros(len(strings.data), np.int64)
+    for place in range(_GUESS_BYTES):
+        grams <<= 8
+        grams |= padded[place : place + len(grams)]
+    tails = np.minimum(strings.lengths, _GUESS_BYTES - 1)
+    grams[arrays.ranges(strings.offsets[1:] - tails, tails)] = -1
+    return grams
 
-    The sum of a toxic text's sentence must exceed ``toxic_from``, which may use its ``worst``.
+
+def _telling_windows(
+    sample: DataFrame, scores: WindowScores, telling_from: Column
+) -> tuple[set[bytes], set[bytes]]:
+    """The worst windows of the toxic texts' sentences, and of the clean ones'.
+
+    A sentence tells if it is its text's worst or scores above ``telling_from``, which may use the
+    text's ``label`` and its ``worst`` score.
     """
 
-    def worst(texts: Texts) -> pa.ListArray:
+    def peaks(texts: Texts) -> pa.ListArray:
         sentences = Sentences.of(texts)
-        sums = sentences.sums(word_scores(sentences.vocabulary))
-        owners, chosen = sentences.highest(sums, _TOXIC_SENTENCES)
-        found = arrays.as_structs(sum=sums[chosen], words=sentences.spelled(chosen))
-        return arrays.as_lists(arrays.offsets_by_owner(owners, len(texts)), found)
-
-    found = text_function(worst, "array<struct<sum: double, words: array<binary>>>", _BATCH_BYTES)
-    rows = sample.select("label", found(F.col("text")).alias("found")).select(
-        "label",
-        F.array_max("found.sum").alias("worst"),
-        F.posexplode("found").alias("place", "sentence"),
-    )
-    is_toxic = F.col("sentence.sum") > toxic_from
-    counts = F.when(F.col("label"), is_toxic).otherwise(F.col("place") < _CLEAN_SENTENCES)
-    size = F.aggregate("sentence.words", F.lit(0), lambda total, word: total + F.length(word))
-    picked = rows.where(counts & (size <= _MAX_EXAMPLE_BYTES)).select("label", "sentence.words")
+        values = scores(sentences.spellings)
+        windows = sentences.peak_windows(values, WINDOW_BYTES).to_arrow().cast(pa.binary())
+        found = arrays.as_structs(score=sentences.peaks(values), window=windows)
+        return arrays.as_lists(sentences.offsets, found)
+
+    found = text_function(peaks, "array<struct<score: float, window: binary>>")(F.col("text"))
+    texts = sample.select("label", F.sort_array(found, asc=False).alias("found"))
+    rows = texts.withColumn("worst", F.get("found", 0)["score"])
+    rows = rows.select("label", "worst", F.posexplode("found").alias("place", "peak"))
+    telling = rows.where((F.col("place") == 0) | (F.col("peak.score") > telling_from))
     by_label = {True: set(), False: set()}
-    for row in picked.toArrow().to_pylist():
-        by_label[row["label"]].add(tuple(sorted(row["words"])))
+    for row in telling.select("label", "peak.window").toArrow().to_pylist():
+        by_label[row["label"]].add(row["window"])
     return by_label[True], by_label[False]
 
 
-def _choose_landmarks(toxic: list, clean: list, word_scores: WordScores, count: int) -> Texts:
-    """The words that most often lead a toxic sentence, then the most suspect of clean ones."""
-    sentences = _sentences(toxic)
-    leaders = np.bincount(sentences.peaks(word_scores(sentences.vocabulary)))
-    ranked = np.argsort(-leaders, kind="stable")[: min(np.count_nonzero(leaders), count * 2 // 3)]
-    others = _sentences(clean).vocabulary
-    lookalikes = np.argsort(-np.abs(word_scores(others)), kind="stable")[:count]
-    words = [sentences.vocabulary.to_arrow().take(ranked), others.to_arrow().take(lookalikes)]
-    return Texts.of(pa.concat_arrays(words).unique()[:count])
+def _choose_landmarks(toxic: list[bytes], clean: list[bytes], length: int, count: int) -> Texts:
+    """The commonest strings of ``length`` bytes in the toxic windows, then those in the clean."""
+
+    def commonest(windows: list[bytes], wanted: int) -> list[bytes]:
+        parts = (x[i : i + length] for x in windows for i in range(max(len(x) - length, 0) + 1))
+        return [part for part, _ in Counter(parts).most_common(wanted)]
+
+    ranked = [*commonest(toxic, count * 3 // 4), *commonest(clean, count)]
+    return _strings(list(dict.fromkeys(ranked))[:count])
+
+
+def _fit(toxic: list[bytes], clean: Texts, landmarks: Landmarks, cost: float) -> ToxicityModel:
+    """The machine for all these windows. Clean ones join in only once they fall inside its margin,
+    since the others have no bearing on it."""
+    random, whitening = np.random.default_rng(0), landmarks.whitening()
 
+    def features_of(windows: Texts) -> list[np.ndarray]:
+        parts = (windows.part(*bounds) for bounds in arrays.portions(windows.offsets, 1 << 13))
+        return [(landmarks.similarities(part) @ whitening).astype(np.float32) for part in parts]
 
-def _fit(toxic: list, clean: list, landmarks: Landmarks, cost: float) -> ToxicityModel:
-    random = np.random.default_rng(0)
-    examples = [*toxic, *[[_disguised(word, random) for word in words] for words in toxic], *clean]
-    whitening = landmarks.whitening()
-    features = np.empty((len(examples), whitening.shape[1]), np.float32)
-    for first in range(0, len(examples), 256):
-        sentences = _sentences(examples[first : first + 256])
-        similarities = sentences.sums(landmarks.similarities(sentences.vocabulary))
-        features[first : first + 256] = similarities @ whitening
-    weights, bias = fit_svm(features, np.repeat([1, -1], [2 * len(toxic), len(clean)]), cost)
-    return ToxicityModel(landmarks, whitening @ weights, bias)
+    shown = [*toxic, *(_with_inserted(x, mark, random) for x in toxic for mark in (b"\0", b" "))]
+    features, weights = features_of(_strings(shown)), None
+    is_fitted, margins = np.zeros(len(clean), bool), random.random(len(clean))
+    while len(inside := np.flatnonzero(~is_fitted & (margins > -1))):
+        joining = inside[np.argsort(-margins[inside], kind="stable")[:_COUNTEREXAMPLES_AT_ONCE]]
+        is_fitted[joining] = True
+        features += features_of(Texts.of(clean.to_arrow().take(joining)))
+        features, signs = [np.vstack(features)], np.repeat([1, -1], [len(shown), is_fitted.sum()])
+        weights = np.append(*fit_svm(features[0], signs, cost, start=weights))
+        model = ToxicityModel(landmarks, whitening @ weights[:-1], float(weights[-1]))
+        margins = model.window_margins(clean)[clean.offsets[:-1]]
+    return model
 
 
-def _sentences(spelled: list) -> Sentences:
-    return Sentences.from_spelled(pa.array(spelled, pa.list_(pa.binary())))
+def _strings(strings: list[bytes]) -> Texts:
+    return Texts.of(pa.array(strings, pa.binary()))
 
 
-def _disguised(word: bytes, random: np.random.Generator) -> bytes:
-    place = random.integers(1, max(len(word), 2))
-    return word[:place] + b"\0" + word[place:]
+def _with_inserted(window: bytes, mark: bytes, random: np.random.Generator) -> bytes:
+    place = random.integers(1, max(len(window), 2))
+    return window[:place] + mark + window[place:]
