@@ -1,9 +1,12 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute_force, made_up
+from tests.plans.test_plan_shapes import physical_plan
 from tests.support.compare import assert_same_rows, values_of
-from tidegauge.llm import queries
+from tidegauge.llm import arrays, queries
+from tidegauge.llm.automaton import Automaton
 from tidegauge.llm.decontamination import find_contamination, without_spans
 
 # Made up for the test: benchmark items, and texts that quote them.
@@ -45,6 +48,32 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, max_benchma
     assert not expected
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_the_automaton_reports_every_occurrence_once(seed):
+    draw = np.random.default_rng(seed)
+    source, text = draw.integers(0, 2, 60), draw.choice([-1, 0, 1], 900, p=[0.01, 0.49, 0.5])
+    starts, lengths = draw.integers(0, 50, 25), draw.integers(1 + seed % 3, 11, 25)
+    offsets = arrays.offsets_of([0, 300, 1, 0, 599])
+    automaton, patterns = Automaton.build(source, starts, lengths)
+    expected = {
+        (place + length, pattern)
+        for start, length, pattern in zip(starts, lengths, patterns, strict=True)
+        for first, end in zip(offsets, offsets[1:], strict=False)
+        for place in range(first, end - length + 1)
+        if (text[place : place + length] == source[start : start + length]).all()
+    }
+    assert sorted(zip(*automaton.matches(text, offsets), strict=True)) == sorted(expected)
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan_and_no_copy_of_the_corpus(spark):
+    words = made_up.words(400_000, 4)
+    items = [(n, " ".join(words[40 * n : 40 * n + 40])) for n in range(10_000)]
+    documents = made_up.documents(spark, ["clean", " ".join(words[399_950:])])
+    found = find_contamination(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert (found.inputFiles(), physical_plan(found).count("ArrowEvalPython")) == ([], 1)
+    assert values_of(found, "item_ids") == [[], [9998, 9999]]
+
+
 def test_spans_point_into_the_original_text(spark):
     documents = made_up.documents(spark, ["🙂é: WHO wrote   it? ü (Ann\nLee).", "clean", None])
     items = spark.createDataFrame(

@@ -5,13 +5,10 @@ Each text is normalised and scanned once, where it is stored, and nothing is shu
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
 from typing import Self
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import array_sum, named
 from tidegauge.llm import arrays
+from tidegauge.llm.automaton import Automaton
 from tidegauge.llm.frames import with_derived
 from tidegauge.llm.texts import ALPHANUMERIC_RUNS, Texts, text_function
 from tidegauge.scratch import materialize
@@ -26,9 +24,6 @@ from tidegauge.scratch import materialize
 # Half-open ranges, from 0, of words and of the original text's characters.
 SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 
-# The automaton reads a word as this many letters, which keeps its states few and narrow.
-_LETTERS = 3
-
 
 def find_contamination(
     documents: DataFrame,
@@ -37,7 +32,7 @@ def find_contamination(
     text: str = "text",
     item_id: str = "item_id",
     item_texts: Sequence[str] = ("text",),
-    max_benchmark_bytes: int = 1 << 20,
+    max_benchmark_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Add ``n_words``, the ``spans`` that hold benchmark windows, ``n_hit`` and ``item_ids``.
 
@@ -46,8 +41,8 @@ def find_contamination(
     ``window_words``; one with fewer words is one window. ``n_hit`` counts the words in the spans,
     and ``item_ids`` lists, in order, the items that have a window in the text.
 
-    An automaton takes about 300 times the bytes of its texts. ``max_benchmark_bytes`` bounds what
-    is broadcast: a larger benchmark is dealt to several automata, with a stored pass for each.
+    The automaton takes about 20 times the bytes of its texts. ``max_benchmark_bytes`` bounds what
+    is broadcast: only a benchmark beyond that is dealt to several, with a stored pass for each.
 
     A null or empty text, of a document or of an item, has no words. An item without an id marks
     words but is not listed. Repeated items count once; repeated documents each get their result.
@@ -91,12 +86,12 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 @dataclass(frozen=True)
 class WindowAutomaton:
-    """The windows of some items. ``item_offsets`` groups ``item_ids`` by window."""
+    """The windows of some items. ``item_offsets`` groups ``items``, their numbers, by window."""
 
-    automaton: ahocorasick.Automaton
+    automaton: Automaton
     vocabulary: pa.Array
-    window_lengths: np.ndarray
     item_offsets: np.ndarray
+    items: np.ndarray
     item_ids: pa.Array
 
     @classmethod
@@ -104,37 +99,21 @@ class WindowAutomaton:
         """The automaton of all windows of the texts."""
         words = texts.words(ALPHANUMERIC_RUNS)
         codes, vocabulary = words.spellings.encoded()
-        letters = _spelled(codes, len(vocabulary))
-        items_by_window = defaultdict(set)
-        for item, (first, end) in enumerate(pairwise(words.offsets.tolist())):
-            if length := min(window_words, end - first):
-                for start in range(first, end - length + 1):
-                    window = letters[start * _LETTERS : (start + length) * _LETTERS]
-                    items_by_window[window].add(item)
-
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(items_by_window):
-            automaton.add_word(window, number)
-        automaton.make_automaton()
-        return cls(
-            automaton,
-            vocabulary.to_arrow(),
-            np.fromiter(map(len, items_by_window), np.int64) // _LETTERS,
-            arrays.offsets_of(np.fromiter(map(len, items_by_window.values()), np.int64)),
-            ids.take(np.fromiter(chain.from_iterable(items_by_window.values()), np.int64)),
-        )
+        lengths = np.minimum(words.counts, window_words)
+        counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
+        items = np.repeat(np.arange(len(texts)), counts)
+        starts = arrays.ranges(words.offsets[:-1], counts)
+        automaton, windows = Automaton.build(codes, starts, lengths[items])
+        windows, items = np.divmod(arrays.distinct(windows << 32 | items), 1 << 32)
+        by_window = arrays.run_offsets(windows).astype(np.int32)
+        return cls(automaton, vocabulary.to_arrow(), by_window, items.astype(np.int32), ids)
 
     def scan(self, texts: Texts) -> pa.StructArray:
         """Each text's word count, its merged spans, and the items of the windows found in it."""
         words = texts.words(ALPHANUMERIC_RUNS)
         codes = arrays.positions_in(self.vocabulary, words.spellings.to_arrow())
-        letters = _spelled(codes, len(self.vocabulary))
-        found = self.automaton.iter(letters) if len(self.window_lengths) else ()
-        last_letters, windows = np.fromiter(found, np.dtype((np.int64, 2))).T
-        ends = last_letters // _LETTERS + 1
-        firsts = ends - self.window_lengths[windows]
-        in_one_text = words.text_of(firsts) == words.text_of(ends - 1)
-        firsts, ends, windows = firsts[in_one_text], ends[in_one_text], windows[in_one_text]
+        ends, windows = self.automaton.matches(codes, words.offsets)
+        firsts = ends - self.automaton.lengths[windows]
         item_ids = self._items(words.text_of(firsts), windows, len(texts))
 
         owners, firsts, ends = arrays.merged_spans_by_list(words.offsets, firsts, ends)
@@ -150,19 +129,7 @@ class WindowAutomaton:
         pairs = arrays.distinct(owners << 32 | windows)
         which, entries = arrays.entries_of(self.item_offsets, pairs & 0xFFFFFFFF)
         offsets = arrays.offsets_by_owner(pairs[which] >> 32, count)
-        return arrays.as_lists(offsets, self.item_ids.take(entries))
-
-
-def _spelled(codes: np.ndarray, vocabulary_size: int) -> str:
-    """Word numbers, with -1 for a foreign word, as letters.
-
-    Each digit has an alphabet of its own, so a match can only begin where a word does.
-    """
-    base = math.floor((vocabulary_size + 1) ** (1 / _LETTERS)) + 1
-    places = np.arange(_LETTERS)
-    digits = np.arange(vocabulary_size + 1)[:, None] // base**places % base
-    spellings = (1 + digits + base * places).astype("<u2")
-    return spellings.take(codes + 1, axis=0).tobytes().decode("utf-16-le")
+        return arrays.as_lists(offsets, self.item_ids.take(self.items[entries]))
 
 
 def _hits(text: Column, items: DataFrame, window_words: int) -> Column:
@@ -171,8 +138,14 @@ def _hits(text: Column, items: DataFrame, window_words: int) -> Column:
     automaton = WindowAutomaton.build(ids, Texts.of(table["text"]), window_words)
     id_type = items.schema["id"].dataType.simpleString()
     result = f"n_words long, spans {SPANS}, item_ids array<{id_type}>"
-    shared = items.sparkSession.sparkContext.broadcast(vars(automaton))
-    return text_function(lambda texts: WindowAutomaton(**shared.value).scan(texts), result)(text)
+    # Plain arrays are sent, since a broadcast does not carry the code of a class along.
+    states, *others = vars(automaton).values()
+    shared = items.sparkSession.sparkContext.broadcast([tuple(states), *others])
+
+    def scan(texts: Texts) -> pa.StructArray:
+        return WindowAutomaton(Automaton(*shared.value[0]), *shared.value[1:]).scan(texts)
+
+    return text_function(scan, result)(text)
 
 
 def _combined(hits: Column, more: Column) -> Column:
