@@ -1,4 +1,5 @@
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -93,3 +94,22 @@ def test_the_query_matches_brute_force(spark, data_dir, sql):
     rows = [tuple(row.values()) for row in sql("SELECT vec_id, embedding, label FROM embeddings")]
     expected = brute_force.similar_vectors(rows, 0.93)
     assert_same_rows(queries.embedding_groups(spark, data_dir), expected)
+
+
+def test_the_query_finds_the_links_of_vectors_of_two_lengths_through_an_index_each(
+    spark, tmp_path, monkeypatch
+):
+    fitted, fit = [], MultiIndex.fit
+    monkeypatch.setattr(
+        embedding_dedup,
+        "MultiIndex",
+        SimpleNamespace(fit=lambda sample, size: fitted.append(sample.shape) or fit(sample, size)),
+    )
+    bases = [directions(150, 24), directions(100, 10)]
+    vectors = [x for base in bases for x in [*base, *turned(base[:40], 0.995), *base[:6]]]
+    rows = [(key, vector.tolist(), key % 2) for key, vector in enumerate(vectors)]
+    table(spark, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = brute_force.similar_vectors(rows, 0.93)
+    assert sum(row["n_links"] for row in expected) > 200
+    assert_same_rows(queries.embedding_groups(spark, str(tmp_path)), expected)
+    assert sorted(fitted) == [(140, 10), (190, 24)]

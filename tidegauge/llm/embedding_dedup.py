@@ -9,11 +9,13 @@ A *crowd* is a group of near copies too large for a tile. Its points lie within
 angle of one centre, so they are all linked: they are counted, and compared only with outsiders.
 """
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,15 +59,16 @@ def find_similar_vectors(
     Vectors are linked if their cosine, in double precision, is at least ``cosine`` and they agree
     in the column ``within``. A component is named after its smallest key, and that row is kept.
 
-    The index is fitted on at most ``sample_size`` vectors, with about ``cell_size`` points to a
-    cell, and holds every row. The number of cells to visit is measured on the sample: enough to
+    Each length of vector has an index, with about ``cell_size`` points to a cell, that holds all
+    its rows. They are fitted on about ``sample_size`` vectors, or on eight for each codeword if a
+    codebook needs more. The number of cells to visit is measured on the sample: enough to
     find ``recall`` of the pairs that brute force finds there, and of pairs just at the threshold.
     No link is false. ``block_size`` bounds the side of a tile and does not change the result.
 
     A vector that is null, empty, zero or has a null or non-finite component is linked with nothing
-    and kept, and so is a row with a null key or a null in ``within``. Vectors of another length
-    than the commonest are compared exhaustively with those of their own. A repeated row is linked
-    with its repeats. Other columns are ignored, and an empty table stays empty.
+    and kept, and so is a row with a null key or a null in ``within``. Only vectors of equal length
+    are linked, and a cosine that just equals ``cosine`` links. A repeated row is linked with its
+    repeats. Other columns are ignored, and an empty table stays empty.
     """
     if not (0 < cosine <= 1 and 0 < recall <= 1):
         raise ValueError("cosine and recall must be above 0 and at most 1")
@@ -157,20 +160,38 @@ def _placement(
     cell_size: int,
     block_size: int,
 ) -> Column:
-    """Fit the index, and give each point's ``crowd`` and the ``cells`` to visit, its own first."""
-    sizes = points.groupBy("space").count()
-    by_length = sizes.groupBy("space.length").agg(F.sum("count").alias("all"), F.max("count"))
-    commonest = by_length.orderBy(F.desc("all"), "length").first()
-    one_cell = F.struct(F.array(F.lit(0)), F.lit(_NO_CROWD)).cast(_PLACE)
-    if commonest is None:
-        return one_cell
-    length, total, largest_space = commonest
-    is_indexed, chance = F.col("space.length") == length, uniform("fingerprint")
-    drawn = points.where(is_indexed & (chance < 1.1 * sample_size / total))
-    sample = _matrix(drawn.orderBy(chance).limit(sample_size).select("vector").toArrow()["vector"])
-
-    affordable = sample_size // _SAMPLE_PER_CODEWORD
-    codewords = max(_MIN_CODEWORDS, min(math.isqrt(largest_space // cell_size), affordable))
+    """Fit an index per length, and give each point's ``crowd`` and ``cells``, its own first."""
+    length, chance = F.col("space.length"), uniform("fingerprint")
+    by_length = points.groupBy("space").count().groupBy(length).agg(F.sum("count"), F.max("count"))
+    sizes, placers = by_length.collect(), {}
+    everything = sum(total for _, total, _ in sizes)
+    codewords = {x: max(_MIN_CODEWORDS, math.isqrt(most // cell_size)) for x, _, most in sizes}
+    rates = {
+        x: max(sample_size / everything, _SAMPLE_PER_CODEWORD * codewords[x] / total)
+        for x, total, _ in sizes
+    }
+    rate = F.from_json(F.lit(json.dumps(rates)), "map<string, double>")[length.cast("string")]
+    drawn = points.where(chance < rate).select(length, chance.alias("chance"), "vector").toArrow()
+    for own, total, _ in sizes:
+        sample = _matrix(drawn.filter(pc.field("length") == own).sort_by("chance")["vector"])
+        sightings = max(_MIN_CROWD_SIGHTINGS, block_size * len(sample) / total)
+        placers[own] = _placer(sample, codewords[own], cosine, recall, sightings)
+
+    def place(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for first in range(0, len(column), _BATCH_ROWS):
+                vectors = column.slice(first, _BATCH_ROWS)
+                lengths = pc.list_value_length(vectors).to_numpy()
+                parts = [placers[x](vectors.filter(lengths == x)) for x in arrays.distinct(lengths)]
+                yield pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
+
+    return F.arrow_udf(place, _PLACE)(F.col("vector"))
+
+
+def _placer(
+    sample: np.ndarray, codewords: int, cosine: float, recall: float, crowd_sightings: float
+) -> Callable[[pa.Array], pa.StructArray]:
+    """Fit the index of one length, and measure how many cells the target recall needs."""
     index, queries = MultiIndex.fit(sample, codewords), sample[:_CALIBRATION_QUERIES]
     visits = max(
         index.visits_for(*farthest_partners(queries, sample, cosine), recall),
@@ -178,20 +199,15 @@ def _placement(
     )
     # The cosine of half the linking angle, with room for rounding.
     reach = math.sqrt((1 + cosine) / 2) + 1e-9
-    sightings = max(_MIN_CROWD_SIGHTINGS, block_size * len(sample) / total)
-    centres = dense_centres(queries, sample, reach, sightings)
+    centres = dense_centres(queries, sample, reach, crowd_sightings)
 
-    def place(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            for first in range(0, len(column), _BATCH_ROWS):
-                vectors = _matrix(column.slice(first, _BATCH_ROWS))
-                nearness = np.column_stack([np.full(len(vectors), reach), vectors @ centres.T])
-                cells = arrays.rows_as_lists(index.nearest_cells(vectors, visits))
-                yield arrays.as_structs(cells=cells, crowd=nearness.argmax(axis=1) + _NO_CROWD)
-
-    stand_in = F.array_repeat(F.lit(1).cast("float"), length)
-    placed = F.arrow_udf(place, _PLACE)(F.when(is_indexed, F.col("vector")).otherwise(stand_in))
-    return F.when(is_indexed, placed).otherwise(one_cell)
+    def place(column: pa.Array) -> pa.StructArray:
+        vectors = _matrix(column)
+        nearness = np.column_stack([np.full(len(vectors), reach), vectors @ centres.T])
+        cells = arrays.rows_as_lists(index.nearest_cells(vectors, visits))
+        return arrays.as_structs(cells=cells, crowd=nearness.argmax(axis=1) + _NO_CROWD)
+
+    return place
 
 
 def _visitors_and_residents(placed: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
