@@ -16,3 +16,17 @@ def test_chains_stars_and_loops_resolve_across_partitions(spark):
     with scoped_settings(spark, apart), Workspace(spark, "test") as work:
         found = connected_components(given, work).collect()
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)
+
+
+def test_the_links_of_a_hub_do_not_land_on_one_key(spark, monkeypatch):
+    links, heaviest = spark.range(30_000).selectExpr("50000L AS node", "id AS root"), []
+    repartition = type(links).repartition
+
+    def measured(rows, key):
+        heaviest.append(rows.groupBy(key).count().agg({"count": "max"}).first()[0])
+        return repartition(rows, key)
+
+    monkeypatch.setattr(type(links), "repartition", measured)
+    with Workspace(spark, "test") as work:
+        assert connected_components(links, work).where("root = 0").count() == 30_000
+    assert max(heaviest) < 100

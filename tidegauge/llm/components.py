@@ -29,8 +29,9 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     ).where(F.col("node") != F.col("root"))
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
-        stars = work.store(by_node.mapInArrow(_contract, LINKS))
+        # Contracted first, a node is the key of one link per batch, however many it has.
+        by_node = links.mapInArrow(_contract, LINKS).repartition("node")
+        stars = work.store(by_node.sortWithinPartitions("node").mapInArrow(_contract_nodes, LINKS))
         unsettled = work.store(_unsettled(stars))
         if unsettled.isEmpty():
             return stars.groupBy("node").agg(F.min("root").alias("root"))
@@ -45,8 +46,12 @@ def star_links(nodes: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[moved], "root": nodes[labels[moved]]})
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for links in whole_groups(batches, "node", _BATCH_BYTES):
+def _contract_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _contract(whole_groups(batches, "node", _BATCH_BYTES))
+
+
+def _contract(batches: Iterator[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch]:
+    for links in batches:
         ends = np.stack([links["node"].to_numpy(), links["root"].to_numpy()])
         nodes, (left, right) = np.unique(ends, return_inverse=True)
         yield star_links(nodes, joined_labels(np.arange(len(nodes)), left, right))
