@@ -7,19 +7,22 @@ from tests.llm import brute_force, made_up
 from tests.support.compare import assert_same_rows, values_of
 from tidegauge.llm import queries
 from tidegauge.llm.license_notices import PHRASES, TEMPLATES
-from tidegauge.llm.licenses import block_step, scan_licenses
+from tidegauge.llm.licenses import scan_licenses
 
 
 def every_matching_block(text, templates, share: str) -> list[tuple]:
     words, found = brute_force.alphanumeric_words(text), []
     for label, wording in templates:
-        template = brute_force.alphanumeric_words(wording)
-        step, wanted = block_step(len(template)), set(template)
+        template, own = brute_force.alphanumeric_words(wording), []
+        width, wanted = int(len(template) / Fraction(share)), set(template)
         needed = Fraction(share) * len(wanted)
-        for first in range(0, len(words), step) if len(wanted & set(words)) >= needed else ():
-            block = words[first : first + 2 * step]
+        starts = range(max(len(words) - width, 0) + 1)
+        for first in starts if len(wanted & set(words)) >= needed else ():
+            block = words[first : first + width]
             if (overlap := len(wanted.intersection(block))) >= needed:
-                found.append((label, first, first + len(block), overlap / len(wanted)))
+                _, start, _, best = own.pop() if own and first < own[-1][2] else (0, first, 0, 0)
+                own.append((label, start, first + len(block), max(best, overlap / len(wanted))))
+        found += own
     return sorted(found)
 
 
@@ -54,6 +57,25 @@ def test_notices_are_found_through_line_breaks_and_edits(spark):
     assert set(values_of(found, "label")) == {"label"}
 
 
+def test_labels_name_the_version_and_do_not_depend_on_where_a_notice_starts(spark):
+    header = (
+        "under the terms of the GNU {} Public License as published by the Free Software "
+        "Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    cases = {
+        "under the terms of the GNU General Public License, version 2": ["gpl", "gpl-2.0"],
+        header.format("General", 2): ["gpl", "gpl-2.0"],
+        header.format("General", 3): ["gpl", "gpl-3.0"],
+        header.format("Lesser General", 2.1): ["gpl", "lgpl"],
+        header.format("Affero General", 3): ["agpl", "gpl"],
+        "Released under the MIT License. Licensed under CC BY-SA": ["cc-by", "cc-by-sa", "mit"],
+        "MIT students under the age of 21 need a license to drive.": [],
+    }
+    texts = ["word " * n + notice + " word" * (n % 3) for notice in cases for n in range(20)]
+    found = values_of(scan_licenses(made_up.documents(spark, texts)), "labels")
+    assert found == [labels for labels in cases.values() for _ in range(20)]
+
+
 def test_empty_tables_and_empty_templates(spark):
     assert scan_licenses(made_up.documents(spark, [])).collect() == []
     assert values_of(scan_licenses(made_up.documents(spark, ["cc by"]), (), ()), "labels") == [[]]

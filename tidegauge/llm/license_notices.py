@@ -7,16 +7,22 @@ PHRASES = (
     ("reserved", "all rights reserved"),
 )
 
+# The sentence by which source files name a GNU licence and its version.
+_GNU_HEADER = "GNU {} Public License as published by the Free Software Foundation either version {}"
+
 # The customary notices and opening sentences of common public licences.
 TEMPLATES = (
-    ("agpl", "under the GNU Affero General Public License"),
+    ("agpl", "GNU Affero General Public License"),
+    ("agpl", _GNU_HEADER.format("Affero General", 3)),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    ("cc-by", "under a Creative Commons Attribution License"),
+    ("cc-by", "Creative Commons Attribution License"),
+    ("cc-by", "Creative Commons Attribution 3.0 Unported"),
+    ("cc-by", "Creative Commons Attribution 4.0 International"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nc", "Licensed under CC BY-NC"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
@@ -24,15 +30,20 @@ TEMPLATES = (
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("gpl-2.0", "under the GNU General Public License, version 2"),
-    ("gpl-3.0", "under the GNU General Public License, version 3"),
+    ("gpl-2.0", "GNU General Public License, version 2"),
+    ("gpl-2.0", _GNU_HEADER.format("General", 2)),
+    ("gpl-3.0", "GNU General Public License, version 3"),
+    ("gpl-3.0", _GNU_HEADER.format("General", 3)),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
-    ("lgpl", "under the GNU Lesser General Public License"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", _GNU_HEADER.format("Lesser General", 2.1)),
+    ("lgpl", _GNU_HEADER.format("Lesser General", 3)),
     ("mit", "under the MIT License"),
+    ("mit", "under the terms of the MIT License"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "

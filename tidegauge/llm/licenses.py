@@ -41,10 +41,14 @@ def scan_licenses(
 
     Words are runs of letters, digits and characters beyond ASCII, with A-Z in lower case. A phrase
     is found wherever its words stand in a row. A template is found in every block that holds
-    ``min_containment`` of its distinct words, in any order. Its blocks start every ``block_step``
-    words and are two steps long, so one of them holds any copy of it whole, however the lines
-    break. ``labels`` lists the distinct labels of both kinds in order, and ``score`` is the best
-    containment: 1 for a phrase, and 0 without a notice.
+    ``min_containment`` of its distinct words, in any order. A block starts at every word, and is
+    as long as the template over ``min_containment``, rounded down. Blocks of one template that
+    overlap make one notice, with their best containment.
+
+    ``labels`` lists the distinct labels of both kinds in order. A template's label is left out if
+    most of its notice lies in that of a better match, or of an equal match with more words: the
+    header of one version nearly holds that of another. ``score`` is the best containment: 1 for a
+    phrase, and 0 without a notice.
 
     A null or empty text has no words. Texts of any length are scanned whole, and repeated rows
     each get their result. Other columns pass through, unless they are named like an added one.
@@ -69,10 +73,10 @@ def scan_licenses(
         tokens[: len(phrases)],
         _indexes(dict(enumerate(tokens[len(phrases) :], len(phrases))), min_containment),
     )
-    result = f"n_words long, phrases {NOTICES}, templates {NOTICES}"
+    result = f"n_words long, phrases {NOTICES}, templates {NOTICES}, best {NOTICES}"
 
     def columns(found: Column) -> dict[str, Column]:
-        both = F.concat(found["phrases"], found["templates"])
+        both = F.concat(found["phrases"], found["best"])
         return {
             "n_words": found["n_words"],
             "phrase_notices": found["phrases"],
@@ -90,19 +94,14 @@ def labels_of(notices: Column) -> Column:
     return F.sort_array(F.array_distinct(notices["label"]))
 
 
-def block_step(template_words: int) -> int:
-    """The distance between a template's blocks: a power of two that is at least its length."""
-    return max(8, 1 << (template_words - 1).bit_length())
-
-
 @dataclass(frozen=True)
 class _TemplateIndex:
-    """Templates with one block step, as sorted sets of tokens, and a list of their prefixes.
+    """Templates with one block width, as sorted sets of tokens, and a list of their prefixes.
 
     ``prefix_offsets`` groups by token the entries of ``tokens`` that lie in a prefix.
     """
 
-    step: int
+    width: int
     notices: np.ndarray
     tokens: np.ndarray
     offsets: np.ndarray
@@ -111,7 +110,7 @@ class _TemplateIndex:
     prefix_offsets: np.ndarray
 
     @classmethod
-    def build(cls, step: int, templates: dict[int, np.ndarray], min_containment: float) -> Self:
+    def build(cls, width: int, templates: dict[int, np.ndarray], min_containment: float) -> Self:
         sets = [arrays.distinct(tokens) for tokens in templates.values()]
         share = Fraction(str(min_containment))
         needed = np.array([math.ceil(share * len(tokens)) for tokens in sets])
@@ -120,25 +119,38 @@ class _TemplateIndex:
         entries = np.flatnonzero(offsets[owners + 1] - np.arange(len(tokens)) >= needed[owners])
         entries = entries[np.argsort(tokens[entries], kind="stable")]
         by_token = arrays.offsets_by_owner(tokens[entries], tokens.max() + 1)
-        return cls(step, np.array(list(templates)), tokens, offsets, needed, entries, by_token)
+        return cls(width, np.array(list(templates)), tokens, offsets, needed, entries, by_token)
 
     def join(self, words: Words, places: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Rows of notice, first word, end word, overlap and size for the blocks that match.
+        """Rows of notice, first word, end word, overlap and size for the stretches that match.
 
-        ``places`` are the words that are ``tokens``; no other word can add to an overlap.
+        ``places`` are the words that have one of the ``tokens``; no other can add to an overlap.
+        Only blocks around a token of some template's prefix are formed at all.
         """
-        zero = words.offsets[words.text_of(places)]
-        own_block = places - (places - zero) % self.step
-        blocks = np.concatenate([own_block, np.maximum(own_block - self.step, zero)])
-        members = arrays.distinct(blocks << 32 | np.tile(tokens, 2))
+        in_prefix = np.append(np.diff(self.prefix_offsets) > 0, False)
+        rare = places[in_prefix.take(tokens[places], mode="clip")]
+        zero, end = (words.offsets[words.text_of(rare) + side] for side in (0, 1))
+        latest = np.minimum(rare, np.maximum(end - self.width, zero))
+        firsts, lasts = arrays.merged_spans(np.maximum(rare - self.width + 1, zero), latest + 1)
+        starts = arrays.ranges(firsts, lasts - firsts)
+        parts = np.array_split(starts, len(starts) * self.width // _BATCH_BYTES + 1)
+        return _merged(np.concatenate([self._matches(words, tokens, part) for part in parts]))
+
+    def _matches(self, words: Words, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        def ends_of(blocks: np.ndarray) -> np.ndarray:
+            return np.minimum(blocks + self.width, words.offsets[words.text_of(blocks) + 1])
+
+        widths = ends_of(starts) - starts
+        held = tokens[arrays.ranges(starts, widths)]
+        members = arrays.distinct((np.repeat(starts, widths) << 32 | held)[held >= 0])
         blocks, templates = self._candidates(members >> 32, members & 0xFFFFFFFF)
 
         which, entries = arrays.entries_of(self.offsets, templates)
         present = arrays.positions_in(members, blocks[which] << 32 | self.tokens[entries]) >= 0
         overlaps = np.bincount(which[present], minlength=len(blocks))
-        ends = np.minimum(blocks + 2 * self.step, words.offsets[words.text_of(blocks) + 1])
-        rows = [self.notices[templates], blocks, ends, overlaps, np.diff(self.offsets)[templates]]
-        return np.stack(rows, axis=1)[overlaps >= self.needed[templates]]
+        sizes = np.diff(self.offsets)[templates]
+        rows = np.stack([self.notices[templates], blocks, ends_of(blocks), overlaps, sizes], axis=1)
+        return rows[overlaps >= self.needed[templates]]
 
     def _candidates(self, blocks: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of block and template that pass the prefix, length and positional filters."""
@@ -172,11 +184,13 @@ class _Scanner:
         words = texts.words(ALPHANUMERIC_RUNS)
         tokens = arrays.positions_in(self.vocabulary, words.spellings.to_arrow())
         places = np.flatnonzero(tokens >= 0)
-        joined = [index.join(words, places, tokens[places]) for index in self.indexes]
+        joined = [index.join(words, places, tokens) for index in self.indexes]
+        joined = np.concatenate([np.empty((0, 5), np.int64), *joined])
         return arrays.as_structs(
             n_words=words.counts,
             phrases=self._notices(words, list(self._phrase_rows(words, places, tokens))),
-            templates=self._notices(words, joined),
+            templates=self._notices(words, [joined]),
+            best=self._notices(words, [joined[~_is_outdone(joined)]]),
         )
 
     def _phrase_rows(
@@ -203,11 +217,34 @@ class _Scanner:
         return arrays.as_lists(arrays.offsets_by_owner(owners, len(words.counts)), structs)
 
 
+def _merged(blocks: np.ndarray) -> np.ndarray:
+    """Make one row of the matching blocks of a template that overlap."""
+    notices, firsts, ends, *_ = (blocks := blocks[np.lexsort((blocks[:, 1], blocks[:, 0]))]).T
+    begins = np.flatnonzero((np.diff(notices, prepend=-1) > 0) | (firsts >= np.roll(ends, 1)))
+    merged = np.maximum.reduceat(blocks, begins)
+    merged[:, 1] = firsts[begins]
+    return merged
+
+
+def _is_outdone(notices: np.ndarray) -> np.ndarray:
+    """Whether more than half of each notice lies in a better one."""
+    order = np.argsort(notices[:, 1])
+    _, firsts, ends, overlaps, sizes = notices[order].T
+    numbers = np.arange(len(order))
+    counts = np.searchsorted(firsts, ends) - numbers - 1
+    earlier, later = np.repeat(numbers, counts), arrays.ranges(numbers + 1, counts)
+    own, other = np.append(earlier, later), np.append(later, earlier)
+    shared = np.minimum(ends[own], ends[other]) - np.maximum(firsts[own], firsts[other])
+    lead = overlaps[other] * sizes[own] - overlaps[own] * sizes[other]
+    is_worse = np.where(lead == 0, sizes[other] > sizes[own], lead > 0)
+    return np.isin(numbers, order[own[is_worse & (2 * shared > (ends - firsts)[own])]])
+
+
 def _indexes(templates: dict[int, np.ndarray], min_containment: float) -> list[_TemplateIndex]:
-    by_step: dict[int, dict[int, np.ndarray]] = {}
+    by_width: dict[int, dict[int, np.ndarray]] = {}
     for notice, tokens in templates.items():
-        by_step.setdefault(block_step(len(tokens)), {})[notice] = tokens
-    return [_TemplateIndex.build(step, group, min_containment) for step, group in by_step.items()]
+        by_width.setdefault(len(tokens) // Fraction(str(min_containment)), {})[notice] = tokens
+    return [_TemplateIndex.build(width, own, min_containment) for width, own in by_width.items()]
 
 
 def _rarest_first(vocabulary: pa.Array, texts: DataFrame) -> pa.Array:
