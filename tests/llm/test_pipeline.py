@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -32,6 +32,11 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, data_dir, sql
     assert mixed.keys() < clean.keys() and set(mixed.values()) == {1, 2}
     assert sharded == mixed
     assert_gapless(results[-1])
+    slots, sizes = defaultdict(list), Counter(row["shard"] for row in results[-1])
+    for row in results[-1]:
+        slots[row["shard"], row["doc_id"]].append(row["slot"])
+    for (shard, _), own in slots.items():
+        assert len(own) == 1 or abs(own[0] - own[1]) >= sizes[shard] // 2 - 1
 
 
 @pytest.mark.parametrize("size", [0, 1])
@@ -51,6 +56,26 @@ def test_a_run_takes_odd_and_empty_tables(spark, tmp_path, size):
     assert_gapless(result)
 
 
+@pytest.mark.parametrize(
+    ("name", "copies"),
+    [
+        ("language_id", {4: 1, 5: 1, 6: 1, 7: 1, 8: 2, None: 1}),
+        ("near_dedup", dict.fromkeys([*range(9), None], 1)),
+        ("decontamination", {**dict.fromkeys([*range(8), None], 1), 8: 2}),
+        ("mixing", None),
+        ("sharding", {**dict.fromkeys([*range(8), None], 1), 8: 2}),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, data_dir, name, copies):
+    ids, texts = [*range(9), 8, None], [*made_up.ODD_TEXTS, *[made_up.prose(50, 1)] * 2, "no id"]
+    rows = [(key, text, "aa", key and "s" or None) for key, text in zip(ids, texts, strict=True)]
+    docs = made_up.with_clashing(spark.createDataFrame(rows, SCHEMA))
+    result = rows_of(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir))
+    found = Counter(row["doc_id"] for row in result)
+    assert found == copies if copies else Counter(ids) <= found <= Counter(ids * 2)
+    assert all(row.keys() == set(docs.columns) and row["rank"] == "rank" for row in result)
+
+
 def test_without_labels_every_document_with_a_letter_stays(spark):
     docs = spark.createDataFrame([(1, "word", None, "s"), (2, "42", None, "s")], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")

@@ -68,7 +68,7 @@ def mix_sources(
     Null is a source of its own, and a null size is 0. A document without size or importance gets
     the whole copies and is never drawn. Rows that tie in rank, as repeated rows do, are drawn
     together; null is a key like any other. Other columns pass through, unless they are named like
-    an added one. An empty table stays empty.
+    an added one. A document of any size is taken whole or not at all. An empty table stays empty.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     rows = wrapped(

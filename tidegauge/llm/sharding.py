@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import bind, named
+from tidegauge.functions.numbers import floor_div
 from tidegauge.llm.frames import unwrapped, wrapped
 from tidegauge.scratch import materialize
 
@@ -49,13 +50,15 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", spread_by: Sequence[str] = ()
+    rows: DataFrame, shards: int, key: str = "doc_id", spread_by: Sequence[str] = (), laps: int = 1
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot``: a gapless place from 0 in a shuffled order.
 
     The key and the number of shards alone decide the shard. Slots are numbered in blocks, each
     starting from the count of those before it, so no task holds a shard, or all rows of a hot key.
-    The rows of a key get neighbouring slots, unless columns in ``spread_by`` tell them apart.
+    The rows of a key get neighbouring slots, unless columns in ``spread_by`` tell them apart. With
+    several ``laps``, neighbours are dealt in turn to as many parts of their shard, so that up to so
+    many repeats of a row lie as far apart as they can.
 
     Null is a key like any other. Rows with equal keys, repeated rows included, share a shard and
     get slots of their own. Other columns pass through, unless they are named like an added one.
@@ -69,10 +72,13 @@ def assign_shards(
     placed = _with_even_blocks(placed, size=blocks)
     sizes = placed.groupBy("shard", "block").count()
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("block"))
-    firsts = sizes.select("shard", "block", (so_far - F.col("count")).alias("first_slot"))
+    total = F.sum("count").over(Window.partitionBy("shard")).alias("slots")
+    firsts = sizes.select("shard", "block", (so_far - F.col("count")).alias("first_slot"), total)
     place = F.row_number().over(Window.partitionBy("shard", "block").orderBy("order"))
     numbered = placed.withColumn("place", place).join(firsts, ["shard", "block"], "left")
-    return unwrapped(numbered, shard=F.col("shard"), slot=F.col("first_slot") + F.col("place") - 1)
+    slot = F.col("first_slot") + F.col("place") - 1
+    dealt = _dealt(slot, F.col("slots"), laps) if laps > 1 else slot
+    return unwrapped(numbered, shard=F.col("shard"), slot=dealt)
 
 
 def moved_rows(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
@@ -107,6 +113,11 @@ def _with_even_blocks(placed: DataFrame, size: int) -> DataFrame:
     return whole.unionByName(materialize(cut.drop("count"), "crowded-rows"))
 
 
+def _dealt(slot: Column, slots: Column, laps: int) -> Column:
+    lap = slot % laps
+    return lap * floor_div(slots, laps) + F.least(lap, slots % laps) + floor_div(slot, laps)
+
+
 def _walk(key: Column, shard: Column, next_shard: Column) -> Column:
     return F.struct(key.alias("key"), shard.alias("shard"), next_shard.alias("next"))
 
