@@ -1,8 +1,11 @@
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import made_up
 from tests.support.compare import values_of
+from tidegauge.llm import queries
 from tidegauge.llm.bloom import BlockedBloomFilter
 from tidegauge.llm.url_filter import ALLOW, BLOCK, Rule, canonical_url, judge_urls
 
@@ -68,3 +71,25 @@ def test_empty_tables_and_unknown_verdicts(spark):
     assert judge_urls(none, some).collect() == []
     with pytest.raises(ValueError, match="verdict"):
         Rule("maybe", "net")
+
+
+def test_a_respelled_foreign_list_blocks_just_its_pages_despite_false_positives(
+    spark, data_dir, sql
+):
+    def plain(url: str) -> tuple:
+        parts = urlsplit(url)
+        asked = [x for x in parts.query.split("&") if x and not x.startswith(("utm_", "ref="))]
+        return parts.hostname.removeprefix("www."), parts.path.rstrip("/"), "&".join(sorted(asked))
+
+    known = {row["page_id"]: plain(row["url"]) for row in sql("FROM pages WHERE url LIKE '%://%'")}
+    listed = {*list(known.values())[::7], *((f"{n}.test", "/", "") for n in range(3000))}
+    entries = pages(spark, [f"HTTP://WWW.{x.upper()}:80{y}/?utm_x=1&{z}#top" for x, y, z in listed])
+    given = queries.read_table(spark, data_dir, "pages")
+    found = made_up.by_key(judge_urls(given, entries, max_filter_bytes=1024), "page_id")
+    blocked = {key for key, row in found.items() if row["verdict"] == BLOCK}
+    assert blocked == {key for key, page in known.items() if page in listed}
+    assert {known[key][0] for key in blocked} & {known[key][0] for key in known.keys() - blocked}
+
+    key = F.xxhash64(canonical_url(F.col("url")))
+    bloom = BlockedBloomFilter.build(entries.select("url"), key, max_bytes=1024)
+    assert bloom.probe(given, key, "possible").where("possible").count() > 2 * len(blocked)

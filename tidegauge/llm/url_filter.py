@@ -86,8 +86,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path, is never listed and is allowed.
     Such entries of the list block nothing, and repeated entries count once. Every page row comes
-    out once. Other columns pass through, unless they are named like an added one. Either table
-    may be empty.
+    out once. Other columns pass through, unless they are named like an added one. URLs of any
+    length are compared whole, and either table may be empty.
     """
     canonical = F.col("canonical_url")
     entries = block_list.select(canonical_url(named(listed_url)).alias("canonical_url"))
