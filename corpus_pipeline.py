@@ -62,8 +62,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. The copies of a document share a shard."""
-    return assign_shards(docs, SHARDS)
+    """Add each row's ``shard`` and ``slot``. A document's copies lie half a shard apart."""
+    return assign_shards(docs, SHARDS, laps=STANDARD_MIX["max_repeats"])
 
 
 STAGES = [
