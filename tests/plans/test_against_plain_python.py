@@ -78,7 +78,7 @@ def test_stream_attribute_columns(spark, data_dir, bodies):
     values = [
         (f"{owner}_attributes.{key}", value, span)
         for span in plain_json.spans(bodies("otlp_traces"))
-        for owner, own in (("span", span["attributes"]), ("resource", span["resource_attributes"]))
+        for owner, own in (("span", span["attributes"]), ("resource", span["resource"]))
         for key, value in own.items()
     ]
     expected = []

@@ -112,7 +112,7 @@ def spans(bodies: list[dict]) -> list[dict]:
                 "output_tokens": member(own, "gen_ai.usage.output_tokens", int),
                 "received_at": body["received_at"],
                 "attributes": own,
-                "resource_attributes": body["resource"],
+                "resource": body["resource"],
             }
         )
     return rows

@@ -12,6 +12,7 @@ from tidegauge.operators.histograms import histogram_counters
 from tidegauge.operators.totals import stack
 from tidegauge.plans.runs import PANEL_END, run_batch, run_stream
 from tidegauge.reports import storage, web
+from tidegauge.scratch import scratch_folder
 from tidegauge.sources import access_logs
 from tidegauge.sources.landed import (
     GATEWAY_LINES,
@@ -53,7 +54,9 @@ def query_tables_by_name(
     stored = run_stream(sql.stream_topics_to_tables, spark, TOPIC_RECORDS, data_dir)
     catalog = Catalog(Warehouse(spark.newSession(), stored.path))
     tables = "origin = 'metric' OR table_name = 'demo_logs'"
-    return storage.sql_column_counts(catalog, tables, start, end)
+    report = scratch_folder(spark, "column-counts")
+    storage.sql_column_counts(catalog, tables, start, end).write.parquet(report)
+    return spark.read.parquet(report)
 
 
 def fan_out_common_logs(spark: SparkSession, data_dir: str) -> DataFrame:
