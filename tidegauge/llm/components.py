@@ -28,6 +28,8 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     links = links.select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     ).where(F.col("node") != F.col("root"))
+    # Links often come from Python, and a second step there would double every task's workers.
+    links = work.store(links)
     while True:
         # Contracted first, a node is the key of one link per batch, however many it has.
         by_node = links.mapInArrow(_contract, LINKS).repartition("node")
