@@ -73,7 +73,7 @@ class PairTable:
         for bucket in arrays.distinct(buckets).tolist():
             similar, height = np.flatnonzero(buckets == bucket), _CELLS_PER_MATRIX >> bucket or 1
             for members in np.split(similar, range(height, len(similar), height)):
-                own_bytes = strings.data[arrays.ranges(strings.offsets[members], lengths[members])]
+                own_bytes = Texts.of(strings.to_arrow().take(members)).data
                 yield members, _padded(self.byte_tokens[own_bytes], lengths[members])
 
     def _rounds(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -81,7 +81,7 @@ class PairTable:
         rows = np.arange(len(tokens))
         ranks = np.where(tokens == _NONE, tokens, _STALE)
         while len(rows):
-            cells, stale = tokens.ravel(), np.flatnonzero(ranks == _STALE)
+            cells, stale = tokens.ravel(), _places(ranks == _STALE)
             ranks.ravel()[stale] = self._ranks(cells[stale], cells[stale + 1])
             least = ranks.min(axis=1)
             goes_on = least != _NONE
@@ -100,12 +100,10 @@ class PairTable:
         Repeats of that rank go along as far as the next rounds would choose them anyway, which is
         until a merge makes a pair of a lower one. So a long run of one byte takes few rounds.
         """
-        places = np.flatnonzero(ranks == least[:, None])
-        overlapping = np.diff(arrays.run_offsets(places - np.arange(len(places))))
-        places = places[arrays.ranges(np.zeros_like(overlapping), overlapping) % 2 == 0]
+        places = _every_other(_places(ranks == least[:, None]))
         rows, cells = places // tokens.shape[1], tokens.ravel()
 
-        followed = np.flatnonzero(rows[:-1] == rows[1:])
+        followed = _places(rows[:-1] == rows[1:])
         at, made = places[followed], least[rows[followed]]
         before = np.where(places[followed - 1] == at - 2, made, cells[at - 1])
         new_rank = np.minimum(self._ranks(before, made), self._ranks(made, cells[at + 2]))
@@ -114,7 +112,13 @@ class PairTable:
         return places[places <= last_places[rows]]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left.astype(np.int64) << 32 | right
+        ranks = np.empty(len(left), np.int32)
+        for first in range(0, len(ranks), _CELLS_PER_MATRIX):
+            part = slice(first, first + _CELLS_PER_MATRIX)
+            ranks[part] = self._look_up(left[part].astype(np.int64) << 32 | right[part])
+        return ranks
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
         slots, probing = self._home_slots(keys), np.arange(len(keys))
         while len(probing):
             found = self.keys[slots[probing]]
@@ -127,6 +131,16 @@ class PairTable:
         return (keys.view(np.uint64) * _GOLDEN_RATIO >> unused_bits).view(np.int64)
 
 
+def _places(is_chosen: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(is_chosen).astype(np.int32)
+
+
+def _every_other(places: np.ndarray) -> np.ndarray:
+    """Of pairs that follow one another and so overlap, the first, the third and so on."""
+    firsts = np.maximum.accumulate(np.where(places == np.roll(places, 1) + 1, 0, places))
+    return places[(places - firsts) & 1 == 0]
+
+
 def _padded(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Lists as the rows of a matrix that is one cell wider than the longest."""
     is_filled = np.arange(lengths.max(initial=0) + 1) < lengths[:, None]
