@@ -2,6 +2,7 @@ import os
 import random
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,9 +12,11 @@ from tests.llm import brute_force, made_up
 from tests.support.compare import assert_same_rows
 from tidegauge.llm import queries
 from tidegauge.llm.run_length_index import RunLengthIndex
-from tidegauge.llm.substring_dedup import remove_repeated_substrings
+from tidegauge.llm.substring_dedup import remove_repeated_substrings, repeated_windows
 from tidegauge.llm.texts import Texts
 
+BYTE_STRINGS = st.lists(st.sampled_from(b"aaabb\x00\xff"), max_size=70).map(bytes)
+
 
 def repetitive_texts() -> dict:
     """Made up: shared passages in changing surroundings, periodic text, and edge lengths."""
@@ -34,9 +37,9 @@ def repetitive_texts() -> dict:
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text("ab\0", min_size=1, max_size=90), min_size=1, max_size=12))
-def test_matching_statistics_equal_those_of_sorted_suffixes(strings):
+def test_neighbour_matches_equal_those_of_sorted_suffixes(strings):
     index = RunLengthIndex.build(Texts.of(pa.array(strings)))
-    partners, lengths = index.matching_statistics()
+    partners, lengths = index.neighbour_matches()
     suffixes = sorted(
         (text[skipped:], start + skipped)
         for text, start in zip(strings, index.starts, strict=True)
@@ -47,6 +50,29 @@ def test_matching_statistics_equal_those_of_sorted_suffixes(strings):
         assert partners[position] == partner
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(BYTE_STRINGS, min_size=1, max_size=6), st.lists(BYTE_STRINGS, max_size=6))
+def test_streamed_strings_get_their_longest_matches(indexed, streamed):
+    streamed = [*streamed, b"".join(indexed), b"c".join(indexed[::-1])]
+    index = RunLengthIndex.build(Texts.of(pa.array(indexed)))
+    expected = []
+    for text in streamed:
+        end = 0
+        for start in range(len(text)):
+            end = max(start, end)
+            while end < len(text) and any(text[start : end + 1] in known for known in indexed):
+                end += 1
+            expected.append(end - start)
+    assert index.matching_statistics(Texts.of(pa.array(streamed))).tolist() == expected
+
+
+def test_even_whole_copies_are_found_by_their_matching_statistics(monkeypatch):
+    arguments = pa.array([b"abcdef", b"abcdef"]), np.array([0, 0]), np.array([7, 3]), 5
+    assert repeated_windows(*arguments).tolist() == [True, True, False, False]
+    monkeypatch.setattr(RunLengthIndex, "matching_statistics", lambda _, x: np.zeros(len(x.data)))
+    assert not repeated_windows(*arguments).any()
+
+
 def test_copies_add_no_runs_to_the_index():
     strings = made_up.words(50, 1)
     once, often = (RunLengthIndex.build(Texts.of(pa.array(sorted(strings * n)))) for n in (1, 40))
@@ -55,7 +81,12 @@ def test_copies_add_no_runs_to_the_index():
 
 @pytest.mark.parametrize(
     ("min_bytes", "sizing"),
-    [(50, {}), (50, {"pack_bytes": 9000, "crowded_pieces": 5}), (9, {"pack_bytes": 50_000})],
+    [
+        (50, {}),
+        (50, {"pack_bytes": 9000, "crowded_pieces": 5}),
+        (50, {"pack_bytes": 20_000, "crowded_pieces": 20, "fan_out": 3}),
+        (9, {"pack_bytes": 50_000}),
+    ],
 )
 def test_the_result_matches_brute_force_however_the_work_is_cut(spark, min_bytes, sizing):
     texts = repetitive_texts()

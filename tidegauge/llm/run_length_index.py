@@ -1,7 +1,7 @@
 """A run-length Burrows-Wheeler index of short strings, and its matching statistics.
 
 The layout is the r-index of Gagie, Navarro and Prezza (JACM 2020): the transform as runs, and the
-suffix array only at the end of each run. Matching statistics are streamed from it as in Boucher et
+suffix array only at the ends of each run. Matching statistics are streamed from it as in Boucher et
 al., "PHONI" (DCC 2021). One index covers one batch of one task's strings.
 """
 
@@ -22,36 +22,79 @@ _SYMBOL_BITS = 9
 class RunLengthIndex:
     """``symbols`` holds each byte plus 1, and a 0 after each string; ``starts`` finds the strings.
 
-    For each run of the transform: ``run_rows`` is its first row, ``run_targets`` the row to which
-    the last-to-first mapping takes that, and ``samples`` the suffix at the end of the run that
-    the mapping puts just above it.
+    For each run of the transform: ``run_symbols`` is its symbol, ``run_rows`` its first row, and
+    ``run_targets`` the row to which the last-to-first mapping takes that. ``first_samples`` and
+    ``last_samples`` are the suffixes at its two ends. ``mapped_order`` lists the runs by target.
     """
 
     symbols: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
+    run_symbols: np.ndarray
     run_rows: np.ndarray
     run_targets: np.ndarray
-    samples: np.ndarray
+    first_samples: np.ndarray
+    last_samples: np.ndarray
+    mapped_order: np.ndarray
 
     @classmethod
     def build(cls, strings: Texts) -> Self:
         """Index at least one string."""
-        symbols = np.insert(strings.data.astype(np.uint16) + 1, strings.offsets[1:], 0)
-        offsets = strings.offsets + np.arange(len(strings) + 1)
+        symbols = _symbols_of(strings)
         suffixes = _sorted_suffixes(symbols)
-
         transform = symbols[suffixes - 1]
         runs = arrays.run_offsets(transform)
         mapped_order = np.argsort(transform[runs[:-1]], kind="stable")
-        targets, samples = np.empty((2, len(mapped_order)), np.int64)
+        targets = np.empty(len(mapped_order), np.int64)
         targets[mapped_order] = arrays.offsets_of(np.diff(runs)[mapped_order])[:-1]
-        samples[mapped_order] = np.roll(suffixes[runs[1:] - 1][mapped_order], 1)
-        # The strings' ends keep the order of the strings, so the last one is above the first byte.
-        samples[targets == len(strings)] = len(symbols)
-        return cls(symbols, offsets[:-1], strings.lengths, runs[:-1], targets, samples)
-
-    def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
+        return cls(
+            symbols=symbols,
+            starts=strings.offsets[:-1] + np.arange(len(strings)),
+            lengths=strings.lengths,
+            run_symbols=transform[runs[:-1]],
+            run_rows=runs[:-1],
+            run_targets=targets,
+            first_samples=suffixes[runs[:-1]],
+            last_samples=suffixes[runs[1:] - 1],
+            mapped_order=mapped_order,
+        )
+
+    def matching_statistics(self, patterns: Texts) -> np.ndarray:
+        """For each byte of some other strings, the length of the longest match that starts there.
+
+        The strings are read backwards, side by side, each holding the row of its match. Where that
+        row's run bears the next byte, the match grows by one. Elsewhere it jumps to the nearest
+        end of a run of that byte, above or below: the one whose sample agrees further.
+        """
+        size, order = len(self.symbols), self.mapped_order
+        symbols = np.append(self.symbols, _symbols_of(patterns))
+        run_of = _ranker(self.run_rows, size)
+        shared_bytes = _comparer(symbols, int(patterns.lengths.max(initial=0)))
+        sorted_runs = self.run_symbols[order].astype(np.int64) * size + order
+        targets = np.append(self.run_targets[order], size)
+        firsts, lasts = self.first_samples[order] - 1, self.last_samples[order] - 1
+
+        numbers = np.argsort(-patterns.lengths, kind="stable")
+        ends = patterns.offsets[1:][numbers]
+        rows, lengths = np.zeros((2, len(patterns)), np.int64)
+        all_lengths = np.zeros(len(patterns.data), np.int32)
+        for read, active in enumerate(_unread(patterns.lengths), 1):
+            rows, lengths, places = rows[:active], lengths[:active] + 1, ends[:active] - read
+            positions = places + numbers[:active] + size
+            runs, wanted = run_of(rows), symbols[positions]
+            rows = self.run_targets[runs] + rows - self.run_rows[runs]
+
+            misses = np.flatnonzero(self.run_symbols[runs] != wanted)
+            after = np.searchsorted(sorted_runs, wanted[misses] * np.int64(size) + runs[misses])
+            below = np.minimum(after, len(order) - 1)
+            upper = shared_bytes(positions[misses], lasts[after - 1], read)
+            lower = shared_bytes(positions[misses], firsts[below], read)
+            rows[misses] = np.where(upper > lower, targets[after] - 1, targets[below])
+            lengths[misses] = np.maximum(upper, lower)
+            all_lengths[places] = lengths
+        return all_lengths
+
+    def neighbour_matches(self) -> tuple[np.ndarray, np.ndarray]:
         """For each position, where the next smaller suffix is, and how many bytes they share.
 
         All places of a string are thus chained by matches at least as long as it. The strings are
@@ -59,25 +102,38 @@ class RunLengthIndex:
         jumps to the sampled end of the run before, and its length is read from the text.
         """
         size, longest = len(self.symbols), int(self.lengths.max())
+        above = np.empty_like(self.last_samples)
+        above[self.mapped_order] = np.roll(self.last_samples[self.mapped_order], 1)
+        # The strings' ends keep the order of the strings, so the last one is above the first byte.
+        above[self.run_targets == len(self.starts)] = size
+
         all_partners, all_lengths = np.zeros((2, size), np.int32)
         rows = np.argsort(-self.lengths, kind="stable")
         positions = (self.starts + self.lengths)[rows]
         partners, lengths = self.starts[rows] - 1, np.zeros(len(rows), np.int32)
         run_of, shared_bytes = _ranker(self.run_rows, size), _comparer(self.symbols, longest)
-        unread = len(rows) - np.cumsum(np.bincount(self.lengths))[:-1]
-        for read, active in enumerate(unread, 1):
+        for read, active in enumerate(_unread(self.lengths), 1):
             rows, positions = rows[:active], positions[:active] - 1
             partners, lengths = partners[:active] - 1, lengths[:active] + 1
             runs = run_of(rows)
             depths = rows - self.run_rows[runs]
             rows, heads = self.run_targets[runs] + depths, np.flatnonzero(depths == 0)
 
-            partners[heads] = self.samples[runs[heads]] - 1
+            partners[heads] = above[runs[heads]] - 1
             lengths[heads] = shared_bytes(positions[heads], partners[heads], read)
             all_partners[positions], all_lengths[positions] = partners, lengths
         return all_partners, all_lengths
 
 
+def _symbols_of(strings: Texts) -> np.ndarray:
+    return np.insert(strings.data.astype(np.uint16) + 1, strings.offsets[1:], 0)
+
+
+def _unread(lengths: np.ndarray) -> np.ndarray:
+    """How many of the strings have a first byte, a second, and so on."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+
+
 def _comparer(symbols: np.ndarray, longest: int) -> Callable[..., np.ndarray]:
     """Tells how far suffixes agree. Most part within the eight bytes of one machine word."""
     ends = np.flatnonzero(symbols == 0)

@@ -7,12 +7,14 @@ whose windows share their anchor.
 
 1. Documents are dealt into *packs* of a few megabytes, and each pack reports its anchors.
 2. The pieces whose anchor occurs more than once go to that anchor's *shard*.
-3. A shard builds run-length indexes of its pieces, streams their matching statistics, and follows
-   the long matches to the first document that holds each window. Later places are marked.
-4. The marks go back to the packs, where they are merged and cut out.
-
-Hashes only decide where bytes meet; the result is exact. Hot passages do not pile up: a pack sends
-a piece for one document only, and the pieces of a crowded anchor are dealt window by window.
+3. A shard builds run-length indexes of what the earliest document of each anchor sent, streams the
+   later pieces against them, and marks the windows whose matching statistics are long enough.
+4. Later pieces that bring new windows may share them with each other. They are indexed together,
+   and the long matches are followed to the first document that holds each window.
+5. The marks go back to the packs, where they are merged and cut out.
+
+Hashes only decide where bytes meet; the result is exact. Hot passages do not pile up: the pieces of
+a crowded anchor are dealt window by window, and a pack sends each for one document only.
 """
 
 import math
@@ -27,20 +29,31 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions.columns import named
 from tidegauge.llm import arrays
+from tidegauge.llm.relay import BUNDLES, Relay, station_of, unbundled
 from tidegauge.llm.run_length_index import RunLengthIndex
 from tidegauge.llm.texts import Texts
 
-# What a pack and a shard have to tell each other travels in one row.
-_ROUTE = "pack long, shard long"
-_ANCHORS = f"{_ROUTE}, anchor array<int>, count array<int>"
-_REPEATS = f"{_ROUTE}, anchor array<int>, is_crowded array<boolean>"
-_MARKS = f"{_ROUTE}, start array<int>, length array<int>"
-_PIECES = f"{_MARKS}, anchor array<int>, id array<long>, size array<short>, data binary"
+# What packs and shards tell each other.
+_INT = pa.int32()
+_ANCHORS = pa.schema({"to": _INT, "pack": _INT, "anchor": _INT, "count": _INT})
+_REPEATS = pa.schema({"to": _INT, "shard": _INT, "anchor": _INT, "is_crowded": pa.bool_()})
+_MARKS = pa.schema({"to": _INT, "start": _INT, "length": pa.int16()})
+_PIECES = pa.schema(
+    {
+        "to": _INT,
+        "pack": _INT,
+        "anchor": _INT,
+        "start": _INT,
+        "length": pa.int16(),
+        "id": pa.int64(),
+        "data": pa.binary(),
+    }
+)
 _RESULT = "id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 _HASH_BYTES = 8
 _SLICE_BYTES = 1 << 15
-_INDEX_BYTES = 1 << 17
+_BATCH_BYTES = 3 << 17
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,6 +62,7 @@ def remove_repeated_substrings(
     min_bytes: int = 50,
     pack_bytes: int = 4 << 20,
     crowded_pieces: int = 50_000,
+    fan_out: int = 1024,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -57,7 +71,8 @@ def remove_repeated_substrings(
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that a document
     with a smaller key holds too, judged on the input. Spans are the maximal removed runs, half-open
     and from 0. They may split a character; ``make_valid_utf8`` makes text of ``kept`` again.
-    ``pack_bytes`` and ``crowded_pieces`` size the work of a task and do not change the result.
+    ``pack_bytes``, ``crowded_pieces`` and the ``fan_out`` of the ``Relay`` between packs and shards
+    size the work of a task and do not change the result.
 
     A null text is empty. A document loses nothing to itself, so rows with one key, repeated rows
     included, lose nothing to each other and each come out. A row without a key neither loses nor
@@ -70,24 +85,59 @@ def remove_repeated_substrings(
         named(key).cast("long").alias("id"), named(text).cast("binary").alias("text")
     )
     total_bytes = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 16)).first()[0] or 1
-    count = math.ceil(total_bytes / pack_bytes)
-    steps = _Steps(min_bytes, count, crowded_pieces)
+    relay = Relay(math.ceil(total_bytes / pack_bytes), fan_out)
+    steps = _Steps(min_bytes, crowded_pieces, relay)
 
     def packs() -> GroupedData:
         """The same shuffle each time, which Spark runs once."""
-        pack = F.pmod(F.xxhash64("id", "text"), F.lit(count))
-        return texts.select(pack, "id", "text").toDF("pack", "id", "text").groupBy("pack")
-
-    anchors = packs().applyInArrow(lambda rows: steps.list_anchors(rows), _ANCHORS)
-    repeats = anchors.groupBy("shard").applyInArrow(lambda rows: steps.find_repeats(rows), _REPEATS)
-    asked = packs().cogroup(repeats.groupBy("pack"))
-    pieces = asked.applyInArrow(lambda rows, replies: steps.send_pieces(rows, replies), _PIECES)
-    marks = pieces.groupBy("shard").applyInArrow(lambda rows: steps.mark(rows), _MARKS)
-    marked = packs().cogroup(marks.groupBy("pack"))
+        pack = F.pmod(F.xxhash64("id", "text"), F.lit(relay.stations))
+        return relay.grouped(texts.select(pack, "id", "text").toDF("station", "id", "text"))
+
+    anchors = packs().applyInArrow(lambda rows: steps.list_anchors(rows), BUNDLES)
+    repeats = relay.delivered(anchors, _ANCHORS).applyInArrow(lambda x: steps.repeats(x), BUNDLES)
+    asked = packs().cogroup(relay.delivered(repeats, _REPEATS))
+    pieces = asked.applyInArrow(lambda rows, replies: steps.send_pieces(rows, replies), BUNDLES)
+    marks = relay.delivered(pieces, _PIECES).applyInArrow(lambda x: steps.mark(x), BUNDLES)
+    marked = packs().cogroup(relay.delivered(marks, _MARKS))
     result = marked.applyInArrow(lambda rows, replies: steps.cut(rows, replies), _RESULT)
     return result.withColumnRenamed("id", key)
 
 
+def repeated_windows(
+    pieces: pa.Array, anchors: np.ndarray, ids: np.ndarray, window: int
+) -> np.ndarray:
+    """For each window of each piece in turn, whether a piece with a smaller id holds it too.
+
+    Pieces that share a window must have the same number in ``anchors``, counted from 0.
+    """
+    counts = pc.binary_length(pieces).to_numpy() - window + 1
+    is_repeated = np.zeros(counts.sum(), bool)
+    is_later = _smallest(ids, anchors)[anchors] < ids
+    later = Texts.of(pieces.filter(is_later))
+    lengths = RunLengthIndex.build(Texts.of(pieces.filter(~is_later))).matching_statistics(later)
+    windows = arrays.ranges(later.offsets[:-1], counts[is_later])
+    is_repeated[np.repeat(is_later, counts)] = lengths[windows] >= window
+
+    is_open = is_later & ~np.logical_and.reduceat(is_repeated, arrays.offsets_of(counts)[:-1])
+    is_open &= np.bincount(anchors, is_open)[anchors] > 1
+    if is_open.any():
+        index = RunLengthIndex.build(Texts.of(pieces.filter(is_open)))
+        is_repeated[np.repeat(is_open, counts)] |= _repeated_within(index, ids[is_open], window)
+    return is_repeated
+
+
+def _repeated_within(index: RunLengthIndex, ids: np.ndarray, window: int) -> np.ndarray:
+    """For each window of an index's own strings, whether one with a smaller id holds it too."""
+    partners, lengths = index.neighbour_matches()
+    matched = np.flatnonzero(lengths >= window)
+    places, links = np.unique([matched, partners[matched]], return_inverse=True)
+    classes = arrays.joined_labels(np.arange(len(places)), *links)
+    first_holders = np.repeat(ids, index.lengths + 1)
+    first_holders[places] = _smallest(first_holders[places], classes)[classes]
+    counts = index.lengths - window + 1
+    return first_holders[arrays.ranges(index.starts, counts)] < np.repeat(ids, counts)
+
+
 @dataclass(frozen=True)
 class _Pack:
     """Documents in an order that is the same in every step: by key, and null keys last."""
@@ -99,7 +149,7 @@ class _Pack:
     @classmethod
     def of(cls, rows: pa.Table) -> Self:
         rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
-        return cls(rows["pack"][0].as_py(), rows["id"], Texts.of(rows["text"]))
+        return cls(station_of(rows), rows["id"], Texts.of(rows["text"]))
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.texts.offsets, positions, "right") - 1
@@ -119,33 +169,35 @@ class _Steps:
     """The work on one pack or one shard. A *route* is a shard above the 32 bits of an anchor."""
 
     window: int
-    shards: int
     crowded_pieces: int
+    relay: Relay
 
     def list_anchors(self, rows: pa.Table) -> pa.Table:
         pack = _Pack.of(rows)
         routes, counts = np.unique(self._pieces(pack)[2], return_counts=True)
-        fields = {"anchor": routes.astype(np.int32), "count": counts.astype(np.int32)}
-        return _bundled(pack.number, routes >> 32, fields)
-
-    def find_repeats(self, rows: pa.Table) -> pa.Table:
-        anchors = arrays.flat(rows["anchor"])
-        codes = pa.array(anchors).dictionary_encode().indices.to_numpy()
-        totals = np.bincount(codes, arrays.flat(rows["count"]))[codes]
-        repeats = np.flatnonzero(totals > 1)
-        fields = {"anchor": anchors[repeats], "is_crowded": totals[repeats] > self.crowded_pieces}
-        return _bundled(_spread(rows, "pack")[repeats], rows["shard"][0].as_py(), fields)
-
-    def send_pieces(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
+        return self._sent(pack.number, _ANCHORS, *_addressed(routes, pack.number), counts)
+
+    def repeats(self, bundles: pa.Table) -> pa.Table:
+        """Tell each pack which of its anchors occur more than once, and which are crowded."""
+        shard, listed = station_of(bundles), unbundled(bundles, _ANCHORS)
+        codes = listed["anchor"].dictionary_encode().indices.to_numpy()
+        totals = np.bincount(codes, listed["count"].to_numpy())[codes]
+        listed, is_crowded = listed.filter(totals > 1), totals[totals > 1] > self.crowded_pieces
+        shards = np.full(len(listed), shard)
+        return self._sent(shard, _REPEATS, listed["pack"], shards, listed["anchor"], is_crowded)
+
+    def send_pieces(self, rows: pa.Table, bundles: pa.Table) -> pa.Table:
         """Pieces with repeated anchors. Those that are settled within the pack go without bytes."""
-        pack = _Pack.of(rows)
+        pack, repeats = _Pack.of(rows), unbundled(bundles, _REPEATS)
         starts, lengths, routes = self._pieces(pack)
-        asked = _spread(repeats, "shard") << 32 | arrays.flat(repeats["anchor"]).view(np.uint32)
-        found = arrays.positions_in(asked, routes)
+        shards, anchors = repeats["shard"].to_numpy(), repeats["anchor"].to_numpy()
+        found = arrays.positions_in(shards.astype(np.int64) << 32 | anchors.view(np.uint32), routes)
         starts, lengths, routes, found = (x[found >= 0] for x in (starts, lengths, routes, found))
-        settled = pack.follows_a_copy(starts, lengths)
+        is_crowded = np.asarray(repeats["is_crowded"])[found]
+        settled = is_crowded.copy()
+        settled[is_crowded] = pack.follows_a_copy(starts[is_crowded], lengths[is_crowded])
 
-        split = arrays.flat(repeats["is_crowded"])[found] & ~settled
+        split = is_crowded & ~settled
         singles = arrays.ranges(starts[split], lengths[split] - self.window + 1)
         widths = np.full_like(singles, self.window)
         own_routes = self._routes(_string_hashes(_words(pack.texts.data), singles, self.window))
@@ -155,47 +207,37 @@ class _Steps:
 
         # Any shard can hand a settled piece back.
         routes[settled] = pack.number << 32
-        order = np.argsort(routes)
-        starts, lengths, routes = starts[order], lengths[order], routes[order]
-        sizes = lengths * ~settled[order]
-        fields = {
-            "start": starts.astype(np.int32),
-            "length": lengths.astype(np.int32),
-            "anchor": routes.astype(np.int32),
-            "id": pack.id_at(starts),
-            "size": sizes.astype(np.int16),
-        }
-        sent = pack.texts.excerpts(starts, sizes)
-        data = Texts(sent.data, sent.offsets[arrays.run_offsets(routes >> 32)])
-        # The shuffle's own codec only finds repeats, of which a bundle has few.
-        packed = [pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in data.to_arrow()]
-        bundles = _bundled(pack.number, routes >> 32, fields)
-        return bundles.append_column("data", pa.array(packed, pa.binary()))
-
-    def mark(self, rows: pa.Table) -> pa.Table:
-        """The part of each piece that lies in windows of earlier documents."""
-        starts, lengths, anchors, ids, sizes = (
-            arrays.flat(rows[name]).copy() for name in ("start", "length", "anchor", "id", "size")
+        data = pack.texts.excerpts(starts, lengths * ~settled).to_arrow()
+        address = _addressed(routes, pack.number)
+        return self._sent(pack.number, _PIECES, *address, starts, lengths, pack.id_at(starts), data)
+
+    def mark(self, bundles: pa.Table) -> pa.Table:
+        """The part of each piece that lies in windows of earlier documents: they all overlap."""
+        pieces = unbundled(bundles, _PIECES)
+        packs, anchors, starts, lengths, ids = (
+            pieces[name].to_numpy() for name in ("pack", "anchor", "start", "length", "id")
         )
-        data = pa.decompress(Texts.of(rows["data"]).data, int(sizes.sum()), "zstd")
-        pieces = Texts(np.frombuffer(data, np.uint8), arrays.offsets_of(sizes)).to_arrow()
+        sizes = pc.binary_length(pieces["data"]).to_numpy()
+        begins, ends = np.zeros_like(lengths), lengths.copy()
         unsettled = np.flatnonzero(sizes)
         unsettled = unsettled[np.argsort(anchors[unsettled])]
-        codes, strings = Texts.of(pieces.take(unsettled)).encoded()
-        # Codes rise with the anchors, so whole anchors are ranges of both pieces and strings.
         bounds = arrays.run_offsets(anchors[unsettled])
-        first_codes = np.append(0, np.maximum.accumulate(codes) + 1)[bounds]
-        for first, end in arrays.portions(strings.offsets[first_codes], _INDEX_BYTES):
+        anchor_offsets = arrays.offsets_of(sizes[unsettled])[bounds]
+        for first, end in arrays.portions(anchor_offsets, _BATCH_BYTES):
             batch = unsettled[bounds[first] : bounds[end]]
-            skipped, lengths[batch] = self._repeated_part(Texts.of(pieces.take(batch)), ids[batch])
-            starts[batch] += skipped
-        fields = {"start": starts[lengths > 0], "length": lengths[lengths > 0]}
-        return _bundled(_spread(rows, "pack")[lengths > 0], rows["shard"][0].as_py(), fields)
-
-    def cut(self, rows: pa.Table, marks: pa.Table) -> pa.Table:
-        pack = _Pack.of(rows)
-        texts, starts = pack.texts, arrays.flat(marks["start"])
-        ends = starts + arrays.flat(marks["length"])
+            numbers = arrays.owners_of(bounds[first : end + 1])
+            found = repeated_windows(pieces["data"].take(batch), numbers, ids[batch], self.window)
+            counts = sizes[batch] - self.window + 1
+            skips, firsts = arrays.ranges(0, counts), arrays.offsets_of(counts)[:-1]
+            begins[batch] = np.minimum.reduceat(np.where(found, skips, self.window), firsts)
+            ends[batch] = np.maximum.reduceat(np.where(found, skips + self.window, 0), firsts)
+        marks = (x[ends > begins] for x in (packs, starts + begins, ends - begins))
+        return self._sent(station_of(bundles), _MARKS, *marks)
+
+    def cut(self, rows: pa.Table, bundles: pa.Table) -> pa.Table:
+        pack, marks = _Pack.of(rows), unbundled(bundles, _MARKS)
+        texts, starts = pack.texts, marks["start"].to_numpy()
+        ends = starts + marks["length"].to_numpy()
         owners, starts, ends = arrays.merged_spans_by_list(texts.offsets, starts, ends)
         by_document = arrays.offsets_by_owner(owners, len(texts))
         edges = np.concatenate([[0], np.stack([starts, ends], axis=1).ravel(), [len(texts.data)]])
@@ -213,25 +255,9 @@ class _Steps:
             }
         )
 
-    def _repeated_part(self, pieces: Texts, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each piece's repeated windows begin, and the bytes they cover: they all overlap."""
-        codes, strings = pieces.encoded()
-        index = RunLengthIndex.build(strings)
-        partners, lengths = index.matching_statistics()
-        matched = np.flatnonzero(lengths >= self.window)
-        places, links = np.unique([matched, partners[matched]], return_inverse=True)
-        classes = arrays.joined_labels(np.arange(len(places)), *links)
-        first_holders = np.repeat(_smallest(ids, codes), strings.lengths + 1)
-        first_holders[places] = _smallest(first_holders[places], classes)[classes]
-
-        counts = pieces.lengths - self.window + 1
-        skips = arrays.ranges(np.zeros_like(counts), counts)
-        windows = np.repeat(index.starts[codes], counts) + skips
-        is_repeated = first_holders[windows] < np.repeat(ids, counts)
-        bounds = arrays.offsets_of(counts)[:-1]
-        begins = np.minimum.reduceat(np.where(is_repeated, skips, self.window), bounds)
-        ends = np.maximum.reduceat(np.where(is_repeated, skips + self.window, 0), bounds)
-        return begins, np.maximum(ends - begins, 0)
+    def _sent(self, sender: int, schema: pa.Schema, *columns: np.ndarray | pa.Array) -> pa.Table:
+        records = pa.record_batch(list(columns), names=schema.names).cast(schema)
+        return self.relay.bundled(records, sender)
 
     def _pieces(self, pack: _Pack) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, length and route of each piece. Every window is in exactly one."""
@@ -248,7 +274,7 @@ class _Steps:
         return starts, counts + self.window - 1, routes[origins]
 
     def _routes(self, hashes: np.ndarray) -> np.ndarray:
-        return (arrays.scrambled(hashes) % np.uint64(self.shards << 32)).astype(np.int64)
+        return (arrays.scrambled(hashes) % np.uint64(self.relay.stations << 32)).astype(np.int64)
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -290,15 +316,6 @@ def _smallest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return least
 
 
-def _bundled(packs: np.ndarray | int, shards: np.ndarray | int, fields: dict) -> pa.Table:
-    """Records, grouped by the one of pack and shard that varies, as a row of lists per route."""
-    packs, shards = np.broadcast_arrays(packs, shards)
-    offsets = arrays.run_offsets(packs + shards)
-    lists = {name: arrays.as_lists(offsets, values) for name, values in fields.items()}
-    return pa.table({"pack": packs[offsets[:-1]], "shard": shards[offsets[:-1]], **lists})
-
-
-def _spread(bundles: pa.Table, end: str) -> np.ndarray:
-    """The pack or the shard of each record."""
-    counts = np.asarray(pc.list_value_length(bundles["anchor"]))
-    return np.repeat(np.asarray(bundles[end]), counts)
+def _addressed(routes: np.ndarray, pack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shard, the sender and the anchor of each record that a pack sends."""
+    return routes >> 32, np.full(len(routes), pack), routes.astype(np.int32)
