@@ -33,7 +33,16 @@ def test_the_traversal_lists_all_cells_in_order_of_distance():
     assert (index.nearest_cells(vectors, 3) == distances.argsort(axis=1)[:, :3]).all()
 
 
-def test_odd_vectors_copies_and_a_hot_group_match_brute_force(spark):
+def test_a_large_index_is_visited_in_far_fewer_regions_than_cells():
+    vectors = directions(4000, 64)
+    index = MultiIndex.fit(vectors, 64)
+    regions = index.regions_of(index.nearest_cells(vectors, 48), 16)
+    assert np.bincount(index.regions_of(np.arange(64 * 64), 16)).tolist() == [256] * 16
+    assert np.mean([len(set(own)) for own in regions.tolist()]) < 48 / 3
+
+
+@pytest.mark.parametrize("sizing", [{}, {"region_side": 3, "tile_values": 400}])
+def test_odd_vectors_copies_and_a_hot_group_match_brute_force(spark, sizing):
     base = directions(60, 16)
     around = np.repeat(base[:1], 40, axis=0)
     crowd = np.concatenate([turned(around, 0.965), turned(around, 0.995, seed=1)])
@@ -43,7 +52,8 @@ def test_odd_vectors_copies_and_a_hot_group_match_brute_force(spark):
     listed = [*(vector.tolist() for vector in vectors), *unusable, *other_lengths]
     rows = [(1000 - 3 * number, vector, 1) for number, vector in enumerate(listed)]
     rows += [(key, base[5].tolist(), label) for key, label in enumerate([None, None, 2])]
-    found = find_similar_vectors(table(spark, rows), recall=1.0, within="label", block_size=16)
+    embeddings = table(spark, rows)
+    found = find_similar_vectors(embeddings, recall=1.0, within="label", block_size=16, **sizing)
     assert_same_rows(found, brute_force.similar_vectors(rows, 0.93))
 
 

@@ -1,17 +1,20 @@
 """Grouping near copies among embeddings, with an inverted multi-index.
 
 Equal vectors are collapsed first. Each remaining *point* lives in its nearest cell and visits the
-next nearest, as many as the target recall needs. Spark brings the visitors of a cell to its
-residents, in tiles of bounded size, where cosines are computed exactly. A tile reports a count per
-point and enough links to connect them, never the pairs.
+next nearest, as many as the target recall needs. Neighbouring cells form a region, and a point
+travels once to each region that it visits, with the list of its cells there. Spark brings visitors
+and residents together in tiles of bounded size, where the cosines of each cell are computed
+exactly. A tile reports a count per point and enough links to connect them, never the pairs.
 
-A *crowd* is a group of near copies too large for a tile. Its points lie within half the linking
+A *crowd* is a group of near copies too large for a block. Its points lie within half the linking
 angle of one centre, so they are all linked: they are counted, and compared only with outsiders.
 """
 
 import json
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,7 @@ from tidegauge.llm.multi_index import (
 from tidegauge.scratch import Workspace, materialize
 
 _FINDINGS = "point long, node long, root long, links long"
-_PLACE = "struct<cells: array<long>, crowd: long>"
+_PLACE = "struct<visits: array<struct<cell: long, region: long>>, crowd: long>"
 
 _NO_CROWD = -1
 _MIN_CROWD_SIGHTINGS = 4
@@ -41,6 +44,7 @@ _MIN_CODEWORDS = 8
 _SAMPLE_PER_CODEWORD = 8
 _CALIBRATION_QUERIES = 2000
 _BATCH_ROWS = 2048
+_TILE_VALUES = 1 << 22
 
 
 def find_similar_vectors(
@@ -51,6 +55,8 @@ def find_similar_vectors(
     sample_size: int = 20_000,
     cell_size: int = 128,
     block_size: int = 1024,
+    region_side: int = 16,
+    tile_values: int = _TILE_VALUES,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -63,7 +69,9 @@ def find_similar_vectors(
     its rows. They are fitted on about ``sample_size`` vectors, or on eight for each codeword if a
     codebook needs more. The number of cells to visit is measured on the sample: enough to
     find ``recall`` of the pairs that brute force finds there, and of pairs just at the threshold.
-    No link is false. ``block_size`` bounds the side of a tile and does not change the result.
+    No link is false. A region has up to ``region_side`` cells each way, a side of a tile about
+    ``tile_values`` numbers, and ``block_size`` points are held against as many at a time. These
+    three size the work of a task and lose no link.
 
     A vector that is null, empty, zero or has a null or non-finite component is linked with nothing
     and kept, and so is a row with a null key or a null in ``within``. Only vectors of equal length
@@ -75,10 +83,11 @@ def find_similar_vectors(
     rows = _vectors(embeddings, key, vector, within)
     with Workspace(embeddings.sparkSession, "similar-vectors") as work:
         points = work.store(_points(rows))
-        place = _placement(points, cosine, recall, sample_size, cell_size, block_size)
+        place = _placement(points, cosine, recall, sample_size, cell_size, block_size, region_side)
         placed = points.withColumn("place", place).select(*points.columns, "place.*")
         placed = work.store(placed.drop("fingerprint"))
-        compared = _compared(*_visitors_and_residents(placed, work), cosine, block_size, work)
+        comparison = _Comparison(cosine, block_size, tile_values)
+        compared = comparison.findings(*_visitors_and_residents(placed, work), work)
         findings = work.store(compared.unionByName(_within_crowds(placed, work)))
 
         found = findings.groupBy("point").agg(F.sum("links").alias("links"))
@@ -118,13 +127,13 @@ def measure_recall(
     The rows whose key is divisible by ``every`` are held against all rows by brute force, in tiles.
     """
     rows = _vectors(embeddings, key, vector, within).dropna(subset="fingerprint")
-    rows = rows.withColumns(
-        {"point": F.col("node"), "copies": F.lit(1), "cell": F.lit(0), "at_home": F.lit(False)}
-    )
+    one_cell = {"region": F.lit(0), "cells": F.array(F.lit(0)), "home": F.lit(-1)}
+    rows = rows.withColumns({"point": F.col("node"), "copies": F.lit(1), **one_cell})
     # With no copies, the queries add nothing to the counts of the rows that they meet.
     queries = rows.where(F.col("node") % every == 0).withColumn("copies", F.lit(0))
     with Workspace(embeddings.sparkSession, "vector-recall") as work:
-        meetings = _compared(queries, rows, cosine, block_size, work).agg(F.sum("links")).first()[0]
+        findings = _Comparison(cosine, block_size, _TILE_VALUES).findings(queries, rows, work)
+        meetings = findings.agg(F.sum("links")).first()[0]
     true_links = (meetings or 0) - queries.count()
     found = result.where(named(key) % every == 0).agg(F.sum("n_links")).first()[0]
     return found / true_links if true_links > 0 else 1.0
@@ -159,8 +168,9 @@ def _placement(
     sample_size: int,
     cell_size: int,
     block_size: int,
+    region_side: int,
 ) -> Column:
-    """Fit an index per length, and give each point's ``crowd`` and ``cells``, its own first."""
+    """Fit an index per length, and give each point's ``crowd`` and ``visits``, its home first."""
     length, chance = F.col("space.length"), uniform("fingerprint")
     by_length = points.groupBy("space").count().groupBy(length).agg(F.sum("count"), F.max("count"))
     sizes, placers = by_length.collect(), {}
@@ -175,7 +185,7 @@ def _placement(
     for own, total, _ in sizes:
         sample = _matrix(drawn.filter(pc.field("length") == own).sort_by("chance")["vector"])
         sightings = max(_MIN_CROWD_SIGHTINGS, block_size * len(sample) / total)
-        placers[own] = _placer(sample, codewords[own], cosine, recall, sightings)
+        placers[own] = _placer(sample, codewords[own], region_side, cosine, recall, sightings)
 
     def place(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
@@ -189,7 +199,12 @@ def _placement(
 
 
 def _placer(
-    sample: np.ndarray, codewords: int, cosine: float, recall: float, crowd_sightings: float
+    sample: np.ndarray,
+    codewords: int,
+    region_side: int,
+    cosine: float,
+    recall: float,
+    crowd_sightings: float,
 ) -> Callable[[pa.Array], pa.StructArray]:
     """Fit the index of one length, and measure how many cells the target recall needs."""
     index, queries = MultiIndex.fit(sample, codewords), sample[:_CALIBRATION_QUERIES]
@@ -204,30 +219,36 @@ def _placer(
     def place(column: pa.Array) -> pa.StructArray:
         vectors = _matrix(column)
         nearness = np.column_stack([np.full(len(vectors), reach), vectors @ centres.T])
-        cells = arrays.rows_as_lists(index.nearest_cells(vectors, visits))
-        return arrays.as_structs(cells=cells, crowd=nearness.argmax(axis=1) + _NO_CROWD)
+        cells = index.nearest_cells(vectors, visits).ravel()
+        stops = arrays.as_structs(cell=cells, region=index.regions_of(cells, region_side))
+        listed = arrays.as_lists(np.arange(len(vectors) + 1) * visits, stops)
+        return arrays.as_structs(visits=listed, crowd=nearness.argmax(axis=1) + _NO_CROWD)
 
     return place
 
 
 def _visitors_and_residents(placed: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The points with the ``cell`` where they meet. A crowd's part of a cell is one of its own.
+    """The points with each ``region`` where they meet, and their ``cells`` there.
 
-    Of two cells, the lower one's points do the visiting, so that a pair meets once.
+    A crowd's part of a region is one of its own. Of two cells, the lower one's points do the
+    visiting, so that a pair meets once.
     """
-    home = F.col("cells")[0]
-    residents = placed.withColumns({"cell": home, "at_home": F.lit(True)})
-    crowded = residents.where(F.col("crowd") != _NO_CROWD).groupBy("space", "cell")
-    hosts = work.store(crowded.agg(F.collect_set("crowd").alias("hosts")))
-    strangers = F.array_remove(F.coalesce("hosts", F.array()), F.col("crowd"))
+    home, region, cells, crowd = map(F.col, ("home", "region", "cells", "crowd"))
+    placed = placed.withColumn("home", F.col("visits")[0]["cell"])
+    residents = placed.withColumns({"region": F.col("visits")[0]["region"], "cells": F.array(home)})
+    crowded = residents.where(crowd != _NO_CROWD).groupBy("space", "region")
+    hosts = work.store(crowded.agg(F.collect_set(F.struct(crowd, home)).alias("hosts")))
+    met = F.filter("hosts", lambda x: (x["crowd"] != crowd) & F.array_contains(cells, x["home"]))
+    parts = F.array_union(F.coalesce(met["crowd"], F.array()), F.array(F.lit(_NO_CROWD)))
     visitors = (
-        placed.withColumn("cell", F.explode(F.filter("cells", lambda cell: cell >= home)))
-        .withColumn("at_home", F.col("cell") == home)
-        .join(hosts, ["space", "cell"], "left")
-        .withColumn("crowd", F.explode(F.array_append(strangers, F.lit(_NO_CROWD).cast("long"))))
+        placed.withColumn("visits", F.filter("visits", lambda visit: visit["cell"] >= home))
+        .withColumn("region", F.explode(F.array_distinct("visits.region")))
+        .withColumn("cells", F.filter("visits", lambda visit: visit["region"] == region)["cell"])
+        .join(hosts, ["space", "region"], "left")
+        .withColumn("crowd", F.explode(parts))
     )
-    part = F.struct("cell", "crowd")
-    return visitors.withColumn("cell", part), residents.withColumn("cell", part)
+    part = F.struct(region, crowd)
+    return visitors.withColumn("region", part), residents.withColumn("region", part)
 
 
 def _within_crowds(placed: DataFrame, work: Workspace) -> DataFrame:
@@ -241,40 +262,57 @@ def _within_crowds(placed: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def _compared(
-    visitors: DataFrame, residents: DataFrame, cosine: float, block_size: int, work: Workspace
-) -> DataFrame:
-    """What the visitors and the residents of each cell find in each other."""
-    columns = ["space", "cell", "point", "node", "copies", "at_home", "vector"]
-    sides = visitors.select(*columns, F.lit(True).alias("is_probe")).union(
-        residents.select(*columns, F.lit(False))
-    )
-    tiles = tiled(sides.withColumn("load", F.lit(1 / block_size)), ["space", "cell"], "point", work)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, cosine)
-
-    return tiles.drop("load", "cell").groupBy("tile", "space").applyInArrow(compare, _FINDINGS)
+@dataclass(frozen=True)
+class _Comparison:
+    """The exact cosines between the visitors and the residents of each cell."""
 
+    cosine: float
+    block_size: int
+    tile_values: int
 
-def _compare_tile(tile: pa.Table, cosine: float) -> pa.Table:
-    """For each row with a link: how many rows it is linked with, and its smallest relative."""
-    tile = tile.sort_by("node")
-    vectors = _matrix(tile["vector"])
-    points, nodes, copies, at_home, is_probe = (
-        tile[name].to_numpy() for name in ("point", "node", "copies", "at_home", "is_probe")
-    )
-    visitors, residents = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
-    linked = vectors[visitors] @ vectors[residents].T >= cosine
-    linked &= ~at_home[visitors, None] | (points[visitors, None] < points[residents])
-    left, right = np.nonzero(linked)
-    left, right = visitors[left], residents[right]
-    links = np.zeros(len(points), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    roots = nodes[arrays.joined_labels(np.arange(len(points)), left, right)]
-    findings = pa.table({"point": points, "node": nodes, "root": roots, "links": links})
-    return findings.filter(links > 0)
+    def findings(self, visitors: DataFrame, residents: DataFrame, work: Workspace) -> DataFrame:
+        """What the visitors and the residents of each region find in each other."""
+        columns = ["space", "region", "cells", "home", "point", "node", "copies", "vector"]
+        sides = visitors.select(*columns, F.lit(True).alias("is_probe")).union(
+            residents.select(*columns, F.lit(False))
+        )
+        load = (F.col("space.length") + len(columns)) / self.tile_values
+        tiles = tiled(sides.withColumn("load", load), ["space", "region"], "point", work)
+        by_tile = tiles.drop("load", "region").groupBy("tile", "space")
+        return by_tile.applyInArrow(lambda tile: self._in_tile(tile), _FINDINGS)
+
+    def _in_tile(self, tile: pa.Table) -> pa.Table:
+        """For each row with a link: how many rows it is linked with, and its smallest relative."""
+        tile = tile.sort_by("node")
+        vectors = _matrix(tile["vector"])
+        points, nodes, copies, homes = (
+            tile[name].to_numpy() for name in ("point", "node", "copies", "home")
+        )
+        links, labels = np.zeros(len(points), np.int64), np.arange(len(points))
+        for cell, visitors, residents in self._meetings(tile):
+            linked = vectors[visitors] @ vectors[residents].T >= self.cosine
+            linked &= (homes[visitors, None] != cell) | (points[visitors, None] < points[residents])
+            left, right = np.nonzero(linked)
+            left, right = visitors[left], residents[right]
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            labels = arrays.joined_labels(labels, left, right)
+        findings = pa.table({"point": points, "node": nodes, "root": nodes[labels], "links": links})
+        return findings.filter(links > 0)
+
+    def _meetings(self, tile: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each cell of a tile, with every block of its visitors and every one of its residents."""
+        cells = arrays.flat(tile["cells"])
+        order = np.argsort(cells, kind="stable")
+        cells, rows = cells[order], np.asarray(pc.list_parent_indices(tile["cells"]))[order]
+        is_probe, starts = tile["is_probe"].to_numpy(), arrays.run_starts(cells)
+        for cell, present in zip(cells[starts], np.split(rows, starts[1:]), strict=True):
+            sides = present[is_probe[present]], present[~is_probe[present]]
+            for visitors, residents in product(*map(self._blocks, sides)):
+                yield cell, visitors, residents
+
+    def _blocks(self, rows: np.ndarray) -> list[np.ndarray]:
+        return [rows[first:][: self.block_size] for first in range(0, len(rows), self.block_size)]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

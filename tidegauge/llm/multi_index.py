@@ -1,7 +1,8 @@
 """The inverted multi-index of Babenko and Lempitsky (CVPR 2012), for vectors of unit length.
 
 Each half of a vector has a codebook of its own, and a cell is a pair of codewords. The
-multi-sequence algorithm lists the cells in order of their distance from a vector.
+multi-sequence algorithm lists the cells in order of their distance from a vector. Codewords are
+numbered so that near ones lie together, which makes a square of the grid a *region* of near cells.
 """
 
 from dataclasses import dataclass
@@ -31,7 +32,7 @@ class MultiIndex:
         """Learn each codebook by k-means."""
         random = np.random.default_rng(seed)
         codewords = min(codewords, len(sample))
-        return cls(tuple(_k_means(half, codewords, random) for half in _halves(sample)))
+        return cls(tuple(_lined_up(_k_means(x, codewords, random)) for x in _halves(sample)))
 
     @property
     def codewords(self) -> int:
@@ -58,6 +59,12 @@ class MultiIndex:
             frontier[rows, i] = first[rows, i] + second[rows, j + 1]
         return cells
 
+    def regions_of(self, cells: np.ndarray, side: int) -> np.ndarray:
+        """The region of each cell, if the grid is cut into equal squares of at most this side."""
+        across = -(-self.codewords // side)
+        first, second = (x * across // self.codewords for x in np.divmod(cells, self.codewords))
+        return first * across + second
+
     def visits_for(self, left: np.ndarray, right: np.ndarray, recall: float) -> int:
         """How many cells to visit until the share ``recall`` of these pairs have met.
 
@@ -120,6 +127,16 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (centres**2).sum(axis=1) - 2 * points @ centres.T
 
 
+def _lined_up(centres: np.ndarray) -> np.ndarray:
+    """The centres in the order of a tree that halves them along their widest direction."""
+    if len(centres) <= 2 or not centres.size:
+        return centres
+    spread = centres - centres.mean(axis=0)
+    widest = np.linalg.svd(spread, full_matrices=False).Vh[0]
+    sides = np.array_split(centres[np.argsort(spread @ widest, kind="stable")], 2)
+    return np.concatenate([_lined_up(side) for side in sides])
+
+
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     centres = points[random.choice(len(points), count, replace=False)]
     blocks = np.array_split(points, len(points) // (8 * _BLOCK_ROWS) + 1)
