@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import made_up
-from tests.support.compare import values_of
+from tests.support.compare import assert_same_rows, values_of
 from tidegauge.llm import queries
 from tidegauge.llm.bloom import BlockedBloomFilter
 from tidegauge.llm.url_filter import ALLOW, BLOCK, Rule, canonical_url, judge_urls
@@ -15,6 +15,12 @@ def pages(spark, urls):
     return made_up.with_clashing(rows)
 
 
+def plain(url: str) -> tuple:
+    parts = urlsplit(url)
+    asked = [x for x in parts.query.split("&") if x and not x.startswith(("utm_", "ref="))]
+    return parts.hostname.removeprefix("www."), parts.path.rstrip("/"), "&".join(sorted(asked))
+
+
 def test_spellings_of_a_page_share_a_canonical_url(spark):
     cases = {
         "HTTP://me@WWW.Shop.Example.:80/A/?utm_source=x&b=2&a=1&ref=y#t": "shop.example/A?a=1&b=2",
@@ -76,11 +82,6 @@ def test_empty_tables_and_unknown_verdicts(spark):
 def test_a_respelled_foreign_list_blocks_just_its_pages_despite_false_positives(
     spark, data_dir, sql
 ):
-    def plain(url: str) -> tuple:
-        parts = urlsplit(url)
-        asked = [x for x in parts.query.split("&") if x and not x.startswith(("utm_", "ref="))]
-        return parts.hostname.removeprefix("www."), parts.path.rstrip("/"), "&".join(sorted(asked))
-
     known = {row["page_id"]: plain(row["url"]) for row in sql("FROM pages WHERE url LIKE '%://%'")}
     listed = {*list(known.values())[::7], *((f"{n}.test", "/", "") for n in range(3000))}
     entries = pages(spark, [f"HTTP://WWW.{x.upper()}:80{y}/?utm_x=1&{z}#top" for x, y, z in listed])
@@ -93,3 +94,22 @@ def test_a_respelled_foreign_list_blocks_just_its_pages_despite_false_positives(
     key = F.xxhash64(canonical_url(F.col("url")))
     bloom = BlockedBloomFilter.build(entries.select("url"), key, max_bytes=1024)
     assert bloom.probe(given, key, "possible").where("possible").count() > 2 * len(blocked)
+
+
+def test_the_query_matches_plain_python(spark, data_dir, sql):
+    given = sql("SELECT page_id, coalesce(url, '') AS url FROM pages")
+    entries = [row["url"] for row in given[::5] if "://" in row["url"]]
+    listed, expected = set(map(plain, entries)), []
+    verdicts = {"example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW, "net/": BLOCK}
+    for row in given:
+        parts = urlsplit(row["url"] if "://" in row["url"] else "")
+        labels = parts.netloc.lower().split(".")
+        endings = [".".join(labels[n:]) + parts.path for n in range(len(labels))]
+        rule = next((name for name in verdicts if any(x.startswith(name) for x in endings)), None)
+        is_listed = parts.netloc and plain(row["url"]) in listed
+        verdict = verdicts.get(rule, BLOCK if is_listed else ALLOW)
+        place = {"host": parts.netloc.lower(), "path": parts.path}
+        expected.append({"page_id": row["page_id"], **place, "rule": rule, "verdict": verdict})
+    assert {row["verdict"] for row in expected if row["rule"] is None} == {ALLOW, BLOCK}
+    judged = queries.read_table(spark, data_dir, "pages")
+    assert_same_rows(queries.page_verdicts(judged, pages(spark, entries)), expected)

@@ -19,6 +19,7 @@ from tidegauge.llm.near_dedup import find_near_duplicates
 from tidegauge.llm.periodic_runs import find_periodic_runs
 from tidegauge.llm.search_index import build_search_index
 from tidegauge.llm.substring_dedup import remove_repeated_substrings
+from tidegauge.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tidegauge.scratch import materialize
 
 SHARDS = 8
@@ -28,6 +29,13 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The standard mix: sources weigh 3, 1 and 2 in turn and share one and a half times the corpus.
 STANDARD_MIX = {"weights": mixing.repeating_weights([3, 1, 2]), "budget": 1.5, "max_repeats": 2}
 
+STANDARD_URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -133,6 +141,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken)
 
 
+def page_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
+    """Each page's verdict by the standard rules, else by whether its URL is on the list."""
+    judged = judge_urls(pages.select("page_id", "url"), block_list, STANDARD_URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def summarise_runs(documents: DataFrame) -> DataFrame:
     """Each document's periodic runs of 12 words or more: their number, the longest, and digests.
 
