@@ -38,18 +38,19 @@ class QuantileSketch:
             raise ValueError("a sketch needs at least 4 buckets and an error from 0.003 to below 1")
 
     @property
-    def _log_growth(self) -> float:
+    def log_growth(self) -> float:
+        """The logarithm of the ratio between a bucket's two ends, before any collapse."""
         return math.log((1 + self.relative_error) / (1 - self.relative_error))
 
     @property
     def _bucket_reach(self) -> int:
         """A bound above the magnitude of every bucket number."""
-        return math.ceil(_MAX_LOGARITHM / self._log_growth) + 1
+        return math.ceil(_MAX_LOGARITHM / self.log_growth) + 1
 
     def bucket_code(self, values: ColumnOrName) -> Column:
         """An integer for each value's sign and bucket; null unless the value is finite."""
         value = column(values).cast("double")
-        bucket = F.ceil(F.ln(F.abs(value)) / self._log_growth) + self._bucket_reach
+        bucket = F.ceil(F.ln(F.abs(value)) / self.log_growth) + self._bucket_reach
         return F.when(value == 0, 0).when(is_finite(value), F.signum(value) * bucket).cast("int")
 
     def of_counts(self, codes: Column, counts: Column) -> Column:
@@ -93,7 +94,7 @@ class QuantileSketch:
             return F.struct(left.alias("left"), passed.alias("passed"))
 
         def estimate(found: Column) -> Column:
-            width = self._log_growth * F.pow(2, state["level"])
+            width = self.log_growth * F.pow(2, state["level"])
             return found["sign"] * 2 * F.exp((found["bucket"] - 1) * width) / (1 + F.exp(-width))
 
         start = F.struct(rank.alias("left"), F.lit(0).alias("passed"))

@@ -11,6 +11,11 @@ from tidegauge.functions.columns import ColumnOrName, column
 _SEPARATOR = "\x1f"
 _LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 
+# What a pattern has around a whole term. Java looks behind by whole code points only if the pattern
+# holds a supplementary character, hence the alternative that never matches.
+BEFORE_TERM = f"(?<!{_LETTER_OR_DIGIT})"
+AFTER_TERM = f"(?!{_LETTER_OR_DIGIT})|(?!)\U00010000"
+
 
 def capture_groups(text: Column, pattern: str, groups: int) -> Column:
     """The capture groups of a pattern that matches the whole text, as an array.
@@ -42,10 +47,8 @@ def matches_fully(text: Column, pattern: str) -> Column:
 
 def has_term(text: ColumnOrName, term: str) -> Column:
     """Whether the text holds the term with no letter or digit next to it. Case matters."""
-    bounded = f"(?<!{_LETTER_OR_DIGIT}){re.escape(term)}(?!{_LETTER_OR_DIGIT})"
-    # Java looks behind by whole code points only if the pattern holds a supplementary character.
-    never = "(?!)\U00010000"
-    return column(text).contains(term) & column(text).rlike(f"{bounded}|{never}")
+    bounded = f"{BEFORE_TERM}{re.escape(term)}{AFTER_TERM}"
+    return column(text).contains(term) & column(text).rlike(bounded)
 
 
 def has_wildcard_text(text: ColumnOrName, search: str) -> Column:

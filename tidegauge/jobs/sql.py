@@ -23,7 +23,8 @@ def query_tables(spark: SparkSession, destination: str, query: str) -> DataFrame
     """Run any SQL over the tables, measurements and metrics of a destination, by their names.
 
     A condition on a table's time index keeps the other days' files from being opened. SHOW TABLES,
-    DESCRIBE and the view table_columns tell what there is.
+    DESCRIBE and the view table_columns tell what there is. Beside Spark's functions there are
+    date_bin, has_term, sketch_count and sketch_quantile.
     """
     return Catalog(Warehouse(spark, destination)).sql(query)
 

@@ -2,7 +2,8 @@
 
 Stored tables, migrated measurements and the metrics of sample tables each become a temporary view.
 ``SHOW TABLES`` lists them, ``DESCRIBE`` gives each column's role as its comment, and the view
-``table_columns`` has a row for every column of them all.
+``table_columns`` has a row for every column of them all. The functions of ``functions.in_sql`` come
+with them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidegauge.functions.columns import array_literal, named, quoted
+from tidegauge.functions.in_sql import register_functions
 from tidegauge.functions.labels import label
 from tidegauge.functions.times import Instant
 from tidegauge.operators.series import SERIES, label_names
@@ -56,6 +58,7 @@ class Catalog:
         columns = [self._describe(name, field) for name in names for field in self._schema(name)]
         listed = self._spark.range(1).select(F.inline(array_literal(columns, _COLUMNS)))
         listed.createOrReplaceTempView(COLUMNS_VIEW)
+        register_functions(self._spark)
 
     def sql(self, query: str) -> DataFrame:
         """Run SQL over the tables, opening only the days that its conditions on time allow.
