@@ -1,5 +1,6 @@
 """The follower must give each complete line once, however writing and reading interleave."""
 
+import gzip
 import json
 import os
 import random
@@ -44,6 +45,11 @@ def rotate(log) -> None:
     log.touch()
 
 
+def compress(path) -> None:
+    path.with_name(f"{path.name}.gz").write_bytes(gzip.compress(path.read_bytes()))
+    path.unlink()
+
+
 @pytest.fixture
 def log(tmp_path):
     (tmp_path / "access.log").touch()
@@ -125,3 +131,45 @@ def test_a_file_that_goes_before_it_is_read_is_an_error_unless_it_may_be_skipped
     assert Stream(log.parent, skip_lost_files=True).batch(planned) == []
     with pytest.raises(FileNotFoundError, match="no log file"):
         Stream(log).poll()
+
+
+@pytest.mark.parametrize("bytes_per_task", [3, 1000])
+@pytest.mark.parametrize("new_lines", [[], [(0, b"new")]])
+def test_a_file_that_is_compressed_at_once_is_finished_from_its_archive(
+    log, bytes_per_task, new_lines
+):
+    stream = Stream(log, bytes_per_task=bytes_per_task)
+    append(log, b"one\ntw")
+    assert stream.lines() == [(0, b"one")]
+    append(log, b"o\n\nthree\nhalf")
+    rotate(log)
+    compress(log.with_name("access.log.1"))
+    append(log, b"".join(line + b"\n" for _, line in new_lines))
+    stream.follower = stream.restart()
+    assert stream.lines() == [*new_lines, (4, b"two"), (8, b""), (9, b"three")]
+    assert stream.lines() == []
+
+
+def test_a_file_may_be_compressed_while_a_batch_needs_it(log):
+    stream = Stream(log)
+    append(log, b"one\n")
+    assert stream.lines() == [(0, b"one")]
+    append(log, b"two\n")
+    planned = stream.poll()
+    append(log, b"three\n")
+    rotate(log)
+    compress(log.with_name("access.log.1"))
+    assert stream.lines(planned) == [(4, b"two")]
+    assert stream.lines() == [(8, b"three")]
+
+
+def test_archives_that_are_read_foreign_or_unfinished_add_no_line(log):
+    stream = Stream(log)
+    append(log, b"one\n")
+    rotate(log)
+    assert stream.lines() == [(0, b"one")]
+    # Made up: the archive of another file, and one that is cut short.
+    log.with_name("access.log.7.gz").write_bytes(gzip.compress(b"other\nlines\n"))
+    log.with_name("access.log.8.gz").write_bytes(gzip.compress(b"one\nmore\n")[:-9])
+    compress(log.with_name("access.log.1"))
+    assert stream.lines() == []

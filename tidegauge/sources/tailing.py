@@ -3,9 +3,11 @@
 A stream's offset marks where the last complete line of every file ends, with a digest of the bytes
 at the file's start and before that place. A file is known by those bytes and not by its name, so it
 is read on after a rename, while a new file under the old name is read from its start. The driver
-only sets marks; executors read the lines, a large stretch in many tasks.
+only sets marks; executors read the lines, a large stretch in many tasks. If a marked file is gone,
+an executor looks for its gzip archive and reads there what was written after the mark.
 """
 
+import gzip
 import hashlib
 import json
 import posixpath
@@ -28,7 +30,7 @@ from pyspark.sql.types import StructType
 # Tasks carry the code that they run, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The endings of compressed files, which hold lines that were read before.
+# The endings of compressed files. They get no marks, since they repeat files that had one.
 ARCHIVES = (".bz2", ".gz", ".xz", ".zip", ".zst")
 
 BYTES_PER_TASK = 32 << 20
@@ -37,6 +39,7 @@ _DIGEST_BYTES = 1024
 _SEARCH_BYTES = 1 << 14
 _LINES_PER_BATCH = 10_000
 _FOLDERS_AT_ONCE = 16
+_SECOND_NANOS = 10**9
 
 
 class Mark(NamedTuple):
@@ -48,12 +51,15 @@ class Mark(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """The lines that begin from byte ``first`` and before ``end``, in the file that fits a mark."""
+    """The lines that begin from byte ``first`` and before ``end``, in the file that fits a mark.
+
+    Without an ``end`` they are all the rest, of a file that has been archived.
+    """
 
     path: str
     mark: Mark
     first: int
-    end: int
+    end: int | None
 
 
 class GrowingFiles(DataSource):
@@ -101,27 +107,31 @@ class Follower(DataSourceStreamReader):
 
         def stretches(folder: str) -> list[Stretch]:
             before, now = (_as_marks(folder, x["folders"].get(folder, {})) for x in (start, end))
-            reached, step = self._reached(before, now), self.bytes_per_task
-            return [
+            (reached, gone), step = self._reached(before, now), self.bytes_per_task
+            return [Stretch(path, before[path], before[path].end, None) for path in gone] + [
                 Stretch(path, mark, first, min(first + step, mark.end))
                 for path, mark in now.items()
                 for first in range(reached.get(path, 0), mark.end, step)
             ]
 
         tasks, room = [[]], self.bytes_per_task
+        folders = sorted({*start["folders"], *end["folders"]})
         with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
-            for stretch in (x for own in pool.map(stretches, end["folders"]) for x in own):
-                if stretch.end - stretch.first > room:
+            for stretch in (x for own in pool.map(stretches, folders) for x in own):
+                size = stretch.end - stretch.first if stretch.end else stretch.first
+                if tasks[-1] and size > room:
                     tasks.append([])
                     room = self.bytes_per_task
                 tasks[-1].append(stretch)
-                room -= max(stretch.end - stretch.first, self.bytes_per_task // 64)
+                room -= max(size, self.bytes_per_task // 64)
         return [InputPartition(task) for task in tasks]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         """The lines of a task's stretches."""
         for path, mark, first, end in partition.value:
-            if (file := self._find(path, mark)) is not None:
+            if end is None:
+                yield from self._archived_rest(path, mark)
+            elif (file := self._find(path, mark)) is not None:
                 with file:
                     first, end = _next_line(file, first), _next_line(file, end)
                     text = file.read_at(end - first, first)
@@ -129,6 +139,18 @@ class Follower(DataSourceStreamReader):
                     raise OSError(f"{path} was cut short while it was read")
                 yield from _lines(text, path, mark, first) if text else ()
 
+    def _archived_rest(self, path: str, mark: Mark) -> Iterator[pa.RecordBatch]:
+        """The complete lines after a mark, in the first archive that fits it; none without one."""
+        for archive in self._archives(path, mark):
+            if (file := self._open_if_it_fits(archive.path, mark)) is not None:
+                first, held, later = mark.end, b"", mark._replace(modified=archive.mtime_ns)
+                with file:
+                    while text := file.read_at(self.bytes_per_task, first + len(held)):
+                        whole, feed, held = (held + text).rpartition(b"\n")
+                        yield from _lines(whole + feed, archive.path, later, first) if feed else ()
+                        first += len(whole) + len(feed)
+                return
+
     def _watched(self) -> tuple[list[str], str]:
         if self.storage.get_file_info(self.path).type == FileType.Directory:
             entries = self.storage.get_file_info(FileSelector(self.path, recursive=True))
@@ -169,9 +191,11 @@ class Follower(DataSourceStreamReader):
             end = _last_line_end(file, min(listed.size, file.size()))
             return Mark(end, _digest(file, end), listed.mtime_ns)
 
-    def _reached(self, before: Mapping[str, Mark], now: Mapping[str, Mark]) -> dict[str, int]:
-        """How far each of the present files has been read, under whatever name it had then."""
-        unchanged, reached, moved_on = {}, {}, []
+    def _reached(
+        self, before: Mapping[str, Mark], now: Mapping[str, Mark]
+    ) -> tuple[dict[str, int], list[str]]:
+        """How far each present file has been read, under whatever name, and which are gone."""
+        unchanged, reached, moved_on, gone = {}, {}, [], []
         for path, mark in now.items():
             unchanged.setdefault(mark, []).append(path)
         for path, mark in before.items():
@@ -188,7 +212,9 @@ class Follower(DataSourceStreamReader):
             )
             if heir := next((x for *_, x in heirs if self._continues(x, now[x], old)), None):
                 reached[heir] = old.end
-        return reached
+            else:
+                gone.append(old_path)
+        return reached, gone
 
     def _continues(self, path: str, mark: Mark, earlier: Mark) -> bool:
         if (file := self._find(path, mark)) is None:
@@ -197,20 +223,36 @@ class Follower(DataSourceStreamReader):
             return _digest(file, earlier.end) == earlier.digest
 
     def _find(self, path: str, mark: Mark) -> pa.NativeFile | None:
-        """Open the file that fits a mark, even if it has been renamed since."""
-        for candidate in self._with_neighbours(path):
-            with suppress(FileNotFoundError):
-                file = self.storage.open_input_file(candidate)
-                if file.size() >= mark.end and _digest(file, mark.end) == mark.digest:
-                    return file
-                file.close()
+        """Open the file that fits a mark, even if it has been renamed or archived since."""
+        for candidate in self._with_neighbours(path, mark):
+            if (file := self._open_if_it_fits(candidate, mark)) is not None:
+                return file
         if self.skip_lost_files:
             return None
         raise FileNotFoundError(f"{path} went before it was read; skip_lost_files goes on without")
 
-    def _with_neighbours(self, path: str) -> Iterator[str]:
+    def _open_if_it_fits(self, path: str, mark: Mark) -> pa.NativeFile | None:
+        """An archive that is still being written ends early, and fits no mark."""
+        with suppress(FileNotFoundError, EOFError, gzip.BadGzipFile):
+            file = self.storage.open_input_file(path)
+            if path.endswith(".gz"):
+                file = pa.PythonFile(gzip.open(file), "r")
+            if file.size() >= mark.end and _digest(file, mark.end) == mark.digest:
+                return file
+            file.close()
+        return None
+
+    def _with_neighbours(self, path: str, mark: Mark) -> Iterator[str]:
         yield path
         yield from (file.path for file in self._listing(posixpath.dirname(path), "*").values())
+        yield from (file.path for file in self._archives(path, mark))
+
+    def _archives(self, path: str, mark: Mark) -> list[FileInfo]:
+        """The gzip files beside a path from the second of a mark on, the nearest in time first."""
+        beside = FileSelector(posixpath.dirname(path), allow_not_found=True)
+        entries, since = self.storage.get_file_info(beside), mark.modified - _SECOND_NANOS
+        recent = [x for x in entries if x.is_file and x.extension == "gz" and x.mtime_ns > since]
+        return sorted(recent, key=lambda file: abs(file.mtime_ns - mark.modified))
 
 
 def _as_marks(folder: str, stored: Mapping[str, list]) -> dict[str, Mark]:

@@ -43,8 +43,9 @@ def follow_lines(
     line was read under, and ``received_at`` the time at which that file was last written.
 
     A line is held back until its line feed is there. Files may be renamed, or copied and cut
-    between two batches, but must stay uncompressed in their folder until they are read. If one
-    goes while a batch needs it, the stream fails unless ``skip_lost_files`` is set.
+    between two batches. Once a file has been seen with a line, it may also be gzipped in its
+    folder, and is finished from the archive. If one goes altogether while a batch needs it, the
+    stream fails unless ``skip_lost_files`` is set.
     """
     spark.dataSource.register(GrowingFiles)
     settings = json.dumps({"pattern": pattern, "skip_lost_files": skip_lost_files})
