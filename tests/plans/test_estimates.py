@@ -128,3 +128,20 @@ def test_live_service_panels(spark, data_dir, sql):
     for row, durations in paired_with_groups(result, groups, ["refresh_at", "span_name"]):
         for name, q in QUANTILES.items():
             compare.assert_within_sketch_error(row[name], durations, q, unit=10**6)
+
+
+def test_the_objective_in_sql_counts_the_windows_that_the_flow_shows_as_slow(spark, data_dir):
+    windows, hours = rollups.flow_server_latency(spark, data_dir), defaultdict(list)
+    shown = windows.selectExpr("span_name", "unix_seconds(time_window)", "p99_ms")
+    for name, at, p99 in shown.collect():
+        hours[name, at - at % 3600].append(p99)
+    report = rollups.endpoint_latency_objective(spark, data_dir)
+    found = report.selectExpr("*", "unix_seconds(period) AS start").collect()
+    assert len(found) == len(hours)
+    for row in found:
+        own = hours[row.span_name, row.start]
+        timed = [p99 for p99 in own if p99 is not None]
+        assert (row.windows, row.slow_windows) == (len(own), sum(p99 > 500 for p99 in timed))
+        assert row.worst_p99_ms == pytest.approx(max(timed, default=None))
+        assert row.timed_requests >= len(timed)
+    assert 0 < sum(row.slow_windows for row in found) < sum(row.windows for row in found)

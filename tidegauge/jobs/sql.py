@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegauge.functions.times import Duration, micros
 from tidegauge.jobs.metrics import stream_topic_metrics
+from tidegauge.reports.rollups import SKETCH
 from tidegauge.sources import access_logs
 from tidegauge.sources.landed import TOPIC_RECORDS, Source
 from tidegauge.sources.log_spec import LogSpec
@@ -29,6 +31,22 @@ def query_tables(spark: SparkSession, destination: str, query: str) -> DataFrame
     return Catalog(Warehouse(spark, destination)).sql(query)
 
 
+def report_latency_objective(
+    spark: SparkSession, destination: str, objective_ms: float = 500.0, every: Duration = "1h"
+) -> DataFrame:
+    """Per endpoint and period, in how many windows the 99th percentile missed an objective.
+
+    It is plain SQL over the sink of the server latency flow, and reads no span.
+    """
+    query = f"""
+    SELECT span_name, date_bin(INTERVAL {micros(every)} MICROSECONDS, time_window) AS period,
+        sum(sketch_count({SKETCH})) AS timed_requests, count(*) AS windows,
+        count_if(p99_ms > {float(objective_ms)}) AS slow_windows, max(p99_ms) AS worst_p99_ms
+    FROM (SELECT *, sketch_quantile({SKETCH}, 0.99) / 1e6 AS p99_ms FROM server_latency)
+    GROUP BY span_name, period"""
+    return query_tables(spark, destination, query)
+
+
 def stream_topics_to_tables(
     spark: SparkSession,
     source: Source,

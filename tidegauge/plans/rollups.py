@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.times import Duration, floor_micros, micros, nearest_moment
-from tidegauge.jobs import panels
+from tidegauge.jobs import panels, sql
 from tidegauge.jobs import rollups as jobs
 from tidegauge.operators.ranking import top
 from tidegauge.operators.rollups import WINDOW, Rollup
@@ -57,6 +57,13 @@ def flow_server_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return latencies.select("span_name", WINDOW, "request_count", *ENDPOINT_QUANTILES)
 
 
+def endpoint_latency_objective(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the server latency flow, and ask its sink in SQL how often each endpoint was too slow."""
+    rollup = rollups.server_latency()
+    sinks = run_stream(jobs.start_span_flow, spark, SPANS, data_dir, rollup=rollup)
+    return sql.report_latency_objective(spark, sinks.path)
+
+
 def flow_scope_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one web framework's latency sketches current; show the newest 100 90th percentiles."""
     sink = _span_flow(spark, data_dir, rollups.scope_latency())
