@@ -39,8 +39,10 @@ def append(path, text: bytes) -> None:
 
 
 def rotate(log) -> None:
-    for number in range(len(list(log.parent.iterdir())), 1, -1):
-        os.rename(f"{log}.{number - 1}", f"{log}.{number}")
+    for number in range(len(list(log.parent.iterdir())), 0, -1):
+        for ending in ("", ".gz"):
+            if os.path.exists(f"{log}.{number}{ending}"):
+                os.rename(f"{log}.{number}{ending}", f"{log}.{number + 1}{ending}")
     log.rename(f"{log}.1")
     log.touch()
 
@@ -66,16 +68,23 @@ def test_half_a_line_waits_for_its_end(log):
 
 
 @pytest.mark.parametrize("seed", range(25))
-def test_any_mix_of_appends_rotations_restarts_and_delayed_reads_gives_each_line_once(log, seed):
+@pytest.mark.parametrize("actions", ["aaaarrspb", "aaaaaarrrzzspb"])
+def test_any_mix_of_appends_rotations_restarts_and_delayed_reads_gives_each_line_once(
+    log, actions, seed
+):
     draw, found, planned = random.Random(seed), [], None
     stream = Stream(draw.choice([log, log.parent]), bytes_per_task=draw.choice([64, 5000, 10**6]))
     for _ in range(80):
-        action = draw.choice("aaaarrspb")
+        action = draw.choice(actions)
         if action == "a":
             long = draw.randbytes(20_000).hex().encode()
             append(log, draw.choice([b"\n", b"same\n", b"same\n", b"sa", long, long[:9] + b"\n"]))
         elif action == "r":
             rotate(log)
+        elif action == "z":
+            rotated = sorted(log.parent.glob("*.log.*[0-9]"))
+            for path in draw.sample(rotated, draw.randint(0, len(rotated))):
+                compress(path)
         elif action == "s":
             stream.follower = stream.restart()
         elif action == "p":
@@ -86,7 +95,8 @@ def test_any_mix_of_appends_rotations_restarts_and_delayed_reads_gives_each_line
 
     expected = []
     for path in log.parent.iterdir():
-        lines = path.read_bytes().split(b"\n")[:-1]
+        text = gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
+        lines = text.split(b"\n")[:-1]
         expected += [(sum(map(len, lines[:i])) + i, line) for i, line in enumerate(lines)]
     assert sorted(found) == sorted(expected)
 
@@ -102,7 +112,7 @@ def test_a_new_file_that_begins_like_the_rotated_one_is_read_from_its_start(log)
     assert found == [("access.log", b"new"), ("access.log", b"same"), ("access.log.1", b"old")]
 
 
-def test_copying_and_cutting_a_file_repeats_nothing_and_archives_are_left_alone(log):
+def test_copying_and_cutting_a_file_repeats_nothing_and_a_false_archive_is_left_alone(log):
     stream = Stream(log)
     append(log, b"first\n")
     stream.batch()
@@ -168,8 +178,76 @@ def test_archives_that_are_read_foreign_or_unfinished_add_no_line(log):
     append(log, b"one\n")
     rotate(log)
     assert stream.lines() == [(0, b"one")]
-    # Made up: the archive of another file, and one that is cut short.
-    log.with_name("access.log.7.gz").write_bytes(gzip.compress(b"other\nlines\n"))
+    # Made up: the archive of another log, and one that is cut short.
+    log.with_name("error.log.1.gz").write_bytes(gzip.compress(b"other\nlines\n"))
     log.with_name("access.log.8.gz").write_bytes(gzip.compress(b"one\nmore\n")[:-9])
     compress(log.with_name("access.log.1"))
     assert stream.lines() == []
+
+
+def test_logs_that_come_and_are_compressed_while_the_follower_is_stopped_are_read_once(log):
+    stream = Stream(log, bytes_per_task=4)
+    append(log, b"same\n")
+    assert stream.lines() == [(0, b"same")]
+    for text in (b"monday\n", b"same\ntuesday\n", b"same\n", b"same\n"):
+        append(log, text)
+        rotate(log)
+        compress(log.with_name("access.log.1"))
+    stream.follower = stream.restart()
+    assert len(stream.follower.partitions(stream.offset, stream.poll())) == 4
+    assert stream.lines() == [*[(0, b"same")] * 3, (5, b"monday"), (5, b"tuesday")]
+    rotate(log)
+    assert stream.lines() == []
+
+
+def test_the_first_run_reads_the_archives_of_the_followed_names(log):
+    for name in ("access.log.1", "error.log.1", "2025-03-09.log"):
+        append(log.with_name(name), f"{name}\nhalf".encode())
+        compress(log.with_name(name))
+    assert Stream(log).lines() == [(0, b"access.log.1")]
+    assert Stream(log.parent, pattern="*.log").lines() == [(0, b"2025-03-09.log")]
+
+
+def test_an_archive_outside_the_pattern_still_finishes_its_file(log):
+    stream = Stream(log.parent, pattern="*.log")
+    append(log, b"one\n")
+    stream.batch()
+    append(log, b"two\n")
+    rotate(log)
+    compress(log.with_name("access.log.1"))
+    assert stream.lines() == [(4, b"two")]
+
+
+def test_a_batch_at_any_moment_of_a_compression_repeats_nothing(log):
+    stream, archive = Stream(log), log.with_name("access.log.1.gz")
+    append(log, b"one\ntwo\n")
+    rotate(log)
+    assert len(stream.lines()) == 2
+    for byte in gzip.compress(b"one\ntwo\n"):
+        planned = stream.poll()
+        append(archive, bytes([byte]))
+        assert stream.lines(planned) == []
+    assert stream.lines() == []
+    log.with_name("access.log.1").unlink()
+    assert stream.lines() == []
+
+
+def test_an_archive_is_not_read_again_after_a_newer_file_has_had_its_plain_name(log):
+    stream, rotated = Stream(log), log.with_name("access.log.1")
+    append(rotated, b"old\n")
+    compress(rotated)
+    assert stream.lines() == [(0, b"old")]
+    append(rotated, b"new\n")
+    assert stream.lines() == [(0, b"new")]
+    rotate(log)
+    assert stream.lines() == []
+
+
+def test_a_damaged_archive_is_an_error_unless_it_may_be_skipped(log):
+    # Its checksum is corrupted on purpose.
+    packed = gzip.compress(b"one\n")
+    log.with_name("access.log.1.gz").write_bytes(packed[:-8] + bytes(4) + packed[-4:])
+    append(log, b"two\n")
+    with pytest.raises(OSError, match="is damaged"):
+        Stream(log).batch()
+    assert Stream(log, skip_lost_files=True).lines() == [(0, b"two")]

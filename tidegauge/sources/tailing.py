@@ -3,8 +3,10 @@
 A stream's offset marks where the last complete line of every file ends, with a digest of the bytes
 at the file's start and before that place. A file is known by those bytes and not by its name, so it
 is read on after a rename, while a new file under the old name is read from its start. The driver
-only sets marks; executors read the lines, a large stretch in many tasks. If a marked file is gone,
-an executor looks for its gzip archive and reads there what was written after the mark.
+only sets marks; executors read the lines, a large stretch in many tasks.
+
+A gzip archive is marked by its compressed bytes, and is read once, when it first appears: from the
+mark of the file that it has replaced, or whole if the follower never saw that file.
 """
 
 import gzip
@@ -12,6 +14,8 @@ import hashlib
 import json
 import posixpath
 import sys
+import zlib
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -30,8 +34,9 @@ from pyspark.sql.types import StructType
 # Tasks carry the code that they run, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The endings of compressed files. They get no marks, since they repeat files that had one.
-ARCHIVES = (".bz2", ".gz", ".xz", ".zip", ".zst")
+# The ending of the archives that are read, and those of the ones that are passed over.
+GZIP = ".gz"
+OTHER_ARCHIVES = (".bz2", ".xz", ".zip", ".zst")
 
 BYTES_PER_TASK = 32 << 20
 
@@ -41,9 +46,18 @@ _LINES_PER_BATCH = 10_000
 _FOLDERS_AT_ONCE = 16
 _SECOND_NANOS = 10**9
 
+_GZIP_MAGIC = b"\x1f\x8b"
+_DAMAGE = (gzip.BadGzipFile, zlib.error)
+
+# About how many bytes of a log fit into one of its archive, for sizing tasks.
+_COMPRESSION = 10
+
 
 class Mark(NamedTuple):
-    """How far a file holds complete lines, and when it was last written, in epoch nanoseconds."""
+    """How far a file holds complete lines, and when it was last written, in epoch nanoseconds.
+
+    The mark of an archive covers all its bytes.
+    """
 
     end: int
     digest: str
@@ -51,15 +65,34 @@ class Mark(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """The lines that begin from byte ``first`` and before ``end``, in the file that fits a mark.
-
-    Without an ``end`` they are all the rest, of a file that has been archived.
-    """
+    """The lines that begin from byte ``first`` and before ``end``, in the file that fits a mark."""
 
     path: str
     mark: Mark
     first: int
-    end: int | None
+    end: int
+
+    @property
+    def size(self) -> int:
+        """The bytes to read."""
+        return self.end - self.first
+
+
+class NewArchive(NamedTuple):
+    """One of the archives that ``came`` to a folder while the files with the marks ``gone`` went.
+
+    Archives are listed oldest first, and marks longest first.
+    """
+
+    path: str
+    came: dict[str, Mark]
+    gone: list[Mark]
+    is_watched: bool
+
+    @property
+    def size(self) -> int:
+        """About the bytes to read."""
+        return self.came[self.path].end * _COMPRESSION
 
 
 class GrowingFiles(DataSource):
@@ -97,78 +130,134 @@ class Follower(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         """The marks of all files, by folder and name."""
-        folders, pattern = self._watched()
+        folders, pattern = self._watched(), self._watched_names()
         with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
             marks = pool.map(lambda folder: self._marks(folder, pattern), folders)
             return {"folders": {x: own for x, own in zip(folders, marks, strict=True) if own}}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        """The stretches between two offsets, packed into tasks of similar size."""
+        """What lies between two offsets, packed into tasks of similar size."""
 
-        def stretches(folder: str) -> list[Stretch]:
+        def unread(folder: str) -> list[Stretch | NewArchive]:
             before, now = (_as_marks(folder, x["folders"].get(folder, {})) for x in (start, end))
-            (reached, gone), step = self._reached(before, now), self.bytes_per_task
-            return [Stretch(path, before[path], before[path].end, None) for path in gone] + [
-                Stretch(path, mark, first, min(first + step, mark.end))
-                for path, mark in now.items()
-                for first in range(reached.get(path, 0), mark.end, step)
-            ]
+            return list(self._unread(before, now, pattern))
 
         tasks, room = [[]], self.bytes_per_task
-        folders = sorted({*start["folders"], *end["folders"]})
+        folders, pattern = sorted({*start["folders"], *end["folders"]}), self._watched_names()
         with ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
-            for stretch in (x for own in pool.map(stretches, folders) for x in own):
-                size = stretch.end - stretch.first if stretch.end else stretch.first
-                if tasks[-1] and size > room:
+            for part in (x for own in pool.map(unread, folders) for x in own):
+                if tasks[-1] and part.size > room:
                     tasks.append([])
                     room = self.bytes_per_task
-                tasks[-1].append(stretch)
-                room -= max(size, self.bytes_per_task // 64)
+                tasks[-1].append(part)
+                room -= max(part.size, self.bytes_per_task // 64)
         return [InputPartition(task) for task in tasks]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        """The lines of a task's stretches."""
-        for path, mark, first, end in partition.value:
-            if end is None:
-                yield from self._archived_rest(path, mark)
-            elif (file := self._find(path, mark)) is not None:
-                with file:
-                    first, end = _next_line(file, first), _next_line(file, end)
-                    text = file.read_at(end - first, first)
-                if len(text) < end - first:
-                    raise OSError(f"{path} was cut short while it was read")
-                yield from _lines(text, path, mark, first) if text else ()
-
-    def _archived_rest(self, path: str, mark: Mark) -> Iterator[pa.RecordBatch]:
-        """The complete lines after a mark, in the first archive that fits it; none without one."""
-        for archive in self._archives(path, mark):
-            if (file := self._open_if_it_fits(archive.path, mark)) is not None:
-                first, held, later = mark.end, b"", mark._replace(modified=archive.mtime_ns)
-                with file:
-                    while text := file.read_at(self.bytes_per_task, first + len(held)):
-                        whole, feed, held = (held + text).rpartition(b"\n")
-                        yield from _lines(whole + feed, archive.path, later, first) if feed else ()
-                        first += len(whole) + len(feed)
-                return
-
-    def _watched(self) -> tuple[list[str], str]:
-        if self.storage.get_file_info(self.path).type == FileType.Directory:
+        """The lines of a task's stretches and archives."""
+        for part in partition.value:
+            if isinstance(part, Stretch):
+                yield from self._read_stretch(*part)
+            else:
+                yield from self._read_archive(part)
+
+    def _unread(
+        self, before: Mapping[str, Mark], now: Mapping[str, Mark], pattern: str
+    ) -> Iterator[Stretch | NewArchive]:
+        reached, gone = self._reached(_plain(before), _plain(now))
+        came = _new_archives(before, now)
+        for path in came:
+            is_watched = _is_watched(posixpath.basename(path), pattern)
+            if is_watched or gone:
+                yield NewArchive(path, came, gone, is_watched)
+        for path, mark in _plain(now).items():
+            for first in range(reached.get(path, 0), mark.end, self.bytes_per_task):
+                yield Stretch(path, mark, first, min(first + self.bytes_per_task, mark.end))
+
+    def _read_stretch(self, path: str, mark: Mark, first: int, end: int) -> list[pa.RecordBatch]:
+        if (file := self._find(path, mark)) is None:
+            return []
+        with file:
+            first, end = _next_line(file, first), _next_line(file, end)
+            text = file.read_at(end - first, first)
+        if len(text) < end - first:
+            raise OSError(f"{path} was cut short while it was read")
+        return _lines(text, path, mark, first) if text else []
+
+    def _read_archive(self, archive: NewArchive) -> Iterator[pa.RecordBatch]:
+        """An archive's unread lines. One that is unfinished has none, and comes again later."""
+        path, mark = archive.path, archive.came[archive.path]
+        first, held = self._read_before(archive), b""
+        is_due = (first or archive.is_watched) and self._is_finished(path, mark)
+        if is_due and (packed := self._find(path, mark)) is not None:
+            with packed, _unpacked(packed) as file:
+                while text := file.read_at(self.bytes_per_task, first + len(held)):
+                    whole, feed, held = (held + text).rpartition(b"\n")
+                    yield from _lines(whole + feed, path, mark, first) if feed else ()
+                    first += len(whole) + len(feed)
+
+    def _is_finished(self, path: str, mark: Mark) -> bool:
+        """Whether an archive was whole when it got its mark."""
+        if (packed := self._find(path, mark)) is None:
+            return False
+        try:
+            with packed, _unpacked(packed) as file:
+                return packed.size() == mark.end and file.size() > 0
+        except EOFError:
+            return False
+        except _DAMAGE as error:
+            if self.skip_lost_files:
+                return False
+            raise OSError(f"{path} is damaged; skip_lost_files goes on without") from error
+
+    def _read_before(self, archive: NewArchive) -> int:
+        """How far an archive has been read as a plain file.
+
+        Several can begin alike, so a mark goes to the oldest finished one that fits and has none.
+        """
+        path, free = archive.path, dict(archive.came)
+        if any(self._holds(path, free[path], earlier) for earlier in archive.gone):
+            for earlier in archive.gone:
+                fitting = (x for x, mark in free.items() if self._holds(x, mark, earlier))
+                heir = next((x for x in fitting if self._is_finished(x, free[x])), None)
+                if heir == path:
+                    return earlier.end
+                free.pop(heir, None)
+        return 0
+
+    def _holds(self, path: str, mark: Mark, earlier: Mark) -> bool:
+        """Whether an archive unpacks to a file that fits an earlier mark."""
+        if (packed := self._find(path, mark)) is not None:
+            with suppress(EOFError, *_DAMAGE), packed, _unpacked(packed) as file:
+                return _digest(file, earlier.end) == earlier.digest
+        return False
+
+    def _follows_folder(self) -> bool:
+        return self.storage.get_file_info(self.path).type == FileType.Directory
+
+    def _watched_names(self) -> str:
+        rotated_names = f"{escape(posixpath.basename(self.path))}*"
+        return self.pattern if self._follows_folder() else rotated_names
+
+    def _watched(self) -> list[str]:
+        if self._follows_folder():
             entries = self.storage.get_file_info(FileSelector(self.path, recursive=True))
             inner = [entry.path for entry in entries if entry.type == FileType.Directory]
-            return sorted([self.path, *inner]), self.pattern
-        folder, name = posixpath.split(self.path)
+            return sorted([self.path, *inner])
+        folder, pattern = posixpath.dirname(self.path), self._watched_names()
         # An offset without the files of a volume that is away would have them all read again.
-        if not self._listing(folder, f"{escape(name)}*"):
+        if not any(_is_watched(name, pattern) for name in self._listing(folder, pattern)):
             raise FileNotFoundError(f"no log file or folder at {self.path}")
-        return [folder], f"{escape(name)}*"
+        return [folder]
 
     def _listing(self, folder: str, pattern: str) -> dict[str, FileInfo]:
+        """The plain files that fit a pattern, and all gzip files, since any may replace one."""
         entries = {x.base_name: x for x in self.storage.get_file_info(FileSelector(folder))}
         return {
             name: entries[name]
             for name in sorted(entries)
-            if entries[name].is_file and fnmatchcase(name, pattern)
-            if not name.startswith((".", "_")) and not name.endswith(ARCHIVES)
+            if entries[name].is_file and (fnmatchcase(name, pattern) or name.endswith(GZIP))
+            if not name.startswith((".", "_")) and not name.endswith(OTHER_ARCHIVES)
         }
 
     def _marks(self, folder: str, pattern: str) -> dict[str, Mark]:
@@ -176,25 +265,48 @@ class Follower(DataSourceStreamReader):
         known = self._seen.get(folder, {})
         while True:
             files, marks = self._listing(folder, pattern), {}
-            with suppress(FileNotFoundError):
+            try:
                 for name, file in files.items():
                     state = name, file.size, file.mtime_ns
-                    marks[state] = known.get(state) or self._mark(file)
+                    if not self._repeats_a_file(file, files):
+                        marks[state] = known.get(state) or self._mark(file)
+            except FileNotFoundError:
+                continue
             after = self._listing(folder, pattern)
-            is_whole = len(marks) == len(files) and after.keys() == files.keys()
-            if is_whole and all(after[name].size >= file.size for name, file in files.items()):
+            if after.keys() == files.keys() and all(after[x].size >= files[x].size for x in files):
                 self._seen[folder] = marks
                 return {name: mark for (name, *_), mark in marks.items() if mark.end}
 
     def _mark(self, listed: FileInfo) -> Mark:
         with self.storage.open_input_file(listed.path) as file:
-            end = _last_line_end(file, min(listed.size, file.size()))
+            size = min(listed.size, file.size())
+            if listed.path.endswith(GZIP):
+                end = size if file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC else 0
+            else:
+                end = _last_line_end(file, size)
             return Mark(end, _digest(file, end), listed.mtime_ns)
 
+    def _repeats_a_file(self, archive: FileInfo, files: Mapping[str, FileInfo]) -> bool:
+        """Whether this is an archive beside its original, of the same name, size and start."""
+        original = files.get(archive.base_name.removesuffix(GZIP))
+        if original is None or original is archive:
+            return False
+        open_file = self.storage.open_input_file
+        with open_file(archive.path) as packed, open_file(original.path) as plain:
+            # A gzip file ends with the lower 32 bits of its content's size.
+            size = int.from_bytes(packed.read_at(4, max(packed.size() - 4, 0)), "little")
+            with suppress(EOFError, *_DAMAGE), _unpacked(packed) as file:
+                has_same_start = file.read(_DIGEST_BYTES) == plain.read(_DIGEST_BYTES)
+                return has_same_start and size == original.size % 2**32
+        return False
+
     def _reached(
         self, before: Mapping[str, Mark], now: Mapping[str, Mark]
-    ) -> tuple[dict[str, int], list[str]]:
-        """How far each present file has been read, under whatever name, and which are gone."""
+    ) -> tuple[dict[str, int], list[Mark]]:
+        """How far each present file has been read, under whatever name, and the marks of the rest.
+
+        Longer marks choose first, since a shorter one may fit their files too.
+        """
         unchanged, reached, moved_on, gone = {}, {}, [], []
         for path, mark in now.items():
             unchanged.setdefault(mark, []).append(path)
@@ -202,8 +314,8 @@ class Follower(DataSourceStreamReader):
             if unchanged.get(mark):
                 reached[unchanged[mark].pop()] = mark.end
             else:
-                moved_on.append((mark.modified, path, mark))
-        for _, old_path, old in sorted(moved_on):
+                moved_on.append((-mark.end, mark.modified, path, mark))
+        for *_, old_path, old in sorted(moved_on):
             # Files can begin alike. Then a rotated one goes before the one that took its name.
             heirs = sorted(
                 (_stem(path) != _stem(old_path), mark.modified, path == old_path, path)
@@ -213,7 +325,7 @@ class Follower(DataSourceStreamReader):
             if heir := next((x for *_, x in heirs if self._continues(x, now[x], old)), None):
                 reached[heir] = old.end
             else:
-                gone.append(old_path)
+                gone.append(old)
         return reached, gone
 
     def _continues(self, path: str, mark: Mark, earlier: Mark) -> bool:
@@ -225,40 +337,61 @@ class Follower(DataSourceStreamReader):
     def _find(self, path: str, mark: Mark) -> pa.NativeFile | None:
         """Open the file that fits a mark, even if it has been renamed or archived since."""
         for candidate in self._with_neighbours(path, mark):
-            if (file := self._open_if_it_fits(candidate, mark)) is not None:
+            unpack = candidate.endswith(GZIP) and not path.endswith(GZIP)
+            if (file := self._open_if_it_fits(candidate, mark, unpack)) is not None:
                 return file
         if self.skip_lost_files:
             return None
         raise FileNotFoundError(f"{path} went before it was read; skip_lost_files goes on without")
 
-    def _open_if_it_fits(self, path: str, mark: Mark) -> pa.NativeFile | None:
+    def _open_if_it_fits(self, path: str, mark: Mark, unpack: bool) -> pa.NativeFile | None:
         """An archive that is still being written ends early, and fits no mark."""
-        with suppress(FileNotFoundError, EOFError, gzip.BadGzipFile):
+        with suppress(FileNotFoundError, EOFError, *_DAMAGE):
             file = self.storage.open_input_file(path)
-            if path.endswith(".gz"):
-                file = pa.PythonFile(gzip.open(file), "r")
+            file = _unpacked(file) if unpack else file
             if file.size() >= mark.end and _digest(file, mark.end) == mark.digest:
                 return file
             file.close()
         return None
 
     def _with_neighbours(self, path: str, mark: Mark) -> Iterator[str]:
+        """A path, the plain files beside it, and the archives from the second of its mark on."""
         yield path
-        yield from (file.path for file in self._listing(posixpath.dirname(path), "*").values())
-        yield from (file.path for file in self._archives(path, mark))
-
-    def _archives(self, path: str, mark: Mark) -> list[FileInfo]:
-        """The gzip files beside a path from the second of a mark on, the nearest in time first."""
-        beside = FileSelector(posixpath.dirname(path), allow_not_found=True)
-        entries, since = self.storage.get_file_info(beside), mark.modified - _SECOND_NANOS
-        recent = [x for x in entries if x.is_file and x.extension == "gz" and x.mtime_ns > since]
-        return sorted(recent, key=lambda file: abs(file.mtime_ns - mark.modified))
+        files = self._listing(posixpath.dirname(path), "*").values()
+        yield from (file.path for file in files if not file.path.endswith(GZIP))
+        for file in sorted(files, key=lambda file: abs(file.mtime_ns - mark.modified)):
+            if file.path.endswith(GZIP) and file.mtime_ns > mark.modified - _SECOND_NANOS:
+                yield file.path
 
 
 def _as_marks(folder: str, stored: Mapping[str, list]) -> dict[str, Mark]:
     return {f"{folder}/{name}": Mark(*mark) for name, mark in stored.items()}
 
 
+def _plain(marks: Mapping[str, Mark]) -> dict[str, Mark]:
+    return {path: mark for path, mark in marks.items() if not path.endswith(GZIP)}
+
+
+def _new_archives(before: Mapping[str, Mark], now: Mapping[str, Mark]) -> dict[str, Mark]:
+    """The archives that were not there before under any name, oldest first."""
+    known, came = Counter((mark.end, mark.digest) for mark in before.values()), {}
+    for _, path, mark in sorted((mark.modified, path, mark) for path, mark in now.items()):
+        if known[mark.end, mark.digest]:
+            known[mark.end, mark.digest] -= 1
+        elif path.endswith(GZIP):
+            came[path] = mark
+    return came
+
+
+def _is_watched(name: str, pattern: str) -> bool:
+    return fnmatchcase(name, pattern) or fnmatchcase(name.removesuffix(GZIP), pattern)
+
+
+def _unpacked(packed: pa.NativeFile) -> pa.NativeFile:
+    packed.seek(0)
+    return pa.PythonFile(gzip.open(packed), "r")
+
+
 def _stem(path: str) -> str:
     return posixpath.basename(path).partition(".")[0]
 

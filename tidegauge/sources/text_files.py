@@ -43,8 +43,9 @@ def follow_lines(
     line was read under, and ``received_at`` the time at which that file was last written.
 
     A line is held back until its line feed is there. Files may be renamed, or copied and cut
-    between two batches. Once a file has been seen with a line, it may also be gzipped in its
-    folder, and is finished from the archive. If one goes altogether while a batch needs it, the
+    between two batches. They may also be gzipped in their folder, even before the follower has
+    seen them: an archive gives the lines that have not been read yet, so the first run takes in all
+    that are there. If a file goes altogether while a batch needs it, or an archive is damaged, the
     stream fails unless ``skip_lost_files`` is set.
     """
     spark.dataSource.register(GrowingFiles)
