@@ -28,7 +28,7 @@ def query_tables(spark: SparkSession, destination: str, query: str) -> DataFrame
     DESCRIBE and the view table_columns tell what there is. Beside Spark's functions there are
     date_bin, has_term, sketch_count and sketch_quantile.
     """
-    return Catalog(Warehouse(spark, destination)).sql(query)
+    return Catalog(Warehouse(spark, destination), only_for=query).sql(query)
 
 
 def report_latency_objective(

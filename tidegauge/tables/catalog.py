@@ -6,11 +6,12 @@ Stored tables, migrated measurements and the metrics of sample tables each becom
 with them.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,68 +24,76 @@ from tidegauge.operators.wide import distinct_names
 from tidegauge.tables.measurements import MeasurementTables
 from tidegauge.tables.scanned_days import days_needed, scans_of
 from tidegauge.tables.spec import FIELD, TAG, TIMESTAMP
+from tidegauge.tables.table import Table
 from tidegauge.tables.warehouse import MEASUREMENTS, Warehouse
 
 COLUMNS_VIEW = "table_columns"
 
+# SQL with one of these words can reach tables whose names it does not spell out.
+_REACHING_ALL = ("show", "identifier", "execute", COLUMNS_VIEW)
+
 # The names that the data gives, and beside them those to write in SQL.
 _COLUMNS = """struct<table_name: string, column_name: string, role: string, data_type: string,
     sql_table: string, sql_column: string, origin: string>"""
 
 
 class View(NamedTuple):
-    """A name for stored rows. Its ``origin`` is ``table``, ``measurement`` or ``metric``."""
+    """A name for stored rows. Its ``origin`` is ``table``, ``measurement`` or ``metric``.
+
+    A metric also has ``share``: its rows as a filter on one plan that all metrics of its table
+    share. That is quicker to set up than ``read``, but does not skip the other metrics' folders.
+    """
 
     name: str
     origin: str
     data_path: str
     time: str | None
     read: Callable[[Instant | None, Instant | None], DataFrame]
+    share: Callable[[], DataFrame] | None = None
 
 
 class Catalog:
-    """Registers all tables of a destination in its session, as they are at this moment.
+    """Registers the tables of a destination in its session, as they are at this moment.
 
-    Spark ignores case in names, so one that is taken gets a suffix such as ``~2``. Registering
-    again writes nothing, and brings in what has been stored since.
+    With ``only_for`` they are those that this one query can reach, else all. Spark ignores case in
+    names, so one that is taken gets a suffix such as ``~2``. Registering again writes nothing, and
+    brings in what has been stored since.
     """
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(self, warehouse: Warehouse, only_for: str | None = None) -> None:
         self._spark = warehouse.spark
-        found = list(_views(warehouse))
+        takes_all = only_for is None or any(_is_named(word, only_for) for word in _REACHING_ALL)
+        found = _views(warehouse, None if takes_all else partial(_is_named, query=only_for))
         names = distinct_names([view.name for view in found], reserved=[COLUMNS_VIEW])
         self._views = dict(zip(names, found, strict=True))
-        self._whole = {name: self._register(name, None, None) for name in names}
-        columns = [self._describe(name, field) for name in names for field in self._schema(name)]
-        listed = self._spark.range(1).select(F.inline(array_literal(columns, _COLUMNS)))
-        listed.createOrReplaceTempView(COLUMNS_VIEW)
+        self._whole = {
+            name: _register(name, view.share() if view.share else view.read(None, None))
+            for name, view in self._views.items()
+        }
+        if takes_all:
+            columns = [self._describe(name, x) for name in names for x in self._schema(name)]
+            listed = self._spark.range(1).select(F.inline(array_literal(columns, _COLUMNS)))
+            listed.createOrReplaceTempView(COLUMNS_VIEW)
         register_functions(self._spark)
 
     def sql(self, query: str) -> DataFrame:
-        """Run SQL over the tables, opening only the days that its conditions on time allow.
+        """Run SQL over the tables, opening only the days and metrics that it can need.
 
         ``spark.sql`` gives the same rows, but looks into every file's footer to skip the others.
         """
         result = self._spark.sql(query)
         scans = list(scans_of(result))
-        used = {name: view for name, view in self._views.items() if name.lower() in query.lower()}
+        used = {name: x for name, x in self._views.items() if scans and _is_named(name, query)}
         ranges = {name: days_needed(scans, x.data_path, x.time) for name, x in used.items()}
-        narrowed = {name: days for name, days in ranges.items() if any(days)}
+        narrowed = {name: days for name, days in ranges.items() if any(days) or used[name].share}
         try:
             for name, days in narrowed.items():
-                self._register(name, *days)
+                _register(name, used[name].read(*days))
             return self._spark.sql(query) if narrowed else result
         finally:
             for name in narrowed:
                 self._whole[name].createOrReplaceTempView(quoted(name))
 
-    def _register(self, name: str, start: Instant | None, end: Instant | None) -> DataFrame:
-        rows = self._views[name].read(start, end)
-        comments = {x.name: {**x.metadata, "comment": x.metadata["role"]} for x in rows.schema}
-        view = rows.select(*[named(x).alias(x, metadata=own) for x, own in comments.items()])
-        view.createOrReplaceTempView(quoted(name))
-        return view
-
     def _schema(self, name: str) -> T.StructType:
         return self._whole[name].schema
 
@@ -100,31 +109,74 @@ class Catalog:
         }
 
 
-def _views(warehouse: Warehouse) -> Iterator[View]:
+def _is_named(name: str, query: str) -> bool:
+    """Whether SQL may hold a name. Names that compete for a suffix all get the same answer."""
+    stem = name.partition("~")[0].replace("`", "``").lower()
+    return re.search(rf"(?<!\w){re.escape(stem)}(?!\w)", query.lower()) is not None
+
+
+def _register(name: str, rows: DataFrame) -> DataFrame:
+    """Name some rows, with each column's role as its comment."""
+    wanted = {x.name: {**x.metadata, "comment": x.metadata["role"]} for x in rows.schema}
+    if any(field.metadata != wanted[field.name] for field in rows.schema):
+        rows = rows.select(*[named(x).alias(x, metadata=own) for x, own in wanted.items()])
+    rows.createOrReplaceTempView(quoted(name))
+    return rows
+
+
+def _views(warehouse: Warehouse, is_wanted: Callable[[str], bool] | None) -> list[View]:
     tables = {table.name: table for table in warehouse.tables()}
-    for table in tables.values():
-        yield View(table.name, "table", table.data_path, table.spec.time, table.read)
-    for table in warehouse.section(MEASUREMENTS).tables():
-        yield View(table.name, "measurement", table.data_path, table.spec.time, table.read)
+    stored = {"table": tables.values(), "measurement": warehouse.section(MEASUREMENTS).tables()}
+    views = [
+        View(table.name, origin, table.data_path, table.spec.time, table.read)
+        for origin, own in stored.items()
+        for table in own
+    ]
     migrated = MeasurementTables(warehouse)
     for name, layout in sorted(migrated.layouts().items()):
         read = partial(migrated.read_layout, layout)
-        yield View(name, "measurement", migrated.data_path, "ts", read)
+        views.append(View(name, "measurement", migrated.data_path, "ts", read))
     for samples in filter(lambda table: table.spec.tags == SERIES, tables.values()):
-        kept_list = tables.get(f"{samples.name}_labels")
-        labels = kept_list.read() if kept_list else label_names(samples.read())
-        names, reader = F.sort_array(F.collect_set("label_name")), cache(samples.reader)
-        for metric, own in sorted(labels.groupBy("metric").agg(names).collect()):
-            read = partial(_read_metric, reader, metric, own)
-            yield View(metric, "metric", samples.data_path, "ts", read)
-
-
-def _read_metric(
-    reader: Callable, metric: str, labels: Sequence[str], start: Instant | None, end: Instant | None
-) -> DataFrame:
-    columns = zip(labels, distinct_names(labels, reserved=["ts", "val"]), strict=True)
-    return reader(start, end)(metric).select(
-        F.col("ts").alias("ts", metadata={"role": TIMESTAMP}),
-        F.col("val").alias("val", metadata={"role": FIELD}),
-        *[label(key).alias(name, metadata={"role": TAG, "title": key}) for key, name in columns],
-    )
+        labels = _labels_by_metric(samples, tables.get(f"{samples.name}_labels"), is_wanted)
+        views += _metric_views(samples, labels) if labels else ()
+    return [view for view in views if not is_wanted or is_wanted(view.name)]
+
+
+def _labels_by_metric(
+    samples: Table, kept_list: Table | None, is_wanted: Callable[[str], bool] | None
+) -> dict[str, list[str]]:
+    """Without a kept list, all samples are scanned for names, and the wanted ones for labels."""
+    metrics = None
+    if is_wanted:
+        present = (kept_list or samples).read().select("metric").distinct().collect()
+        if not (metrics := [metric for (metric,) in present if is_wanted(metric)]):
+            return {}
+    rows = (kept_list or samples).read(first_tag=metrics)
+    labels = rows if kept_list else label_names(rows.select(*SERIES).distinct())
+    names = F.sort_array(F.collect_set("label_name"))
+    return dict(sorted(labels.groupBy("metric").agg(names).collect()))
+
+
+def _metric_views(samples: Table, labels: dict[str, list[str]]) -> Iterator[View]:
+    reader = cache(samples.reader)
+    whole, metric_name = reader(None, None)(), F.col("metric")
+    fixed = [_with_role(F.col("ts"), "ts", TIMESTAMP), _with_role(F.col("val"), "val", FIELD)]
+
+    @cache
+    def tag(key: str, name: str) -> Column:
+        return _with_role(label(key), name, TAG, title=key)
+
+    def read(metric: str, columns: Sequence[Column], *period: Instant | None) -> DataFrame:
+        return reader(*period)(metric).select(*columns)
+
+    def share(metric: str, columns: Sequence[Column]) -> DataFrame:
+        return whole.where(metric_name == metric).select(*columns)
+
+    for metric, keys in labels.items():
+        columns = [*fixed, *map(tag, keys, distinct_names(keys, reserved=["ts", "val"]))]
+        ways = partial(read, metric, columns), partial(share, metric, columns)
+        yield View(metric, "metric", samples.data_path, "ts", *ways)
+
+
+def _with_role(value: Column, name: str, role: str, **more: str) -> Column:
+    return value.alias(name, metadata={"role": role, "comment": role, **more})
