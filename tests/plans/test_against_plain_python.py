@@ -416,6 +416,29 @@ def test_verify_migrated_tables(spark, data_dir, decoded_points):
     assert_same_rows(points.verify_migrated_tables(spark, data_dir), expected)
 
 
+def test_reconcile_migrated_tables(spark, data_dir, decoded_points):
+    exported = [point for point in decoded_points if point["feed"] == "export"]
+    expected = []
+    for measurement, lines in grouped(exported, lambda point: point["measurement"]):
+        rows = merged_fields(lines)
+        for name in {name for line in lines for name in line["fields"]}:
+            kind = widest({KINDS[type(x["fields"][name])] for x in lines if name in x["fields"]})
+            values = [(time, own[name]) for (_, time), own in rows.items() if name in own]
+            rounded = [time for time, x in values if kind == "double" and float(x) != x]
+            expected.append(
+                {
+                    "measurement": measurement,
+                    "field_name": name,
+                    "equal_values": len(values) - len(rounded),
+                    "rounded_values": len(rounded),
+                    **dict.fromkeys(("different_values", "missing_values", "extra_values"), 0),
+                    "first_unequal_ns": min(rounded, default=None),
+                    "last_unequal_ns": max(rounded, default=None),
+                }
+            )
+    assert_same_rows(points.reconcile_migrated_tables(spark, data_dir), expected)
+
+
 def test_measurement_table(spark, data_dir, decoded_points):
     lines = [point for point in decoded_points if point["measurement"] == "air_probe"]
     tags = {pair_text(line["tags"]): line["tags"] for line in lines}

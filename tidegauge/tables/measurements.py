@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidegauge.functions.cells import SPARK_TYPES, STRING, common_kind_of
-from tidegauge.functions.labels import label_pair
+from tidegauge.functions.labels import LABEL_SET, label_pair
 from tidegauge.functions.times import Instant, utc_day
 from tidegauge.operators.filters import in_time_range
 from tidegauge.operators.latest import last_non_null_per_key, last_row_per_key
@@ -140,7 +140,7 @@ class MeasurementTables:
         cells = rows.select(
             "path",
             "table_name",
-            F.sort_array(pairs).alias("tags"),
+            F.sort_array(pairs).cast(LABEL_SET).alias("tags"),
             "ts_ns",
             F.inline(F.array_append("cells", time)),
         )
