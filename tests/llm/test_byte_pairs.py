@@ -15,14 +15,14 @@ from tests.plans.test_plan_shapes import physical_plan
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tidegauge.llm import queries
 from tidegauge.llm.byte_pairs import Vocabulary, decode_ids, encode_texts
-from tidegauge.llm.pieces import CONTRACTIONS, SPLIT_PATTERN
+from tidegauge.llm.pieces import CONTRACTIONS, SPLIT_PATTERN, pattern_splitter
 from tidegauge.llm.texts import Texts
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def tiktoken_encoder(ranks: dict):
-    own = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def tiktoken_encoder(ranks: dict, pattern: str = SPLIT_PATTERN):
+    own = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return own.encode_ordinary
 
 
@@ -83,6 +83,22 @@ def test_odd_long_and_repeated_texts_make_the_round_trip(spark, vocabulary, expe
     assert decode_ids(nothing, vocabulary).collect() == []
 
 
+def test_another_split_pattern_equals_tiktoken(spark, ranks_file):
+    pattern = r"(?i:'s|'ll)|[^\n\p{L}\p{N}]?(\p{L}+)|\p{N}{1,3}| ?[^\s\p{L}\p{N}]+\n*|\s+(?!\S)|\s"
+    other = Vocabulary.read(ranks_file, pattern_splitter(pattern))
+    ranks = {token: rank for rank, token in enumerate(other.tokens.to_pylist())}
+    draw, expected = random.Random(5), tiktoken_encoder(ranks, pattern)
+    texts = [*made_up.ODD_TEXTS, "IT'S 1000000 (or 20000).\n\n"]
+    texts += ["".join(draw.choices(FRAGMENTS, k=40)) for _ in range(300)]
+    found = values_of(encode_texts(made_up.documents(spark, texts), other), "token_ids")
+    assert found == [expected(text or "") for text in texts]
+
+
+def test_a_split_pattern_must_leave_nothing_out():
+    with pytest.raises(ValueError, match="every character"):
+        encoded(Vocabulary.of(SINGLE_BYTES, pattern_splitter(r"\w*")), ["two words"])
+
+
 def test_broken_text_and_clashing_columns_are_replaced(spark, vocabulary):
     # The byte FF is put in on purpose.
     rows = spark.sql("SELECT cast(x'61FF62' AS string) AS text, 1 AS token_ids, 2 AS decoded")

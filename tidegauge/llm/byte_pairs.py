@@ -5,7 +5,7 @@ A task splits a batch of texts into pieces and merges each distinct piece once,
 """
 
 import base64
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Self
@@ -19,12 +19,9 @@ from pyspark.sql import functions as F
 from tidegauge.functions.columns import named
 from tidegauge.llm import arrays
 from tidegauge.llm.pair_merges import PairTable
-from tidegauge.llm.pieces import piece_starts
+from tidegauge.llm.pieces import Splitter, piece_starts
 from tidegauge.llm.texts import Texts, text_function
 
-# Gives the byte at which each piece of a batch of texts begins, among them each text's first.
-Splitter = Callable[[Texts], np.ndarray]
-
 _BATCH_BYTES = 2 << 20
 _BATCH_TOKENS = 1 << 19
 

@@ -1,11 +1,18 @@
 """Splitting texts into the pieces that byte-level BPE encodes one by one."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
+from tidegauge.llm import arrays
 from tidegauge.llm.texts import SPACE, Texts
 
+# Gives the byte at which each piece of a batch of texts begins, among them each text's first.
+Splitter = Callable[[Texts], np.ndarray]
+
 # The pieces of the 50,000-token vocabularies: English contractions, then runs of letters, of
 # numerals and of other marks, each with the space before it, then blanks.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -45,6 +52,24 @@ def piece_starts(texts: Texts) -> np.ndarray:
     return character_starts[starts] - np.searchsorted(ends, starts)
 
 
+def pattern_splitter(pattern: str) -> Splitter:
+    """Splits by the pattern of any other vocabulary. It is slower than ``piece_starts``.
+
+    A pattern that leaves out part of a text is an error, since that could not be decoded again.
+    """
+    compiled = regex.compile(pattern)
+
+    def split(texts: Texts) -> np.ndarray:
+        strings = texts.to_arrow().view(pa.large_string()).to_pylist()
+        sizes = (len(match[0].encode()) for text in strings for match in compiled.finditer(text))
+        offsets = arrays.offsets_of(np.fromiter(filter(None, sizes), np.int64))
+        if offsets[-1] != len(texts.data):
+            raise ValueError("the split pattern must match every character")
+        return offsets[:-1]
+
+    return split
+
+
 def _kinds(points: np.ndarray) -> np.ndarray:
     present = np.flatnonzero(np.bincount(points))
     characters = pa.array(map(chr, present.tolist()), pa.string())
