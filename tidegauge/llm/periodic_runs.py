@@ -39,7 +39,7 @@ def find_periodic_runs(documents: DataFrame, min_words: int = 12, text: str = "t
     holds after its first period.
 
     A null or empty text has no words, no runs and an empty ``collapsed``. A text of any length is
-    searched whole, in up to 200 bytes per word. Repeated rows each get their result, and no run
+    searched whole, in about 130 bytes per word. Repeated rows each get their result, and no run
     reaches from one text into another. Other columns pass through, unless they are named like an
     added one. An empty table stays empty.
     """

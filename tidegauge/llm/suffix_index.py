@@ -1,8 +1,8 @@
 """The suffix array of a batch of texts, for matching parts of a text against the same text.
 
 Suffixes are sorted by prefix doubling, and only those that still tie are sorted again (Larsson and
-Sadakane, 2007). The ranks after each doubling are kept: they name every string whose length is a
-power of two, and so tell in a few steps how far two places agree.
+Sadakane, 2007). The ranks after every third doubling are kept: they name every string whose length
+is a power of eight, and so tell in a few steps how far two places agree.
 """
 
 import numpy as np
@@ -10,6 +10,9 @@ import numpy as np
 from tidegauge.llm import arrays
 from tidegauge.llm.wavelet import WaveletTree
 
+# One long loop ties until the last doubling, and each that is kept takes four bytes a symbol.
+_DOUBLINGS_PER_KEPT = 3
+
 
 class SuffixIndex:
     """Indexes integer symbols, of which the last must occur nowhere else.
@@ -20,24 +23,19 @@ class SuffixIndex:
     def __init__(self, symbols: np.ndarray) -> None:
         order = np.arange(len(symbols), dtype=np.int32)
         ranks = np.zeros(len(symbols), np.int32)
-        tied, keys = np.arange(len(symbols)), symbols
-        self._ranks, self._repeated_blocks = [], []
-        while True:
-            by_key = np.argsort(keys)
-            order[tied] = suffixes = order[tied][by_key]
-            groups = arrays.run_offsets(keys[by_key])
-            sizes = np.repeat(np.diff(groups), np.diff(groups))
-            ranks[suffixes] = firsts = np.repeat(tied[groups[:-1]], np.diff(groups))
-            is_tied, length = sizes > 1, 1 << len(self._ranks)
-            if not is_tied.any():
-                break
-            blocks = np.flatnonzero(is_tied & (suffixes % length == 0))
-            ranges = np.stack([firsts[blocks], firsts[blocks] + sizes[blocks]])
-            self._repeated_blocks.append((suffixes[blocks], ranges.astype(np.int32)))
-            self._ranks.append(ranks.copy())
-            tied, suffixes = tied[is_tied], suffixes[is_tied]
+        tied, self._ranks, self._repeated_blocks = order.copy(), {}, []
+        sizes = _sort_ties(order, ranks, tied, symbols)
+        while len(tied := tied[sizes > 1]):
+            level = len(self._repeated_blocks)
+            suffixes, sizes, length = order[tied], sizes[sizes > 1], 1 << level
+            is_block = suffixes % length == 0
+            blocks, firsts = suffixes[is_block], ranks[suffixes[is_block]]
+            self._repeated_blocks.append((blocks, np.stack([firsts, firsts + sizes[is_block]])))
+            if level % _DOUBLINGS_PER_KEPT == 0:
+                self._ranks[length] = ranks.copy()
             keys = ranks[suffixes].astype(np.int64) << 32 | ranks[suffixes + length]
-        self.levels = len(self._ranks)
+            sizes = _sort_ties(order, ranks, tied, keys)
+        self.levels = len(self._repeated_blocks)
         self._places = WaveletTree(order)
 
     def repeated_blocks(self, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,16 +50,34 @@ class SuffixIndex:
     def agreement_after(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For how many symbols the text reads the same from two different places."""
         agreed = np.zeros(len(left), np.int64)
-        for level in reversed(range(self.levels)):
-            ranks = self._ranks[level]
-            agreed += (ranks[left + agreed] == ranks[right + agreed]) << level
+        for length, ranks in reversed(self._ranks.items()):
+            pairs = np.flatnonzero(ranks[left + agreed] == ranks[right + agreed])
+            while len(pairs):
+                agreed[pairs] = ahead = agreed[pairs] + length
+                pairs = pairs[ranks[left[pairs] + ahead] == ranks[right[pairs] + ahead]]
         return agreed
 
     def agreement_before(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many symbols before a place equal those before a later one."""
         agreed = np.zeros(len(left), np.int64)
-        for level in reversed(range(self.levels)):
-            ranks, reach = self._ranks[level], agreed + (1 << level)
-            back = np.minimum(reach, left)
-            agreed += ((back == reach) & (ranks[left - back] == ranks[right - back])) << level
+        for length, ranks in reversed(self._ranks.items()):
+            pairs = np.arange(len(left))
+            while len(pairs := pairs[agreed[pairs] + length <= left[pairs]]):
+                back = agreed[pairs] + length
+                pairs = pairs[ranks[left[pairs] - back] == ranks[right[pairs] - back]]
+                agreed[pairs] += length
         return agreed
+
+
+def _sort_ties(
+    order: np.ndarray, ranks: np.ndarray, tied: np.ndarray, keys: np.ndarray
+) -> np.ndarray:
+    """Sort the ``tied`` places of the order by their keys, and give the size of each one's group.
+
+    A suffix's rank becomes the first place of its group.
+    """
+    order[tied] = suffixes = order[tied][np.argsort(keys)]
+    groups = arrays.run_offsets(np.sort(keys)).astype(np.int32)
+    sizes = np.diff(groups)
+    ranks[suffixes] = np.repeat(tied[groups[:-1]], sizes)
+    return np.repeat(sizes, sizes)
