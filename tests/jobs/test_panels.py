@@ -7,6 +7,7 @@ import pytest
 from tests.support.compare import values_of
 from tests.support.plain_text import to_nanos
 from tests.support.rows import at, pushed, topic
+from tests.support.tasks import rows_by_task
 from tidegauge.jobs import metrics, panels, structured_logs, web_logs
 from tidegauge.reports.metrics import counter_rates
 from tidegauge.sources.access_logs import SERVER_LOG
@@ -31,6 +32,18 @@ def test_the_last_write_counts_and_samples_before_the_first_step_do_too(site):
     assert counter_rates(site.read("scraped_samples")).count() == 5
 
 
+def test_few_samples_that_reach_many_steps_are_not_left_to_one_task(site):
+    lines = [f'jobs_total{{queue="{n}"}} 1 {to_nanos(at()) // 10**6}' for n in range(2000)]
+    site.land(PUSH_BODIES, pushed("scrape", ["\n".join(lines)]))
+    site.load(metrics.load_scrapes)
+    chart = panels.chart_metrics(
+        site.spark, site.tables.path, at(), at(600), "1s", "5m", {"mine": "scraped_samples"}
+    )
+    shares = rows_by_task(chart)
+    assert sum(shares) == 2000 * 300
+    assert max(shares) <= 400_000
+
+
 def test_the_log_panels_read_attributes_and_labels(site):
     attributes = [{"key": "container_name", "value": {"stringValue": "api"}}]
     record = {"body": {"stringValue": "ERROR a"}, "severityText": "warn", "attributes": attributes}

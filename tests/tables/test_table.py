@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.faults import spoil, stop_before_commit
 from tests.support.rows import at, column_frame, frame
+from tests.support.tasks import rows_by_task
 from tidegauge.jobs.upkeep import enforce_retention
 from tidegauge.tables import Load, Mode, Table, TableSpec, Warehouse
 from tidegauge.tables.commits import Commit
@@ -84,6 +85,16 @@ def test_an_upsert_computes_and_stores_its_batch_once_and_rewrites_nothing(spark
     assert (computed.value, stored_rows(table)) == (1, 3)
 
 
+def test_a_counted_read_settles_the_same_rows_in_tasks_of_bounded_size(create, batch, monkeypatch):
+    monkeypatch.setattr("tidegauge.operators.tasks.ROWS_PER_TASK", 20)
+    table, hosts = create(KEYED), [None, *map(str, range(99))]
+    table.write(batch(*itertools.product(hosts, (at(), at(60)), (1, 2))))
+    rows, count = table.read_counted(at(), at(30))
+    assert count == 200
+    assert_same_rows(rows, batch(*[(host, at(), 2) for host in hosts]))
+    assert max(rows_by_task(rows)) <= 20
+
+
 def test_a_commit_does_not_grow_with_the_history(spark, create, batch):
     table = create(APPEND)
     table.write(batch(("h", at(), 1)), Load("w", 1))

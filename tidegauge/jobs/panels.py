@@ -43,11 +43,12 @@ def chart_metrics(
     ``tables`` gives each source's sample table; by default, those of all five metric jobs.
     """
     grid, warehouse = Grid(step, start, end, origin=start), Warehouse(spark, destination)
-    writes = {
-        source: warehouse.table(name).read(grid.reaches_back_to(window), end)
+    stored = {
+        source: warehouse.table(name).read_counted(grid.reaches_back_to(window), end)
         for source, name in (tables or SAMPLE_TABLES).items()
     }
-    return metrics.levels_and_rates(stack("source", writes), window, grid)
+    writes = stack("source", {source: rows for source, (rows, _) in stored.items()})
+    return metrics.levels_and_rates(writes, window, grid, sum(n for _, n in stored.values()))
 
 
 def chart_logs(

@@ -59,14 +59,20 @@ def select_series(
 
 def counter_rates(writes: DataFrame, window: Duration = "5m", step: Steps = "1m") -> DataFrame:
     """The per-second rate of every counter, which are known by the endings of their names."""
-    return series.rate(series.current_samples(writes.where(_is_counter())), window, step)
+    return _rates(writes.where(_is_counter()), window, step)
 
 
-def levels_and_rates(writes: DataFrame, window: Duration = "5m", step: Steps = "1m") -> DataFrame:
-    """Every series' newest value, and a counter's two rates, from writes with a ``source``."""
+def levels_and_rates(
+    writes: DataFrame, window: Duration = "5m", step: Steps = "1m", count: int | None = None
+) -> DataFrame:
+    """Every series' newest value, and a counter's two rates, from writes with a ``source``.
+
+    ``count`` is about how many writes there are; they are counted if it is not given.
+    """
+    count = series.in_reach(writes, window, step).count() if count is None else count
     identity = ["source", "metric", "label_text", "le"]
     samples = series.current_samples(series.with_label_text(writes), identity)
-    return series.values_and_rates(samples, _is_counter(), window, step, identity)
+    return series.values_and_rates(samples, _is_counter(), window, step, identity, count)
 
 
 def newest_samples(writes: DataFrame, n: int = 15) -> DataFrame:
@@ -80,7 +86,7 @@ def all_histogram_quantiles(
 ) -> DataFrame:
     """Median and 95th percentile of every histogram, over all its series together."""
     bucket_writes = writes.where(F.col("metric").endswith("_bucket"))
-    rates = series.rate(series.current_samples(bucket_writes), window, step)
+    rates = _rates(bucket_writes, window, step)
     named = rates.withColumn("histogram", F.regexp_replace("metric", r"_bucket\z", ""))
     buckets = histograms.sum_buckets(named, {}, by=["histogram"])
     return histograms.histogram_quantiles(buckets, ["histogram"], {"p50": 0.5, "p95": 0.95})
@@ -89,16 +95,17 @@ def all_histogram_quantiles(
 def web_server_status(writes: DataFrame, instances: str = ".*", step: Steps = "1m") -> DataFrame:
     """The up flag, connection gauges and instant rates of the web servers that match a pattern."""
     wanted = [Matcher("instance", "=~", instances)] if instances != ".*" else []
-    samples = _samples(writes, [*WEB_SERVER_GAUGES, *WEB_SERVER_COUNTERS], wanted)
+    matching = match_series(writes, [*WEB_SERVER_GAUGES, *WEB_SERVER_COUNTERS], wanted)
+    samples, count = _counted_samples(matching, "5m", step)
     is_counter = F.col("metric").isin(*WEB_SERVER_COUNTERS)
     shown = F.when(is_counter, F.col("instant_rate")).otherwise(F.col("val")).alias("val")
-    readings = series.values_and_rates(samples, is_counter, step=step)
+    readings = series.values_and_rates(samples, is_counter, "5m", step, count=count)
     return readings.select(*SERIES, "step", shown).where(F.col("val").isNotNull())
 
 
 def model_request_rate(writes: DataFrame, step: Steps = "1m") -> DataFrame:
     """Calls per second to each language model."""
-    rates = series.rate(_samples(writes, f"{MODEL_CALL_SECONDS}_count"), step=step)
+    rates = _rates(match_series(writes, f"{MODEL_CALL_SECONDS}_count"), "5m", step)
     per_model = series.aggregate_by(rates, {"model": "gen_ai_request_model"})
     return per_model.withColumnRenamed("val", "requests_per_sec")
 
@@ -126,7 +133,8 @@ def frame_time_quantiles(writes: DataFrame, step: Steps = "1m") -> DataFrame:
 def game_client_gauges(writes: DataFrame, step: Steps = "1m") -> DataFrame:
     """The mean of the clients' latest readings, per gauge and ``member`` of its label."""
     members = [F.when(F.col("metric") == m, label_or_empty(by)) for m, by in GAME_GAUGES.items()]
-    latest = series.instant_values(_samples(writes, list(GAME_GAUGES)), step=step)
+    samples, count = _counted_samples(match_series(writes, list(GAME_GAUGES)), "5m", step)
+    latest = series.instant_values(samples, "5m", step, count)
     return latest.groupBy("metric", F.coalesce(*members).alias("member"), "step").agg(
         F.count("*").alias("series_count"), F.avg("val").alias("avg_value")
     )
@@ -166,14 +174,23 @@ def _is_counter() -> Column:
     return F.col("metric").rlike(r"_(total|count|sum|bucket)\z")
 
 
-def _samples(
-    writes: DataFrame, metrics: str | Sequence[str], matchers: Iterable[Matcher] = ()
-) -> DataFrame:
-    return series.current_samples(match_series(writes, metrics, matchers))
+def _samples(writes: DataFrame, metrics: str | Sequence[str]) -> DataFrame:
+    return series.current_samples(match_series(writes, metrics))
+
+
+def _counted_samples(writes: DataFrame, window: Duration, step: Steps) -> tuple[DataFrame, int]:
+    """The samples in force, and the number of writes that the steps reach, which a scan tells."""
+    count = series.in_reach(writes, window, step).count()
+    return series.current_samples(writes), count
+
+
+def _rates(writes: DataFrame, window: Duration, step: Steps) -> DataFrame:
+    samples, count = _counted_samples(writes, window, step)
+    return series.rate(samples, window, step, count)
 
 
 def _bucket_rates(
     writes: DataFrame, histogram: str, labels: Mapping[str, str], window: Duration, step: Steps
 ) -> DataFrame:
-    rates = series.rate(_samples(writes, f"{histogram}_bucket"), window, step)
+    rates = _rates(match_series(writes, f"{histogram}_bucket"), window, step)
     return histograms.sum_buckets(rates, labels)
