@@ -5,8 +5,10 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.rows import START, at, frame
+from tests.support.tasks import rows_by_task
 from tidegauge.functions.labels import label_text
 from tidegauge.operators import histograms, series
+from tidegauge.session import scoped_settings
 from tidegauge.sources.landed import METRIC_SAMPLES
 
 
@@ -76,6 +78,15 @@ def test_the_last_write_wins_whatever_its_value_or_label_order(spark):
     assert_same_rows(current.select("ts", "val"), [{"ts": START, "val": 2.0}])
 
 
+def test_a_long_series_is_settled_in_more_tasks_than_the_session_has_partitions(spark):
+    times = spark.range(600_000).selectExpr("id AS sample_id", "timestamp_seconds(id) AS ts")
+    writes = times.crossJoin(samples(spark, [(0, 1.0)]).drop(*times.columns))
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        shares = rows_by_task(series.current_samples(writes))
+    assert sum(shares) == 600_000
+    assert max(shares) <= 400_000
+
+
 @pytest.mark.parametrize(
     ("counts", "expected"),
     [

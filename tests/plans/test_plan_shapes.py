@@ -88,6 +88,12 @@ def test_a_range_of_steps_reaches_the_scan_widened_by_the_window(spark, data_dir
     assert abs(end - start) == timedelta(minutes=15)
 
 
+def test_the_tasks_that_scan_writes_do_not_hold_them(spark, data_dir):
+    scan_stage = physical_plan(metrics.reduce_series(spark, data_dir)).rpartition("Exchange ")[2]
+    assert "FileScan" in scan_stage
+    assert not re.search(r"Aggregate|Sort \[", scan_stage)
+
+
 def test_histogram_counters_accumulate_by_day_from_one_scan(spark, data_dir):
     counters = web.observations_to_histogram(spark, data_dir)
     counters.collect()

@@ -71,7 +71,7 @@ def levels_and_rates(
     """
     count = series.in_reach(writes, window, step).count() if count is None else count
     identity = ["source", "metric", "label_text", "le"]
-    samples = series.current_samples(series.with_label_text(writes), identity)
+    samples = series.current_samples(series.with_label_text(writes), identity, count)
     return series.values_and_rates(samples, _is_counter(), window, step, identity, count)
 
 
@@ -181,7 +181,7 @@ def _samples(writes: DataFrame, metrics: str | Sequence[str]) -> DataFrame:
 def _counted_samples(writes: DataFrame, window: Duration, step: Steps) -> tuple[DataFrame, int]:
     """The samples in force, and the number of writes that the steps reach, which a scan tells."""
     count = series.in_reach(writes, window, step).count()
-    return series.current_samples(writes), count
+    return series.current_samples(writes, count=count), count
 
 
 def _rates(writes: DataFrame, window: Duration, step: Steps) -> DataFrame:
