@@ -226,6 +226,15 @@ def test_files_are_sorted_by_tags_and_have_time_statistics(spark, create, batch)
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == encoding
 
 
+def test_a_large_load_into_one_folder_is_sorted_by_several_tasks(spark, create):
+    table = create(APPEND)
+    host = F.sha2(F.col("id").cast("string"), 512).alias("host")
+    table.write(spark.range(200_000, numPartitions=8).select(host, F.lit(at()).alias("ts")))
+    files = [pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet")]
+    assert sum(files) == 200_000
+    assert max(files) <= 100_000
+
+
 def test_absurd_times_are_stored_too(spark, create):
     table = create(APPEND)
     micros = [-(2**62), -(10**16), 0, 2**62]
